@@ -1,6 +1,6 @@
 """Starting a Spark session, and sharing it between several actions."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -10,10 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-
-def start_session(app_name: str) -> SparkSession:
-    """The session for a command-line job; master, memory and folders come from spark-submit."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+# No result depends on these; the library runs in any session.
+JOB_SETTINGS = {
+    # Recording the Python call site of every expression takes longer than planning it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark drops each of its own checkpoints once no table refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session for a job; master, memory and folders come from spark-submit or `settings`."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**JOB_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
