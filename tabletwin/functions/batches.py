@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-CHUNK_ROWS = 200_000
+CHUNK_ROWS = 60_000
 
 
 def chunks(batches: Iterable[pa.RecordBatch], n_rows: int = CHUNK_ROWS) -> Iterator[pa.Table]:
@@ -52,6 +52,14 @@ def unpack_rows(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False))).reshape(-1, width)
 
 
+def lists_by(labels: np.ndarray, *vectors: np.ndarray) -> tuple[np.ndarray, list[pa.ListArray]]:
+    """The distinct labels, and each vector gathered into one list per label."""
+    order = np.argsort(labels, kind="stable")
+    distinct, starts = np.unique(labels[order], return_index=True)
+    offsets = np.append(starts, len(labels)).astype(np.int32)
+    return distinct, [pa.ListArray.from_arrays(offsets, vector[order]) for vector in vectors]
+
+
 def row_groups(table: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> Iterator[np.ndarray]:
     """The row positions of each combination of keys; all rows if there are no keys."""
     positions = np.arange(table.num_rows)

@@ -1,5 +1,6 @@
 """Expressions over single values. Null, NaN and infinite numbers all count as missing."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -14,12 +15,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _is_finite(name: str) -> str:
-    return f"abs(double({quoted(name)})) < double('Infinity')"
-
-
 def _finite(name: str) -> str:
-    return f"if({_is_finite(name)}, double({quoted(name)}) + 0d, NULL)"
+    number = f"double({quoted(name)})"
+    return f"if(abs({number}) < double('Infinity'), {number} + 0d, NULL)"
 
 
 def finite(name: str) -> Column:
@@ -32,25 +30,32 @@ def finite_columns(names: Iterable[str]) -> list[Column]:
     return [F.expr(f"{_finite(name)} AS {quoted(name)}") for name in names]
 
 
-def finite_array(names: Iterable[str]) -> Column:
-    """`finite` of each column, as one array."""
-    return F.expr(f"array({', '.join(map(_finite, names))})").cast("array<double>")
+def number_array(names: Iterable[str]) -> Column:
+    """The columns as one array of doubles."""
+    numbers = ", ".join(f"double({quoted(name)})" for name in names)
+    return F.expr(f"cast(array({numbers}) AS array<double>)")
 
 
 def all_finite(names: Iterable[str]) -> Column:
     """True if none of the columns is missing; never null."""
-    return F.expr(f"({' AND '.join(map(_is_finite, names))}) IS TRUE")
+    # Only a finite number times zero is zero, and one sum compiles to less than many tests.
+    zeros = " + ".join(f"{quoted(name)} * 0d" for name in names)
+    return F.expr(f"({zeros}) <=> 0d")
 
 
 def pick(options: Sequence[str], position: Column | str) -> Column:
     """The text at a zero-based position of a fixed list."""
-    return F.get(F.lit(list(options)).cast("array<string>"), position)
+    return F.get(text_array(options), position)
 
 
-def double_array(numbers: Iterable[float]) -> Column:
+def text_array(texts: Iterable[str | None]) -> Column:
     """A constant array, passed as one text because a literal per element plans slowly."""
-    text = ",".join(repr(float(number)) for number in numbers)
-    return F.split(F.lit(text), ",").cast("array<double>")
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def double_array(numbers: Iterable[float]) -> Column:
+    """Like `text_array`, for numbers."""
+    return F.from_json(F.lit(json.dumps(list(map(float, numbers)))), "array<double>")
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

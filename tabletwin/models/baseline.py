@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.functions.batches import batches_of, chunks, from_matrix, to_vector
+from tabletwin.functions.batches import batches_of, chunks, from_matrix, lists_by, to_vector
 from tabletwin.functions.randomness import uniforms
 from tabletwin.functions.values import quoted
 from tabletwin.layout import ROW_ID, SEED
@@ -46,13 +46,12 @@ def independent_draws(
                 values = to_vector(table, columns[column_no])
                 present = ~np.isnan(values)
                 pool = (uniforms(keys[present], columns[column_no])[:, 0] * pools).astype(np.int64)
-                used, sizes = np.unique(pool, return_counts=True)
-                offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                used, (pooled,) = lists_by(pool, values[present])
                 yield from batches_of(
                     column_no=np.full(len(used), column_no, np.int32),
                     pool=used,
                     n_pools=np.full(len(used), pools, np.int64),
-                    values=pa.ListArray.from_arrays(offsets, values[present][np.argsort(pool)]),
+                    values=pooled,
                 )
 
     def draw_block(group: tuple[pa.Scalar], dealt: pa.Table) -> pa.Table:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import percent
-from tabletwin.layout import CLASS_NAMES, FRAUD, LABEL, LEGITIMATE, REAL, SYNTHETIC
+from tabletwin.layout import CLASS_NAMES, FRAUD, LABEL, LEGITIMATE
 from tabletwin.operators.joins import lookup
 from tabletwin.operators.pair import TablePair
 
@@ -76,7 +76,7 @@ def compare_classes(pair: TablePair, label: str = LABEL) -> DataFrame:
 
 def fraud_rate_gap(pair: TablePair, label: str = LABEL) -> DataFrame:
     """The fraud rate of each side and their absolute difference, per group of the pair."""
-    is_real, is_synthetic = F.col("side") == REAL, F.col("side") == SYNTHETIC
+    is_real, is_synthetic = F.col("is_real"), ~F.col("is_real")
     is_fraud = F.col(label) == FRAUD
 
     def rate(on_side: Column) -> Column:

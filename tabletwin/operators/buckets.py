@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.functions.batches import batches_of, chunks, keys_at, to_vector
+from tabletwin.functions.batches import batches_of, chunks, keys_at, row_groups, to_vector
 from tabletwin.functions.values import double_array
 from tabletwin.layout import SEED
 from tabletwin.operators.reshape import melt, schema_with
 
-MAX_CUTS = 4096
+MIN_CUTS = 6
+MAX_FINE_CUTS = 16_384
 ROWS_SEEN_PER_CUT = 32
 MISSING_BUCKET = -1
 
@@ -35,10 +36,20 @@ class Buckets:
     edges: tuple[np.ndarray, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Buckets":
-        """Place cuts the way range partitioning does: at quantiles of a bounded sample."""
+    def fine(cls, df: DataFrame, columns: Sequence[str]) -> "Buckets":
+        """Many small buckets, for finding the few places in a column that need sorting."""
         n_rows = max(df.count(), 1)
-        n_cuts = min(math.isqrt(n_rows), MAX_CUTS)
+        return cls._sampled(df, columns, n_rows, min(math.isqrt(n_rows), MAX_FINE_CUTS))
+
+    @classmethod
+    def of_size(cls, df: DataFrame, columns: Sequence[str], bucket_rows: int) -> "Buckets":
+        """Buckets of about so many rows or fewer, for sorting every one of them in memory."""
+        n_rows = max(df.count(), 1)
+        return cls._sampled(df, columns, n_rows, max(n_rows // bucket_rows, MIN_CUTS))
+
+    @classmethod
+    def _sampled(cls, df: DataFrame, columns: Sequence[str], n_rows: int, n_cuts: int) -> "Buckets":
+        """Place cuts the way range partitioning does: at quantiles of a sample."""
         levels = double_array((np.arange(n_cuts) + 0.5) / n_cuts)
         seen = df.sample(min(1.0, ROWS_SEEN_PER_CUT * n_cuts / n_rows), SEED)
         cuts = dict(
@@ -64,27 +75,30 @@ class Buckets:
 
     def count(self, df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Rows `n` per keys, `column_no` and `bucket`, MISSING_BUCKET included."""
+        cells = self.partial_counts(df, keys).groupBy(*keys, "column_no", "bucket")
+        return cells.agg(F.sum("n").alias("n"))
+
+    def partial_counts(self, df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Like `count` but without a shuffle, so a bucket's count comes in several parts."""
 
         def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in chunks(batches):
+                first_of_group = np.empty(table.num_rows, np.int64)
+                for rows in row_groups(table, keys):
+                    first_of_group[rows] = rows[0]
                 for column_no, name in enumerate(self.columns):
-                    bucket = self.locate(column_no, to_vector(table, name))
-                    cells = pa.table({**{key: table[key] for key in keys}, "bucket": bucket})
-                    grouped = cells.group_by([*keys, "bucket"], use_threads=False)
-                    counts = grouped.aggregate([([], "count_all")])
+                    slot = self.locate(column_no, to_vector(table, name)) - MISSING_BUCKET
+                    n_slots = len(self.edges[column_no]) + 2
+                    cells, n = np.unique(first_of_group * n_slots + slot, return_counts=True)
                     yield from batches_of(
-                        **{key: counts[key] for key in keys},
-                        column_no=np.full(counts.num_rows, column_no, np.int32),
-                        bucket=counts["bucket"],
-                        n=counts["count_all"],
+                        **keys_at(table, keys, cells // n_slots),
+                        column_no=np.full(len(cells), column_no, np.int32),
+                        bucket=(cells % n_slots + MISSING_BUCKET).astype(np.int32),
+                        n=n,
                     )
 
-        return (
-            df.select(*keys, *self.columns)
-            .mapInArrow(count_chunks, schema_with(df, keys, "column_no int, bucket int, n bigint"))
-            .groupBy(*keys, "column_no", "bucket")
-            .agg(F.sum("n").alias("n"))
-        )
+        schema = schema_with(df, keys, "column_no int, bucket int, n bigint")
+        return df.select(*keys, *self.columns).mapInArrow(count_chunks, schema)
 
     def values(
         self,

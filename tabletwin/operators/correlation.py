@@ -1,6 +1,7 @@
 """Correlations of all column pairs in one pass, each over the rows where both have a value."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +10,15 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions.batches import batches_of, chunks, keys_at, row_groups, to_matrix
 from tabletwin.functions.values import all_finite, pick
+from tabletwin.operators.buckets import Buckets
 from tabletwin.operators.pair import TablePair
 from tabletwin.operators.ranks import mid_ranks
 from tabletwin.operators.reshape import schema_with
 from tabletwin.sources.tables import literal_table
 
+# About how many values of a column one task ranks in memory.
+RANKED_AT_ONCE = 2_000_000
+
 _MOMENTS_SCHEMA = (
     "a int, b int, n bigint, mean_a double, mean_b double, "
     "squares_a double, squares_b double, products double"
@@ -62,14 +67,12 @@ def correlations(
     spread = F.sqrt(pooled("squares_a", "a", "a")) * F.sqrt(pooled("squares_b", "b", "b"))
     covariation = pooled("products", "a", "b")
     correlation = F.try_divide(covariation, F.greatest(spread, F.abs(covariation)))
+    is_defined = varies("a") & varies("b") & ~F.isnan(correlation)
     return (
         parts.where(n > 0)
         .withColumns({"off_a": off_centre("mean_a"), "off_b": off_centre("mean_b")})
         .groupBy(*by, "a", "b")
-        .agg(
-            F.sum(n).alias("n"),
-            F.when(varies("a") & varies("b") & ~F.isnan(correlation), correlation).alias("correlation"),
-        )
+        .agg(F.sum(n).alias("n"), F.when(is_defined, correlation).alias("correlation"))
     )
 
 
@@ -84,7 +87,7 @@ def correlation_scores(pair: TablePair, columns: Sequence[str]) -> DataFrame:
     if pair.keys:
         both = synthetic.join(real, [*pair.real_keys, "a", "b"], "left")
     else:
-        every_pair = literal_table(pair.spark, zip(*np.triu_indices(len(columns), 1)), "a int, b int")
+        every_pair = literal_table(pair.spark, combinations(range(len(columns)), 2), "a int, b int")
         both = every_pair.join(F.broadcast(real), ["a", "b"], "left")
         both = both.join(F.broadcast(synthetic), ["a", "b"], "left")
     difference = F.col("real_correlation") - F.col("synthetic_correlation")
@@ -99,11 +102,10 @@ def correlation_scores(pair: TablePair, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def rank_correlations(
-    df: DataFrame, columns: Sequence[str], key: str, by: Sequence[str] = ()
-) -> DataFrame:
+def rank_correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact Spearman correlation of every column pair, over each group's complete rows."""
-    ranks = mid_ranks(df.where(all_finite(columns)), columns, key, by)
+    buckets = Buckets.of_size(df, columns, RANKED_AT_ONCE)
+    ranks = mid_ranks(df.where(all_finite(columns)), buckets, by)
     return correlations(ranks, columns, by).select(
         *by,
         *_pair_names(columns),

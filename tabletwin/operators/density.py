@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import pick
-from tabletwin.layout import MEASURES
-from tabletwin.operators.moments import column_moments
+from tabletwin.layout import MEASURES, REAL, SYNTHETIC
+from tabletwin.operators.moments import value_moments
 from tabletwin.operators.pair import TablePair
 from tabletwin.operators.profile import few_levels
 from tabletwin.operators.reshape import melt
@@ -27,8 +27,9 @@ CURVE_MARGIN = 3
 KERNEL_REACH = 10
 CELLS_PER_BANDWIDTH = 16
 
-# There is one curve per side and column, so tables with a row per curve are safe to broadcast.
-_CURVE = ["side", "column_no"]
+# Numbers the curves, one per side and column. Tables with a row per curve, or per point of a
+# curve, have a fixed size and are safe to broadcast.
+_CURVE = "curve_no"
 
 
 def plot_kinds(
@@ -54,14 +55,12 @@ def plot_kinds(
 
 def histograms(pair: TablePair, columns: Sequence[str], n_bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histograms of area 1, empty bins included. A lone value gets a range of 1."""
-    rows = pair.stacked(columns)
+    values = _curve_values(pair, columns)
     lo, hi = F.col("lo"), F.col("hi")
     margin = F.when(F.col("min") == F.col("max"), 0.5).otherwise(0.0)
     ranges = checkpoint(
-        column_moments(rows, columns, ["side"])
-        .where(F.col("n_values") > 0)
-        .select(
-            *_CURVE,
+        value_moments(values, [_CURVE]).select(
+            _CURVE,
             F.col("n_values").alias("n_total"),
             (F.col("min") - margin).alias("lo"),
             (F.col("max") + margin).alias("hi"),
@@ -69,17 +68,16 @@ def histograms(pair: TablePair, columns: Sequence[str], n_bins: int = HISTOGRAM_
     )
     bin_no = F.floor(F.try_divide(F.col("value") - lo, hi - lo) * n_bins)
     counts = (
-        _values_with(ranges, rows, columns)
-        .groupBy(*_CURVE, F.least(bin_no, F.lit(n_bins - 1)).cast("int").alias("bin_no"))
+        values.join(F.broadcast(ranges), _CURVE)
+        .groupBy(_CURVE, F.least(bin_no, F.lit(n_bins - 1)).cast("int").alias("bin_no"))
         .count()
     )
     width, n_values = (hi - lo) / n_bins, F.coalesce("count", F.lit(0))
     return (
         ranges.withColumn("bin_no", _numbers_below(n_bins))
-        .join(F.broadcast(counts), [*_CURVE, "bin_no"], "left")
+        .join(F.broadcast(counts), [_CURVE, "bin_no"], "left")
         .select(
-            pick(columns, "column_no").alias("column_name"),
-            "side",
+            *_curve_names(columns),
             "bin_no",
             (lo + (F.col("bin_no") + 0.5) * width).alias("bin_centre"),
             n_values.alias("n_values"),
@@ -97,24 +95,24 @@ def density_curves(
     variance of its values and visits only the points within its reach, which keeps every point
     within a fraction of a percent of the exact curve's peak.
     """
-    rows = pair.stacked(columns)
+    values = _curve_values(pair, columns)
     bandwidth, start, step, point_no = map(F.col, ("bandwidth", "start", "step", "point_no"))
     grids = checkpoint(
-        column_moments(rows, columns, ["side"])
+        value_moments(values, [_CURVE])
         .where(F.col("min") < F.col("max"))
         .withColumn("bandwidth", F.col("std") * F.pow("n_values", -0.2))
         .where((bandwidth > 0) & (bandwidth < math.inf))
         .withColumn("start", F.col("min") - CURVE_MARGIN * bandwidth)
         .withColumn("step", (F.col("max") + CURVE_MARGIN * bandwidth - start) / (n_points - 1))
-        .select(*_CURVE, "n_values", bandwidth, start, step)
+        .select(_CURVE, "n_values", bandwidth, start, step)
     )
 
     # From here on, positions are measured in bandwidths from the start of the curve.
     centre, variance, spacing = F.col("centre"), F.col("variance"), step / bandwidth
     cells = (
-        _values_with(grids, rows, columns)
+        values.join(F.broadcast(grids), _CURVE)
         .withColumn("position", (F.col("value") - start) / bandwidth)
-        .groupBy(*_CURVE, F.floor(F.col("position") * CELLS_PER_BANDWIDTH))
+        .groupBy(_CURVE, F.floor(F.col("position") * CELLS_PER_BANDWIDTH))
         .agg(
             F.count("*").alias("n"),
             F.avg("position").alias("centre"),
@@ -128,15 +126,14 @@ def density_curves(
     heights = (
         cells.join(F.broadcast(grids), _CURVE)
         .withColumn("point_no", F.explode(F.sequence(first, last)))
-        .groupBy(*_CURVE, "point_no")
+        .groupBy(_CURVE, "point_no")
         .agg(F.sum(F.col("n") * kernel).alias("height"))
     )
     return (
         grids.withColumn("point_no", _numbers_below(n_points))
-        .join(F.broadcast(heights), [*_CURVE, "point_no"], "left")
+        .join(F.broadcast(heights), [_CURVE, "point_no"], "left")
         .select(
-            pick(columns, "column_no").alias("column_name"),
-            "side",
+            *_curve_names(columns),
             point_no,
             bandwidth,
             (start + point_no * step).alias("x"),
@@ -145,9 +142,17 @@ def density_curves(
     )
 
 
-def _values_with(per_curve: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = melt(rows, columns, ["side"]).where(F.isnotnull("value"))
-    return values.join(F.broadcast(per_curve), _CURVE)
+def _curve_values(pair: TablePair, columns: Sequence[str]) -> DataFrame:
+    """The _CURVE and `value` of every cell of both tables that is not missing."""
+    cells = melt(pair.stacked(columns), columns, ["is_real"]).where(F.isnotnull("value"))
+    return cells.selectExpr(f"2 * column_no + int(is_real) AS {_CURVE}", "value")
+
+
+def _curve_names(columns: Sequence[str]) -> list[Column]:
+    return [
+        pick(columns, F.shiftright(_CURVE, 1)).alias("column_name"),
+        pick([SYNTHETIC, REAL], F.col(_CURVE) % 2).alias("side"),
+    ]
 
 
 def _numbers_below(limit: int) -> Column:

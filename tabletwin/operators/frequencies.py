@@ -1,30 +1,30 @@
-"""How well categories keep their frequencies, alone and in pairs: 1 minus total variation."""
+"""How well categories keep their frequencies, alone and in pairs: 1 minus total variation.
 
-from collections.abc import Sequence
-from itertools import combinations
+All frequency tables of a report are counted in one aggregation, where `column_no` numbers them.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabletwin.functions.values import pick, quoted
+from tabletwin.functions.values import double_array, pick, quoted
 from tabletwin.operators.moments import collect_moments
 from tabletwin.operators.pair import TablePair
-from tabletwin.operators.reshape import column_table
+from tabletwin.operators.reshape import for_every_column, melt
 
 CONTINGENCY_BINS = 10
 
+_COUNTS = ["n_real", "n_synthetic", "n_categories"]
+
 
 def category_scores(pair: TablePair, columns: Sequence[str]) -> DataFrame:
     """Per group and `column_name`: values on each side, categories in all, and the `score`."""
-    return _similarity(pair, [(name,) for name in columns]).select(
-        *pair.keys,
-        pick(columns, "column_no").alias("column_name"),
-        "n_real",
-        "n_synthetic",
-        "n_categories",
-        "score",
-    )
+    scores = _similarity(_category_counts(pair, columns), pair.keys, columns)
+    return scores.select(*pair.keys, "column_name", *_COUNTS, "score")
 
 
 def contingency_scores(
@@ -35,14 +35,17 @@ def contingency_scores(
     Numeric columns are cut into equal bins over the real range, with one more bin on either
     side, so synthetic values that real data never takes lower the score.
     """
-    ranges = collect_moments(pair.real, numeric) if numeric else {}
-    binned = pair.with_columns({name: _bin(name, ranges.get(name)) for name in numeric})
-    pairs = [(a, b) for a, b in combinations([*numeric, *categorical], 2) if b in categorical]
-    return _similarity(binned, pairs).select(
-        *pair.keys,
-        pick([a for a, _ in pairs], "column_no").alias("column_a"),
-        pick([b for _, b in pairs], "column_no").alias("column_b"),
-        "score",
+    firsts, seconds = zip(*product([*numeric, *categorical], categorical))
+    table_no, width = F.col("column_no"), len(categorical)
+    return (
+        _similarity(_joint_counts(pair, numeric, categorical), pair.keys, firsts)
+        .where(F.floor(table_no / width) < len(numeric) + table_no % width)
+        .select(
+            *pair.keys,
+            F.col("column_name").alias("column_a"),
+            pick(seconds, table_no).alias("column_b"),
+            "score",
+        )
     )
 
 
@@ -52,12 +55,12 @@ def one_sided_categories(pair: TablePair, columns: Sequence[str]) -> DataFrame:
     is_lost = n_synthetic == 0
     n_of_side = F.when(is_lost, F.col("real_total")).otherwise(F.col("synthetic_total"))
     return (
-        _cells_with_totals(pair, [(name,) for name in columns])
+        _with_totals(_category_counts(pair, columns), pair.keys)
         .where(is_lost | (n_real == 0))
         .select(
             *pair.keys,
             pick(columns, "column_no").alias("column_name"),
-            F.col("value_0").cast("string").alias("category"),
+            F.col("category").cast("string"),
             F.when(is_lost, "lost").otherwise("invented").alias("finding"),
             (n_real + n_synthetic).alias("n_rows"),
             ((n_real + n_synthetic) / n_of_side).alias("row_share"),
@@ -65,68 +68,97 @@ def one_sided_categories(pair: TablePair, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _bin(name: str, real_range: Row | None) -> Column:
-    if real_range is None:
-        return F.lit(None).cast("bigint")
-    x, lo, hi = quoted(name), f"({real_range.min!r}d)", f"({real_range.max!r}d)"
-    return F.expr(f"""
-        CASE WHEN {x} IS NULL OR abs({x}) >= double('Infinity') THEN NULL
-             WHEN {x} < {lo} THEN -1
-             WHEN {x} > {hi} THEN {CONTINGENCY_BINS}
-             ELSE least(floor(try_divide({x} - {lo}, {hi} - {lo}) * {CONTINGENCY_BINS}),
-                        {CONTINGENCY_BINS - 1})
-        END""")
-
+def _common_type(df: DataFrame, columns: Sequence[str]) -> str:
+    """The cheapest type that tells apart the values of each of the columns."""
+    are_integers = (isinstance(df.schema[name].dataType, T.IntegralType) for name in columns)
+    return "bigint" if all(are_integers) else "string"
 
-def _cells_with_totals(pair: TablePair, tables: Sequence[Sequence[str]]) -> DataFrame:
-    """Both sides' counts for each cell of each frequency table, next to the table's totals.
 
-    `tables` lists equally long tuples of columns; `column_no` is a tuple's position.
-    """
-    schema = pair.real.schema
-    all_integers = all(
-        isinstance(schema[name].dataType, T.IntegralType) for names in tables for name in names
-    )
-    common_type = "bigint" if all_integers else "string"
-    values = [f"value_{position}" for position in range(len(tables[0]))]
+def _category_array(columns: Sequence[str], data_type: str) -> Column:
+    return F.expr(f"array({', '.join(f'{data_type}({quoted(name)})' for name in columns)})")
 
-    def cell_of(table_no: int, names: Sequence[str]) -> str:
-        fields = (f"{common_type}({quoted(name)}) AS {value}" for name, value in zip(names, values))
-        return f"struct({table_no} AS column_no, {', '.join(fields)})"
 
-    row_cells = F.expr(f"array({', '.join(cell_of(*table) for table in enumerate(tables))})")
+def _category_counts(pair: TablePair, columns: Sequence[str]) -> DataFrame:
+    """Both sides' rows per column and `category`."""
+    categories = _category_array(columns, _common_type(pair.real, columns))
 
     def count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        cells = df.select(*keys, F.posexplode(categories).alias("column_no", "category"))
+        return cells.where(F.isnotnull("category")).withColumn("n", F.lit(1))
+
+    return pair.cell_counts(count, columns, len(columns))
+
+
+def _joint_counts(pair: TablePair, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """Both sides' rows per column pair and pair of values.
+
+    With the first column at position a of all, and the second at position b of the categorical
+    ones, the pair's number is a * len(categorical) + b.
+    """
+    data_type = _common_type(pair.real, categorical)
+    ranges = collect_moments(pair.real, numeric) if numeric else {}
+
+    def with_second(firsts: DataFrame, keys: Sequence[str]) -> DataFrame:
         return (
-            df.select(*keys, F.inline(row_cells))
-            .where(" AND ".join(f"{value} IS NOT NULL" for value in values))
-            .groupBy(*keys, "column_no", *values)
-            .agg(F.count("*").alias("n"))
+            firsts.select("*", F.posexplode("categories").alias("b", "value_b"))
+            .where(f"a < {len(numeric)} + b AND value_a IS NOT NULL AND value_b IS NOT NULL")
+            .withColumn("column_no", F.col("a") * len(categorical) + F.col("b"))
+            .select(*keys, "column_no", "value_a", "value_b", F.lit(1).alias("n"))
+        )
+
+    def count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        rows = df.withColumn("categories", _category_array(categorical, data_type))
+        bins = melt(rows, numeric, [*keys, "categories"]).withColumns(
+            {"a": F.col("column_no"), "value_a": _bin(numeric, ranges).cast(data_type)}
         )
+        if len(categorical) == 1:
+            return with_second(bins, keys)
+        others = rows.select(*keys, "categories", F.posexplode("categories").alias("a", "value_a"))
+        others = others.withColumn("a", F.col("a") + len(numeric))
+        return with_second(bins, keys).unionByName(with_second(others, keys))
+
+    columns = [*numeric, *categorical]
+    return pair.cell_counts(count, columns, len(columns) * len(categorical))
+
+
+def _bin(columns: Sequence[str], real_ranges: Mapping[str, Row]) -> Column:
+    """The bin of a melted `value`; null if it is missing or its column has no real values."""
+    ranges = [real_ranges.get(name, {"min": math.nan, "max": math.nan}) for name in columns]
+    lo = F.get(double_array(found["min"] for found in ranges), "column_no")
+    hi = F.get(double_array(found["max"] for found in ranges), "column_no")
+    value = F.col("value")
+    inside = F.floor(F.try_divide(value - lo, hi - lo) * CONTINGENCY_BINS)
+    return (
+        F.when(F.isnan(lo), F.lit(None))
+        .when(value < lo, -1)
+        .when(value <= hi, F.least(inside, F.lit(CONTINGENCY_BINS - 1)))
+        .when(value > hi, CONTINGENCY_BINS)
+    )
+
 
-    cells = pair.cell_counts(count, len(tables))
-    totals = cells.groupBy(*pair.keys, "column_no").agg(
+def _with_totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each cell's counts next to the `real_total` and `synthetic_total` of its table."""
+    totals = cells.groupBy(*keys, "column_no").agg(
         F.sum("n_real").alias("real_total"), F.sum("n_synthetic").alias("synthetic_total")
     )
     # Without groups there is one total per table; otherwise Spark decides by the measured size.
-    return cells.join(totals if pair.keys else F.broadcast(totals), [*pair.keys, "column_no"])
+    return cells.join(totals if keys else F.broadcast(totals), [*keys, "column_no"])
 
 
-def _similarity(pair: TablePair, tables: Sequence[Sequence[str]]) -> DataFrame:
-    difference = F.try_divide("n_real", "real_total") - F.try_divide("n_synthetic", "synthetic_total")
+def _similarity(cells: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The _COUNTS and `score` of each frequency table, with its name as `column_name`."""
+    real_share = F.try_divide("n_real", "real_total")
+    synthetic_share = F.try_divide("n_synthetic", "synthetic_total")
     scores = (
-        _cells_with_totals(pair, tables)
-        .groupBy(*pair.keys, "column_no")
+        _with_totals(cells, keys)
+        .groupBy(*keys, "column_no")
         .agg(
             F.sum("n_real").alias("n_real"),
             F.sum("n_synthetic").alias("n_synthetic"),
             F.count("*").alias("n_categories"),
-            F.abs(1 - F.sum(F.abs(difference)) / 2).alias("score"),
+            F.abs(1 - F.sum(F.abs(real_share - synthetic_share)) / 2).alias("score"),
         )
     )
-    if pair.keys:
-        return scores
-    every_table = column_table(pair.spark, [names[0] for names in tables]).select("column_no")
-    return every_table.join(F.broadcast(scores), "column_no", "left").fillna(
-        0, ["n_real", "n_synthetic", "n_categories"]
-    )
+    if keys:
+        return scores.withColumn("column_name", pick(names, "column_no"))
+    return for_every_column(scores, names).fillna(0, _COUNTS)

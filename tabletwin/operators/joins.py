@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.sources.folders import checkpoint
+from tabletwin.sources.folders import counted_checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 32
@@ -25,8 +25,7 @@ def lookup(
     is salted, so that a key with a large share of the rows is spread over many tasks.
     """
     if n_facts is None:
-        facts = checkpoint(facts)
-        n_facts = facts.count()
+        facts, n_facts = counted_checkpoint(facts)
     if n_facts <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(facts), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))

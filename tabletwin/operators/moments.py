@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tabletwin.functions.values import pick
+from tabletwin.functions.values import pick, text_array
 from tabletwin.layout import AMOUNT, REAL, SYNTHETIC, TIME
 from tabletwin.operators.pair import TablePair, of_side
 from tabletwin.operators.reshape import for_every_column, melt
@@ -18,9 +18,13 @@ def column_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 
     Missing values are skipped column by column. Works on streams as well.
     """
+    return value_moments(melt(df, columns, by), [*by, "column_no"])
+
+
+def value_moments(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The statistics of `column_moments` for a long table with one `value` per row."""
     return (
-        melt(df, columns, by)
-        .groupBy(*by, "column_no")
+        cells.groupBy(*by)
         .agg(
             F.count("value").alias("n_values"),
             F.avg("value").alias("mean"),
@@ -40,13 +44,14 @@ def collect_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
 
 def summary_table(pair: TablePair, columns: Sequence[str]) -> DataFrame:
     """Mean, deviation, minimum and maximum on each side, for the columns that both tables have."""
-    columns = [name for name in columns if name in pair.real.columns and name in pair.synthetic.columns]
+    in_both = set(pair.real.columns) & set(pair.synthetic.columns)
+    columns = [name for name in columns if name in in_both]
     statistics = [
         of_side(side, name).alias(f"{prefix}_{name}")
         for side, prefix in _SIDE_PREFIXES.items()
         for name in ("mean", "std", "min", "max")
     ]
-    moments = column_moments(pair.stacked(columns), columns, ["side"])
+    moments = column_moments(pair.stacked(columns), columns, ["is_real"])
     side_by_side = moments.groupBy("column_no").agg(*statistics)
     return for_every_column(side_by_side, columns).orderBy("column_no").drop("column_no")
 
@@ -56,7 +61,7 @@ def mean_shifts(pair: TablePair, columns: Sequence[str]) -> DataFrame:
     real_varies = of_side(REAL, "min") < of_side(REAL, "max")
     shift = F.try_divide(of_side(SYNTHETIC, "mean") - of_side(REAL, "mean"), of_side(REAL, "std"))
     return (
-        column_moments(pair.stacked(columns), columns, ["side", *pair.keys])
+        column_moments(pair.stacked(columns), columns, ["is_real", *pair.keys])
         .groupBy(*pair.keys, pick(columns, "column_no").alias("column_name"))
         .agg(
             *(
@@ -122,7 +127,7 @@ def top_columns(
     falling variance. Ties keep the given order, and undefined variances come last.
     """
     name = F.col("column_name")
-    pinned_place = F.nullif(F.array_position(F.lit(list(pinned)).cast("array<string>"), name), F.lit(0))
+    pinned_place = F.nullif(F.array_position(text_array(pinned), name), F.lit(0))
     one_row_per_column = Window.orderBy(
         pinned_place.asc_nulls_last(),
         name.startswith(preferred_prefix).desc(),

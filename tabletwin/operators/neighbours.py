@@ -1,13 +1,11 @@
 """Nearest records between two tables, without comparing every row with every other.
 
-Space is cut into cells along orthogonal directions. Each target row is stored in one cell, and each
-query row visits a few. Because the directions are orthogonal, a query knows a lower bound on its
-distance to every cell, and so knows when the cells it skipped cannot hold anything that matters.
+Each distinct target row is stored in one cell of a `Space`, and each query row visits a few cells.
+Spark brings a cell's targets and visitors together, and keeps each query's best answer.
 """
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +13,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabletwin.functions.batches import batches_of, chunks, pack_rows, to_matrix, unpack_rows
+from tabletwin.functions.space import ADAPTIVE_DEPTH, QUERIES_AT_ONCE, Space
 from tabletwin.functions.values import all_finite
 from tabletwin.layout import SEED
 from tabletwin.operators.joins import lookup
 from tabletwin.operators.reshape import task_count
 from tabletwin.session import concurrently
-from tabletwin.sources.folders import checkpoint
+from tabletwin.sources.folders import checkpoint, counted_checkpoint
 from tabletwin.sources.tables import literal_table
 
 CELL_ROWS = 1024
-
-# Cuts adapt to the data down to this depth and are shared below it, which bounds their number.
-ADAPTIVE_DEPTH = 12
 ROWS_SEEN_PER_CELL = 32
 
 # A crowded cell is tiled, so that no task holds more targets or queries of a cell than this.
@@ -41,91 +37,8 @@ AUDITED_QUERIES = 400
 AUDIT_PASS_SHARE = 0.95
 SLACK = 1.25
 
-_QUERIES_AT_ONCE = 256
-_FOUND_SCHEMA = "id bigint, target_id bigint, distance double, unvisited double"
-
-
-@dataclass(frozen=True)
-class Space:
-    """Scaled Euclidean distance, and the cuts that divide the targets into cells.
-
-    Bit k of a cell's number says on which side of a cut along direction k the cell lies.
-    """
-
-    scale: np.ndarray
-    centre: np.ndarray
-    directions: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def fit(cls, points: np.ndarray, scale: np.ndarray, depth: int) -> "Space":
-        """Halve a sample of the targets again and again along its principal directions."""
-        points = np.unique(points, axis=0)
-        centre = np.median(points, axis=0)
-        scaled = (points - centre) * scale
-        directions = np.linalg.eigh(scaled.T @ scaled)[1][:, ::-1][:, :depth]
-        cuts = np.full((depth, 1 << min(depth, ADAPTIVE_DEPTH)), np.inf)
-        node = np.zeros(len(points), np.int64)
-        for level, along in enumerate((scaled @ directions).T):
-            in_order = along[np.lexsort((along, node))]
-            nodes, sizes = np.unique(node, return_counts=True)
-            middle = (np.cumsum(sizes) - sizes // 2)[sizes > 1]
-            cuts[level, nodes[sizes > 1]] = (in_order[middle - 1] + in_order[middle]) / 2
-            node = (node | (along > cuts[level, node]).astype(np.int64) << level) % cuts.shape[1]
-        return cls(scale, centre, directions, cuts)
-
-    def cells_near(
-        self, points: np.ndarray, radius: np.ndarray, most: int | None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The cells that may hold something within each point's radius, the nearest `most` only.
-
-        Returns the point and the cell of every visit, and per point a lower bound on its distance
-        to all the cells that it does not visit.
-        """
-        reach = np.square(radius * (1 + 1e-9) + 1e-12)[:, None]
-        cells, bounds = np.zeros((len(points), 1), np.int64), np.zeros((len(points), 1))
-        unvisited = np.full(len(points), np.inf)
-        for level, along in enumerate(((points - self.centre) * self.scale @ self.directions).T):
-            beyond = along[:, None] - self.cuts[level, cells % self.cuts.shape[1]]
-            same_side = cells | (beyond > 0).astype(np.int64) << level
-            cells = np.hstack([same_side, same_side ^ (1 << level)])
-            bounds = np.hstack([bounds, bounds + np.square(beyond)])
-            order = np.argsort(bounds, axis=1, kind="stable")
-            cells, bounds = np.take_along_axis(cells, order, 1), np.take_along_axis(bounds, order, 1)
-            kept = min((bounds <= reach).sum(axis=1).max(), most or np.inf)
-            unvisited = np.minimum(unvisited, bounds[:, kept:].min(axis=1, initial=np.inf))
-            cells, bounds = cells[:, :kept], bounds[:, :kept]
-        rows, visits = np.nonzero(bounds <= reach)
-        unvisited = np.minimum(unvisited, np.where(bounds <= reach, np.inf, bounds).min(axis=1))
-        return rows, cells[rows, visits], np.maximum(np.sqrt(unvisited) * (1 - 1e-9) - 1e-12, 0)
-
-    def cell_of(self, points: np.ndarray) -> np.ndarray:
-        cell = np.zeros(len(points), np.int64)
-        for level, along in enumerate(((points - self.centre) * self.scale @ self.directions).T):
-            cell |= (along > self.cuts[level, cell % self.cuts.shape[1]]).astype(np.int64) << level
-        return cell
-
-    def closest(self, queries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position of, and distance to, the closest of a tile's targets for each query.
-
-        A matrix product ranks the targets; those it cannot tell apart are measured directly.
-        """
-        local = (targets - targets[0]) * self.scale
-        half_norms, longest = np.square(local).sum(axis=1) / 2, np.abs(local).max()
-        positions, distances = [], []
-        for some in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
-            offsets = (some - targets[0]) * self.scale
-            nearness = offsets @ local.T
-            nearness -= half_norms
-            noise = 1e-14 * (np.abs(offsets).sum(axis=1) * longest + half_norms.max())
-            is_rival = ~(nearness < (nearness.max(axis=1) - noise)[:, None])
-            rows, rivals = np.divmod(np.flatnonzero(is_rival), len(targets))
-            measured = np.hypot.reduce((some[rows] - targets[rivals]) * self.scale, axis=1, initial=0)
-            order = np.lexsort((measured, rows))
-            best = order[np.searchsorted(rows, np.arange(len(some)))]
-            positions.append(rivals[best])
-            distances.append(measured[best])
-        return np.concatenate(positions), np.concatenate(distances)
+_TILE = ("cell", "query_tile", "target_tile")
+_NEAREST_SCHEMA = "id bigint, target_id bigint, distance double"
 
 
 class NeighbourSearch:
@@ -136,26 +49,24 @@ class NeighbourSearch:
     """
 
     def __init__(self, targets: DataFrame, columns: Sequence[str], moments: Mapping[str, Row]):
-        self._columns = list(columns)
-        self._targets = self._complete(targets)
-        self._n_targets = self._targets.count()
-        if not self._n_targets:
-            return
-        depth = min(max(math.ceil(math.log2(self._n_targets / CELL_ROWS)), 1), len(columns))
-        n_seen = ROWS_SEEN_PER_CELL << min(depth, ADAPTIVE_DEPTH)
-        seen = self._targets.sample(min(1.0, n_seen / self._n_targets), SEED).toArrow()
-        varying = {name: row.std for name, row in moments.items() if row.min < row.max and row.std > 0}
-        scale = np.array([1 / varying.get(name, np.inf) for name in columns])
-        self._space = Space.fit(to_matrix(seen, columns), scale, depth)
-        # Queries that find their cell empty are answered from these few targets.
-        self._stand_ins = seen.take(np.arange(min(seen.num_rows, ROWS_SEEN_PER_CELL)))
+        self._spark, self._columns = targets.sparkSession, list(columns)
+        self._n_targets = targets.where(all_finite(columns)).count()
+        if self._n_targets:
+            self._space = self._fit_space(targets, moments)
+            # Copies of a row are stored once, so however many there are, they crowd no cell.
+            distinct = self._points(targets).groupBy("cell", "point").agg(F.min("id").alias("id"))
+            self._stored = checkpoint(distinct)
+            # Queries that find their cell empty are answered from these few targets.
+            self._stand_ins = self._stored.orderBy("id").limit(ROWS_SEEN_PER_CELL).toArrow()
 
     def within(self, queries: DataFrame, radius: float) -> DataFrame:
         """The `id` of every query that has a target at the radius or closer. None is missed."""
-        queries = self._complete(queries).withColumn("radius", F.lit(radius))
+        if not self._n_targets:
+            return literal_table(self._spark, [], "id bigint")
+        points, n_points = counted_checkpoint(self._points(queries))
+        found = self._search(points.withColumn("radius", F.lit(radius)), n_points, FIRST_VISITS)
         is_close = F.col("distance") <= radius
-        found = self._search(queries, FIRST_VISITS)
-        return self._settle(queries, found, ~is_close, F.lit(radius)).where(is_close).select("id")
+        return self._settle(points, found, ~is_close, F.lit(radius)).where(is_close).select("id")
 
     def nearest(self, queries: DataFrame, exact_radius: float) -> DataFrame:
         """For each query `id`, a near `target_id` and the true `distance` to it.
@@ -163,121 +74,132 @@ class NeighbourSearch:
         It is the nearest target whenever one lies within the exact radius. Beyond that, more and
         more cells are visited until an audit of random queries against all targets passes.
         """
-        queries = self._complete(queries).withColumn("radius", F.lit(math.inf))
-        visits = FIRST_VISITS
+        if not self._n_targets:
+            return literal_table(self._spark, [], _NEAREST_SCHEMA)
+        points, n_points = counted_checkpoint(self._points(queries))
+        unbounded, visits = points.withColumn("radius", F.lit(math.inf)), FIRST_VISITS
         found, audited = concurrently(
-            queries.sparkSession, lambda: self._search(queries, visits), lambda: self._audit(queries)
+            self._spark,
+            lambda: self._search(unbounded, n_points, visits),
+            lambda: self._audit(points, n_points),
         )
         while not _passes(found, audited):
             visits *= 4
-            found = self._search(queries, visits)
+            found = self._search(unbounded, n_points, visits)
         radius = F.least("distance", F.lit(exact_radius))
-        return self._settle(queries, found, F.col("distance") > 0, radius)
+        return self._settle(points, found, F.col("distance") > 0, radius)
+
+    def _fit_space(self, targets: DataFrame, moments: Mapping[str, Row]) -> Space:
+        """Cells of about CELL_ROWS targets, placed by a sample of bounded size."""
+        columns = self._columns
+        depth = min(max(math.ceil(math.log2(self._n_targets / CELL_ROWS)), 1), len(columns))
+        n_seen = ROWS_SEEN_PER_CELL << min(depth, ADAPTIVE_DEPTH)
+        seen = targets.select(*columns).sample(min(1.0, n_seen / self._n_targets), SEED)
+        deviations = {name: row.std for name, row in moments.items() if row.min < row.max}
+        scale = np.array([1 / (deviations.get(name) or np.inf) for name in columns])
+        points = to_matrix(seen.where(all_finite(columns)).toArrow(), columns)
+        return Space.fit(points, scale, depth)
+
+    def _points(self, df: DataFrame) -> DataFrame:
+        """The `id`, packed `point` and `cell` of each complete row."""
+        space, columns = self._space, self._columns
 
-    def _complete(self, df: DataFrame) -> DataFrame:
-        return df.where(all_finite(self._columns)).select(F.col("id").cast("bigint"), *self._columns)
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matrix = to_matrix(batch, columns)
+                is_complete = ~np.isnan(matrix).any(axis=1)
+                points = np.where(space.scale > 0, matrix[is_complete], 0.0)
+                ids = batch["id"].filter(is_complete)
+                yield from batches_of(id=ids, point=pack_rows(points), cell=space.cell_of(points))
+
+        rows = df.select(F.col("id").cast("bigint"), *columns)
+        return rows.mapInArrow(place, "id bigint, point binary, cell bigint")
 
     def _settle(
-        self, queries: DataFrame, found: DataFrame, is_open: Column, radius: Column
+        self, points: DataFrame, found: DataFrame, is_open: Column, radius: Column
     ) -> DataFrame:
         """Visit every cell within the radius for the open queries that skipped such a cell."""
         is_open = is_open & (F.col("unvisited") <= radius)
         radii = found.where(is_open).select("id", radius.alias("radius"))
         if n_open := radii.count():
-            again = lookup(queries.drop("radius"), radii, ["id"], n_facts=n_open)
-            both = found.where(is_open).unionByName(self._search(checkpoint(again), None))
+            again = checkpoint(lookup(points, radii, ["id"], n_facts=n_open))
+            both = found.where(is_open).unionByName(self._search(again, n_open, None))
             found = found.where(~is_open).unionByName(_best_per_query(both))
         return found.drop("unvisited")
 
-    def _search(self, queries: DataFrame, most: int | None) -> DataFrame:
-        """The closest target in the cells that each query visits."""
-        spark = queries.sparkSession
-        if not self._n_targets:
-            return literal_table(spark, [], _FOUND_SCHEMA)
-        space, width = self._space, len(self._columns)
-        stand_ins = self._stand_ins["id"].to_numpy(), to_matrix(self._stand_ins, self._columns)
+    def _search(self, queries: DataFrame, n_queries: int, most: int | None) -> DataFrame:
+        """The closest target in the cells that each query visits: `most` within its `radius`."""
+        space, width, stand_ins = self._space, len(self._columns), self._stand_ins
 
         def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            ids, points = residents["id"].to_numpy(), unpack_rows(residents["point"], width)
-            ids, points = (ids, points) if len(ids) else stand_ins
-            by_id = np.argsort(ids)
-            position, distance = space.closest(unpack_rows(visitors["point"], width), points[by_id])
+            targets = (residents if residents.num_rows else stand_ins).sort_by("id")
+            position, distance = space.closest(
+                unpack_rows(visitors["point"], width), unpack_rows(targets["point"], width)
+            )
             return pa.table(
                 {
                     "id": visitors["id"],
-                    "target_id": ids[by_id][position],
+                    "target_id": targets["id"].take(position),
                     "distance": distance,
                     "unvisited": visitors["unvisited"],
                 }
             )
 
-        visits, stored = self._visits(queries, most), self._stored()
+        visits, stored = self._visits(queries, most), self._stored
         if most is None:
             stored = lookup(stored, visits.select("cell").distinct(), ["cell"])
-        n_tasks = task_count(spark, self._n_targets + FIRST_VISITS * queries.count(), CELL_ROWS)
-        visits, stored = (
+        n_tasks = task_count(self._spark, self._n_targets + (most or 1) * n_queries, CELL_ROWS)
+        visitors, residents = (
             side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in _tiled(visits, stored)
         )
-        return checkpoint(_best_per_query(visits.cogroup(stored).applyInArrow(compare, _FOUND_SCHEMA)))
-
-    def _stored(self) -> DataFrame:
-        """Each target in its cell. A task passes on only one of its copies of a row."""
-        space, columns = self._space, self._columns
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in chunks(batches):
-                distinct = table.group_by(columns, use_threads=False).aggregate([("id", "min")])
-                points = to_matrix(distinct, columns)
-                yield from batches_of(
-                    cell=space.cell_of(points), id=distinct["id_min"], point=pack_rows(points)
-                )
-
-        return self._targets.mapInArrow(place, "cell bigint, id bigint, point binary")
+        schema = f"{_NEAREST_SCHEMA}, unvisited double"
+        return checkpoint(_best_per_query(visitors.cogroup(residents).applyInArrow(compare, schema)))
 
     def _visits(self, queries: DataFrame, most: int | None) -> DataFrame:
-        """Each query once for every cell that it visits."""
-        space, columns = self._space, self._columns
-        at_once = max(TILE_QUERIES // most, 1) if most else _QUERIES_AT_ONCE
+        """Each query once per `cell` that it visits, and how near an `unvisited` cell may be."""
+        space, width = self._space, len(self._columns)
+        at_once = max(TILE_QUERIES // most, 1) if most else QUERIES_AT_ONCE
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in chunks(batches):
                 for some in table.to_batches(at_once):
-                    points = to_matrix(some, columns)
-                    rows, cells, unvisited = space.cells_near(points, some["radius"].to_numpy(), most)
+                    points, radius = unpack_rows(some["point"], width), some["radius"].to_numpy()
+                    rows, cells, unvisited = space.cells_near(points, radius, most)
+                    offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
                     yield from batches_of(
-                        cell=cells,
-                        id=some["id"].take(rows),
-                        point=pack_rows(points[rows]),
-                        unvisited=unvisited[rows],
+                        id=some["id"],
+                        point=some["point"],
+                        unvisited=unvisited,
+                        cells=pa.ListArray.from_arrays(offsets, cells),
                     )
 
-        return queries.mapInArrow(send, "cell bigint, id bigint, point binary, unvisited double")
+        schema = "id bigint, point binary, unvisited double, cells array<bigint>"
+        routes = checkpoint(queries.mapInArrow(route, schema))
+        return routes.select("id", "point", "unvisited", F.explode("cells").alias("cell"))
 
-    def _audit(self, queries: DataFrame) -> dict[int, float]:
+    def _audit(self, queries: DataFrame, n_queries: int) -> dict[int, float]:
         """The exact nearest distance of a fixed number of random queries, from one target scan."""
-        if not self._n_targets or not (n_queries := queries.count()):
+        if not n_queries:
             return {}
-        space, columns = self._space, self._columns
+        space, width = self._space, len(self._columns)
         audited = queries.sample(min(1.0, AUDITED_QUERIES / n_queries), SEED).toArrow()
-        ids, points = audited["id"].to_numpy(), to_matrix(audited, columns)
+        ids, points = audited["id"].to_numpy(), unpack_rows(audited["point"], width)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nearest = np.full(len(ids), np.inf)
             for table in chunks(batches):
                 for tile in table.to_batches(TILE_TARGETS):
-                    nearest = np.minimum(nearest, space.closest(points, to_matrix(tile, columns))[1])
+                    _, distance = space.closest(points, unpack_rows(tile["point"], width))
+                    nearest = np.minimum(nearest, distance)
             yield from batches_of(id=ids, distance=nearest)
 
-        distances = self._targets.mapInArrow(scan, "id bigint, distance double")
+        distances = self._stored.select("point").mapInArrow(scan, "id bigint, distance double")
         return dict(distances.groupBy("id").min("distance").collect())
 
 
-_TILE = ("cell", "query_tile", "target_tile")
-
-
 def _tiled(visits: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with their _TILE. In a crowded cell, each query tile meets each target tile."""
-    crowded = checkpoint(
+    crowded, n_crowded = counted_checkpoint(
         visits.select("cell", F.lit(True).alias("is_query"))
         .unionByName(stored.select("cell", F.lit(False).alias("is_query")))
         .groupBy("cell")
@@ -287,7 +209,6 @@ def _tiled(visits: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .where(F.greatest("n_query_tile", "n_target_tile") > 1)
     )
-    n_crowded = crowded.count()
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(f"n_{tile}", F.lit(1)) for tile in (own, other))

@@ -47,44 +47,46 @@ class TablePair:
         return TablePair(real, synthetic, self.keys)
 
     def stacked(self, columns: Sequence[str]) -> DataFrame:
-        """The rows of both tables: `side`, the keys that both have, and the columns."""
+        """The rows of both tables: `side`, the keys that both have, the columns, and `is_real`."""
         real, synthetic = (
             df.select(F.lit(side).alias("side"), *self.real_keys, *columns)
             for side, df, _ in self.sides
         )
-        return real.unionByName(synthetic)
+        return real.unionByName(synthetic).withColumn("is_real", F.col("side") == REAL)
 
     def row_counts(self) -> DataFrame:
         """`n_real` and `n_synthetic` rows per value of the keys that both tables have."""
-        return self.stacked([]).groupBy(*self.real_keys).agg(
-            F.count_if(F.col("side") == REAL).alias("n_real"),
-            F.count_if(F.col("side") == SYNTHETIC).alias("n_synthetic"),
+        groups, is_real = self.stacked([]).groupBy(*self.real_keys), F.col("is_real")
+        return groups.agg(
+            F.count_if(is_real).alias("n_real"), F.count_if(~is_real).alias("n_synthetic")
         )
 
-    def cell_counts(self, count: CellCounter, n_columns: int) -> DataFrame:
+    def cell_counts(self, count: CellCounter, columns: Sequence[str], n_tables: int) -> DataFrame:
         """Frequency tables of both sides in one: keys, cell, `n_real` and `n_synthetic`.
 
-        `count(df, keys)` returns the keys, `column_no`, any columns that name a cell, and `n`.
-        Where groups share the real table, its counts are repeated for each, never its rows.
+        `count(df, keys)` reads the columns and returns the keys, a table's number `column_no`, any
+        columns that name a cell, and counts `n` that need not be summed up yet. Where groups share
+        the real table, its counts are repeated for each, never its rows.
         """
-        real = count(self.real, self.real_keys)
-        cell = [name for name in real.columns if name not in (*self.keys, "n")]
-        if self.real_keys != self.keys:
-            column_no = F.explode(F.sequence(F.lit(0), F.lit(n_columns - 1)))
+        if self.real_keys == self.keys:
+            counts = count(self.stacked(columns), ["is_real", *self.keys])
+        else:
+            real = count(self.real, self.real_keys)
+            real = real.groupBy(real.drop("n").columns).agg(F.sum("n").alias("n"))
+            column_no = F.explode(F.sequence(F.lit(0), F.lit(n_tables - 1)))
             groups = self.synthetic.select(*self.keys).distinct().withColumn("column_no", column_no)
-            real = real.join(groups, "column_no")
-        synthetic = count(self.synthetic, self.keys)
-        return (
-            real.withColumns({"n_real": F.col("n"), "n_synthetic": F.lit(0)})
-            .unionByName(synthetic.withColumns({"n_real": F.lit(0), "n_synthetic": F.col("n")}))
-            .groupBy(*self.keys, *cell)
-            .agg(F.sum("n_real").alias("n_real"), F.sum("n_synthetic").alias("n_synthetic"))
+            real = real.join(groups, "column_no").withColumn("is_real", F.lit(True))
+            synthetic = count(self.synthetic, self.keys).withColumn("is_real", F.lit(False))
+            counts = real.unionByName(synthetic)
+        return counts.groupBy(counts.drop("is_real", "n").columns).agg(
+            F.expr("sum(if(is_real, n, 0)) AS n_real"),
+            F.expr("sum(if(is_real, 0, n)) AS n_synthetic"),
         )
 
 
 def of_side(side: str, name: str) -> Column:
-    """Aggregate that picks one side's value from a result with one row per `side`."""
-    return F.max(F.when(F.col("side") == side, F.col(name)))
+    """Aggregate that picks one side's value from a result with one row per `is_real`."""
+    return F.max(F.when(F.col("is_real") == (side == REAL), F.col(name)))
 
 
 def as_datasets(real: DataFrame, runs: DataFrame) -> DataFrame:

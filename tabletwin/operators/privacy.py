@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabletwin.functions.values import all_finite, finite_array, quoted
+from tabletwin.functions.values import all_finite, quoted
 from tabletwin.layout import FEATURES, FRAUD, LABEL, LEGITIMATE, ROW_ID
 from tabletwin.operators.joins import lookup
 from tabletwin.operators.moments import collect_moments
@@ -17,32 +17,31 @@ TOO_CLOSE = 0.1
 
 RELEASED = "released"
 
+# Two 64-bit hashes of a row. Between two tables of a trillion rows each, the chance that any
+# different rows share both is about 1 in 10^14.
+_FINGERPRINT = ("first_hash", "second_hash")
+
 
 def exact_copies(pair: TablePair, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Per synthetic group: its rows that equal a real row, and the real rows that they expose.
 
     Missing equals missing, but a row with nothing in it copies nothing. Both sides are reduced to
-    distinct rows before they meet, so a row repeated on both sides is matched only once.
+    counts per fingerprint before they meet, so a row repeated on both sides is matched only once.
     """
-
-    def records(df: DataFrame, *keep: str) -> DataFrame:
-        # The hash only leads the sort; rows are equal when their values are.
-        values = df.select(*keep, finite_array(columns).alias("record"))
-        return values.withColumn("hash", F.xxhash64("record"))
-
     real = (
-        records(pair.real, LABEL)
-        .groupBy("hash", "record")
+        _fingerprints(pair.real, columns, [LABEL])
+        .groupBy(*_FINGERPRINT)
         .agg(F.count("*").alias("n_real"), F.count_if(F.col(LABEL) == FRAUD).alias("n_fraud"))
     )
-    synthetic = records(pair.synthetic, *pair.keys).groupBy("hash", "record", *pair.keys).count()
-    is_copy = F.isnotnull("n_real") & F.isnotnull(F.array_max("record"))
+    synthetic = _fingerprints(pair.synthetic, columns, pair.keys)
+    synthetic = synthetic.groupBy(*pair.keys, *_FINGERPRINT, "has_values").count()
+    is_copy = F.isnotnull("n_real") & F.col("has_values")
 
     def over_copies(name: str) -> Column:
         return F.sum(F.when(is_copy, F.col(name)).otherwise(0))
 
     return (
-        synthetic.join(real.hint("merge"), ["hash", "record"], "left")
+        synthetic.join(real.hint("merge"), list(_FINGERPRINT), "left")
         .groupBy(*pair.keys)
         .agg(
             F.sum("count").alias("n_rows"),
@@ -81,10 +80,22 @@ def with_release_verdict(pair: TablePair, columns: Sequence[str] = FEATURES) ->
     )
 
 
+def _fingerprints(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The kept columns, the _FINGERPRINT of the others, and whether any of them `has_values`."""
+    # x - x + x is NaN for an infinity and 0.0 for -0.0, so equal rows have equal bits.
+    values = ", ".join(f"coalesce({x} - {x} + {x}, double('NaN'))" for x in map(quoted, columns))
+    hashes = (F.xxhash64(F.lit(name), "record").alias(name) for name in _FINGERPRINT)
+    has_values = ~F.isnan(F.array_min("record"))
+    records = df.withColumn("record", F.expr(f"array({values})"))
+    return records.select(*keep, *hashes, has_values.alias("has_values"))
+
+
 def _with_id(df: DataFrame) -> DataFrame:
     return df.withColumn("id", F.col(ROW_ID))
 
 
 def _is_outside(ranges: Mapping[str, Row]) -> Column:
-    outside = [f"{quoted(name)} NOT BETWEEN {row.min!r}d AND {row.max!r}d" for name, row in ranges.items()]
+    outside = [
+        f"{quoted(name)} NOT BETWEEN {row.min!r}d AND {row.max!r}d" for name, row in ranges.items()
+    ]
     return F.expr(" OR ".join(["false", *outside]))

@@ -1,16 +1,18 @@
 """What a table holds: its shape, its gaps, and the semantic type of each column."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabletwin.functions.batches import batches_of, to_vector
 from tabletwin.functions.values import epoch_micros, finite, is_datetime, pick, quoted
 from tabletwin.layout import LABEL, REAL, SYNTHETIC
 from tabletwin.operators.pair import TablePair
-from tabletwin.operators.reshape import for_every_column, melt
-from tabletwin.operators.sketches import distinct_estimates
+from tabletwin.operators.reshape import for_every_column
 from tabletwin.sources.tables import literal_table
 
 ID = "id"
@@ -46,17 +48,28 @@ def profile_tables(pair: TablePair) -> DataFrame:
 def few_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """The exact number of distinct values of each numeric column that has at most MAX_LEVELS.
 
-    A sketch first rules out the columns that clearly have more, so only short lists of values
-    are ever shuffled.
+    One value more than that settles the question, so no task passes on more of a column's values.
     """
     if not columns:
         return {}
-    crowded = distinct_estimates(df, columns).where(F.col("n_distinct") > 2 * MAX_LEVELS)
-    ruled_out = {row.column_no for row in crowded.collect()}
-    levels = {name: 0 for position, name in enumerate(columns) if position not in ruled_out}
-    if names := list(levels):
-        exact = melt(df, names).groupBy("column_no").agg(F.count_distinct("value"))
-        levels.update((names[column_no], n_levels) for column_no, n_levels in exact.collect())
+
+    def list_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {name: np.empty(0) for name in columns}
+        for batch in batches:
+            for name, levels in seen.items():
+                if len(levels) <= MAX_LEVELS:
+                    values = to_vector(batch, name)
+                    seen[name] = np.union1d(levels, values[~np.isnan(values)])[: MAX_LEVELS + 1]
+        yield from batches_of(name=list(seen), levels=list(seen.values()))
+
+    counts = (
+        df.select(*columns)
+        .mapInArrow(list_levels, "name string, levels array<double>")
+        .select("name", F.explode("levels").alias("value"))
+        .groupBy("name")
+        .agg(F.count_distinct("value"))
+    )
+    levels = dict.fromkeys(columns, 0) | dict(counts.collect())
     return {name: n_levels for name, n_levels in levels.items() if n_levels <= MAX_LEVELS}
 
 

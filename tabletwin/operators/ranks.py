@@ -1,12 +1,26 @@
 """Exact ranks, order statistics and running totals, with no group ever sorted in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabletwin.functions.batches import (
+    batches_of,
+    chunks,
+    from_matrix,
+    keys_at,
+    lists_by,
+    row_groups,
+    to_vector,
+)
+from tabletwin.functions.values import quoted
 from tabletwin.operators.buckets import MISSING_BUCKET, Buckets, holds_one_value
 from tabletwin.operators.joins import lookup
+from tabletwin.operators.reshape import schema_with
 from tabletwin.sources.folders import checkpoint
 
 
@@ -34,40 +48,53 @@ def with_running_total(
     )
 
 
-def mid_ranks(df: DataFrame, columns: Sequence[str], key: str, by: Sequence[str] = ()) -> DataFrame:
+def mid_ranks(df: DataFrame, buckets: Buckets, by: Sequence[str] = ()) -> DataFrame:
     """Replace each value by its rank within its group; equal values share their mean rank.
 
-    `key` identifies a row. Missing values stay null.
+    The rows must have no missing value in the buckets' columns, and must come in the same order
+    whenever they are read, as those of files do. Values travel in parcels, one per block of rows
+    and bucket: first to their bucket to be ranked, then back to their block.
     """
-    buckets = Buckets.fit(df, columns)
-    cell = [*by, "column_no", "bucket"]
-    offsets = _with_rows_before(buckets.count(df, by), by)
-
-    # A cut value's rank follows from the counts, so its rows are scattered and not kept together.
-    in_bucket = Window.partitionBy(*cell, F.when(holds_one_value(), F.col(key))).orderBy("value")
-    first_plus_last = F.when(holds_one_value(), F.col("n") + 1).otherwise(
-        F.rank().over(in_bucket) + F.count("*").over(in_bucket)
-    )
+    columns, cell = buckets.columns, [*by, "column_no", "bucket"]
+    parcels = _parcels(df, buckets, by)
+    parcel_columns = parcels.columns
+
+    def rank_bucket(table: pa.Table) -> pa.Table:
+        values = table["values"].combine_chunks()
+        _, which, repeats = np.unique(values.flatten(), return_inverse=True, return_counts=True)
+        if len(repeats) == 1:
+            repeats[0] = table["n"][0].as_py()
+        ranks = table["n_before"][0].as_py() + np.cumsum(repeats) - (repeats - 1) / 2
+        ranked = pa.ListArray.from_arrays(values.offsets, ranks[which])
+        return table.drop_columns("values").append_column("values", ranked).select(parcel_columns)
+
+    def rebuild_block(table: pa.Table) -> pa.Table:
+        positions, ranks = (pc.list_flatten(table[name]) for name in ("positions", "values"))
+        column_nos = np.repeat(table["column_no"], pc.list_value_length(table["values"]))
+        matrix = np.empty((len(ranks) // len(columns), len(columns)), order="F")
+        matrix[positions.to_numpy(), column_nos] = ranks.to_numpy()
+        group = keys_at(table, by, np.zeros(len(matrix), int))
+        return pa.table({**group, **from_matrix(matrix, columns)})
+
+    # A cut value's rank follows from the counts, so its parcels need not meet in one task.
+    apart = F.when(holds_one_value(), F.col("block")).alias("_apart")
+    rank_schema = ", ".join(f"{quoted(name)} double" for name in columns)
     return (
-        lookup(buckets.values(df, [key, *by]), offsets, cell)
-        .select(key, *by, "column_no", (F.col("n_before") + first_plus_last / 2).alias("rank"))
-        .repartition(key)
-        .groupBy(key, *by)
-        .agg(
-            *(
-                F.expr(f"max(rank) FILTER (WHERE column_no = {position})").alias(name)
-                for position, name in enumerate(columns)
-            )
-        )
+        lookup(parcels, _with_rows_before(buckets.count(df, by), by), cell)
+        .groupBy(*cell, apart)
+        .applyInArrow(rank_bucket, parcels.schema)
+        .groupBy("block")
+        .applyInArrow(rebuild_block, schema_with(df, by, rank_schema))
     )
 
 
 def exact_cuts(df: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, list[float]]:
-    """Per column with n values, the values at sorted positions ceil(k * n / n_parts), 0 < k < n_parts.
+    """The values that cut each column into equal parts, if it has values.
 
-    Bucket counts locate each position, and only those buckets are sorted.
+    Of n sorted values, cut k is the one at position ceil(k * n / n_parts). Bucket counts locate
+    each position, and only those buckets are sorted.
     """
-    buckets = Buckets.fit(df, columns)
+    buckets = Buckets.fine(df, columns)
     n_total = F.sum("n").over(Window.partitionBy("column_no"))
     place = F.expr(f"(k * n_total + {n_parts - 1}) DIV {n_parts}") - F.col("n_before")
     targets = checkpoint(
@@ -94,6 +121,32 @@ def exact_cuts(df: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str,
     return cuts
 
 
+def _parcels(df: DataFrame, buckets: Buckets, by: Sequence[str]) -> DataFrame:
+    """Per `block` of one group's rows, column and bucket: the `values` and their `positions`."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in chunks(batches):
+            for block in map(table.take, row_groups(table, by)):
+                for column_no, name in enumerate(buckets.columns):
+                    values = to_vector(block, name)
+                    used, (positions, parcels) = lists_by(
+                        buckets.locate(column_no, values),
+                        np.arange(len(values), dtype=np.int32),
+                        values,
+                    )
+                    yield from batches_of(
+                        **keys_at(block, [*by, "block"], np.zeros(len(used), int)),
+                        column_no=np.full(len(used), column_no, np.int32),
+                        bucket=used,
+                        positions=positions,
+                        values=parcels,
+                    )
+
+    schema = "block bigint, column_no int, bucket int, positions array<int>, values array<double>"
+    numbered = df.select(*by, *buckets.columns, F.monotonically_increasing_id().alias("block"))
+    return numbered.mapInArrow(pack, schema_with(df, by, schema))
+
+
 def _with_rows_before(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts of the buckets that hold values, with `n_before`: the values in lower buckets."""
     up_to_here = Window.partitionBy(*by, "column_no").orderBy("bucket")

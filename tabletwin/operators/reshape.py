@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.functions.values import finite_array, pick, quoted
+from tabletwin.functions.values import finite, number_array, pick, quoted
 
 MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 1_000_000
@@ -14,7 +14,8 @@ MAX_TASK_ROWS = 1_000_000
 
 def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the kept columns, `column_no` (from 0) and `value`, null if missing."""
-    return df.select(*keep, F.posexplode(finite_array(columns)).alias("column_no", "value"))
+    cells = df.select(*keep, F.posexplode(number_array(columns)).alias("column_no", "value"))
+    return cells.withColumn("value", finite("value"))
 
 
 def column_table(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
@@ -36,10 +37,12 @@ def schema_with(df: DataFrame, keep: Sequence[str], added: str) -> str:
     return ", ".join([*kept, added])
 
 
-def task_count(spark: SparkSession, n_rows: int, min_rows: int = MIN_TASK_ROWS) -> int:
+def task_count(
+    spark: SparkSession, n_rows: int, min_rows: int = MIN_TASK_ROWS, max_rows: int = MAX_TASK_ROWS
+) -> int:
     """Enough tasks to use the cluster, without tasks that are trivial or oversized."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
-    return max(2, busy, math.ceil(n_rows / MAX_TASK_ROWS))
+    return max(2, busy, math.ceil(n_rows / max_rows))
 
 
 def repeat_rows(df: DataFrame, times: str, number: str, n_total: int) -> DataFrame:

@@ -10,6 +10,7 @@ from tabletwin.layout import REAL, SYNTHETIC
 from tabletwin.operators.buckets import MISSING_BUCKET, Buckets, holds_one_value
 from tabletwin.operators.joins import lookup
 from tabletwin.operators.pair import TablePair
+from tabletwin.operators.reshape import for_every_column
 from tabletwin.sources.folders import checkpoint
 
 
@@ -23,36 +24,20 @@ def ks_scores(pair: TablePair, columns: Sequence[str], tolerance: float = 0.0) -
     The score is exact by default. With a `tolerance` it may be that much too high, and buckets
     that could not change it by more are left unsorted.
     """
-    buckets = Buckets.fit(pair.stacked(columns), columns)
-    counts = pair.cell_counts(buckets.count, len(columns))
+    buckets = Buckets.fine(pair.stacked(columns), columns)
+    counts = pair.cell_counts(buckets.partial_counts, columns, len(columns))
     bounds = checkpoint(_bucket_bounds(counts, pair.keys, tolerance))
-    result = [*pair.keys, "column_no", "n_real", "n_synthetic"]
-    gaps = bounds.select(*result, "gap")
+    comparison = [*pair.keys, "column_no", "n_real", "n_synthetic"]
+    gaps = bounds.select(*comparison, "gap")
+    if (inside := _gaps_inside(pair, buckets, bounds.where("is_undecided"))) is not None:
+        gaps = gaps.unionByName(inside.select(gaps.columns))
 
-    undecided = bounds.where("is_undecided").drop("gap", "is_undecided")
-    # At most one row per bucket, however many groups there are.
-    groups_per_bucket = undecided.groupBy("column_no", "bucket").count().collect()
-    if groups_per_bucket:
-        wanted = [(row.column_no, row.bucket) for row in groups_per_bucket]
-        n_undecided = sum(row["count"] for row in groups_per_bucket)
-        real, synthetic = (
-            lookup(
-                buckets.values(df, keys, wanted).withColumn("side", F.lit(side)),
-                undecided,
-                [*keys, "column_no", "bucket"],
-                n_facts=n_undecided,
-            )
-            for side, df, keys in pair.sides
-        )
-        inside = real.unionByName(synthetic).select(*result, _gap_at_value(pair.keys).alias("gap"))
-        gaps = gaps.unionByName(inside)
-
-    return (
-        gaps.groupBy(*result)
-        .agg((1 - F.max("gap")).alias("score"))
-        .withColumn("column_name", pick(columns, "column_no"))
-        .select(*pair.keys, "column_name", "n_real", "n_synthetic", "score")
-    )
+    scores = gaps.groupBy(*comparison).agg((1 - F.max("gap")).alias("score"))
+    if pair.keys:
+        scores = scores.withColumn("column_name", pick(columns, "column_no"))
+    else:
+        scores = for_every_column(scores, columns).fillna(0, ["n_real", "n_synthetic"])
+    return scores.select(*pair.keys, "column_name", "n_real", "n_synthetic", "score")
 
 
 def _lead(real_count: Column, synthetic_count: Column) -> Column:
@@ -95,11 +80,27 @@ def _bucket_bounds(counts: DataFrame, keys: Sequence[str], tolerance: float) ->
     )
 
 
-def _gap_at_value(keys: Sequence[str]) -> Column:
-    """The gap just after each value of a bucket; the range frame steps over ties together."""
-    up_to_value = Window.partitionBy(*keys, "column_no", "bucket").orderBy("value")
+def _gaps_inside(pair: TablePair, buckets: Buckets, undecided: DataFrame) -> DataFrame | None:
+    """The `gap` just after each value of the undecided buckets, if there are any."""
+    # At most one row per bucket, however many groups there are.
+    groups_per_bucket = undecided.groupBy("column_no", "bucket").count().collect()
+    if not groups_per_bucket:
+        return None
+    wanted = [(row.column_no, row.bucket) for row in groups_per_bucket]
+    n_undecided = sum(row["count"] for row in groups_per_bucket)
     real, synthetic = (
-        F.col(f"{side}_before") + F.count(F.when(F.col("side") == side, 1)).over(up_to_value)
+        lookup(
+            buckets.values(df, keys, wanted).withColumn("side", F.lit(side)),
+            undecided,
+            [*keys, "column_no", "bucket"],
+            n_facts=n_undecided,
+        )
+        for side, df, keys in pair.sides
+    )
+    # The window's range frame steps over equal values together.
+    up_to_value = Window.partitionBy(*pair.keys, "column_no", "bucket").orderBy("value")
+    passed = (
+        F.col(f"{side}_before") + F.count_if(F.col("side") == side).over(up_to_value)
         for side in (REAL, SYNTHETIC)
     )
-    return F.abs(_lead(real, synthetic))
+    return real.unionByName(synthetic).withColumn("gap", F.abs(_lead(*passed)))

@@ -37,7 +37,7 @@ def class_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature pair's exact rank correlation per class: the dependence to be kept."""
-    return rank_correlations(_labelled(spark, data_dir), FEATURES, ROW_ID, [LABEL])
+    return rank_correlations(_labelled(spark, data_dir), FEATURES, [LABEL])
 
 
 def mode_fit(spark: SparkSession, data_dir: str) -> DataFrame:

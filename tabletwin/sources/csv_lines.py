@@ -7,6 +7,7 @@ any order and may be repeated, and fields hold no commas. No step gathers a file
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabletwin.functions.values import text_array
 from tabletwin.layout import CSV_HEADER, FEATURES, FRAUD, LABEL, LEGITIMATE
 from tabletwin.operators.joins import lookup
 from tabletwin.session import cached, concurrently
@@ -41,12 +42,13 @@ def parse_lines(body: DataFrame, headers: DataFrame) -> DataFrame:
     and gets a `reason`.
     """
     header, fields, texts, numbers = map(F.col, ("header", "fields", "texts", "numbers"))
-    needed = F.lit(list(CSV_HEADER))
+    needed = text_array(CSV_HEADER)
     named = F.filter(header, lambda name: F.array_contains(needed, name))
+    places = F.transform(needed, lambda name: F.array_position(header, name).cast("int"))
     layouts = headers.select(
         "file_id",
         F.size(header).alias("n_columns"),
-        F.transform(needed, lambda name: F.array_position(header, name).cast("int")).alias("places"),
+        places.alias("places"),
         (F.sort_array(named) == F.sort_array(needed)).alias("is_usable"),
     )
     is_junk = F.zip_with(
@@ -109,7 +111,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
             F.count_if(F.get("numbers", len(FEATURES)) == FRAUD).alias("n_fraud"),
         )
     )
-    lacking = F.array_except(F.lit(list(CSV_HEADER)), F.coalesce("header", F.array()))
+    lacking = F.array_except(text_array(CSV_HEADER), F.coalesce("header", F.array()))
     return (
         lines.select("file_id")
         .distinct()

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,14 +35,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that a path or glob pattern names, sorted."""
-    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
+def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
+    """A `checkpoint` and its number of rows."""
+    stored = checkpoint(df)
+    return stored, stored.count()
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob pattern names anything."""
-    return len(_glob(spark, pattern)) > 0
+    file_system, path = _locate(spark, pattern)
+    return len(file_system.globStatus(path) or []) > 0
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -48,6 +52,17 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def _glob(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+def require_apart(spark: SparkSession, replaced: Sequence[str], kept: Sequence[str]) -> None:
+    """Refuse output folders whose replacement would take an input or another output with it."""
+    paths = [*replaced, *kept]
+    prefixes = [_locate(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
+    for output, other in product(range(len(replaced)), range(len(paths))):
+        if output != other and prefixes[other].startswith(prefixes[output]):
+            raise ValueError(f"Writing to {paths[output]} would replace {paths[other]}")
+
+
+def _locate(spark: SparkSession, name: str) -> tuple:
+    """The Hadoop file system that a name belongs to, and its full path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)

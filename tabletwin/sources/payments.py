@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import finite_columns
-from tabletwin.layout import CSV_HEADER, FEATURES, LABEL, PAYMENT_COLUMNS, ROW_ID
+from tabletwin.layout import CSV_HEADER, FEATURES, LABEL, PAYMENT_COLUMNS, REAL, ROW_ID, SYNTHETIC
+from tabletwin.operators.pair import TablePair
 from tabletwin.sources.folders import exists, new_folder
 
 # Spellings of "no value" in CSV fields, in lower case.
@@ -53,6 +54,12 @@ def load_payments(spark: SparkSession, path: str, role: str = "input") -> DataFr
     return spark.read.schema(numbered.schema).parquet(staged)
 
 
+def load_pair(spark: SparkSession, real_path: str, synthetic_path: str) -> TablePair:
+    """Both inputs of a comparison, each read by `load_payments`."""
+    real = load_payments(spark, real_path, REAL)
+    return TablePair(real, load_payments(spark, synthetic_path, SYNTHETIC))
+
+
 def _read_foreign_csv(spark: SparkSession, path: str, role: str) -> DataFrame:
     """CSV from any tool: columns in any order, any missing marker. Junk stops the job."""
     options = {"header": True, "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabletwin.layout import FEATURES, LABEL
@@ -61,4 +62,4 @@ def literal_table(
     """A few rows of parameters or results as a table that needs no Python worker to read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = list(zip(*rows)) or [()] * len(fields)
-    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), fields.names), fields)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(fields)), fields)
