@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions.values import finite_columns
 from tabletwin.layout import CLASS_NAMES, FEATURES, FRAUD, LABEL, LEGITIMATE, ROW_ID
-from tabletwin.models.generator import PaymentGenerator
+from tabletwin.models.generator import CopulaGenerator
 from tabletwin.operators.metrics import roc_auc
 from tabletwin.operators.moments import collect_moments
 from tabletwin.operators.neighbours import NeighbourSearch
@@ -28,7 +28,7 @@ def attack_generator(real: DataFrame) -> DataFrame:
     """Fit the generator on a random half of the payments, and attack a twin of that half."""
     spark = real.sparkSession
     split = with_stratified_split(real, Fraction(1, 2))
-    generator = PaymentGenerator.fit(train_and_test(split)[0])
+    generator = CopulaGenerator.fit(train_and_test(split)[0])
     twin = generator.sample_classes(spark, generator.class_sizes)
     twin = write_table(twin.withColumnRenamed("sample_no", ROW_ID), new_folder(spark, "twin"))
     return attack(split.withColumn("is_member", F.col("split") == TRAIN), twin)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabletwin.functions.values import finite, finite_columns, percent
 from tabletwin.layout import AMOUNT, FEATURES, FRAUD, LABEL, REAL, ROW_ID, RUN_ID, SYNTHETIC
 from tabletwin.models.classifier import Boosting, FraudClassifier
-from tabletwin.models.generator import PaymentGenerator
+from tabletwin.models.generator import CopulaGenerator
 from tabletwin.models.labels import numbered_labels
 from tabletwin.models.orders import MIN_MATCHES
 from tabletwin.operators.balance import binary_labelled, class_counts
@@ -42,7 +42,7 @@ def balance_with_generated_fraud(real: DataFrame) -> DataFrame:
     _, n_legit, n_fraud = rows.agg(*class_counts()).first()
     if not 0 < n_fraud < n_legit:
         return kept
-    generator = PaymentGenerator.fit(real, only=F.col(LABEL) == FRAUD)
+    generator = CopulaGenerator.fit(real, only=F.col(LABEL) == FRAUD)
     added = generator.sample_classes(real.sparkSession, {FRAUD: n_legit - n_fraud})
     return kept.unionByName(
         added.withColumnRenamed("sample_no", ROW_ID).withColumn("origin", F.lit(SYNTHETIC))
@@ -154,9 +154,9 @@ def _scenario_frauds(
 ) -> tuple[int, DataFrame]:
     """The number of real frauds in a band of amounts, and new frauds that imitate just those."""
     in_band = (F.col(LABEL) == FRAUD) & (finite(AMOUNT) >= low) & (finite(AMOUNT) < high)
-    generator = PaymentGenerator.fit(real, only=in_band)
+    generator = CopulaGenerator.fit(real, only=in_band)
     n_real = generator.class_sizes.get(FRAUD, 0)
     wanted = numbered_labels(real.sparkSession, {FRAUD: n_rows if n_real >= MIN_MATCHES else 0})
     band = {"scenario": name, "min_amount": low, "max_amount": math.nextafter(high, -math.inf)}
     wanted = wanted.withColumns({column: F.lit(value) for column, value in band.items()})
-    return n_real, generator.generate(wanted, ["scenario", "sample_no"])
+    return n_real, generator.generate_between(wanted, ["scenario", "sample_no"])

@@ -7,6 +7,7 @@ neither half-written output nor a report on earlier rows is ever taken for finis
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 from tabletwin.jobs.evaluate import evaluate, read_assessment
 from tabletwin.jobs.train import SYNTHETIC_ROWS, train_and_generate
 from tabletwin.jobs.visualize import read_plotted_columns, visualize
+from tabletwin.layout import SEED
 from tabletwin.models.classifier import Boosting
+from tabletwin.models.generator import CopulaGenerator
+from tabletwin.models.sampling import Generator
 from tabletwin.sources.folders import is_complete
 from tabletwin.sources.tables import literal_table
 
@@ -26,6 +30,13 @@ EVALUATE = "evaluate"
 VISUALIZE = "visualize"
 STAGES = (TRAIN, EVALUATE, VISUALIZE)
 
+# A stage no longer counts as finished once one of these folders has gone.
+_MAIN_OUTPUTS = {
+    TRAIN: ("generator", "synthetic"),
+    EVALUATE: ("evaluation/assessment",),
+    VISUALIZE: ("comparison/curves", "comparison/plotted_columns", "comparison/summary_statistics"),
+}
+
 _RECORD_SCHEMA = "input_path string, generation string, is_finished boolean"
 
 
@@ -37,6 +48,8 @@ class EndToEnd:
     input_path: str
     folder: str
     n_rows: int = SYNTHETIC_ROWS
+    seed: int = SEED
+    fit: Callable[[DataFrame], Generator] = CopulaGenerator.fit
     settings: Boosting = Boosting()
 
     def run(self) -> DataFrame:
@@ -57,16 +70,16 @@ class EndToEnd:
         if stage not in STAGES:
             raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}.")
         spark, real, folder = self.spark, self.input_path, self.folder
-        generation = uuid.uuid4().hex if stage == TRAIN else self._current_generation()
+        generation = uuid.uuid4().hex if stage == TRAIN else self._finished_generation(TRAIN)
         if generation is None:
             raise FileNotFoundError(
-                f"There is no finished synthetic table at {self._synthetic}; run the train stage first."
+                f"There is no finished synthetic table at {self._synthetic}; train first."
             )
 
         self._record(stage, generation, is_finished=False)
         if stage == TRAIN:
-            model, reports = f"{folder}/generator", f"{folder}/training"
-            train_and_generate(spark, real, model, self._synthetic, reports, self.n_rows)
+            outputs = f"{folder}/generator", self._synthetic, f"{folder}/training"
+            train_and_generate(spark, real, *outputs, self.n_rows, self.seed, self.fit)
         elif stage == EVALUATE:
             evaluate(spark, real, self._synthetic, f"{folder}/evaluation", self.settings)
         else:
@@ -76,22 +89,22 @@ class EndToEnd:
     def is_finished(self, stage: str) -> bool:
         """Whether the stage's output is complete and belongs to the current synthetic rows."""
         generation = self._finished_generation(stage)
-        return generation is not None and generation == self._current_generation()
+        return generation is not None and generation == self._finished_generation(TRAIN)
 
     @property
     def _synthetic(self) -> str:
         return f"{self.folder}/synthetic"
 
-    def _current_generation(self) -> str | None:
-        return self._finished_generation(TRAIN) if is_complete(self.spark, self._synthetic) else None
-
     def _finished_generation(self, stage: str) -> str | None:
         path = f"{self.folder}/stages/{stage}"
-        if not is_complete(self.spark, path):
+        outputs = [f"{self.folder}/{name}" for name in _MAIN_OUTPUTS[stage]]
+        if not all(is_complete(self.spark, folder) for folder in (path, *outputs)):
             return None
         record = self.spark.read.json(path, _RECORD_SCHEMA).first()
-        return record.generation if record.is_finished and record.input_path == self.input_path else None
+        counts = record.is_finished and record.input_path == self.input_path
+        return record.generation if counts else None
 
     def _record(self, stage: str, generation: str, is_finished: bool) -> None:
-        record = literal_table(self.spark, [(self.input_path, generation, is_finished)], _RECORD_SCHEMA)
+        values = self.input_path, generation, is_finished
+        record = literal_table(self.spark, [values], _RECORD_SCHEMA)
         record.write.json(f"{self.folder}/stages/{stage}", mode="overwrite")

@@ -14,7 +14,7 @@ from tabletwin.operators.quality import SHAPE, TREND, overall_scores, score_deta
 from tabletwin.operators.split import set_summary
 from tabletwin.session import concurrently
 from tabletwin.sources.outputs import write_reports
-from tabletwin.sources.payments import load_payments
+from tabletwin.sources.payments import load_pair
 from tabletwin.sources.tables import literal_table
 
 _FIGURES_SCHEMA = (
@@ -31,7 +31,7 @@ def evaluate(
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Write the detailed reports, replacing earlier ones, and return the one-row assessment."""
-    pair = TablePair(load_payments(spark, real_path, REAL), load_payments(spark, synthetic_path, SYNTHETIC))
+    pair = load_pair(spark, real_path, synthetic_path)
     trials, quality, sizes = concurrently(
         spark,
         lambda: _report_utility(pair, report_path, settings),
@@ -52,7 +52,8 @@ def evaluate(
 
 def read_assessment(spark: SparkSession, report_path: str) -> DataFrame:
     """The assessment that an earlier `evaluate` wrote."""
-    return spark.read.csv(f"{report_path}/assessment", f"{_FIGURES_SCHEMA}, status string", header=True)
+    schema = f"{_FIGURES_SCHEMA}, status string"
+    return spark.read.csv(f"{report_path}/assessment", schema, header=True)
 
 
 def _report_quality(pair: TablePair, report_path: str) -> Row:

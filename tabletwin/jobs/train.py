@@ -1,14 +1,20 @@
 """The training job: profile the real payments, fit and save a generator, write synthetic rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletwin.layout import ROW_ID, SEED
-from tabletwin.models.generator import PaymentGenerator
+from tabletwin.models.generator import CopulaGenerator
+from tabletwin.models.sampling import Generator
+from tabletwin.models.saved import load_generator
 from tabletwin.operators.balance import class_distribution, imbalance
 from tabletwin.operators.profile import detect_types, table_shape, type_table
 from tabletwin.session import concurrently
+from tabletwin.sources.folders import require_apart
 from tabletwin.sources.outputs import write_reports
 from tabletwin.sources.payments import load_payments, read_payment_csv, write_payment_csv
+from tabletwin.sources.tables import literal_table
 
 SYNTHETIC_ROWS = 50_000
 PREVIEW_ROWS = 5
@@ -22,34 +28,58 @@ def train_and_generate(
     report_path: str,
     n_rows: int = SYNTHETIC_ROWS,
     seed: int = SEED,
+    fit: Callable[[DataFrame], Generator] = CopulaGenerator.fit,
 ) -> DataFrame:
     """Run the job, replacing earlier output, and return the synthetic rows as written."""
+    require_apart(spark, replaced=[model_path, output_path], kept=[input_path, report_path])
     real = load_payments(spark, input_path, "real").drop(ROW_ID)
-    generator, _ = concurrently(
-        spark,
-        lambda: PaymentGenerator.fit(real),
-        lambda: write_reports(
-            report_path,
-            real_shape=table_shape(real),
-            real_classes=class_distribution(real),
-            real_imbalance=imbalance(real),
-            column_types=type_table(spark, detect_types(real)),
-        ),
-    )
+    generator, _ = concurrently(spark, lambda: fit(real), lambda: _report_input(real, report_path))
     if not generator.class_sizes:
         raise ValueError(f"The real table at {input_path} has no labelled rows to learn from.")
 
-    sample = generator.sample(spark, n_rows, seed)
-    concurrently(
+    sample = generator.sample(spark, n_rows, seed).drop("sample_no")
+    first_rows, *_ = concurrently(
         spark,
+        lambda: sample.head(PREVIEW_ROWS),
         lambda: generator.save(spark, model_path),
         lambda: write_payment_csv(sample, output_path),
     )
     synthetic = read_payment_csv(spark, output_path)
     write_reports(
         report_path,
-        synthetic_preview=spark.createDataFrame(sample.drop("sample_no").limit(PREVIEW_ROWS).toArrow()),
+        synthetic_preview=literal_table(spark, first_rows, sample.schema),
         synthetic_classes=class_distribution(synthetic),
         synthetic_imbalance=imbalance(synthetic),
     )
     return synthetic
+
+
+def sample_saved(
+    spark: SparkSession,
+    model_path: str,
+    output_path: str,
+    n_rows: int,
+    label: int | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Write more rows from a saved generator: of one class, or of all in their real shares."""
+    require_apart(spark, replaced=[output_path], kept=[model_path])
+    generator = load_generator(spark, model_path)
+    if label is None:
+        rows = generator.sample(spark, n_rows, seed)
+    elif label in generator.class_sizes:
+        rows = generator.sample_classes(spark, {label: n_rows}, seed)
+    else:
+        raise ValueError(f"The generator at {model_path} has never seen class {label}.")
+    write_payment_csv(rows, output_path)
+    return read_payment_csv(spark, output_path)
+
+
+def _report_input(real: DataFrame, report_path: str) -> None:
+    write_reports(
+        report_path,
+        real_shape=table_shape(real),
+        real_classes=class_distribution(real),
+        real_imbalance=imbalance(real),
+        column_types=type_table(real.sparkSession, detect_types(real)),
+    )

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tabletwin.operators.pair import TablePair
 from tabletwin.session import concurrently
 from tabletwin.sources.folders import checkpoint
 from tabletwin.sources.outputs import formatted_summary, write_reports
-from tabletwin.sources.payments import load_payments
+from tabletwin.sources.payments import load_pair
 from tabletwin.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ def visualize(
 
     The report `outputs` lists what this run wrote.
     """
-    pair = TablePair(load_payments(spark, real_path, REAL), load_payments(spark, synthetic_path, SYNTHETIC))
+    pair = load_pair(spark, real_path, synthetic_path)
     (curves, curve_paths), table_paths = concurrently(
         spark,
         lambda: _write_curves(pair, output_path, top_n),
@@ -59,17 +60,22 @@ def read_plotted_columns(spark: SparkSession, output_path: str) -> list[str]:
 def _write_curves(pair: TablePair, output_path: str, top_n: int) -> tuple[DataFrame, list[str]]:
     chosen = checkpoint(top_columns(pair.real, FEATURES, top_n))
     columns = [row.column_name for row in sorted(chosen.collect())]
-    curves = checkpoint(_curves(pair, columns).coalesce(1).sortWithinPartitions("side", "point_no"))
+    curves = checkpoint(_curves(pair, columns))
     drawn = set(curves.where(F.col("point_no") == 0).select("column_name", "side").collect())
-
-    reports = {"plotted_columns": chosen}
-    for name in columns:
-        skipped = [side for side in (REAL, SYNTHETIC) if (name, side) not in drawn]
-        for side in skipped:
+    for name, side in product(columns, (REAL, SYNTHETIC)):
+        if (name, side) not in drawn:
             logger.warning("Skipping the %s curve of %s: too few distinct values.", side, name)
-        if len(skipped) < 2:
-            reports[f"{name.lower()}_distribution"] = curves.where(F.col("column_name") == name)
-    return curves, write_reports(output_path, **reports)
+
+    folder = f"{output_path}/curves"
+    (
+        curves.withColumn("column", F.lower("column_name"))
+        .repartition("column")
+        .sortWithinPartitions("column", "side", "point_no")
+        .write.partitionBy("column")
+        .csv(folder, mode="overwrite", header=True)
+    )
+    paths = {f"{folder}/column={name.lower()}" for name, _ in drawn}
+    return curves, [*paths, *write_reports(output_path, plotted_columns=chosen)]
 
 
 def _curves(pair: TablePair, columns: Sequence[str]) -> DataFrame:

@@ -1,25 +1,20 @@
-"""The payment generator: look-alike rows of any class, in any range of amounts."""
+"""The default generator: look-alike rows of any class, in any range of amounts."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.functions.batches import batches_of, from_matrix
 from tabletwin.functions.randomness import choose, normal_quantile, uniforms
 from tabletwin.functions.values import finite
 from tabletwin.layout import AMOUNT, FEATURES, LABEL, SEED
 from tabletwin.models.copula import KNOT_LEVELS, STRATUM, CopulaMixture
-from tabletwin.models.labels import collect_per_class, numbered_labels
+from tabletwin.models.labels import collect_per_class
+from tabletwin.models.sampling import Generator, draw_rows
 from tabletwin.operators.moments import collect_moments
-from tabletwin.operators.reshape import schema_with
 from tabletwin.operators.sketches import column_quantiles
-from tabletwin.operators.split import apportion
-from tabletwin.sources.folders import is_complete
-from tabletwin.sources.tables import PAYMENT_SCHEMA
 
 # Amount quantiles at which a class may be cut into bands: even in the bulk, finer in the tails.
 _TAIL_LEVELS = (1 / 4096, 1 / 1024, 1 / 256, 1 / 64)
@@ -32,7 +27,7 @@ _BANDS_PER_CLASS = 64
 
 
 @dataclass(frozen=True)
-class PaymentGenerator:
+class CopulaGenerator(Generator):
     """A Gaussian copula for each amount band of each class.
 
     Modelling classes apart keeps the rare one from drowning in the majority. The bands do the
@@ -42,7 +37,7 @@ class PaymentGenerator:
     mixture: CopulaMixture
 
     @classmethod
-    def fit(cls, real: DataFrame, only: Column | None = None) -> "PaymentGenerator":
+    def fit(cls, real: DataFrame, only: Column | None = None) -> "CopulaGenerator":
         """Learn from all labelled rows, or `only` from those that meet a condition."""
         rows = real.where(F.isnotnull(LABEL)).withColumn(AMOUNT, finite(AMOUNT))
         if only is not None:
@@ -55,72 +50,38 @@ class PaymentGenerator:
         return cls(mixture)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PaymentGenerator":
-        if not is_complete(spark, path):
-            raise FileNotFoundError(f"There is no completely saved generator at {path}")
+    def load(cls, spark: SparkSession, path: str) -> "CopulaGenerator":
         return cls(CopulaMixture.load(spark, path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the generator to a folder, replacing an earlier one."""
         self.mixture.save(spark, path)
 
     @property
     def class_sizes(self) -> dict[int, int]:
-        """The number of rows learned from, by label."""
         sizes: dict[int, int] = {}
         for stratum, copula in self.mixture.strata.items():
             label = stratum // _BANDS_PER_CLASS
             sizes[label] = sizes.get(label, 0) + copula.n_rows
         return sizes
 
-    def sample(self, spark: SparkSession, n_rows: int, seed: int = SEED) -> DataFrame:
-        """`n_rows` rows with `sample_no` from 1 and the classes in their real proportions."""
-        return self.sample_classes(spark, apportion(n_rows, self.class_sizes), seed)
+    def draw(self, label: int, keys: np.ndarray) -> np.ndarray:
+        bands = self._bands(label)
+        sizes = np.array([[self.mixture.strata[band].n_rows for band in bands]])
+        return self.mixture.draw(np.take(bands, choose(sizes, uniforms(keys, "band"))), keys)
 
-    def sample_classes(
-        self, spark: SparkSession, counts: Mapping[int, int], seed: int = SEED
+    def generate_between(
+        self, wanted: DataFrame, keys: Sequence[str], seed: int = SEED
     ) -> DataFrame:
-        """The given number of rows per label; a label that was never seen gives none."""
-        known = {label: n_rows for label, n_rows in counts.items() if label in self.class_sizes}
-        return self.generate(numbered_labels(spark, known), ["sample_no"], seed)
-
-    def generate(self, wanted: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
         """Keys, features and label for each row of `wanted`, which has the keys and a label.
 
-        If `wanted` also has `min_amount` and `max_amount`, the amount lies within them and the
-        other features suit it. A row depends only on the generator, the seed and its keys.
+        The amount lies within the row's `min_amount` and `max_amount`, and the other features
+        suit it.
         """
-        bounds = ["min_amount", "max_amount"] if "min_amount" in wanted.columns else []
-
-        def draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                labels, random_keys, *limits = (
-                    batch[name].to_numpy() for name in (LABEL, "_random_key", *bounds)
-                )
-                drawn = np.empty((batch.num_rows, len(FEATURES)))
-                for label in np.unique(labels):
-                    rows = labels == label
-                    draw = self._draw_between if limits else self._draw
-                    drawn[rows] = draw(label, random_keys[rows], *(limit[rows] for limit in limits))
-                yield from batches_of(
-                    **{key: batch[key] for key in keys},
-                    **from_matrix(drawn, FEATURES),
-                    **{LABEL: batch[LABEL]},
-                )
-
-        random_key = F.xxhash64(F.lit(seed), *keys).alias("_random_key")
-        return wanted.select(*keys, LABEL, random_key, *bounds).mapInArrow(
-            draw_batches, schema_with(wanted, keys, PAYMENT_SCHEMA)
-        )
+        return draw_rows(wanted, keys, seed, self._draw_between, ["min_amount", "max_amount"])
 
     def _bands(self, label: int) -> list[int]:
         return [stratum for stratum in self.mixture.strata if stratum // _BANDS_PER_CLASS == label]
 
-    def _draw(self, label: int, keys: np.ndarray) -> np.ndarray:
-        bands = self._bands(label)
-        sizes = np.array([[self.mixture.strata[band].n_rows for band in bands]])
-        return self.mixture.draw(np.take(bands, choose(sizes, uniforms(keys, "band"))), keys)
-
     def _draw_between(
         self, label: int, keys: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
@@ -138,7 +99,8 @@ class PaymentGenerator:
 
         chosen = np.arange(len(keys)), choose(weights, uniforms(keys, "band"))
         levels = start[chosen] + uniforms(keys, "amount")[:, 0] * (end[chosen] - start[chosen])
-        drawn = self.mixture.draw(np.take(bands, chosen[1]), keys, (amount, normal_quantile(levels)))
+        given = amount, normal_quantile(levels)
+        drawn = self.mixture.draw(np.take(bands, chosen[1]), keys, given)
         drawn[:, amount] = np.clip(drawn[:, amount], low, high)
         return drawn
 
@@ -152,7 +114,7 @@ def _stratum(classes: Sequence[Row]) -> Column:
             edges = edges[1::2]
         has_own_band = found.n_rows - found.n_values >= MIN_BAND_ROWS
         missing_band = _BANDS_PER_CLASS - 1 if has_own_band else len(edges) // 2
-        bands = " ".join(f"WHEN {AMOUNT} <= {edge!r}d THEN {band}" for band, edge in enumerate(edges))
+        bands = " ".join(f"WHEN {AMOUNT} <= {top!r}d THEN {band}" for band, top in enumerate(edges))
         cases.append(
             f"WHEN {found[LABEL]} THEN "
             f"CASE WHEN {AMOUNT} IS NULL THEN {missing_band} {bands} ELSE {len(edges)} END"
@@ -166,7 +128,8 @@ def _band_edges(quantiles: np.ndarray, n_values: int) -> list[float]:
 
     An amount so common that it spans two of the BAND_LEVELS gets a band to itself.
     """
-    amounts, spanned = np.unique(quantiles[np.searchsorted(KNOT_LEVELS, BAND_LEVELS)], return_counts=True)
+    at_levels = quantiles[np.searchsorted(KNOT_LEVELS, BAND_LEVELS)]
+    amounts, spanned = np.unique(at_levels, return_counts=True)
     candidates = np.union1d(amounts, np.nextafter(amounts[spanned > 1], -np.inf))
     shares_up_to = np.append(0, KNOT_LEVELS)[np.searchsorted(quantiles, candidates, side="right")]
     edges, n_below = [], 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions.values import finite
 from tabletwin.layout import AMOUNT, LABEL, SEED
-from tabletwin.models.generator import PaymentGenerator
+from tabletwin.models.generator import CopulaGenerator
 from tabletwin.operators.ranks import with_running_total
 from tabletwin.operators.reshape import repeat_rows
 from tabletwin.sources.folders import checkpoint
@@ -63,7 +63,7 @@ def order_statuses(matched: DataFrame) -> DataFrame:
     return matched.select("request_id", "status", "reason").distinct()
 
 
-def fill_orders(generator: PaymentGenerator, matched: DataFrame, seed: int = SEED) -> DataFrame:
+def fill_orders(generator: CopulaGenerator, matched: DataFrame, seed: int = SEED) -> DataFrame:
     """Generated rows, with `sample_no` from 1, for every filled order of `match_orders`.
 
     An order for any class is divided in proportion to its matches. A random offset decides the
@@ -82,7 +82,7 @@ def fill_orders(generator: PaymentGenerator, matched: DataFrame, seed: int = SEE
     wanted = repeat_rows(quotas, "quota", "copy", n_total).withColumns(
         {"sample_no": F.col("n_before") + F.col("copy"), LABEL: F.col("matched_label")}
     )
-    return generator.generate(wanted, ["request_id", "sample_no"], seed)
+    return generator.generate_between(wanted, ["request_id", "sample_no"], seed)
 
 
 def _bound(name: str, unbounded: float) -> Column:

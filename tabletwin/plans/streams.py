@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabletwin.models.classifier import Boosting
 from tabletwin.sources.folders import new_folder
 from tabletwin.sources.tables import read_table, stream_table
 from tabletwin.streaming import monitors, serving
@@ -42,11 +43,13 @@ def stream_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up()
 
 
-def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fraud_scoring(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+) -> DataFrame:
     """Arriving payments, scored by a classifier that has seen synthetic rows only."""
     arriving = stream_table(spark, data_dir, "real_txns")
     synthetic = read_table(spark, data_dir, "synth_txns")
-    job = serving.fraud_scoring(arriving, synthetic, new_folder(spark, "stream-scoring"))
+    job = serving.fraud_scoring(arriving, synthetic, new_folder(spark, "stream-scoring"), settings)
     return job.catch_up()
 
 

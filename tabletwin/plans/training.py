@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletwin.experiments import utility
 from tabletwin.experiments.detection import detectability_by_run
 from tabletwin.layout import LABEL, ROW_ID, RUN_ID
-from tabletwin.models.classifier import FraudClassifier
+from tabletwin.models.classifier import Boosting, FraudClassifier
 from tabletwin.operators.balance import with_class_weights
 from tabletwin.operators.split import set_summary, train_and_test, with_stratified_split
 from tabletwin.plans.inputs import payments
@@ -33,43 +33,55 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_class_weights(synthetic.select(ROW_ID, RUN_ID, LABEL), [RUN_ID])
 
 
-def real_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def real_trained_classifier(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+) -> DataFrame:
     """The held-out real payments, scored by a classifier trained on the other real ones."""
     train, test = train_and_test(with_stratified_split(read_table(spark, data_dir, "real_txns")))
-    return FraudClassifier.fit(train).score(test).select(*_SCORED_ROW)
+    return FraudClassifier.fit(train, settings).score(test).select(*_SCORED_ROW)
 
 
-def synthetic_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def synthetic_trained_classifier(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+) -> DataFrame:
     """All real payments, scored by a saved classifier that has seen synthetic rows only."""
     pair, model_path = payments(spark, data_dir), new_folder(spark, "classifier")
-    FraudClassifier.fit(pair.synthetic).save(spark, model_path)
+    FraudClassifier.fit(pair.synthetic, settings).save(spark, model_path)
     return FraudClassifier.load(spark, model_path).score(pair.real).select(*_SCORED_ROW)
 
 
-def tstr_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def tstr_comparison(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+) -> DataFrame:
     """A synthetic-trained and a real-trained classifier on the same held-out real payments."""
-    return utility.compare_training_sides(payments(spark, data_dir)).select(
+    return utility.compare_training_sides(payments(spark, data_dir), settings).select(
         *("trained_on", "n_train", "n_test", "n_test_fraud", "tp", "fp"),
         *("precision_score", "recall_score", "f1_score", "f1_retention"),
     )
 
 
-def tstr_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def tstr_by_run(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+) -> DataFrame:
     """One classifier per run on the same held-out real payments, to find the most useful run."""
-    trials = utility.compare_runs(payments(spark, data_dir))
+    trials = utility.compare_runs(payments(spark, data_dir), settings)
     return trials.select(RUN_ID, *_TRIAL, "real_f1", "f1_retention")
 
 
-def augmentation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def augmentation_gain(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+) -> DataFrame:
     """Whether adding generated fraud to the training set beats plain and weighted training."""
-    trials = utility.compare_imbalance_remedies(read_table(spark, data_dir, "real_txns"))
+    trials = utility.compare_imbalance_remedies(read_table(spark, data_dir, "real_txns"), settings)
     return trials.select("variant", *_TRIAL, "f1_gain")
 
 
-def scenario_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_stress_test(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+) -> DataFrame:
     """A real-trained classifier's recall on generated fraud of low, middle and high amounts."""
     real = read_table(spark, data_dir, "real_txns")
-    return utility.stress_test(real, new_folder(spark, "stress-test"))
+    return utility.stress_test(real, new_folder(spark, "stress-test"), settings=settings)
 
 
 def real_vs_synthetic_detection(spark: SparkSession, data_dir: str) -> DataFrame:

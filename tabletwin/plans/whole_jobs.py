@@ -6,6 +6,7 @@ from tabletwin.jobs.end_to_end import EndToEnd
 from tabletwin.jobs.evaluate import evaluate
 from tabletwin.jobs.train import train_and_generate
 from tabletwin.jobs.visualize import visualize
+from tabletwin.models.classifier import Boosting
 from tabletwin.sources.folders import new_folder
 from tabletwin.sources.tables import table_path
 
@@ -18,10 +19,12 @@ def train_generate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_job(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+) -> DataFrame:
     """The evaluation job's verdict on all synthetic payments."""
     real, synthetic = table_path(data_dir, "real_txns"), table_path(data_dir, "synth_txns")
-    return evaluate(spark, real, synthetic, new_folder(spark, "evaluate"))
+    return evaluate(spark, real, synthetic, new_folder(spark, "evaluate"), settings)
 
 
 def visualize_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +33,9 @@ def visualize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return visualize(spark, real, synthetic, new_folder(spark, "visualize"))
 
 
-def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_job(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+) -> DataFrame:
     """The summary of training on the real payments, then evaluating and comparing the result."""
-    return EndToEnd(spark, table_path(data_dir, "real_txns"), new_folder(spark, "end-to-end")).run()
+    real, folder = table_path(data_dir, "real_txns"), new_folder(spark, "end-to-end")
+    return EndToEnd(spark, real, folder, settings=settings).run()

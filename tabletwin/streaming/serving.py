@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabletwin.layout import AMOUNT, FEATURES, ROW_ID
 from tabletwin.models.classifier import Boosting, FraudClassifier
-from tabletwin.models.generator import PaymentGenerator
+from tabletwin.models.generator import CopulaGenerator
 from tabletwin.models.orders import amount_counts, fill_orders, match_orders, order_statuses
 from tabletwin.sources.folders import is_complete
 from tabletwin.sources.outputs import write_table
@@ -38,9 +38,9 @@ def order_service(orders: DataFrame, real: DataFrame, folder: str) -> StreamJob:
     spark = orders.sparkSession
     generator_path, amounts_path = f"{folder}/generator", f"{folder}/amounts"
     if not is_complete(spark, amounts_path):
-        PaymentGenerator.fit(real).save(spark, generator_path)
+        CopulaGenerator.fit(real).save(spark, generator_path)
         amount_counts(real).write.parquet(amounts_path, mode="overwrite")
-    generator = PaymentGenerator.load(spark, generator_path)
+    generator = CopulaGenerator.load(spark, generator_path)
     amounts = spark.read.parquet(amounts_path)
 
     def serve(batch: DataFrame, batch_id: int) -> None:

@@ -23,7 +23,9 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "folder" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables", None) or [SAMPLE, *made_up.FOLDERS]
+        marked = metafunc.definition.get_closest_marker("folders")
+        usual = marked.args if marked else [SAMPLE, *made_up.FOLDERS]
+        names = metafunc.config.getoption("tables", None) or usual
         metafunc.parametrize("folder", names, indirect=True, ids=os.path.basename)
 
 

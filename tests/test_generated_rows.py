@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tabletwin.layout import AMOUNT, FEATURES, LABEL, PAYMENT_COLUMNS, ROW_ID
 from tabletwin.plans import generation, streams, whole_jobs
@@ -14,7 +15,7 @@ from tests.brute_force import (
     records,
     total_variation,
 )
-from tests.support import runs
+from tests.support import SAMPLE, runs
 
 
 def assert_numbered(numbers, n_rows):
@@ -39,11 +40,12 @@ def orders_with_matches(folder):
         yield order, real[of_class & real[AMOUNT].between(order.min_amount, order.max_amount)]
 
 
+@pytest.mark.folders(SAMPLE, "awkward", "scant")
 @runs(whole_jobs.train_generate_job)
 def test_training_job_writes_the_classes_in_their_real_shares(result, folder):
     real, generated = folder.table("real_txns"), result.to_pandas()
     assert result.column_names == list(PAYMENT_COLUMNS)
-    assert len(generated) == (50_000 if real[LABEL].count() else 0)
+    assert len(generated) == 50_000
     for label, share in real[LABEL].value_counts(normalize=True).items():
         assert abs((generated[LABEL] == label).sum() - 50_000 * share) <= 1
     assert_classes_imitated(generated, real)
