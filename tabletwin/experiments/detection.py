@@ -1,44 +1,64 @@
 """The classifier two-sample test: synthetic rows are realistic if they cannot be told from real."""
 
-from functools import partial
+from functools import partial, reduce
 
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.layout import FEATURES, LABEL, RUN_ID, SYNTHETIC
-from tabletwin.models.classifier import Boosting, FraudClassifier
+from tabletwin.layout import FEATURES, RUN_ID, SEED
+from tabletwin.models.classifier import input_stages, spread_for_training
 from tabletwin.operators.metrics import roc_auc
 from tabletwin.operators.pair import TablePair
 from tabletwin.operators.split import held_out_counts, train_and_test, with_random_split
 from tabletwin.session import concurrently
 from tabletwin.sources.tables import literal_table
 
-# A few shallow trees find shifted columns and broken relations without memorising small runs.
-DETECTOR = Boosting(n_trees=20, max_depth=3, learning_rate=0.3)
+# A small forest finds shifted columns and broken relations. Unlike boosted trees, its trees grow
+# side by side, so it reads the rows only once per level.
+DETECTOR_TREES = 24
+DETECTOR_DEPTH = 5
+
 MIN_SIDE_ROWS = 20
 
+_SIZES_SCHEMA = "run_id bigint, n_real bigint, n_synthetic bigint, n_test_synthetic bigint"
 
-def detectability_by_run(pair: TablePair, settings: Boosting = DETECTOR) -> DataFrame:
-    """Per run: the held-out `auc` of a detector; 0.5 is indistinguishable and 1 is obvious."""
-    real_parts = train_and_test(with_random_split(pair.real))
-    n_real = pair.real.count()
 
-    def judge(run_id: int, n_synthetic: int) -> tuple:
-        auc = None
-        if min(n_real, n_synthetic) >= MIN_SIDE_ROWS:
-            run = pair.synthetic.where(F.col(RUN_ID) == run_id)
-            train, test = map(_labelled_by_side, real_parts, train_and_test(with_random_split(run)))
-            scored = FraudClassifier.fit(train, settings).score(test)
-            auc = roc_auc(scored, "fraud_prob", F.col(LABEL) == 1).first().auc
-        return run_id, n_real, n_synthetic, held_out_counts({run_id: n_synthetic})[run_id], auc
+def detectability_by_run(pair: TablePair) -> DataFrame:
+    """Per run: the held-out `auc` of a detector; 0.5 is indistinguishable and 1 is obvious.
 
-    runs = sorted(pair.synthetic.groupBy(RUN_ID).count().collect())
-    rows = concurrently(pair.spark, *(partial(judge, *run) for run in runs))
-    schema = "run_id bigint, n_real bigint, n_synthetic bigint, n_test_synthetic bigint, auc double"
-    return literal_table(pair.spark, rows, schema)
+    It is null if either side has fewer than MIN_SIDE_ROWS rows.
+    """
+    n_real, run_sizes, (real_train, real_test), synthetic_parts = concurrently(
+        pair.spark,
+        pair.real.count,
+        lambda: dict(pair.synthetic.groupBy(RUN_ID).count().collect()),
+        lambda: train_and_test(with_random_split(pair.real)),
+        lambda: train_and_test(with_random_split(pair.synthetic, within=RUN_ID)),
+    )
+    rows = [(run, n_real, n, held_out_counts({run: n})[run]) for run, n in run_sizes.items()]
+    sizes = literal_table(pair.spark, rows, _SIZES_SCHEMA)
+    judged = [run for run, n_rows in run_sizes.items() if min(n_real, n_rows) >= MIN_SIDE_ROWS]
+    if not judged:
+        return sizes.withColumn("auc", F.lit(None).cast("double"))
+    inputs = input_stages(real_train)
 
+    def held_out_scores(run_id: int) -> DataFrame:
+        run_train, run_test = (part.where(F.col(RUN_ID) == run_id) for part in synthetic_parts)
+        weight = F.when(F.col("is_real"), 1.0).otherwise(n_real / run_sizes[run_id])
+        train = TablePair(real_train, run_train).stacked(FEATURES)
+        train = inputs.transform(spread_for_training(train, n_real + run_sizes[run_id]))
+        detector = RandomForestClassifier(
+            weightCol="weight", numTrees=DETECTOR_TREES, maxDepth=DETECTOR_DEPTH, seed=SEED
+        ).fit(train.withColumns({"label": F.expr("int(NOT is_real)"), "weight": weight}))
+        test = inputs.transform(TablePair(real_test, run_test).stacked(FEATURES))
+        return detector.transform(test).select(
+            F.lit(run_id).cast("bigint").alias(RUN_ID),
+            "is_real",
+            vector_to_array(F.col("probability"))[1].alias("suspicion"),
+        )
 
-def _labelled_by_side(real: DataFrame, synthetic: DataFrame) -> DataFrame:
-    """The features of both tables, with "is synthetic" in the place of the class label."""
-    rows = TablePair(real, synthetic).stacked(FEATURES)
-    return rows.withColumn(LABEL, (F.col("side") == SYNTHETIC).cast("int"))
+    scores = concurrently(pair.spark, *(partial(held_out_scores, run_id) for run_id in judged))
+    areas = roc_auc(reduce(DataFrame.union, scores), "suspicion", ~F.col("is_real"), [RUN_ID])
+    return sizes.join(areas.select(RUN_ID, "auc"), RUN_ID, "left")

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from tabletwin.layout import FEATURES, FRAUD, LABEL, SEED
 from tabletwin.operators.balance import binary_labelled, class_counts
 from tabletwin.operators.metrics import is_flagged
-from tabletwin.operators.reshape import task_count
-from tabletwin.operators.sketches import column_quantiles
+from tabletwin.operators.reshape import melt, task_count
 from tabletwin.session import concurrently
 from tabletwin.sources.folders import is_complete, shared_folder
 from tabletwin.sources.tables import literal_table
 
 # Boosting runs hundreds of short jobs, which tiny tasks would only slow down.
-MIN_TRAINING_TASK_ROWS = 10_000
+MIN_TRAINING_TASK_ROWS = 25_000
+
+# The value that fills gaps lies within half a percentile of the median.
+MEDIAN_ACCURACY = 200
 
 _SIZES_SCHEMA = "n_train bigint, n_train_fraud bigint"
 
@@ -37,7 +39,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class FraudClassifier:
-    """A fitted Spark ML pipeline over the features, and how many rows and frauds it learned from."""
+    """Fitted Spark ML stages over the features, and how many rows and frauds they learned from."""
 
     stages: PipelineModel
     n_train: int
@@ -52,7 +54,7 @@ class FraudClassifier:
         spark = payments.sparkSession
         rows = binary_labelled(payments).select(*FEATURES, LABEL)
         (n_rows, n_legit, n_fraud), inputs = concurrently(
-            spark, rows.agg(*class_counts()).first, lambda: _input_stages(rows)
+            spark, rows.agg(*class_counts()).first, lambda: input_stages(rows)
         )
         if not (n_legit and n_fraud):
             statement = f"SELECT *, {int(n_fraud > 0)}d AS fraud_prob FROM __THIS__"
@@ -60,7 +62,7 @@ class FraudClassifier:
 
         fraud_weight = n_legit / n_fraud if settings.weigh_classes else 1.0
         weight = F.when(F.col(LABEL) == FRAUD, fraud_weight).otherwise(1.0)
-        spread = rows.repartition(task_count(spark, n_rows, MIN_TRAINING_TASK_ROWS))
+        spread = spread_for_training(rows, n_rows)
         boosting = GBTClassifier(
             labelCol=LABEL,
             weightCol="weight",
@@ -102,17 +104,20 @@ class FraudClassifier:
         return scored.select(*payments.columns, "fraud_prob", predicted)
 
 
-def _input_stages(rows: DataFrame) -> PipelineModel:
-    """The stages that fill missing features and assemble them into a vector."""
-    found = column_quantiles(rows, FEATURES, [0.5]).where(F.col("n_values") > 0).collect()
-    medians = {FEATURES[row.column_no]: row.quantiles[0] for row in found}
+def input_stages(rows: DataFrame) -> PipelineModel:
+    """The stages that fill missing features with these rows' medians and assemble `features`."""
+    cells = melt(rows, FEATURES).groupBy("column_no")
+    medians = dict(cells.agg(F.percentile_approx("value", 0.5, MEDIAN_ACCURACY)).collect())
     filled = ", ".join(
-        f"if(abs({name}) < double('Infinity'), {name}, {medians.get(name, 0.0)!r}d) AS filled_{name}"
-        for name in FEATURES
-    )
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"filled_{name}" for name in FEATURES], outputCol="features"),
-        ]
+        f"if(abs({name}) < double('Infinity'), {name}, {medians.get(position) or 0.0!r}d)"
+        f" AS filled_{name}"
+        for position, name in enumerate(FEATURES)
     )
+    filler = SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
+    filled_names = [f"filled_{name}" for name in FEATURES]
+    return PipelineModel([filler, VectorAssembler(inputCols=filled_names, outputCol="features")])
+
+
+def spread_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in even partitions, as each of training's many passes waits for the largest."""
+    return rows.repartition(task_count(rows.sparkSession, n_rows, MIN_TRAINING_TASK_ROWS))

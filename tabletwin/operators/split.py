@@ -5,8 +5,9 @@ at or below a threshold, so a split is a plain filter that survives any repartit
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ TEST_SHARE = Fraction(1, 4)
 # The threshold is found from the top: each pass over the keys settles up to 12 more of its bits.
 _OPEN_BITS_AFTER_PASS = (52, 40, 28, 16, 4, 0)
 
+# From the rows per stratum to the test rows per stratum.
+Quotas = Callable[[Mapping[int, int]], dict[int, int]]
+
 
 def apportion(total: int, sizes: Mapping[int, int]) -> dict[int, int]:
     """Divide a total in proportion to the sizes; leftovers go to the largest remainders.
@@ -49,14 +53,26 @@ def with_stratified_split(
 
     `key` must be a unique integer column.
     """
-    return _with_split(binary_labelled(df), F.col(LABEL), share, seed, key)
+    quotas = partial(held_out_counts, share=share)
+    return _with_split(binary_labelled(df), F.col(LABEL), quotas, seed, key)
 
 
 def with_random_split(
-    df: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED, key: str = ROW_ID
+    df: DataFrame,
+    share: Fraction = TEST_SHARE,
+    seed: int = SEED,
+    key: str = ROW_ID,
+    within: str | None = None,
 ) -> DataFrame:
-    """All rows with a `split` that holds out exactly the share, rounded up, whatever the label."""
-    return _with_split(df, F.lit(0), share, seed, key)
+    """All rows with a `split` that holds out exactly the share, rounded up, whatever the label.
+
+    `within` names an integer column with few values, each of whose groups is split on its own.
+    """
+
+    def quotas(sizes: Mapping[int, int]) -> dict[int, int]:
+        return {group: math.ceil(n_rows * share) for group, n_rows in sizes.items()}
+
+    return _with_split(df, F.col(within) if within else F.lit(0), quotas, seed, key)
 
 
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,7 +82,7 @@ def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def set_summary(pair: TablePair) -> DataFrame:
-    """Size, fraud rate and fraud weight of the synthetic and real training sets and the test set."""
+    """Size, fraud rate and fraud weight of both training sets and of the real test set."""
     labelled = TablePair(binary_labelled(pair.real), binary_labelled(pair.synthetic))
     counts = labelled.by(LABEL).row_counts().collect()
     real = {row[LABEL]: row.n_real for row in counts}
@@ -87,17 +103,17 @@ def set_summary(pair: TablePair) -> DataFrame:
     )
 
 
-def _with_split(df: DataFrame, stratum: Column, share: Fraction, seed: int, key: str) -> DataFrame:
+def _with_split(df: DataFrame, stratum: Column, quotas: Quotas, seed: int, key: str) -> DataFrame:
     # For a fixed seed this hash is one-to-one on 64-bit keys, so unique keys never tie.
     draw = F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
     is_test = F.lit(False)
-    for label, highest in _highest_test_draws(df, stratum, draw, share).items():
+    for label, highest in _highest_test_draws(df, stratum, draw, quotas).items():
         is_test |= (stratum == label) & (draw <= highest)
     return df.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 
 def _highest_test_draws(
-    df: DataFrame, stratum: Column, draw: Column, share: Fraction
+    df: DataFrame, stratum: Column, draw: Column, quotas: Quotas
 ) -> dict[int, int]:
     """Per stratum with test rows, a threshold that exactly so many draws do not exceed.
 
@@ -109,12 +125,12 @@ def _highest_test_draws(
     undecided = F.lit(True)
     for open_bits in _OPEN_BITS_AFTER_PASS:
         ranges: dict[int, list[tuple[int, int]]] = {}
-        counts = df.where(undecided).groupBy(stratum.alias("stratum"), F.shiftright(draw, open_bits))
-        for label, prefix, n_draws in sorted(counts.count().collect()):
+        leading_bits = F.shiftright(draw, open_bits)
+        counts = df.where(undecided).groupBy(stratum.alias("stratum"), leading_bits).count()
+        for label, prefix, n_draws in sorted(counts.collect()):
             ranges.setdefault(label, []).append((prefix << open_bits, n_draws))
         if wanted is None:
-            sizes = {label: sum(n for _, n in found) for label, found in ranges.items()}
-            wanted = held_out_counts(sizes, share)
+            wanted = quotas({label: sum(n for _, n in found) for label, found in ranges.items()})
 
         undecided = F.lit(False)
         for label, found in ranges.items():
