@@ -1,8 +1,7 @@
 """Make synthetic payments and judge them. Inputs are CSV with a header, or Parquet."""
 
-import argparse
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -20,8 +19,9 @@ from tabletwin.models.adversarial import AdversarialGenerator, Training
 from tabletwin.models.classifier import Boosting
 from tabletwin.models.generator import CopulaGenerator
 from tabletwin.models.sampling import Generator
+from tabletwin.plans import streams
 from tabletwin.session import start_session
-from tabletwin.sources.folders import new_folder, require_apart
+from tabletwin.sources.folders import new_folder, require_replaceable
 from tabletwin.sources.outputs import write_reports
 from tabletwin.sources.payments import load_pair, load_payments
 
@@ -31,7 +31,18 @@ _PATHS = {
     "--real": "the real payments",
     "--synthetic": "the synthetic payments",
     "--model": "the generator's folder",
-    "--output": "the folder for the results; earlier results are replaced",
+    "--tables": "the folder of Parquet tables that rows arrive in",
+    "--output": "the folder for the results",
+}
+
+_STREAMS = {
+    "ingest": streams.stream_csv_ingest,
+    "balance": streams.stream_class_balance,
+    "summary": streams.stream_summary_statistics,
+    "metrics": streams.stream_model_metrics,
+    "drift": streams.stream_shape_drift,
+    "scoring": streams.stream_fraud_scoring,
+    "orders": streams.stream_sample_requests,
 }
 
 
@@ -56,7 +67,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 def _retrain(spark: SparkSession, options: Namespace) -> None:
     """train the adversarial generator until its quality is good enough, and save the best"""
-    require_apart(spark, replaced=[options.model], kept=[options.real])
+    require_replaceable(spark, [options.model], kept=[options.real])
     attempts = retrain(load_payments(spark, options.real, REAL), options.model, options.target)
     write_reports(_report_path(spark, options), attempts=attempts)
 
@@ -80,7 +91,7 @@ def _visualize(spark: SparkSession, options: Namespace) -> None:
 def _release(spark: SparkSession, options: Namespace) -> None:
     """publish the synthetic rows that are valid and close to no real payment"""
     outputs = f"{options.output}/released", f"{options.output}/held_back"
-    require_apart(spark, replaced=outputs, kept=[options.real, options.synthetic])
+    require_replaceable(spark, outputs, kept=[options.real, options.synthetic])
     judged = release(load_pair(spark, options.real, options.synthetic), *outputs)
     write_reports(options.output, verdicts=judged.groupBy("verdict").count())
 
@@ -95,6 +106,11 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         write_reports(options.output, summary=job.run())
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """bring a streaming job up to date, resuming it if its output folder has been used before"""
+    _STREAMS[options.job](spark, options.tables, folder=options.output)
+
+
 def _report_path(spark: SparkSession, options: Namespace) -> str:
     return options.reports or new_folder(spark, "reports")
 
@@ -126,6 +142,7 @@ def _parser() -> ArgumentParser:
     comparing = add("visualize", _visualize, ["--real", "--synthetic", "--output"])
     add("release", _release, ["--real", "--synthetic", "--output"])
     running = add("run", _run, ["--real", "--output"])
+    add("stream", _stream, ["--tables", "--output"]).add_argument("job", choices=_STREAMS)
 
     for command in (training, retraining, evaluating):
         command.add_argument("--reports", metavar="PATH", help="the folder for the reports")
@@ -149,7 +166,7 @@ def _parser() -> ArgumentParser:
 def _add_count(command: ArgumentParser, flag: str, default: int, meaning: str) -> None:
     def count(text: str) -> int:
         if int(text) < 1:
-            raise argparse.ArgumentTypeError("must be at least 1")
+            raise ArgumentTypeError("must be at least 1")
         return int(text)
 
     command.add_argument(flag, type=count, default=default, help=f"{meaning} (default {default})")

@@ -11,7 +11,7 @@ from tabletwin.models.saved import load_generator
 from tabletwin.operators.balance import class_distribution, imbalance
 from tabletwin.operators.profile import detect_types, table_shape, type_table
 from tabletwin.session import concurrently
-from tabletwin.sources.folders import require_apart
+from tabletwin.sources.folders import require_replaceable
 from tabletwin.sources.outputs import write_reports
 from tabletwin.sources.payments import load_payments, read_payment_csv, write_payment_csv
 from tabletwin.sources.tables import literal_table
@@ -31,7 +31,7 @@ def train_and_generate(
     fit: Callable[[DataFrame], Generator] = CopulaGenerator.fit,
 ) -> DataFrame:
     """Run the job, replacing earlier output, and return the synthetic rows as written."""
-    require_apart(spark, replaced=[model_path, output_path], kept=[input_path, report_path])
+    require_replaceable(spark, [model_path, output_path], kept=[input_path, report_path])
     real = load_payments(spark, input_path, "real").drop(ROW_ID)
     generator, _ = concurrently(spark, lambda: fit(real), lambda: _report_input(real, report_path))
     if not generator.class_sizes:
@@ -63,7 +63,7 @@ def sample_saved(
     seed: int = SEED,
 ) -> DataFrame:
     """Write more rows from a saved generator: of one class, or of all in their real shares."""
-    require_apart(spark, replaced=[output_path], kept=[model_path])
+    require_replaceable(spark, [output_path], kept=[model_path])
     generator = load_generator(spark, model_path)
     if label is None:
         rows = generator.sample(spark, n_rows, seed)

@@ -18,9 +18,15 @@ from tabletwin.functions.values import double_array
 from tabletwin.layout import SEED
 from tabletwin.operators.reshape import melt, schema_with
 
+# The cuts of all columns travel with every task, so their number per column is bounded.
 MIN_CUTS = 6
-MAX_FINE_CUTS = 16_384
+MAX_FINE_CUTS = 8192
+MAX_CUTS = 32_768
 ROWS_SEEN_PER_CUT = 32
+
+# Many more rows than there are buckets, so that counting them leaves little to pass on.
+COUNTED_AT_ONCE = 400_000
+
 MISSING_BUCKET = -1
 
 
@@ -43,9 +49,10 @@ class Buckets:
 
     @classmethod
     def of_size(cls, df: DataFrame, columns: Sequence[str], bucket_rows: int) -> "Buckets":
-        """Buckets of about so many rows or fewer, for sorting every one of them in memory."""
+        """Buckets of about so many rows, as far as MAX_CUTS allows, for sorting each in memory."""
         n_rows = max(df.count(), 1)
-        return cls._sampled(df, columns, n_rows, max(n_rows // bucket_rows, MIN_CUTS))
+        n_cuts = min(max(n_rows // bucket_rows, MIN_CUTS), MAX_CUTS)
+        return cls._sampled(df, columns, n_rows, n_cuts)
 
     @classmethod
     def _sampled(cls, df: DataFrame, columns: Sequence[str], n_rows: int, n_cuts: int) -> "Buckets":
@@ -82,7 +89,7 @@ class Buckets:
         """Like `count` but without a shuffle, so a bucket's count comes in several parts."""
 
         def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in chunks(batches):
+            for table in chunks(batches, COUNTED_AT_ONCE):
                 first_of_group = np.empty(table.num_rows, np.int64)
                 for rows in row_groups(table, keys):
                     first_of_group[rows] = rows[0]

@@ -15,6 +15,7 @@ from tabletwin.functions.values import double_array, pick, quoted
 from tabletwin.operators.moments import collect_moments
 from tabletwin.operators.pair import TablePair
 from tabletwin.operators.reshape import for_every_column, melt
+from tabletwin.sources.folders import checkpoint
 
 CONTINGENCY_BINS = 10
 
@@ -138,6 +139,8 @@ def _bin(columns: Sequence[str], real_ranges: Mapping[str, Row]) -> Column:
 
 def _with_totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each cell's counts next to the `real_total` and `synthetic_total` of its table."""
+    # Read twice below, which would otherwise scan both tables twice.
+    cells = checkpoint(cells)
     totals = cells.groupBy(*keys, "column_no").agg(
         F.sum("n_real").alias("real_total"), F.sum("n_synthetic").alias("synthetic_total")
     )

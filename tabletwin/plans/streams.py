@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over a table until it has caught up."""
+"""The streaming jobs, each run over a table until it has caught up.
+
+Given the `folder` of an earlier call, a job resumes and reads only what has arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,53 +12,55 @@ from tabletwin.streaming import monitors, serving
 from tabletwin.streaming.ingest import csv_line_ingest
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """The typed payments of CSV lines that arrive in any order, each loaded once."""
-    lines = stream_table(spark, data_dir, "csv_lines")
-    return csv_line_ingest(lines, new_folder(spark, "stream-ingest")).catch_up()
+    folder = folder or new_folder(spark, "stream-ingest")
+    return csv_line_ingest(stream_table(spark, data_dir, "csv_lines"), folder).catch_up()
 
 
-def stream_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_class_balance(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Class counts and fraud rate per hour of payment time, late arrivals included."""
+    folder = folder or new_folder(spark, "stream-balance")
     arriving = stream_table(spark, data_dir, "real_txns")
-    return monitors.hourly_class_balance(arriving, new_folder(spark, "stream-balance")).catch_up()
+    return monitors.hourly_class_balance(arriving, folder).catch_up()
 
 
-def stream_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_summary_statistics(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Each run's summary statistics beside the real ones, kept while its rows are delivered."""
+    folder = folder or new_folder(spark, "stream-summary")
     arriving = stream_table(spark, data_dir, "synth_txns")
     real = read_table(spark, data_dir, "real_txns")
-    return monitors.run_summaries(arriving, real, new_folder(spark, "stream-summary")).catch_up()
+    return monitors.run_summaries(arriving, real, folder).catch_up()
 
 
-def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_metrics(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Each classifier's confusion counts and F1, kept while its scores are logged."""
+    folder = folder or new_folder(spark, "stream-metrics")
     log = stream_table(spark, data_dir, "holdout_scores")
-    job = monitors.classifier_metrics(log, new_folder(spark, "stream-metrics"))
-    return job.catch_up().drop("trained_on_digest")
+    return monitors.classifier_metrics(log, folder).catch_up().drop("trained_on_digest")
 
 
-def stream_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shape_drift(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Day by day, whether arriving payments still look like the synthetic table."""
+    folder = folder or new_folder(spark, "stream-drift")
     arriving = stream_table(spark, data_dir, "real_txns")
     synthetic = read_table(spark, data_dir, "synth_txns")
-    job = monitors.daily_shape_drift(arriving, synthetic, new_folder(spark, "stream-drift"))
-    return job.catch_up()
+    return monitors.daily_shape_drift(arriving, synthetic, folder).catch_up()
 
 
 def stream_fraud_scoring(
-    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, *, folder: str = "", settings: Boosting = Boosting()
 ) -> DataFrame:
     """Arriving payments, scored by a classifier that has seen synthetic rows only."""
+    folder = folder or new_folder(spark, "stream-scoring")
     arriving = stream_table(spark, data_dir, "real_txns")
     synthetic = read_table(spark, data_dir, "synth_txns")
-    job = serving.fraud_scoring(arriving, synthetic, new_folder(spark, "stream-scoring"), settings)
-    return job.catch_up()
+    return serving.fraud_scoring(arriving, synthetic, folder, settings).catch_up()
 
 
-def stream_sample_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sample_requests(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """A receipt for each arriving order for synthetic rows, after filling it exactly once."""
+    folder = folder or new_folder(spark, "stream-orders")
     arriving = stream_table(spark, data_dir, "sample_requests")
     real = read_table(spark, data_dir, "real_txns")
-    job = serving.order_service(arriving, real, new_folder(spark, "stream-orders"))
-    return job.catch_up().drop("reason")
+    return serving.order_service(arriving, real, folder).catch_up().drop("reason")

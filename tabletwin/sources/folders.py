@@ -7,6 +7,8 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+_WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.*.crc}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -43,8 +45,7 @@ def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob pattern names anything."""
-    file_system, path = _locate(spark, pattern)
-    return len(file_system.globStatus(path) or []) > 0
+    return _count_matches(spark, pattern) > 0
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -52,13 +53,23 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def require_apart(spark: SparkSession, replaced: Sequence[str], kept: Sequence[str]) -> None:
-    """Refuse output folders whose replacement would take an input or another output with it."""
-    paths = [*replaced, *kept]
+def require_replaceable(spark: SparkSession, outputs: Sequence[str], kept: Sequence[str]) -> None:
+    """Refuse output folders that hold anything but earlier output, or another of a job's paths."""
+    paths = [*outputs, *kept]
     prefixes = [_locate(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
-    for output, other in product(range(len(replaced)), range(len(paths))):
+    for output, other in product(range(len(outputs)), range(len(paths))):
         if output != other and prefixes[other].startswith(prefixes[output]):
             raise ValueError(f"Writing to {paths[output]} would replace {paths[other]}")
+    for folder in outputs:
+        file_system, path = _locate(spark, folder)
+        n_written = _count_matches(spark, f"{folder}/{_WRITTEN_BY_SPARK}")
+        if file_system.isFile(path) or _count_matches(spark, f"{folder}/*") > n_written:
+            raise ValueError(f"Writing to {folder} would replace files that no job wrote")
+
+
+def _count_matches(spark: SparkSession, pattern: str) -> int:
+    file_system, path = _locate(spark, pattern)
+    return len(file_system.globStatus(path) or [])
 
 
 def _locate(spark: SparkSession, name: str) -> tuple:

@@ -12,8 +12,8 @@ from tabletwin.sources.outputs import SUMMARY_HEADER
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def run(command, **options):
-    return main([command, "--quiet", *(f"--{name}={value}" for name, value in options.items())])
+def run(*command, **options):
+    return main([*command, "--quiet", *(f"--{name}={value}" for name, value in options.items())])
 
 
 def read_csv(folder, **options):
@@ -156,3 +156,19 @@ def test_output_never_replaces_the_input(awkward, tmp_path, caplog):
     source = write_export(awkward.table("real_txns"), tmp_path / "data" / "real.csv")
     assert run("train", real=source, model=tmp_path / "model", output=f"{tmp_path}/x/../data") == 1
     assert "would replace" in caplog.text and source.exists()
+
+
+@pytest.mark.parametrize("output", ["notes", "notes/plan.txt"])
+def test_output_never_replaces_files_from_elsewhere(awkward, tmp_path, caplog, output):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "plan.txt").write_text("keep me")
+    paths = {"model": tmp_path / "model", "output": tmp_path / output}
+    assert run("train", real=awkward.file("real_txns"), **paths) == 1
+    assert "no job wrote" in caplog.text and (tmp_path / "notes" / "plan.txt").exists()
+
+
+def test_a_stream_that_is_started_twice_counts_once(awkward, tmp_path):
+    for _ in range(2):
+        assert run("stream", "balance", tables=awkward.path, output=tmp_path) == 0
+    n_timed = awkward.table("real_txns").time_s.count()
+    assert pd.read_parquet(tmp_path / "result").n_rows.sum() == n_timed
