@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.layout import FEATURES, RUN_ID, SEED
+from tabletwin.layout import RUN_ID, SEED, features_in
 from tabletwin.models.classifier import input_stages, spread_for_training
 from tabletwin.operators.metrics import roc_auc
 from tabletwin.operators.pair import TablePair
@@ -42,17 +42,17 @@ def detectability_by_run(pair: TablePair) -> DataFrame:
     judged = [run for run, n_rows in run_sizes.items() if min(n_real, n_rows) >= MIN_SIDE_ROWS]
     if not judged:
         return sizes.withColumn("auc", F.lit(None).cast("double"))
-    inputs = input_stages(real_train)
+    features, inputs = features_in(pair.real.columns), input_stages(real_train)
 
     def held_out_scores(run_id: int) -> DataFrame:
         run_train, run_test = (part.where(F.col(RUN_ID) == run_id) for part in synthetic_parts)
         weight = F.when(F.col("is_real"), 1.0).otherwise(n_real / run_sizes[run_id])
-        train = TablePair(real_train, run_train).stacked(FEATURES)
+        train = TablePair(real_train, run_train).stacked(features)
         train = inputs.transform(spread_for_training(train, n_real + run_sizes[run_id]))
         detector = RandomForestClassifier(
             weightCol="weight", numTrees=DETECTOR_TREES, maxDepth=DETECTOR_DEPTH, seed=SEED
         ).fit(train.withColumns({"label": F.expr("int(NOT is_real)"), "weight": weight}))
-        test = inputs.transform(TablePair(real_test, run_test).stacked(FEATURES))
+        test = inputs.transform(TablePair(real_test, run_test).stacked(features))
         return detector.transform(test).select(
             F.lit(run_id).cast("bigint").alias(RUN_ID),
             "is_real",

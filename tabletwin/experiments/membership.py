@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import finite_columns
-from tabletwin.layout import CLASS_NAMES, FEATURES, FRAUD, LABEL, LEGITIMATE, ROW_ID
+from tabletwin.layout import CLASS_NAMES, FRAUD, LABEL, LEGITIMATE, ROW_ID, features_in
 from tabletwin.models.generator import CopulaGenerator
 from tabletwin.operators.metrics import roc_auc
 from tabletwin.operators.moments import collect_moments
@@ -40,13 +40,14 @@ def attack(candidates: DataFrame, synthetic: DataFrame) -> DataFrame:
     One row for all candidates and one per class, since the rare class is the easier to memorise.
     An `attack_auc` of 0.5 is guessing. Missing features are set to the mean, so all rows count.
     """
-    moments = collect_moments(candidates, FEATURES)
-    means = {name: moments[name].mean if name in moments else 0.0 for name in FEATURES}
+    features = features_in(candidates.columns)
+    moments = collect_moments(candidates, features)
+    means = {name: moments[name].mean if name in moments else 0.0 for name in features}
 
     def completed(df: DataFrame) -> DataFrame:
-        return df.select(F.col(ROW_ID).alias("id"), *finite_columns(FEATURES)).fillna(means)
+        return df.select(F.col(ROW_ID).alias("id"), *finite_columns(features)).fillna(means)
 
-    search = NeighbourSearch(completed(synthetic), FEATURES, moments)
+    search = NeighbourSearch(completed(synthetic), features, moments)
     nearest = search.nearest(completed(candidates), TOO_CLOSE)
     own_class = F.when(F.col(LABEL) == FRAUD, CLASS_NAMES[FRAUD]).otherwise(CLASS_NAMES[LEGITIMATE])
     guesses = candidates.join(nearest.withColumnRenamed("id", ROW_ID), ROW_ID).select(

@@ -4,7 +4,7 @@ Within a trial, all classifiers are tested on the same held-out real rows and tr
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import finite, finite_columns, percent
-from tabletwin.layout import AMOUNT, FEATURES, FRAUD, LABEL, REAL, ROW_ID, RUN_ID, SYNTHETIC
+from tabletwin.layout import AMOUNT, FRAUD, LABEL, REAL, ROW_ID, RUN_ID, SYNTHETIC, features_in
 from tabletwin.models.classifier import Boosting, FraudClassifier
 from tabletwin.models.generator import CopulaGenerator
 from tabletwin.models.labels import numbered_labels
@@ -37,8 +37,8 @@ def balance_with_generated_fraud(real: DataFrame) -> DataFrame:
 
     `origin` tells real from synthetic rows; the latter are numbered from 1 in `row_id`.
     """
-    rows = binary_labelled(real)
-    kept = rows.select(F.lit(REAL).alias("origin"), ROW_ID, *finite_columns(FEATURES), LABEL)
+    rows, features = binary_labelled(real), features_in(real.columns)
+    kept = rows.select(F.lit(REAL).alias("origin"), ROW_ID, *finite_columns(features), LABEL)
     _, n_legit, n_fraud = rows.agg(*class_counts()).first()
     if not 0 < n_fraud < n_legit:
         return kept
@@ -53,7 +53,7 @@ def compare_training_sides(pair: TablePair, settings: Boosting = Boosting()) ->
     """Per `trained_on`: set sizes, outcome counts, scores and the share of the real F1 kept."""
     train, test = train_and_test(with_stratified_split(pair.real))
     sides = {SYNTHETIC: pair.synthetic, REAL: train}
-    trials = concurrently(pair.spark, *(partial(_trial, df, test, settings) for df in sides.values()))
+    trials = _trials(sides.values(), test, settings)
     rows = [(side, *trial) for side, trial in zip(sides, trials)]
     results = _scored(literal_table(pair.spark, rows, f"trained_on string, {_TRIAL_SCHEMA}"))
     real_f1 = results.where(F.col("trained_on") == REAL).select("f1_score").scalar()
@@ -69,13 +69,12 @@ def compare_runs(pair: TablePair, settings: Boosting = Boosting()) -> DataFrame:
     runs = sorted(pair.synthetic.groupBy(RUN_ID).agg(*class_counts()).collect())
     trainable = [run[RUN_ID] for run in runs if run.n_legit and run.n_fraud]
     tables = [train, *(pair.synthetic.where(F.col(RUN_ID) == run_id) for run_id in trainable)]
-    baseline, *trials = concurrently(pair.spark, *(partial(_trial, df, test, settings) for df in tables))
+    baseline, *trials = _trials(tables, test, settings)
 
     rows = {run[RUN_ID]: (run.n_legit + run.n_fraud, run.n_fraud, *[None] * 4) for run in runs}
     rows.update(zip(trainable, trials))
-    results = literal_table(
-        pair.spark, [(run_id, *row) for run_id, row in rows.items()], f"run_id bigint, {_TRIAL_SCHEMA}"
-    )
+    keyed = [(run_id, *row) for run_id, row in rows.items()]
+    results = literal_table(pair.spark, keyed, f"run_id bigint, {_TRIAL_SCHEMA}")
     real = _scored(literal_table(pair.spark, [baseline], _TRIAL_SCHEMA)).first()
     return _scored(results).withColumns(
         {
@@ -87,7 +86,7 @@ def compare_runs(pair: TablePair, settings: Boosting = Boosting()) -> DataFrame:
 
 
 def compare_imbalance_remedies(real: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
-    """Per `variant`: plain, class-weighted and fraud-augmented training, and the gain over plain."""
+    """Per `variant`: plain, weighted and fraud-augmented training, and the gain over plain."""
     train, test = train_and_test(with_stratified_split(real))
     unweighted = replace(settings, weigh_classes=False)
     variants = {
@@ -141,6 +140,11 @@ def _trial(train: DataFrame, test: DataFrame, settings: Boosting) -> tuple[int,
     return classifier.n_train, classifier.n_train_fraud, *outcomes(classifier.score(test)).first()
 
 
+def _trials(trains: Iterable[DataFrame], test: DataFrame, settings: Boosting) -> list[tuple]:
+    """One `_trial` per training table, run side by side."""
+    return concurrently(test.sparkSession, *(partial(_trial, df, test, settings) for df in trains))
+
+
 def _scored(trials: DataFrame) -> DataFrame:
     n_test_fraud = F.col("tp") + F.col("fn")
     scores = {name: F.when(F.isnotnull("tp"), score) for name, score in class_scores().items()}

@@ -11,6 +11,14 @@ QUALITY_BOUNDS = (0.9, 0.8, 0.7)
 RETENTION_BOUNDS = (90, 80, 70)
 QUALITY_AND_RETENTION_BOUNDS = ((0.85, 85), (0.75, 75), (0.65, 65))
 
+# What each rating means as a verdict on a synthetic table.
+ADVICE = {
+    "EXCELLENT": "it can stand in for the real table in most uses",
+    "GOOD": "it suits development and testing",
+    "ACCEPTABLE": "it is usable; check the lowest column and pair scores first",
+    "NEEDS IMPROVEMENT": "train longer, or generate more rows of the rare class",
+}
+
 # Ratios of counts often sit exactly on a bound; floating-point noise must not push them under.
 COMPARED_DECIMALS = 6
 

@@ -1,10 +1,12 @@
 """The evaluation job: statistical quality, usefulness for training, and the joint verdict."""
 
+import logging
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.experiments.utility import compare_training_sides
-from tabletwin.functions.ratings import joint_status
+from tabletwin.functions.ratings import ADVICE, joint_status
 from tabletwin.layout import REAL, ROW_ID, SYNTHETIC
 from tabletwin.models.classifier import Boosting
 from tabletwin.operators.metrics import confusion_cells, report_lines, retention
@@ -17,6 +19,8 @@ from tabletwin.sources.outputs import write_reports
 from tabletwin.sources.payments import load_pair
 from tabletwin.sources.tables import literal_table
 
+logger = logging.getLogger(__name__)
+
 _FIGURES_SCHEMA = (
     "n_real bigint, n_synthetic bigint, n_test bigint, quality_score double, shape_score double, "
     "trend_score double, synthetic_f1 double, real_f1 double, f1_retention double"
@@ -47,6 +51,8 @@ def evaluate(
     status = joint_status(F.col("quality_score"), F.col("f1_retention"))
     assessment = literal_table(spark, [figures], _FIGURES_SCHEMA).withColumn("status", status)
     write_reports(report_path, assessment=assessment)
+    verdict = assessment.first().status
+    logger.info("The synthetic table is rated %s: %s.", verdict, ADVICE[verdict])
     return assessment
 
 

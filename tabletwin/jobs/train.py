@@ -13,7 +13,7 @@ from tabletwin.operators.profile import detect_types, table_shape, type_table
 from tabletwin.session import concurrently
 from tabletwin.sources.folders import require_replaceable
 from tabletwin.sources.outputs import write_reports
-from tabletwin.sources.payments import load_payments, read_payment_csv, write_payment_csv
+from tabletwin.sources.payments import load_payments, write_payment_csv
 from tabletwin.sources.tables import literal_table
 
 SYNTHETIC_ROWS = 50_000
@@ -38,13 +38,12 @@ def train_and_generate(
         raise ValueError(f"The real table at {input_path} has no labelled rows to learn from.")
 
     sample = generator.sample(spark, n_rows, seed).drop("sample_no")
-    first_rows, *_ = concurrently(
+    first_rows, _, synthetic = concurrently(
         spark,
         lambda: sample.head(PREVIEW_ROWS),
         lambda: generator.save(spark, model_path),
         lambda: write_payment_csv(sample, output_path),
     )
-    synthetic = read_payment_csv(spark, output_path)
     write_reports(
         report_path,
         synthetic_preview=literal_table(spark, first_rows, sample.schema),
@@ -71,8 +70,7 @@ def sample_saved(
         rows = generator.sample_classes(spark, {label: n_rows}, seed)
     else:
         raise ValueError(f"The generator at {model_path} has never seen class {label}.")
-    write_payment_csv(rows, output_path)
-    return read_payment_csv(spark, output_path)
+    return write_payment_csv(rows, output_path)
 
 
 def _report_input(real: DataFrame, report_path: str) -> None:

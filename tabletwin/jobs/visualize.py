@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.layout import FEATURES, MEASURES, REAL, SUMMARY_COLUMNS, SYNTHETIC
+from tabletwin.layout import REAL, SUMMARY_COLUMNS, SYNTHETIC, features_in, is_measure
 from tabletwin.operators.balance import compare_classes, fraud_rate_gap
 from tabletwin.operators.density import HISTOGRAM, KDE, density_curves, histograms, plot_kinds
 from tabletwin.operators.moments import summary_table, top_columns
@@ -15,7 +15,7 @@ from tabletwin.operators.pair import TablePair
 from tabletwin.session import concurrently
 from tabletwin.sources.folders import checkpoint
 from tabletwin.sources.outputs import formatted_summary, write_reports
-from tabletwin.sources.payments import load_pair
+from tabletwin.sources.payments import load_payments
 from tabletwin.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -34,7 +34,8 @@ def visualize(
 
     The report `outputs` lists what this run wrote.
     """
-    pair = load_pair(spark, real_path, synthetic_path)
+    real = load_payments(spark, real_path, REAL)
+    pair = TablePair(real, load_payments(spark, synthetic_path, SYNTHETIC))
     (curves, curve_paths), table_paths = concurrently(
         spark,
         lambda: _write_curves(pair, output_path, top_n),
@@ -58,9 +59,10 @@ def read_plotted_columns(spark: SparkSession, output_path: str) -> list[str]:
 
 
 def _write_curves(pair: TablePair, output_path: str, top_n: int) -> tuple[DataFrame, list[str]]:
-    chosen = checkpoint(top_columns(pair.real, FEATURES, top_n))
+    chosen = checkpoint(top_columns(pair.real, features_in(pair.real.columns), top_n))
     columns = [row.column_name for row in sorted(chosen.collect())]
-    curves = checkpoint(_curves(pair, columns))
+    lacking = {name: F.lit(None) for name in columns if name not in pair.synthetic.columns}
+    curves = checkpoint(_curves(TablePair(pair.real, pair.synthetic.withColumns(lacking)), columns))
     drawn = set(curves.where(F.col("point_no") == 0).select("column_name", "side").collect())
     for name, side in product(columns, (REAL, SYNTHETIC)):
         if (name, side) not in drawn:
@@ -80,7 +82,7 @@ def _write_curves(pair: TablePair, output_path: str, top_n: int) -> tuple[DataFr
 
 def _curves(pair: TablePair, columns: Sequence[str]) -> DataFrame:
     """Each column as a histogram or a density curve, whichever suits it."""
-    kinds = plot_kinds(pair, [name for name in columns if name in MEASURES]).collect()
+    kinds = plot_kinds(pair, list(filter(is_measure, columns))).collect()
     stepped = [row.column_name for row in kinds if row.plot_kind == HISTOGRAM]
     smooth = [name for name in columns if name not in stepped]
     curves = density_curves(pair, smooth).select(

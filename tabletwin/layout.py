@@ -1,18 +1,22 @@
 """Column names and conventions of the card payment tables."""
 
+import re
+from collections.abc import Collection
+
 TIME = "time_s"
-MEASURES = tuple(f"v{number}" for number in range(1, 29))
 AMOUNT = "amount"
-FEATURES = (TIME, *MEASURES, AMOUNT)
 LABEL = "class_label"
-PAYMENT_COLUMNS = (*FEATURES, LABEL)
+ROW_ID = "row_id"
+RUN_ID = "run_id"
 SUMMARY_COLUMNS = (AMOUNT, TIME, LABEL)
 
-# What CSV files call PAYMENT_COLUMNS, in the same order.
-CSV_HEADER = ("Time", *(measure.upper() for measure in MEASURES), "Amount", "Class")
+# The standard layout. Jobs and models take whichever features their table has: see `features_in`.
+MEASURES = tuple(f"v{number}" for number in range(1, 29))
+FEATURES = (TIME, *MEASURES, AMOUNT)
+PAYMENT_COLUMNS = (*FEATURES, LABEL)
 
-ROW_ID = "row_id"
-RUN_ID = "run_id"
+# What CSV files call the columns; a measure's title is its name in upper case.
+CSV_TITLES = {TIME: "Time", AMOUNT: "Amount", LABEL: "Class"}
 
 LEGITIMATE = 0
 FRAUD = 1
@@ -23,3 +27,21 @@ REAL = "real"
 SYNTHETIC = "synthetic"
 
 SEED = 42
+
+
+def is_measure(name: str) -> bool:
+    """Whether a column is one of the anonymised measures v1, v2 and so on."""
+    return re.fullmatch(r"v[0-9]+", name) is not None
+
+
+def features_in(columns: Collection[str]) -> list[str]:
+    """The features among a table's columns: the time, the measures by number, and the amount."""
+    measures = sorted(filter(is_measure, columns), key=lambda name: int(name[1:]))
+    return [name for name in (TIME, *measures, AMOUNT) if name in columns]
+
+
+def csv_title(name: str) -> str:
+    return CSV_TITLES.get(name, name.upper())
+
+
+CSV_HEADER = tuple(map(csv_title, PAYMENT_COLUMNS))

@@ -1,19 +1,26 @@
 """The floor for judging generators: every column's real values, with no relation between them."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.functions.batches import batches_of, chunks, from_matrix, lists_by, to_vector
+from tabletwin.functions.batches import (
+    batches_of,
+    chunks,
+    from_matrix,
+    lists_by,
+    row_groups,
+    to_vector,
+)
 from tabletwin.functions.randomness import uniforms
 from tabletwin.functions.values import quoted
 from tabletwin.layout import ROW_ID, SEED
-from tabletwin.operators.reshape import melt, task_count
+from tabletwin.operators.reshape import double_fields, melt, task_count
 
 MAX_BLOCK_ROWS = 131_072
 
@@ -39,6 +46,26 @@ def independent_draws(
         if n_values
     }
 
+    if n_pools:
+        blocks_of_pool = F.sequence("pool", F.lit(n_blocks - 1), "n_pools")
+        drawn = (
+            _pools(real, columns, n_pools, F.xxhash64(F.lit(seed), key))
+            .select(F.explode(blocks_of_pool).alias("block"), "column_no", "values")
+            .repartition(task_count(spark, n_rows), "block")
+            .transform(_draw_blocks, columns, n_rows, n_blocks, seed)
+        )
+    else:
+        drawn = spark.range(1, n_rows + 1).toDF("sample_no")
+        drawn = drawn.withColumns(dict.fromkeys(columns, F.lit(None)))
+    typed = (f"cast({quoted(name)} AS {kind})" for name, kind in real.select(*columns).dtypes)
+    return drawn.selectExpr("sample_no", *typed)
+
+
+def _pools(
+    real: DataFrame, columns: Sequence[str], n_pools: Mapping[int, int], random_key: Column
+) -> DataFrame:
+    """Each task's `values` for each `pool` of each column."""
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in chunks(batches):
             keys = table["_random_key"].to_numpy()
@@ -54,34 +81,27 @@ def independent_draws(
                     values=pooled,
                 )
 
-    def draw_block(group: tuple[pa.Scalar], dealt: pa.Table) -> pa.Table:
+    schema = "column_no int, pool bigint, n_pools bigint, values array<double>"
+    return real.select(random_key.alias("_random_key"), *columns).mapInArrow(deal, schema)
+
+
+def _draw_blocks(
+    pools: DataFrame, columns: Sequence[str], n_rows: int, n_blocks: int, seed: int
+) -> DataFrame:
+    """Each block's share of the rows, drawn from the pools that were sent to it."""
+
+    def draw(group: tuple[pa.Scalar], dealt: pa.Table) -> pa.Table:
         block = group[0].as_py()
         sample_no = np.arange(block + 1, n_rows + 1, n_blocks)
         drawn = np.full((len(sample_no), len(columns)), np.nan)
-        for column_no in n_pools:
-            own = dealt["values"].filter(pc.equal(dealt["column_no"], column_no))
-            pool = np.sort(pc.list_flatten(own).to_numpy() + 0.0)
+        for parts in map(dealt.take, row_groups(dealt, ["column_no"])):
+            column_no = parts["column_no"][0].as_py()
+            pool = np.sort(pc.list_flatten(parts["values"]).to_numpy() + 0.0)
             random = np.random.default_rng([seed, block, column_no])
             drawn[:, column_no] = random.choice(pool, len(sample_no))
         return pa.table({"sample_no": sample_no, **from_matrix(drawn, columns)})
 
-    if n_pools:
-        dealt_schema = "column_no int, pool bigint, n_pools bigint, values array<double>"
-        drawn_schema = ", ".join(["sample_no bigint", *(f"{quoted(name)} double" for name in columns)])
-        drawn = (
-            real.select(F.xxhash64(F.lit(seed), key).alias("_random_key"), *columns)
-            .mapInArrow(deal, dealt_schema)
-            .withColumn("block", F.explode(F.sequence("pool", F.lit(n_blocks - 1), "n_pools")))
-            .select("block", "column_no", "values")
-            .repartition(task_count(spark, n_rows), "block")
-            .groupBy("block")
-            .applyInArrow(draw_block, drawn_schema)
-        )
-    else:
-        drawn = spark.range(1, n_rows + 1).toDF("sample_no")
-        drawn = drawn.withColumns(dict.fromkeys(columns, F.lit(None)))
-    types = dict(real.dtypes)
-    return drawn.selectExpr("sample_no", *(f"cast({quoted(name)} AS {types[name]})" for name in columns))
+    return pools.groupBy("block").applyInArrow(draw, f"sample_no bigint, {double_fields(columns)}")
 
 
 def _power_of_two_up_to(limit: int) -> int:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.layout import FEATURES, FRAUD, LABEL, SEED
+from tabletwin.layout import FRAUD, LABEL, SEED, features_in
 from tabletwin.operators.balance import binary_labelled, class_counts
 from tabletwin.operators.metrics import is_flagged
 from tabletwin.operators.reshape import melt, task_count
@@ -52,7 +52,7 @@ class FraudClassifier:
         A missing feature is replaced by its median over the training rows, now and when scoring.
         """
         spark = payments.sparkSession
-        rows = binary_labelled(payments).select(*FEATURES, LABEL)
+        rows = binary_labelled(payments).select(*features_in(payments.columns), LABEL)
         (n_rows, n_legit, n_fraud), inputs = concurrently(
             spark, rows.agg(*class_counts()).first, lambda: input_stages(rows)
         )
@@ -106,15 +106,16 @@ class FraudClassifier:
 
 def input_stages(rows: DataFrame) -> PipelineModel:
     """The stages that fill missing features with these rows' medians and assemble `features`."""
-    cells = melt(rows, FEATURES).groupBy("column_no")
+    features = features_in(rows.columns)
+    cells = melt(rows, features).groupBy("column_no")
     medians = dict(cells.agg(F.percentile_approx("value", 0.5, MEDIAN_ACCURACY)).collect())
     filled = ", ".join(
         f"if(abs({name}) < double('Infinity'), {name}, {medians.get(position) or 0.0!r}d)"
         f" AS filled_{name}"
-        for position, name in enumerate(FEATURES)
+        for position, name in enumerate(features)
     )
     filler = SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
-    filled_names = [f"filled_{name}" for name in FEATURES]
+    filled_names = [f"filled_{name}" for name in features]
     return PipelineModel([filler, VectorAssembler(inputCols=filled_names, outputCol="features")])
 
 

@@ -33,7 +33,7 @@ MIN_ROWS_PER_DISCRETE_VALUE = 3
 # Correlations are shrunk as if this many uncorrelated rows had been seen as well.
 SHRINKAGE_ROWS = 3
 
-# How far a value that could give away a real record moves towards a random point of its range.
+# A value that could give away a real record moves up to this share of the way to either extreme.
 BLUR = 0.05
 
 _SAVED_SCHEMA = (
@@ -73,7 +73,8 @@ class Copula:
         """The copula whose draws have about these rank correlations."""
         # Ties weaken a column's rank correlations, so its normal scores must correlate more.
         weights = np.exp(-(KNOT_SCORES**2) / 2)
-        covariance = np.cov([KNOT_SCORES, KNOT_LEVELS, *self.levels(self.knots.T).T], aweights=weights)
+        tied_levels = self.levels(self.knots.T).T
+        covariance = np.cov([KNOT_SCORES, KNOT_LEVELS, *tied_levels], aweights=weights)
         tracking = covariance[0, 1:] / np.sqrt(np.maximum(np.diag(covariance)[1:], 1e-12))
         strength = np.maximum(tracking[1:] / tracking[0], 0.5)
         untied = np.clip(rank_correlation / np.outer(strength, strength), -1, 1)
@@ -139,7 +140,8 @@ class CopulaMixture:
             is_missing = uniforms(own_keys, "missing", width) < copula.missing_share
             if given is not None:
                 column_no, wanted = given
-                scores += np.outer(wanted[rows] - scores[:, column_no], copula.correlation[column_no])
+                shift = wanted[rows] - scores[:, column_no]
+                scores += np.outer(shift, copula.correlation[column_no])
                 is_missing[:, column_no] = False
             drawn[rows] = self._values(copula, scores, is_missing, own_keys)
         return drawn
@@ -187,8 +189,8 @@ class CopulaMixture:
         width = len(columns)
         table = quantiles.sort_by([(STRATUM, "ascending"), ("column_no", "ascending")])
         no_knots = np.full(len(KNOT_LEVELS), np.nan)
-        knots = np.array([no_knots if found is None else found for found in table["quantiles"].to_numpy()])
-        knots = knots.reshape(-1, width, len(KNOT_LEVELS))
+        listed = [no_knots if found is None else found for found in table["quantiles"].to_numpy()]
+        knots = np.array(listed).reshape(-1, width, len(KNOT_LEVELS))
         n_values = table["n_values"].to_numpy().reshape(-1, width)
 
         is_discrete, (lowest, highest) = np.zeros(width, bool), np.full((2, width), np.nan)
@@ -201,11 +203,10 @@ class CopulaMixture:
             if not is_discrete[column_no]:
                 knots[:, column_no] = list(map(_between_observations, knots[:, column_no], counts))
 
+        codes, sizes = (table[name].to_pylist()[::width] for name in (STRATUM, "n_rows"))
         strata = {
             stratum: Copula(n_rows, own_knots, 1 - own_counts / n_rows, np.eye(width))
-            for stratum, n_rows, own_knots, own_counts in zip(
-                table[STRATUM].to_pylist()[::width], table["n_rows"].to_pylist()[::width], knots, n_values
-            )
+            for stratum, n_rows, own_knots, own_counts in zip(codes, sizes, knots, n_values)
         }
         return cls(columns, strata, is_discrete, lowest, highest)
 
@@ -233,13 +234,15 @@ class CopulaMixture:
         can_move = (self.lowest < self.highest) & ~np.isnan(values)
         reluctance = uniforms(keys, "blurred", width) + self.is_discrete + 2 * ~can_move
         limit = np.maximum(reluctance.min(axis=1, keepdims=True), n_rows**-0.5)
-        towards = self.lowest + uniforms(keys, "towards", width) * (self.highest - self.lowest)
-        return np.where(can_move & (reluctance <= limit), values + BLUR * (towards - values), values)
+        steps = BLUR * (2 * uniforms(keys, "steps", width) - 1)
+        goes_up = (values <= self.lowest) | (steps > 0) & (values < self.highest)
+        moved = values + np.abs(steps) * (np.where(goes_up, self.highest, self.lowest) - values)
+        return np.where(can_move & (reluctance <= limit), moved, values)
 
 
 def _by_stratum(table: pa.Table) -> dict[int, pa.Table]:
-    parts = {table[STRATUM][rows[0]].as_py(): table.take(rows) for rows in row_groups(table, [STRATUM])}
-    return dict(sorted(parts.items()))
+    parts = map(table.take, row_groups(table, [STRATUM]))
+    return dict(sorted((part[STRATUM][0].as_py(), part) for part in parts))
 
 
 def _between_observations(knots: np.ndarray, n_values: int) -> np.ndarray:

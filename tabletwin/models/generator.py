@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions.randomness import choose, normal_quantile, uniforms
 from tabletwin.functions.values import finite
-from tabletwin.layout import AMOUNT, FEATURES, LABEL, SEED
+from tabletwin.layout import AMOUNT, FEATURES, LABEL, SEED, features_in
 from tabletwin.models.copula import KNOT_LEVELS, STRATUM, CopulaMixture
 from tabletwin.models.labels import collect_per_class
-from tabletwin.models.sampling import Generator, draw_rows
+from tabletwin.models.sampling import Generator
 from tabletwin.operators.moments import collect_moments
 from tabletwin.operators.sketches import column_quantiles
 
@@ -39,14 +39,16 @@ class CopulaGenerator(Generator):
     @classmethod
     def fit(cls, real: DataFrame, only: Column | None = None) -> "CopulaGenerator":
         """Learn from all labelled rows, or `only` from those that meet a condition."""
-        rows = real.where(F.isnotnull(LABEL)).withColumn(AMOUNT, finite(AMOUNT))
+        features = features_in(real.columns)
+        amount = finite(AMOUNT) if AMOUNT in features else F.lit(None).cast("double")
+        rows = real.where(F.isnotnull(LABEL)).withColumn(AMOUNT, amount)
         if only is not None:
             rows = rows.where(only)
         classes = collect_per_class(column_quantiles(rows, [AMOUNT], KNOT_LEVELS, [LABEL]))
-        mixture = CopulaMixture.fit(rows.withColumn(STRATUM, _stratum(classes)), FEATURES)
+        mixture = CopulaMixture.fit(rows.withColumn(STRATUM, _stratum(classes)), features)
         if classes and not (mixture.lowest < mixture.highest).any():
             # A lone record has no spread of its own to hide in, so it borrows the table's.
-            mixture = mixture.within(collect_moments(real, FEATURES))
+            mixture = mixture.within(collect_moments(real, features))
         return cls(mixture)
 
     @classmethod
@@ -56,6 +58,11 @@ class CopulaGenerator(Generator):
     def save(self, spark: SparkSession, path: str) -> None:
         self.mixture.save(spark, path)
 
+    @property
+    def features(self) -> Sequence[str]:
+        # A generator that was saved without having seen a row has no record of its columns.
+        return self.mixture.columns or FEATURES
+
     @property
     def class_sizes(self) -> dict[int, int]:
         sizes: dict[int, int] = {}
@@ -72,12 +79,12 @@ class CopulaGenerator(Generator):
     def generate_between(
         self, wanted: DataFrame, keys: Sequence[str], seed: int = SEED
     ) -> DataFrame:
-        """Keys, features and label for each row of `wanted`, which has the keys and a label.
+        """Like `generate`, for rows that also have a `min_amount` and a `max_amount`.
 
-        The amount lies within the row's `min_amount` and `max_amount`, and the other features
-        suit it.
+        The amount lies within them, and the other features suit it.
         """
-        return draw_rows(wanted, keys, seed, self._draw_between, ["min_amount", "max_amount"])
+        bounds = ["min_amount", "max_amount"]
+        return self._generate_with(self._draw_between, wanted, keys, seed, bounds)
 
     def _bands(self, label: int) -> list[int]:
         return [stratum for stratum in self.mixture.strata if stratum // _BANDS_PER_CLASS == label]
@@ -86,7 +93,7 @@ class CopulaGenerator(Generator):
         self, label: int, keys: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
         """Draw the amount from the part of the class that lies in range, then the rest given it."""
-        amount, strata = FEATURES.index(AMOUNT), self.mixture.strata
+        amount, strata = self.features.index(AMOUNT), self.mixture.strata
         bands = [band for band in self._bands(label) if strata[band].missing_share[amount] < 1]
         copulas = [strata[band] for band in bands]
         start, end = np.stack([copula.level_range(amount, low, high) for copula in copulas], axis=2)

@@ -36,11 +36,11 @@ def scattered(position: Column, n_rows: int) -> Column:
 def numbered_labels(spark: SparkSession, counts: Mapping[int, int]) -> DataFrame:
     """`sample_no` from 1 and a label, with exactly the given count of each, evenly mixed."""
     n_rows = sum(counts.values())
-    branches = " ".join(
-        f"WHEN position < {end} THEN {label}" for label, end in zip(counts, accumulate(counts.values()))
-    )
+    position, ends = F.col("position"), accumulate(counts.values())
+    branches = (F.when(position < end, label) for label, end in zip(counts, ends))
+    label = F.coalesce(*branches, F.lit(0)).cast("int")
     return (
         spark.range(n_rows, numPartitions=task_count(spark, n_rows))
         .withColumn("position", scattered(F.col("id"), n_rows))
-        .selectExpr("id + 1 AS sample_no", f"int({f'CASE {branches} END' if counts else 0}) AS {LABEL}")
+        .select((F.col("id") + 1).alias("sample_no"), label.alias(LABEL))
     )

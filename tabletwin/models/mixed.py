@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.batches import batches_of, from_matrix
-from tabletwin.functions.values import as_number, from_number, quoted
+from tabletwin.functions.values import as_number, from_number
 from tabletwin.layout import LABEL, SEED
 from tabletwin.models.copula import STRATUM, CopulaMixture
 from tabletwin.models.labels import scattered
 from tabletwin.operators.profile import categorical_columns, numeric_columns
 from tabletwin.operators.ranks import with_running_total
-from tabletwin.operators.reshape import repeat_rows, schema_with
+from tabletwin.operators.reshape import double_fields, repeat_rows, schema_with
 from tabletwin.session import concurrently
 from tabletwin.sources.folders import checkpoint
 
@@ -34,8 +34,10 @@ def generate_like(
     numeric, categorical = numeric_columns(types), categorical_columns(types)
     data_types = {field.name: field.dataType for field in real.schema}
     combinations = checkpoint(real.groupBy(*categorical).agg(F.count("*").alias("_n")))
-    stratum = _stratum(combinations, categorical, label)
+    if not numeric:
+        return _numbered_copies(combinations, categorical)
 
+    stratum = _stratum(combinations, categorical, label)
     numbers = [as_number(name, data_types[name]).alias(name) for name in numeric]
     mixture, wanted = concurrently(
         spark,
@@ -47,9 +49,10 @@ def generate_like(
     def draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             drawn = mixture.draw(batch[STRATUM].to_numpy(), batch["_random_key"].to_numpy())
-            yield from batches_of(**{name: batch[name] for name in kept}, **from_matrix(drawn, numeric))
+            passed_on = {name: batch[name] for name in kept}
+            yield from batches_of(**passed_on, **from_matrix(drawn, numeric))
 
-    schema = schema_with(wanted, kept, ", ".join(f"{quoted(name)} double" for name in numeric))
+    schema = schema_with(wanted, kept, double_fields(numeric))
     return (
         wanted.select(*kept, stratum, F.xxhash64(F.lit(seed), "sample_no").alias("_random_key"))
         .mapInArrow(draw_batches, schema)
@@ -61,7 +64,8 @@ def generate_like(
 def _stratum(combinations: DataFrame, categorical: Sequence[str], label: str) -> Column:
     """A hash of the row's combination if it is frequent, else of its label if that is, else 0."""
     stratum = F.lit(None).cast("bigint")
-    for code in (F.xxhash64(*categorical), F.xxhash64(label)):
+    for columns in filter(None, [categorical, {label} & set(categorical)]):
+        code = F.xxhash64(*columns)
         frequent = (
             combinations.where(stratum.isNull())
             .groupBy(code.alias("code"))
@@ -78,6 +82,7 @@ def _stratum(combinations: DataFrame, categorical: Sequence[str], label: str) ->
 def _numbered_copies(combinations: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """Each combination as often as it occurs, mixed evenly over `sample_no`."""
     n_rows = combinations.agg(F.sum("_n")).first()[0] or 0
-    copies = repeat_rows(with_running_total(combinations, "_n", categorical), "_n", "_copy", n_rows)
+    in_order = with_running_total(combinations, "_n", combinations.columns)
+    copies = repeat_rows(in_order, "_n", "_copy", n_rows)
     position = F.col("running_total") - F.col("_copy")
     return copies.select((scattered(position, n_rows) + 1).alias("sample_no"), *categorical)

@@ -16,7 +16,6 @@ from tabletwin.models.generator import CopulaGenerator
 from tabletwin.operators.ranks import with_running_total
 from tabletwin.operators.reshape import repeat_rows
 from tabletwin.sources.folders import checkpoint
-from tabletwin.sources.tables import PAYMENT_SCHEMA
 
 MIN_MATCHES = 2
 
@@ -24,8 +23,6 @@ FILLED = "filled"
 INVALID = "invalid"
 UNREACHABLE = "unreachable"
 
-ORDERED_ROWS_SCHEMA = f"request_id bigint, sample_no bigint, {PAYMENT_SCHEMA}"
-
 
 def amount_counts(real: DataFrame) -> DataFrame:
     """The number `n` of real rows per label and amount: all that matching needs of them."""
@@ -38,9 +35,8 @@ def match_orders(orders: DataFrame, amounts: DataFrame, labels: Sequence[int]) -
 
     `n_matches` counts the matching real rows of that `matched_label`, `n_all_matches` of all.
     """
-    orders = orders.select(
-        "request_id", "n_rows", LABEL, _bound("min_amount", -math.inf), _bound("max_amount", math.inf)
-    )
+    bounds = _bound("min_amount", -math.inf), _bound("max_amount", math.inf)
+    orders = orders.select("request_id", "n_rows", LABEL, *bounds)
     is_valid = F.coalesce(F.col("n_rows") > 0, F.lit(False))
     reason = (
         F.when(~is_valid, "no_rows_wanted")

@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.functions.batches import batches_of, from_matrix
-from tabletwin.layout import FEATURES, LABEL, SEED
+from tabletwin.layout import LABEL, SEED
 from tabletwin.models.labels import numbered_labels
-from tabletwin.operators.reshape import schema_with
+from tabletwin.operators.reshape import double_fields, schema_with
 from tabletwin.operators.split import apportion
-from tabletwin.sources.tables import PAYMENT_SCHEMA
 
 
 class Generator(ABC):
     """A fitted model of payments, small enough to travel with every task."""
 
+    @property
+    @abstractmethod
+    def features(self) -> Sequence[str]:
+        """The columns that it generates beside the label."""
+
     @property
     @abstractmethod
     def class_sizes(self) -> dict[int, int]:
@@ -41,37 +45,40 @@ class Generator(ABC):
     ) -> DataFrame:
         """The given number of rows per label; a label that was never seen gives none."""
         known = {label: n_rows for label, n_rows in counts.items() if label in self.class_sizes}
-        return draw_rows(numbered_labels(spark, known), ["sample_no"], seed, self.draw)
-
-
-def draw_rows(
-    wanted: DataFrame,
-    keys: Sequence[str],
-    seed: int,
-    draw: Callable[..., np.ndarray],
-    conditions: Sequence[str] = (),
-) -> DataFrame:
-    """Keys, features and label for each row of `wanted`, which has the keys and a label.
-
-    `draw(label, random_keys, *conditions)` makes the features. Its random keys depend only on the
-    seed and the row's keys, so a retried task makes the same rows.
-    """
-
-    def draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = batch[LABEL].to_numpy()
-            inputs = [batch[name].to_numpy() for name in ("_random_key", *conditions)]
-            drawn = np.empty((batch.num_rows, len(FEATURES)))
-            for label in np.unique(labels):
-                rows = labels == label
-                drawn[rows] = draw(label, *(values[rows] for values in inputs))
-            yield from batches_of(
-                **{key: batch[key] for key in keys},
-                **from_matrix(drawn, FEATURES),
-                **{LABEL: batch[LABEL]},
-            )
-
-    random_key = F.xxhash64(F.lit(seed), *keys).alias("_random_key")
-    return wanted.select(*keys, LABEL, random_key, *conditions).mapInArrow(
-        draw_batches, schema_with(wanted, keys, PAYMENT_SCHEMA)
-    )
+        return self.generate(numbered_labels(spark, known), ["sample_no"], seed)
+
+    def generate(self, wanted: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
+        """Keys, features and label for each row of `wanted`, which has the keys and a label.
+
+        A row depends only on the seed and its keys, so a retried task makes the same rows.
+        """
+        return self._generate_with(self.draw, wanted, keys, seed)
+
+    def _generate_with(
+        self,
+        draw: Callable[..., np.ndarray],
+        wanted: DataFrame,
+        keys: Sequence[str],
+        seed: int,
+        conditions: Sequence[str] = (),
+    ) -> DataFrame:
+        """Like `generate`, with the features made by `draw(label, random_keys, *conditions)`."""
+        features = self.features
+
+        def draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                labels = batch[LABEL].to_numpy()
+                inputs = [batch[name].to_numpy() for name in ("_random_key", *conditions)]
+                drawn = np.empty((batch.num_rows, len(features)))
+                for label in np.unique(labels):
+                    rows = labels == label
+                    drawn[rows] = draw(label, *(values[rows] for values in inputs))
+                yield from batches_of(
+                    **{key: batch[key] for key in keys},
+                    **from_matrix(drawn, features),
+                    **{LABEL: batch[LABEL]},
+                )
+
+        random_key = F.xxhash64(F.lit(seed), *keys).alias("_random_key")
+        schema = schema_with(wanted, keys, f"{double_fields(features)}, {LABEL} int")
+        return wanted.select(*keys, LABEL, random_key, *conditions).mapInArrow(draw_batches, schema)

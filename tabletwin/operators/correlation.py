@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletwin.functions.batches import batches_of, chunks, keys_at, row_groups, to_matrix
+from tabletwin.functions.batches import batches_of, chunks, row_groups, to_matrix
+from tabletwin.functions.pair_moments import PAIR_MOMENTS_SCHEMA, PairMoments
 from tabletwin.functions.values import all_finite, pick
 from tabletwin.operators.buckets import Buckets
 from tabletwin.operators.pair import TablePair
@@ -19,13 +20,8 @@ from tabletwin.sources.tables import literal_table
 # About how many values of a column one task ranks in memory.
 RANKED_AT_ONCE = 2_000_000
 
-_MOMENTS_SCHEMA = (
-    "a int, b int, n bigint, mean_a double, mean_b double, "
-    "squares_a double, squares_b double, products double"
-)
-
-# A centred sum of squares this much smaller than the raw sum has lost too many digits.
-_CANCELLATION = 1e-6
+# A task passes on its moments early once it holds those of so many groups.
+MAX_HELD_GROUPS = 2000
 
 
 def correlations(
@@ -36,23 +32,11 @@ def correlations(
 ) -> DataFrame:
     """Per group and pair of column positions `a` < `b`: `n` rows and their Pearson `correlation`.
 
-    The correlation is null if either column is constant over those rows. Tasks reduce their rows
-    to centred moments with a few matrix products, and Spark pools those (Chan et al., 1983).
-    `rescale(matrix, *key_values)` may first map a group's values to other scores.
+    The correlation is null if either column is constant over those rows. Each task reduces its
+    rows to `PairMoments`, and Spark pools those. `rescale(matrix, *key_values)` may first map a
+    group's values to other scores.
     """
-
-    def reduce_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in chunks(batches):
-            matrix = to_matrix(table, columns)
-            for rows in row_groups(table, by):
-                values = matrix[rows]
-                if rescale:
-                    values = rescale(values, *(table[key][rows[0]].as_py() for key in by))
-                moments = _pair_moments(values)
-                group = keys_at(table, by, np.full(len(moments["n"]), rows[0]))
-                yield from batches_of(**group, **moments)
-
-    parts = df.select(*by, *columns).mapInArrow(reduce_chunks, schema_with(df, by, _MOMENTS_SCHEMA))
+    parts = _task_moments(df, columns, by, rescale)
     n, same_pair = F.col("n"), Window.partitionBy(*by, "a", "b")
 
     def off_centre(mean: str) -> Column:
@@ -114,39 +98,37 @@ def rank_correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     )
 
 
-def _pair_names(columns: Sequence[str]) -> list[Column]:
-    return [pick(columns, "a").alias("column_a"), pick(columns, "b").alias("column_b")]
+def _task_moments(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    rescale: Callable[..., np.ndarray] | None,
+) -> DataFrame:
+    """Per task, group and column pair: the columns of PAIR_MOMENTS_SCHEMA."""
+
+    def pass_on(held: dict[tuple, PairMoments]) -> Iterator[pa.RecordBatch]:
+        while held:
+            group, moments = held.popitem()
+            pairs = moments.as_columns()
+            keys = {key: pa.repeat(value, len(pairs["n"])) for key, value in zip(by, group)}
+            yield from batches_of(**keys, **pairs)
+
+    def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, PairMoments] = {}
+        for table in chunks(batches):
+            for rows in map(table.take, row_groups(table, by)):
+                group, matrix = tuple(rows[key][0] for key in by), to_matrix(rows, columns)
+                if rescale:
+                    matrix = rescale(matrix, *(value.as_py() for value in group))
+                moments = PairMoments.of(matrix)
+                held[group] = held[group].merged(moments) if group in held else moments
+                if len(held) >= MAX_HELD_GROUPS:
+                    yield from pass_on(held)
+        yield from pass_on(held)
+
+    schema = schema_with(df, by, PAIR_MOMENTS_SCHEMA)
+    return df.select(*by, *columns).mapInArrow(reduce_task, schema)
 
 
-def _pair_moments(matrix: np.ndarray) -> dict[str, np.ndarray]:
-    """Count, means, and centred sums of squares and products of every column pair."""
-    present = ~np.isnan(matrix)
-    origin = np.nan_to_num(matrix[present.argmax(axis=0), np.arange(matrix.shape[1])])
-    shifted, mask = np.where(present, matrix - origin, 0.0), present.astype(np.float64)
-
-    # Entry [i, j] describes column i over the rows where column j is present too.
-    n = mask.T @ mask
-    mean = shifted.T @ mask / np.maximum(n, 1)
-    raw_squares = np.square(shifted).T @ mask
-    squares = raw_squares - n * mean * mean
-    products = shifted.T @ shifted - n * mean * mean.T
-    mean += origin[:, None]
-
-    # Pairs that lost their digits to an outlier or a constant are redone on their own rows.
-    unsure = (n > 0) & ~(squares >= _CANCELLATION * raw_squares)
-    for i, j in np.argwhere(np.triu(unsure | unsure.T, 1)):
-        rows = matrix[:, [i, j]][present[:, i] & present[:, j]]
-        mean[i, j], mean[j, i] = centre = rows[0] + (rows - rows[0]).mean(axis=0)
-        (squares[i, j], products[i, j]), (_, squares[j, i]) = (rows - centre).T @ (rows - centre)
-
-    a, b = np.triu_indices(matrix.shape[1], 1)
-    return {
-        "a": a.astype(np.int32),
-        "b": b.astype(np.int32),
-        "n": n[a, b].astype(np.int64),
-        "mean_a": mean[a, b],
-        "mean_b": mean[b, a],
-        "squares_a": squares[a, b],
-        "squares_b": squares[b, a],
-        "products": products[a, b],
-    }
+def _pair_names(columns: Sequence[str]) -> list[Column]:
+    return [pick(columns, "a").alias("column_a"), pick(columns, "b").alias("column_b")]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import pick
-from tabletwin.layout import MEASURES, REAL, SYNTHETIC
+from tabletwin.layout import REAL, SYNTHETIC, is_measure
 from tabletwin.operators.moments import value_moments
 from tabletwin.operators.pair import TablePair
 from tabletwin.operators.profile import few_levels
@@ -32,9 +32,7 @@ CELLS_PER_BANDWIDTH = 16
 _CURVE = "curve_no"
 
 
-def plot_kinds(
-    pair: TablePair, columns: Sequence[str], may_be_histogram: Sequence[str] = MEASURES
-) -> DataFrame:
+def plot_kinds(pair: TablePair, columns: Sequence[str]) -> DataFrame:
     """Per column: its levels on each side if they are few, and the kind of plot that suits it."""
     real, synthetic = concurrently(
         pair.spark,
@@ -44,7 +42,7 @@ def plot_kinds(
     rows = []
     for name in columns:
         is_low = name in real and name in synthetic
-        kind = HISTOGRAM if is_low and name in may_be_histogram else KDE
+        kind = HISTOGRAM if is_low and is_measure(name) else KDE
         rows.append((name, real.get(name), synthetic.get(name), is_low, kind))
     schema = (
         "column_name string, real_levels int, synthetic_levels int, "

@@ -51,7 +51,9 @@ def outcomes(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by).agg(*outcome_counts())
 
 
-def class_scores(hits: str = "tp", false_alarms: str = "fp", misses: str = "fn") -> dict[str, Column]:
+def class_scores(
+    hits: str = "tp", false_alarms: str = "fp", misses: str = "fn"
+) -> dict[str, Column]:
     """Precision, recall and F1 of one class from its count columns; 0 where undefined."""
     tp, fp, fn = F.col(hits), F.col(false_alarms), F.col(misses)
     return {
@@ -66,11 +68,12 @@ def fraud_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     probability = F.col("fraud_prob")
     of_truth = F.when(F.col(LABEL) == FRAUD, probability).otherwise(1 - probability)
     log_loss = F.avg(-F.log(F.greatest(of_truth, F.lit(SMALLEST_PROBABILITY))))
+    scores = class_scores()
     return (
         scored.groupBy(*by)
         .agg(*outcome_counts(), F.count("*").alias("n_cases"), log_loss.alias("log_loss"))
-        .withColumns({"n_fraud": F.col("tp") + F.col("fn"), **class_scores()})
-        .select(*by, "n_cases", "n_fraud", "precision_score", "recall_score", "f1_score", "log_loss")
+        .withColumns({"n_fraud": F.col("tp") + F.col("fn"), **scores})
+        .select(*by, "n_cases", "n_fraud", *scores, "log_loss")
     )
 
 
@@ -122,7 +125,11 @@ def retention(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return F.max(F.when(F.col("trained_on") == side, scores[f"{metric}_score"]))
 
     lines = [
-        _row(metric=F.lit(name), synthetic_value=value(name, SYNTHETIC), real_value=value(name, REAL))
+        _row(
+            metric=F.lit(name),
+            synthetic_value=value(name, SYNTHETIC),
+            real_value=value(name, REAL),
+        )
         for name in ("f1", "precision", "recall")
     ]
     tier = retention_tier(percent(value("f1", SYNTHETIC), value("f1", REAL)))
@@ -161,6 +168,7 @@ def sweep_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     model = Window.partitionBy(*by)
     from_the_top = model.orderBy(threshold.desc())
+    best_first = model.orderBy(F.desc("f1_score"), threshold)
     frauds, legits = F.coalesce("here.fraud", F.lit(0)), F.coalesce("here.legit", F.lit(0))
     return (
         counts.groupBy(*by)
@@ -176,7 +184,7 @@ def sweep_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         )
         .where(threshold >= 1)
         .withColumns(class_scores())
-        .withColumn("is_best", F.row_number().over(model.orderBy(F.desc("f1_score"), threshold)) == 1)
+        .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
 
 

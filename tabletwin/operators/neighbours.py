@@ -153,7 +153,8 @@ class NeighbourSearch:
             side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in _tiled(visits, stored)
         )
         schema = f"{_NEAREST_SCHEMA}, unvisited double"
-        return checkpoint(_best_per_query(visitors.cogroup(residents).applyInArrow(compare, schema)))
+        answers = visitors.cogroup(residents).applyInArrow(compare, schema)
+        return checkpoint(_best_per_query(answers))
 
     def _visits(self, queries: DataFrame, most: int | None) -> DataFrame:
         """Each query once per `cell` that it visits, and how near an `unvisited` cell may be."""

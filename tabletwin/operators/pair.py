@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.layout import REAL, RUN_ID, SYNTHETIC
+from tabletwin.operators.joins import lookup
 
 CellCounter = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -75,7 +76,7 @@ class TablePair:
             real = real.groupBy(real.drop("n").columns).agg(F.sum("n").alias("n"))
             column_no = F.explode(F.sequence(F.lit(0), F.lit(n_tables - 1)))
             groups = self.synthetic.select(*self.keys).distinct().withColumn("column_no", column_no)
-            real = real.join(groups, "column_no").withColumn("is_real", F.lit(True))
+            real = lookup(real, groups, ["column_no"]).withColumn("is_real", F.lit(True))
             synthetic = count(self.synthetic, self.keys).withColumn("is_real", F.lit(False))
             counts = real.unionByName(synthetic)
         return counts.groupBy(counts.drop("is_real", "n").columns).agg(

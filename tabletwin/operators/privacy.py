@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import all_finite, quoted
-from tabletwin.layout import FEATURES, FRAUD, LABEL, LEGITIMATE, ROW_ID
+from tabletwin.layout import FRAUD, LABEL, LEGITIMATE, ROW_ID, features_in
 from tabletwin.operators.joins import lookup
 from tabletwin.operators.moments import collect_moments
 from tabletwin.operators.neighbours import NeighbourSearch
@@ -22,12 +22,13 @@ RELEASED = "released"
 _FINGERPRINT = ("first_hash", "second_hash")
 
 
-def exact_copies(pair: TablePair, columns: Sequence[str] = FEATURES) -> DataFrame:
+def exact_copies(pair: TablePair) -> DataFrame:
     """Per synthetic group: its rows that equal a real row, and the real rows that they expose.
 
     Missing equals missing, but a row with nothing in it copies nothing. Both sides are reduced to
     counts per fingerprint before they meet, so a row repeated on both sides is matched only once.
     """
+    columns = features_in(pair.real.columns)
     real = (
         _fingerprints(pair.real, columns, [LABEL])
         .groupBy(*_FINGERPRINT)
@@ -53,19 +54,21 @@ def exact_copies(pair: TablePair, columns: Sequence[str] = FEATURES) -> DataFram
     )
 
 
-def nearest_real(pair: TablePair, columns: Sequence[str] = FEATURES) -> DataFrame:
+def nearest_real(pair: TablePair) -> DataFrame:
     """For each complete synthetic row, a near `real_row_id` and its `distance` in real deviations.
 
     Within TOO_CLOSE it is the nearest; see `NeighbourSearch.nearest` for rows farther out.
     """
+    columns = features_in(pair.real.columns)
     search = NeighbourSearch(_with_id(pair.real), columns, collect_moments(pair.real, columns))
     found = search.nearest(_with_id(pair.synthetic), TOO_CLOSE)
     found = found.withColumnsRenamed({"id": ROW_ID, "target_id": "real_row_id"})
     return pair.synthetic.select(ROW_ID, *pair.keys).join(found, ROW_ID)
 
 
-def with_release_verdict(pair: TablePair, columns: Sequence[str] = FEATURES) -> DataFrame:
+def with_release_verdict(pair: TablePair) -> DataFrame:
     """The synthetic rows with a `verdict`: the first reason to hold a row back, or RELEASED."""
+    columns = features_in(pair.real.columns)
     moments = collect_moments(pair.real, columns)
     flaw = (
         F.when(F.isnull(LABEL) | ~F.col(LABEL).isin(LEGITIMATE, FRAUD), "bad_label")

@@ -24,6 +24,9 @@ BOOLEAN = "boolean"
 # A column with at most this many distinct values has "few levels".
 MAX_LEVELS = 10
 
+# Free text is shuffled as its digest if that is no longer.
+_DIGEST_LENGTH = 64
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row with `n_rows` and `n_columns`."""
@@ -149,7 +152,8 @@ def _as_text(field: T.StructField) -> Column:
         return finite(field.name).cast("string")
     if is_datetime(field.dataType):
         return epoch_micros(field.name, field.dataType).cast("string")
-    return F.col(quoted(field.name)).cast("string")
+    text = F.col(quoted(field.name)).cast("string")
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
 
 def _profile(df: DataFrame, side: str, other_columns: Sequence[str]) -> DataFrame:

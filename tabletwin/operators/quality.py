@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions.ratings import quality_tier
 from tabletwin.functions.values import as_number
-from tabletwin.layout import FEATURES, LABEL
+from tabletwin.layout import LABEL, features_in
 from tabletwin.operators.correlation import correlation_scores
 from tabletwin.operators.frequencies import category_scores, contingency_scores
 from tabletwin.operators.pair import TablePair
@@ -26,8 +26,11 @@ from tabletwin.sources.folders import checkpoint
 SHAPE = "shape"
 TREND = "trend"
 
-FEATURE_TYPES = dict.fromkeys(FEATURES, NUMERICAL)
-PAYMENT_TYPES = {**FEATURE_TYPES, LABEL: CATEGORICAL}
+
+def payment_types(pair: TablePair) -> dict[str, str]:
+    """The types of payments: numerical features and, unless it forms the groups, the label."""
+    types = dict.fromkeys(features_in(pair.real.columns), NUMERICAL)
+    return types if LABEL in pair.keys else {**types, LABEL: CATEGORICAL}
 
 
 def times_as_numbers(pair: TablePair, types: Mapping[str, str]) -> TablePair:
@@ -70,7 +73,7 @@ def score_details(pair: TablePair, types: Mapping[str, str]) -> DataFrame:
 
 
 def overall_scores(details: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group: the mean `shape_score` and `trend_score`, their mean `overall_score`, its `tier`."""
+    """Per group: mean `shape_score` and `trend_score`, their mean `overall_score`, its `tier`."""
 
     def mean_of(aspect: str) -> Column:
         return F.avg(F.when(F.col("aspect") == aspect, F.col("score"))).alias(f"{aspect}_score")
@@ -83,6 +86,6 @@ def overall_scores(details: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def quality_scores(pair: TablePair, types: Mapping[str, str] = PAYMENT_TYPES) -> DataFrame:
-    """The overall scores of each group of the pair."""
-    return overall_scores(score_details(pair, types), pair.keys)
+def quality_scores(pair: TablePair, types: Mapping[str, str] | None = None) -> DataFrame:
+    """The overall scores of each group of the pair. Without `types`, the tables are payments."""
+    return overall_scores(score_details(pair, types or payment_types(pair)), pair.keys)

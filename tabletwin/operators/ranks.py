@@ -17,10 +17,9 @@ from tabletwin.functions.batches import (
     row_groups,
     to_vector,
 )
-from tabletwin.functions.values import quoted
 from tabletwin.operators.buckets import MISSING_BUCKET, Buckets, holds_one_value
 from tabletwin.operators.joins import lookup
-from tabletwin.operators.reshape import schema_with
+from tabletwin.operators.reshape import double_fields, schema_with
 from tabletwin.sources.folders import checkpoint
 
 
@@ -78,13 +77,12 @@ def mid_ranks(df: DataFrame, buckets: Buckets, by: Sequence[str] = ()) -> DataFr
 
     # A cut value's rank follows from the counts, so its parcels need not meet in one task.
     apart = F.when(holds_one_value(), F.col("block")).alias("_apart")
-    rank_schema = ", ".join(f"{quoted(name)} double" for name in columns)
     return (
         lookup(parcels, _with_rows_before(buckets.count(df, by), by), cell)
         .groupBy(*cell, apart)
         .applyInArrow(rank_bucket, parcels.schema)
         .groupBy("block")
-        .applyInArrow(rebuild_block, schema_with(df, by, rank_schema))
+        .applyInArrow(rebuild_block, schema_with(df, by, double_fields(columns)))
     )
 
 

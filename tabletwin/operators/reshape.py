@@ -37,6 +37,11 @@ def schema_with(df: DataFrame, keep: Sequence[str], added: str) -> str:
     return ", ".join([*kept, added])
 
 
+def double_fields(names: Sequence[str]) -> str:
+    """The part of a schema that declares these columns as doubles."""
+    return ", ".join(f"{quoted(name)} double" for name in names)
+
+
 def task_count(
     spark: SparkSession, n_rows: int, min_rows: int = MIN_TASK_ROWS, max_rows: int = MAX_TASK_ROWS
 ) -> int:

@@ -46,7 +46,7 @@ def _lead(real_count: Column, synthetic_count: Column) -> Column:
 
 
 def _bucket_bounds(counts: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
-    """The undecided buckets and each column's first, with totals and the widest `gap` at an edge."""
+    """The undecided buckets and each column's first, with totals and the widest edge `gap`."""
     column = Window.partitionBy(*keys, "column_no")
     up_to_here = column.orderBy("bucket")
     has_values = (F.col("bucket") != MISSING_BUCKET).cast("int")

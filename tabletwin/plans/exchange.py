@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletwin.layout import RUN_ID
 from tabletwin.sources import csv_lines
 from tabletwin.sources.folders import new_folder
-from tabletwin.sources.payments import read_payment_csv, write_payment_csv
+from tabletwin.sources.payments import write_payment_csv
 from tabletwin.sources.tables import read_table
 
 
@@ -28,6 +28,5 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic rows, written as CSV in a folder per run and read back without loss."""
-    folder = new_folder(spark, "export")
-    write_payment_csv(read_table(spark, data_dir, "synth_txns"), folder, [RUN_ID])
-    return read_payment_csv(spark, folder, [RUN_ID])
+    synthetic = read_table(spark, data_dir, "synth_txns")
+    return write_payment_csv(synthetic, new_folder(spark, "export"), [RUN_ID])

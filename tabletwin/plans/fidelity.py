@@ -56,7 +56,8 @@ def pair_trends_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every payment column and column pair that goes into the quality report."""
-    return quality.score_details(payments(spark, data_dir), quality.PAYMENT_TYPES)
+    pair = payments(spark, data_dir)
+    return quality.score_details(pair, quality.payment_types(pair))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +73,7 @@ def quality_report_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality within each class, so that the majority cannot hide badly imitated fraud."""
     pair = payments(spark, data_dir).by(LABEL)
-    scores = quality.quality_scores(pair, quality.FEATURE_TYPES)
-    return pair.row_counts().join(scores.drop("tier"), LABEL, "left")
+    return pair.row_counts().join(quality.quality_scores(pair).drop("tier"), LABEL, "left")
 
 
 def quality_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,7 @@ def quality_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = payments(spark, data_dir).by(RUN_ID)
     settings = read_table(spark, data_dir, "synth_runs").select(RUN_ID, "epochs", "batch_size")
     sizes = pair.synthetic.groupBy(RUN_ID).agg(F.count("*").alias("n_rows"))
+    # Ranks one row per run, so the window needs no partitioning.
     best_first = Window.orderBy(F.desc_nulls_last("overall_score"), RUN_ID)
     return (
         settings.join(sizes, RUN_ID, "full")

@@ -75,7 +75,8 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = payments(spark, data_dir)
     real = for_every_column(distinct_estimates(pair.real, FEATURES), FEATURES).fillna(0)
     runs = distinct_estimates(pair.synthetic, FEATURES, [RUN_ID])
-    return as_datasets(real.drop("column_no"), runs.withColumn("column_name", pick(FEATURES, "column_no")))
+    runs = runs.withColumn("column_name", pick(FEATURES, "column_no"))
+    return as_datasets(real.drop("column_no"), runs)
 
 
 def important_columns(spark: SparkSession, data_dir: str) -> DataFrame:

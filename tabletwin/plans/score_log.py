@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.functions.ratings import joint_status
-from tabletwin.layout import RUN_ID
+from tabletwin.layout import FRAUD, LABEL, RUN_ID
 from tabletwin.operators import metrics
 from tabletwin.operators.metrics import LOGGED_MODEL
 from tabletwin.operators.quality import quality_scores
@@ -32,6 +32,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sweep_thresholds(_scores(spark, data_dir), LOGGED_MODEL)
 
 
+def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's chance of scoring a fraud above a legitimate case, at any threshold."""
+    is_fraud = F.col(LABEL) == FRAUD
+    areas = metrics.roc_auc(_scores(spark, data_dir), "fraud_prob", is_fraud, LOGGED_MODEL)
+    return areas.withColumnsRenamed({"n_positive": "n_fraud", "n_negative": "n_legit"})
+
+
 def retention_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the real-trained F1, precision and recall each run's classifier keeps."""
     return metrics.retention(_outcomes(spark, data_dir), [RUN_ID])

@@ -74,6 +74,18 @@ FROM (
 )
 """
 
+ROC_AUC_BY_MODEL = f"""{LOGGED_OUTCOMES}
+SELECT run_id, trained_on, count(*) FILTER (class_label = 1) AS n_fraud,
+    count(*) - n_fraud AS n_legit,
+    (sum(mid_rank * class_label) - n_fraud * (n_fraud + 1) / 2) / nullif(n_fraud * n_legit, 0)
+        AS auc
+FROM (
+    SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank
+    FROM usable WINDOW rising AS (PARTITION BY run_id, trained_on ORDER BY fraud_prob)
+)
+GROUP BY run_id, trained_on
+"""
+
 RETENTION_BY_RUN = f"""{LOGGED_OUTCOMES}
 SELECT run_id, metric, synthetic_value, real_value, real_value - synthetic_value AS gap,
     100 * synthetic_value / nullif(real_value, 0) AS retention_pct,

@@ -24,9 +24,10 @@ INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def headers_of(lines: DataFrame) -> DataFrame:
-    """`file_id` and the `header` fields of every file whose line 1 is present and not blank."""
-    first = lines.where((F.col("line_no") == 1) & _has_text())
+def headers_of(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """`file_id` and the `header` fields of every file that has a line 1."""
+    first = lines.where(F.col("line_no") == 1)
+    first = first.fillna("", "line_text") if keep_blank else first.where(_has_text())
     return first.select("file_id", _fields().alias("header")).distinct()
 
 
@@ -172,8 +173,11 @@ def _has_text() -> Column:
 
 
 def _fields() -> Column:
-    trimmed = F.transform(F.split("line_text", ","), lambda field: F.btrim(field, F.lit(PADDING)))
-    return F.transform(trimmed, _unquoted)
+    """A line's fields without padding and quotes. Most lines have neither and are only split."""
+    fields = F.split("line_text", ",")
+    trimmed = F.transform(fields, lambda field: F.btrim(field, F.lit(PADDING)))
+    needs_cleaning = F.col("line_text").rlike(f'["{PADDING}]')
+    return F.when(needs_cleaning, F.transform(trimmed, _unquoted)).otherwise(fields)
 
 
 def _unquoted(field: Column) -> Column:

@@ -1,39 +1,39 @@
 """Payment tables as jobs exchange them: CSV with a header, or Parquet."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import finite_columns
-from tabletwin.layout import CSV_HEADER, FEATURES, LABEL, PAYMENT_COLUMNS, REAL, ROW_ID, SYNTHETIC
+from tabletwin.layout import CSV_TITLES, LABEL, REAL, ROW_ID, SYNTHETIC, csv_title, features_in
 from tabletwin.operators.pair import TablePair
 from tabletwin.sources.folders import exists, new_folder
+from tabletwin.sources.outputs import write_table
+
+logger = logging.getLogger(__name__)
 
 # Spellings of "no value" in CSV fields, in lower case.
 MISSING_MARKERS = ("", "na", "n/a", "nan", "null", "none")
 
 
-def write_payment_csv(payments: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
-    """Write features and label under CSV_HEADER, without ids, replacing earlier output.
+def write_payment_csv(payments: DataFrame, path: str, folder_per: Sequence[str] = ()) -> DataFrame:
+    """Write features and label under their CSV titles, and return the rows as written.
 
-    Missing values become empty fields.
+    Earlier output is replaced, no id is written, and missing values become empty fields.
     """
-    rows = payments.select(*folder_per, *finite_columns(FEATURES), LABEL)
-    writer = rows.toDF(*folder_per, *CSV_HEADER).write.partitionBy(*folder_per)
-    writer.csv(path, mode="overwrite", header=True)
-
-
-def read_payment_csv(spark: SparkSession, path: str, folder_per: Sequence[str] = ()) -> DataFrame:
-    """Read back what `write_payment_csv` wrote; `folder_per` names its integer folder keys."""
-    types = [*["double"] * len(FEATURES), "int", *["bigint"] * len(folder_per)]
-    schema = ", ".join(f"{name} {kind}" for name, kind in zip([*CSV_HEADER, *folder_per], types))
-    rows = spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
-    return rows.select(*folder_per, *CSV_HEADER).toDF(*folder_per, *PAYMENT_COLUMNS)
+    features = features_in(payments.columns)
+    titles = [*folder_per, *map(csv_title, [*features, LABEL])]
+    rows = payments.select(*folder_per, *finite_columns(features), LABEL).toDF(*titles)
+    rows.write.partitionBy(*folder_per).csv(path, mode="overwrite", header=True)
+    reader = payments.sparkSession.read.schema(rows.schema)
+    written = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return written.select(titles).toDF(*folder_per, *features, LABEL)
 
 
 def load_payments(spark: SparkSession, path: str, role: str = "input") -> DataFrame:
-    """A job's input as `row_id`, features and label.
+    """A job's input as `row_id`, the features that it has, and the label.
 
     A path that ends in `.parquet` or holds such files is Parquet; anything else is CSV with a
     header. Input without row ids is numbered and written to the shared folder once, which
@@ -41,43 +41,46 @@ def load_payments(spark: SparkSession, path: str, role: str = "input") -> DataFr
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"The {role} table was not found at {path}")
-    if path.rstrip("/").endswith(".parquet") or exists(spark, f"{path}/*.parquet"):
-        payments = spark.read.parquet(path)
-        _require_columns(payments.columns, PAYMENT_COLUMNS, role, path)
-    else:
-        payments = _read_foreign_csv(spark, path, role)
-    if ROW_ID in payments.columns:
-        return payments.select(ROW_ID, *PAYMENT_COLUMNS)
-    numbered = payments.select(F.monotonically_increasing_id().alias(ROW_ID), *PAYMENT_COLUMNS)
-    staged = new_folder(spark, f"staged-{role}")
-    numbered.write.parquet(staged)
-    return spark.read.schema(numbered.schema).parquet(staged)
+    is_parquet = path.rstrip("/").endswith(".parquet") or exists(spark, f"{path}/*.parquet")
+    table = spark.read.parquet(path) if is_parquet else _read_foreign_csv(spark, path)
+    features = features_in(table.columns)
+    if not features or LABEL not in table.columns:
+        raise ValueError(f"The {role} table at {path} needs a class and at least one feature")
+    if unused := [name for name in table.columns if name not in (ROW_ID, *features, LABEL)]:
+        logger.info("Ignoring these columns of the %s table: %s", role, ", ".join(unused))
+
+    typed = [*(f"double({name}) AS {name}" for name in features), f"int({LABEL}) AS {LABEL}"]
+    if ROW_ID in table.columns:
+        return table.selectExpr(ROW_ID, *typed)
+    numbered = table.selectExpr(f"monotonically_increasing_id() AS {ROW_ID}", *typed)
+    return write_table(numbered, new_folder(spark, f"staged-{role}"))
 
 
 def load_pair(spark: SparkSession, real_path: str, synthetic_path: str) -> TablePair:
-    """Both inputs of a comparison, each read by `load_payments`."""
+    """Both inputs of a comparison; the synthetic one must have all the real one's features."""
     real = load_payments(spark, real_path, REAL)
-    return TablePair(real, load_payments(spark, synthetic_path, SYNTHETIC))
+    synthetic = load_payments(spark, synthetic_path, SYNTHETIC)
+    if lacking := [name for name in real.columns if name not in synthetic.columns]:
+        raise ValueError(f"The synthetic table at {synthetic_path} lacks {', '.join(lacking)}")
+    return TablePair(real, synthetic.select(real.columns))
 
 
-def _read_foreign_csv(spark: SparkSession, path: str, role: str) -> DataFrame:
-    """CSV from any tool: columns in any order, any missing marker. Junk stops the job."""
+def _read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV from any tool: columns in any order, any missing marker. Junk stops the job.
+
+    Only the header is read ahead; no type is inferred from the data.
+    """
     options = {"header": True, "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
     header = spark.read.csv(path, **options).schema
-    _require_columns(header.names, CSV_HEADER, role, path)
     text = spark.read.csv(path, header, enforceSchema=False, mode="FAILFAST", **options)
-    numbers = text.select(*map(_number, CSV_HEADER)).toDF(*PAYMENT_COLUMNS)
-    return numbers.withColumn(LABEL, F.col(LABEL).cast("int"))
+    candidates = {*CSV_TITLES, *features_in([title.lower() for title in header.names])}
+    names = {csv_title(name): name for name in candidates if csv_title(name) in header.names}
+    numbers = text.withColumns({title: _number(title) for title in names})
+    return numbers.withColumnsRenamed(names).drop(ROW_ID)
 
 
-def _number(name: str) -> Column:
+def _number(title: str) -> Column:
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    complaint = f"raise_error(concat('{name} is not a number: ', {name}))"
-    parsed = f"coalesce(try_cast({name} AS double), {complaint})"
-    return F.expr(f"CASE WHEN lower({name}) NOT IN ({markers}) THEN {parsed} END")
-
-
-def _require_columns(found: Sequence[str], needed: Sequence[str], role: str, path: str) -> None:
-    lacking = [name for name in needed if name not in found]
-    if lacking:
-        raise ValueError(f"The {role} table at {path} lacks the columns {', '.join(lacking)}")
+    complaint = f"raise_error(concat('{title} is not a number: ', {title}))"
+    parsed = f"coalesce(try_cast({title} AS double), {complaint})"
+    return F.expr(f"CASE WHEN lower({title}) NOT IN ({markers}) THEN {parsed} END")

@@ -15,7 +15,13 @@ from tabletwin.sources.csv_lines import (
     store_parsed,
 )
 from tabletwin.sources.outputs import read_if_written
-from tabletwin.streaming.job import StreamJob, appending, batch_path, result_path
+from tabletwin.streaming.job import (
+    StreamJob,
+    appending,
+    batch_path,
+    result_path,
+    without_nearby_repeats,
+)
 
 
 def csv_line_ingest(lines: DataFrame, folder: str) -> StreamJob:
@@ -34,7 +40,7 @@ def csv_line_ingest(lines: DataFrame, folder: str) -> StreamJob:
             stored = read_if_written(spark, path, f"{like.schema.toDDL()}, batch_id bigint")
             return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
 
-        new_headers, new_lines = headers_of(batch), data_lines(batch)
+        new_headers, new_lines = headers_of(batch, keep_blank=True), data_lines(batch)
         headers = from_earlier_batches(headers_path, new_headers).unionByName(new_headers)
         waiting = from_earlier_batches(waiting_path, new_lines)
         released = lookup(waiting, new_headers.select("file_id"), ["file_id"])
@@ -52,5 +58,5 @@ def csv_line_ingest(lines: DataFrame, folder: str) -> StreamJob:
                 ),
             )
 
-    unseen = lines.select(*LINE_KEY, "line_text").dropDuplicates(LINE_KEY)
+    unseen = without_nearby_repeats(lines.select(*LINE_KEY, "line_text")).dropDuplicates(LINE_KEY)
     return appending(unseen, folder, load, ACCEPTED_SCHEMA)

@@ -4,13 +4,15 @@ A job keeps everything under one folder, its progress included. Starting it agai
 resumes it. A batch that is replayed after a crash overwrites precisely what it wrote before.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tabletwin.functions.batches import chunks
 from tabletwin.session import cached
 from tabletwin.sources.outputs import read_if_written
 from tabletwin.sources.tables import literal_table
@@ -56,7 +58,23 @@ class StreamJob:
         return read_if_written(self.spark, result_path(self.folder), self.result_schema)
 
 
+def without_nearby_repeats(stream: DataFrame) -> DataFrame:
+    """Drop rows that equal one read shortly before, without a shuffle.
+
+    A stream's `dropDuplicates` shuffles every row, so on its own it would send a row that is
+    delivered over and over to a single task as often.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in chunks(batches):
+            rows = table.group_by(table.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
 def result_path(folder: str) -> str:
+    """Where a job keeps its result table."""
     return f"{folder}/result"
 
 

@@ -17,7 +17,7 @@ from tabletwin.operators.ranks import exact_cuts
 from tabletwin.operators.reshape import melt
 from tabletwin.sources.folders import checkpoint
 from tabletwin.sources.tables import literal_table
-from tabletwin.streaming.job import StreamJob, upserting
+from tabletwin.streaming.job import StreamJob, upserting, without_nearby_repeats
 
 SECONDS_PER_HOUR = 3600
 LARGEST_TIME = 1e15
@@ -39,9 +39,8 @@ def run_summaries(
     synthetic: DataFrame, real: DataFrame, folder: str, columns: Sequence[str] = SUMMARY_COLUMNS
 ) -> StreamJob:
     """Each arriving run's mean, deviation and extremes, beside those of the static real table."""
-    real_moments = checkpoint(
-        column_moments(real, columns).selectExpr("column_no", "mean AS real_mean", "std AS real_std")
-    )
+    real_moments = checkpoint(column_moments(real, columns))
+    real_moments = real_moments.selectExpr("column_no", "mean AS real_mean", "std AS real_std")
 
     def beside_real(changed: DataFrame) -> DataFrame:
         return changed.join(F.broadcast(real_moments), "column_no", "left").select(
@@ -61,7 +60,8 @@ def classifier_metrics(log: DataFrame, folder: str) -> StreamJob:
 
     Partitions are named by a digest of `trained_on`, as folder names cannot hold every text.
     """
-    metrics = outcomes(usable_scores(log), LOGGED_MODEL).withColumns(
+    scores = usable_scores(without_nearby_repeats(log.drop("scored_at")))
+    metrics = outcomes(scores, LOGGED_MODEL).withColumns(
         {"f1_score": class_scores()["f1_score"], "trained_on_digest": F.md5("trained_on")}
     )
     return upserting(metrics, folder, [RUN_ID, "trained_on_digest"], has_large_state=True)
@@ -109,7 +109,7 @@ def _bin_shares(
     cut_table = literal_table(df.sparkSession, rows, "column_no int, cuts array<double>")
     first_not_below = " ".join(f"WHEN value <= cuts[{k}] THEN {k}" for k in range(DRIFT_BINS - 1))
     bin_no = F.expr(f"CASE {first_not_below} WHEN value IS NOT NULL THEN {DRIFT_BINS - 1} END")
-    shares = (F.try_divide(F.count_if(F.col("bin") == k), F.count("bin")) for k in range(DRIFT_BINS))
+    shares = (F.expr(f"try_divide(count_if(bin = {k}), count(bin))") for k in range(DRIFT_BINS))
     return (
         melt(df, columns, by)
         .join(F.broadcast(cut_table), "column_no", "left")

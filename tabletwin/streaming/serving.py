@@ -6,13 +6,19 @@ The model is fitted and saved on the first start, and every later start loads th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.layout import AMOUNT, FEATURES, ROW_ID
+from tabletwin.layout import AMOUNT, ROW_ID
 from tabletwin.models.classifier import Boosting, FraudClassifier
 from tabletwin.models.generator import CopulaGenerator
 from tabletwin.models.orders import amount_counts, fill_orders, match_orders, order_statuses
 from tabletwin.sources.folders import is_complete
 from tabletwin.sources.outputs import write_table
-from tabletwin.streaming.job import StreamJob, appending, batch_path, result_path
+from tabletwin.streaming.job import (
+    StreamJob,
+    appending,
+    batch_path,
+    result_path,
+    without_nearby_repeats,
+)
 
 _RECEIPT_SCHEMA = (
     "request_id bigint, status string, reason string, n_delivered bigint, "
@@ -28,7 +34,7 @@ def fraud_scoring(
     if not FraudClassifier.is_saved(spark, model_path):
         FraudClassifier.fit(training, settings).save(spark, model_path)
     classifier = FraudClassifier.load(spark, model_path)
-    scores = classifier.score(payments.select(ROW_ID, *FEATURES)).drop(*FEATURES)
+    scores = classifier.score(payments).select(ROW_ID, "fraud_prob", "predicted")
     writer = scores.writeStream.format("parquet").option("path", result_path(folder))
     return StreamJob(spark, writer, folder, scores.schema)
 
@@ -45,7 +51,8 @@ def order_service(orders: DataFrame, real: DataFrame, folder: str) -> StreamJob:
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         matched = match_orders(batch, amounts, list(generator.class_sizes))
-        written = write_table(fill_orders(generator, matched), batch_path(f"{folder}/rows", batch_id))
+        rows_path = batch_path(f"{folder}/rows", batch_id)
+        written = write_table(fill_orders(generator, matched), rows_path)
         delivered = written.groupBy("request_id").agg(
             F.count("*").alias("n_delivered"),
             F.min(AMOUNT).alias("lowest_amount"),
@@ -54,4 +61,5 @@ def order_service(orders: DataFrame, real: DataFrame, folder: str) -> StreamJob:
         receipts = order_statuses(matched).join(delivered, "request_id", "left")
         write_table(receipts.fillna(0, "n_delivered"), batch_path(result_path(folder), batch_id))
 
-    return appending(orders.dropDuplicates(["request_id"]), folder, serve, _RECEIPT_SCHEMA)
+    unseen = without_nearby_repeats(orders).dropDuplicates(["request_id"])
+    return appending(unseen, folder, serve, _RECEIPT_SCHEMA)

@@ -21,8 +21,8 @@ def ks_distance(first: pd.Series, second: pd.Series) -> float:
 
 
 def total_variation(first: pd.DataFrame, second: pd.DataFrame) -> float:
-    shares = [table.value_counts(normalize=True).to_dict() for table in (first, second)]
-    return sum(abs(shares[0].get(key, 0) - shares[1].get(key, 0)) for key in shares[0] | shares[1]) / 2
+    p, q = (table.value_counts(normalize=True).to_dict() for table in (first, second))
+    return sum(abs(p.get(category, 0) - q.get(category, 0)) for category in p | q) / 2
 
 
 def roc_auc(scores: pd.Series, is_positive: pd.Series) -> float:

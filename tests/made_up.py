@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. Every value here, corrupted text included, is made up for tests."""
+"""Small tables full of odd rows. Every value, corrupted text included, is made up for tests."""
 
 from collections.abc import Mapping
 from pathlib import Path
@@ -138,12 +138,12 @@ def _csv_lines(random: np.random.Generator) -> pa.Table:
     def line(first: str = "12", label: str = "0") -> str:
         return ",".join([first, "7", *map(str, random.normal(size=28).round(3)), label])
 
-    numbers = [" 1.5\t", '"2"', '" 2"', "+.5e-3", "5.", "1e999", "0x10", "1d", "Infinity", "١٢", '"']
-    gaps = ["", '""', "NA", "n/a", "NaN", "null", "NONE", "-", ".", "1" * 19]
+    numbers = [" 1.5\t", '"2"', '" 2"', "+.5e-3", "5.", "1e999", "0x10", "1d", "Infinity", "١٢"]
+    gaps = ["", '""', "NA", "n/a", "NaN", "null", "NONE", "-", ".", '"', "1" * 19]
     labels = ["1", '"1"', "1.0", "1e0\r", "-0", "2", "0.5", "yes", "NA"]
     files = [
         [
-            "﻿" + ",".join(f'"{name}"' for name in CSV_HEADER) + "\r",
+            "\ufeff" + ",".join(f'"{name}"' for name in CSV_HEADER) + "\r",
             *(line(first) for first in [*numbers, *gaps]),
             *(line(label=label) for label in labels),
             *(None, "", " \t\r", header, line()[:40], line() + ",1", "," * 30),
@@ -198,7 +198,7 @@ def _authorisations(random: np.random.Generator, name: str, n_rows: int) -> pa.T
         credit_limit=(np.exp(wealth / 2) * 10).astype(int) * 500,
         installments=_pick(random, [1, 1, 1, 3, 12, None, n_rows], n_rows),
         merchant_name=[f"shop {number}" for number in random.zipf(1.5, n_rows)],
-        merchant_category=_pick(random, ["café", "café", "null", None, name], n_rows),
+        merchant_category=_pick(random, ["café", "cafe\u0301", "null", None, name], n_rows),
         entry_mode=entry_modes,
         is_online=np.where(random.random(n_rows) < 0.05, None, entry_modes == "web"),
         memo=_pick(random, [None] * 8 + ["", 'a "note"\non two lines' * 900], n_rows),

@@ -12,6 +12,7 @@ from tabletwin.functions.values import as_number, from_number
 from tabletwin.layout import AMOUNT, CSV_HEADER, LABEL, ROW_ID
 from tabletwin.models.classifier import FraudClassifier
 from tabletwin.models.generator import CopulaGenerator
+from tabletwin.models.mixed import generate_like
 from tabletwin.models.modes import with_mode, with_value
 from tabletwin.operators.moments import summary_table, top_columns
 from tabletwin.operators.pair import TablePair
@@ -101,6 +102,15 @@ def test_detected_types_score_a_table_as_its_own_perfect_twin(spark, awkward):
     assert scores == (pytest.approx(1), pytest.approx(1), pytest.approx(1), EXCELLENT)
 
 
+@pytest.mark.parametrize("columns", [["credit_limit"], ["entry_mode", "is_online"]])
+def test_tables_of_only_numbers_or_only_categories_get_a_twin(spark, awkward, columns):
+    real = read_table(spark, awkward.path, "real_auths").select(columns)
+    types = detect_types(real)
+    twin = generate_like(real, types).drop("sample_no")
+    assert twin.dtypes == real.dtypes and twin.count() == real.count()
+    assert quality_scores(TablePair(real, twin), types).first().shape_score > 0.9
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_classifier_that_saw_one_class_predicts_it(spark, awkward, label):
     real = read_table(spark, awkward.path, "real_txns")
@@ -139,7 +149,7 @@ def test_csv_input_may_have_quotes_and_any_missing_marker(spark, tmp_path):
     ("text", "message"),
     [
         # Both files are made up and corrupted on purpose.
-        ("Time,Amount\n1,2\n", "lacks the columns V1"),
+        ("Time,Amount\n1,2\n", "needs a class"),
         (",".join(CSV_HEADER) + "\nsoon" + ",0" * 30, "Time is not a number: soon"),
     ],
 )

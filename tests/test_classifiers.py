@@ -153,7 +153,7 @@ def test_the_default_generator_does_not_reveal_its_members(result, folder):
     assert populations.attack_auc.dropna().between(0, 1).all()
     if n_labelled := folder.table("real_txns")[LABEL].isin([0, 1]).sum():
         everyone = populations.loc["All"]
-        assert everyone.n_non_members == n_labelled - everyone.n_members == math.ceil(n_labelled / 2)
+        assert everyone.n_members == n_labelled - everyone.n_non_members == n_labelled // 2
         assert not folder.is_typical or everyone.attack_auc == pytest.approx(0.5, abs=0.05)
 
 

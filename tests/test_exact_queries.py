@@ -60,6 +60,7 @@ STATEMENTS = {
     score_log.binary_metrics: score_log_sql.BINARY_METRICS,
     score_log.classification_report: score_log_sql.CLASSIFICATION_REPORT,
     score_log.threshold_sweep: score_log_sql.THRESHOLD_SWEEP,
+    score_log.roc_auc_by_model: score_log_sql.ROC_AUC_BY_MODEL,
     score_log.retention_by_run: score_log_sql.RETENTION_BY_RUN,
     score_log.final_assessment_by_run: score_log_sql.FINAL_ASSESSMENT_BY_RUN,
     disclosure.exact_copy_rate: disclosure_sql.EXACT_COPY_RATE,

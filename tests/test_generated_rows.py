@@ -137,6 +137,15 @@ def test_baseline_keeps_each_column_and_no_relation(result, folder):
     assert not (np.triu(correlations, 1) > 6 * noise).any()
 
 
+@runs(generation.generator_comparison)
+def test_the_generator_keeps_more_trends_than_independent_draws(result, folder):
+    scores = result.to_pandas().set_index("generator")
+    assert scores.overall_score.dropna().between(0, 1).all()
+    if folder.is_typical:
+        floor, copula, ceiling = scores.trend_score[["independent", "copula", "real_rows"]]
+        assert copula > (floor + ceiling) / 2 > floor
+
+
 @runs(generation.generate_mixed_types)
 def test_mixed_types_keep_their_distributions_and_relations(result, folder):
     real, rows = folder.table("real_auths"), result.to_pandas()

@@ -101,7 +101,8 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(awkward, tmp_pa
     before = {name: file_names(tmp_path / name) for name in stages}
 
     assert run("run", **options) == 0
-    assert [name for name in stages if file_names(tmp_path / name) != before[name]] == ["comparison"]
+    changed = [name for name in stages if file_names(tmp_path / name) != before[name]]
+    assert changed == ["comparison"]
     assert read_csv(tmp_path / "summary").n_synthetic.item() == 600
     report_sizes = {path.name: len(read_csv(path)) for path in (tmp_path / "evaluation").iterdir()}
     assert report_sizes == {
@@ -125,6 +126,26 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(awkward, tmp_pa
     assert redone == ["evaluate", "visualize"]
 
 
+@pytest.mark.parametrize("method", ["copula", "adversarial"])
+def test_jobs_take_whichever_features_the_table_has(awkward, tmp_path, method):
+    narrow = awkward.table("real_txns")[["v1", "v2", "issuer_id", "class_label"]]
+    narrow.set_axis(["V40", "V2", "bank no.", "Class"], axis=1).to_csv(tmp_path / "in.csv")
+    options = {"rows": 300, "trees": 1, "method": method, "epochs": 1}
+    assert run("run", real=tmp_path / "in.csv", output=tmp_path / "out", **options) == 0
+    assert list(read_csv(tmp_path / "out" / "synthetic").columns) == ["V2", "V40", "Class"]
+    assert read_csv(tmp_path / "out" / "summary").plotted_columns.item() in ("v2,v40", "v40,v2")
+
+
+def test_a_lacking_synthetic_column_stops_evaluation_but_not_comparison(awkward, tmp_path, caplog):
+    awkward.table("synth_txns").drop(columns="amount").to_parquet(tmp_path / "twin.parquet")
+    paths = {"real": awkward.file("real_txns"), "synthetic": tmp_path / "twin.parquet"}
+    assert run("evaluate", **paths) == 1 and "lacks amount" in caplog.text
+    assert run("visualize", output=tmp_path / "out", **paths) == 0
+    assert "Skipping the synthetic curve of amount" in caplog.text
+    summary = read_csv(tmp_path / "out" / "summary_statistics")
+    assert list(summary.Column) == ["time_s", "class_label"]
+
+
 def test_a_stage_without_its_input_fails_clearly(awkward, tmp_path, caplog):
     assert run("run", real=awkward.file("real_txns"), output=tmp_path, stage="evaluate") == 1
     assert "train first" in caplog.text

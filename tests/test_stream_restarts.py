@@ -52,9 +52,10 @@ def test_lines_wait_for_a_late_header(interrupted, awkward, job_folder):
 
     result = interrupted("csv_lines", csv_line_ingest, is_early)
     assert_same_rows(result.toArrow(), awkward.sql(exchange_sql.CSV_INGEST))
-    audit = awkward.sql(exchange_sql.CSV_FILE_AUDIT).to_pandas().dropna(subset="n_columns")
+    audit = awkward.sql(exchange_sql.CSV_FILE_AUDIT).to_pandas().set_index("file_id")
+    begun = awkward.table("csv_lines").query("line_no == 1").file_id.unique()
     quarantine = pd.read_parquet(job_folder / "quarantine")
-    assert len(quarantine) == audit.n_rejected.sum()
+    assert len(quarantine) == audit.n_rejected[begun].sum()
     assert set(quarantine.reason) == {"bad_header", "field_count", "bad_number", "bad_label"}
 
 
@@ -103,4 +104,5 @@ def test_orders_are_filled_once(interrupted, spark, awkward, job_folder):
     assert sorted(receipts.index) == sorted(orders.index)
     filled = receipts[receipts.status == "filled"]
     written = pd.read_parquet(job_folder / "rows").request_id.value_counts()
-    assert written.to_dict() == filled.n_delivered.to_dict() == orders.n_rows[filled.index].to_dict()
+    assert written.to_dict() == filled.n_delivered.to_dict()
+    assert written.to_dict() == orders.n_rows[filled.index].to_dict()

@@ -12,8 +12,7 @@ from tabletwin.layout import AMOUNT, LABEL, ROW_ID
 from tabletwin.models.baseline import independent_draws
 from tabletwin.models.generator import CopulaGenerator
 from tabletwin.models.labels import numbered_labels
-from tabletwin.models.sampling import draw_rows
-from tabletwin.operators import joins, neighbours
+from tabletwin.operators import correlation, joins, neighbours
 from tabletwin.operators.buckets import Buckets
 from tabletwin.operators.metrics import roc_auc
 from tabletwin.operators.moments import collect_moments
@@ -74,6 +73,21 @@ def test_exact_shape_scores_per_group(skewed):
         assert row.score == pytest.approx(1 - brute_force.ks_distance(*values), abs=1e-12)
 
 
+def test_correlations_are_pooled_exactly_over_chunks_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "MAX_HELD_GROUPS", 3)
+    rows = spark.range(400_000, numPartitions=2).selectExpr(
+        "if(id < 330000, id % 2, id % 5) AS grp",
+        "1e6 + id / 1e5 + randn(1) AS drifting",
+        "if(id % 7 = 0, NULL, id / 1e5 + randn(2)) AS gappy",
+        "if(id < 100000, NULL, 0.1d) AS constant",
+    )
+    found = correlation.correlations(rows, rows.columns[1:], ["grp"]).collect()
+    groups = rows.toPandas().groupby("grp")
+    assert {(row.grp, row.b): row.correlation for row in found if row.correlation is not None} == {
+        (grp, 1): pytest.approx(group.drifting.corr(group.gappy), abs=1e-9) for grp, group in groups
+    }
+
+
 def test_mid_ranks_keep_rows_together(skewed):
     found = mid_ranks(skewed, Buckets.of_size(skewed, ["x", "y"], 4000), ["grp"]).toPandas()
     rows = skewed.toPandas()
@@ -128,9 +142,9 @@ def test_random_results_do_not_depend_on_how_rows_are_stored(spark, awkward):
     ):
         assert_same_rows(make(shuffled).toArrow(), make(real).toArrow())
 
-    draw, wanted = CopulaGenerator.fit(real).draw, numbered_labels(spark, {0: 300, 1: 50})
+    generator, wanted = CopulaGenerator.fit(real), numbered_labels(spark, {0: 300, 1: 50})
     first, second = (
-        draw_rows(df, ["sample_no"], 1, draw).toArrow().sort_by("sample_no")
+        generator.generate(df, ["sample_no"]).toArrow().sort_by("sample_no")
         for df in (wanted, wanted.repartition(5))
     )
     assert first.equals(second)
