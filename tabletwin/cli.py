@@ -12,7 +12,8 @@ from tabletwin.jobs.end_to_end import STAGES, EndToEnd
 from tabletwin.jobs.evaluate import evaluate
 from tabletwin.jobs.release import release
 from tabletwin.jobs.retrain import ACCEPTABLE_SCORE, retrain
-from tabletwin.jobs.train import SYNTHETIC_ROWS, sample_saved, train_and_generate
+from tabletwin.jobs.sample import ANY_AMOUNT, sample_saved
+from tabletwin.jobs.train import SYNTHETIC_ROWS, train_and_generate
 from tabletwin.jobs.visualize import PLOTTED_COLUMNS, visualize
 from tabletwin.layout import REAL, SEED
 from tabletwin.models.adversarial import AdversarialGenerator, Training
@@ -74,7 +75,8 @@ def _retrain(spark: SparkSession, options: Namespace) -> None:
 
 def _sample(spark: SparkSession, options: Namespace) -> None:
     """write more rows from a saved generator"""
-    sample_saved(spark, options.model, options.output, options.rows, options.label, options.seed)
+    paths, amounts = (options.model, options.output), (options.min_amount, options.max_amount)
+    sample_saved(spark, *paths, options.rows, options.label, amounts, options.seed)
 
 
 def _evaluate(spark: SparkSession, options: Namespace) -> None:
@@ -159,6 +161,8 @@ def _parser() -> ArgumentParser:
     _add_count(comparing, "--columns", PLOTTED_COLUMNS, "columns to plot")
     retraining.add_argument("--target", type=float, default=ACCEPTABLE_SCORE, help="score to reach")
     sampling.add_argument("--label", type=int, help="generate this class only; 1 is fraud")
+    for flag, unbounded in zip(("--min-amount", "--max-amount"), ANY_AMOUNT):
+        sampling.add_argument(flag, type=float, default=unbounded, help="inclusive; needs --label")
     running.add_argument("--stage", choices=STAGES, help="run only this stage, finished or not")
     return parser
 

@@ -1,8 +1,8 @@
 """Training, evaluation and comparison in order, handing over through files, and resumable.
 
 A stage records that it has started, writes its output, and only then records that it has
-finished. Each record names the input and the generation of synthetic rows that it belongs to, so
-neither half-written output nor a report on earlier rows is ever taken for finished.
+finished. Each record names the request and the generation of synthetic rows that it belongs to,
+so neither half-written output nor a report on earlier rows is ever taken for finished.
 """
 
 import logging
@@ -37,7 +37,7 @@ _MAIN_OUTPUTS = {
     VISUALIZE: ("comparison/curves", "comparison/plotted_columns", "comparison/summary_statistics"),
 }
 
-_RECORD_SCHEMA = "input_path string, generation string, is_finished boolean"
+_RECORD_SCHEMA = "request string, generation string, is_finished boolean"
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,10 @@ class EndToEnd:
         generation = self._finished_generation(stage)
         return generation is not None and generation == self._finished_generation(TRAIN)
 
+    @property
+    def _request(self) -> str:
+        return f"{self.n_rows} rows from {self.input_path} with seed {self.seed}"
+
     @property
     def _synthetic(self) -> str:
         return f"{self.folder}/synthetic"
@@ -101,10 +105,10 @@ class EndToEnd:
         if not all(is_complete(self.spark, folder) for folder in (path, *outputs)):
             return None
         record = self.spark.read.json(path, _RECORD_SCHEMA).first()
-        counts = record.is_finished and record.input_path == self.input_path
+        counts = record.is_finished and record.request == self._request
         return record.generation if counts else None
 
     def _record(self, stage: str, generation: str, is_finished: bool) -> None:
-        values = self.input_path, generation, is_finished
+        values = self._request, generation, is_finished
         record = literal_table(self.spark, [values], _RECORD_SCHEMA)
         record.write.json(f"{self.folder}/stages/{stage}", mode="overwrite")

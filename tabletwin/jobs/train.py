@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletwin.layout import ROW_ID, SEED
+from tabletwin.models.adversarial import AdversarialGenerator
 from tabletwin.models.generator import CopulaGenerator
 from tabletwin.models.sampling import Generator
-from tabletwin.models.saved import load_generator
 from tabletwin.operators.balance import class_distribution, imbalance
 from tabletwin.operators.profile import detect_types, table_shape, type_table
 from tabletwin.session import concurrently
@@ -50,29 +50,11 @@ def train_and_generate(
         synthetic_classes=class_distribution(synthetic),
         synthetic_imbalance=imbalance(synthetic),
     )
+    if isinstance(generator, AdversarialGenerator):
+        write_reports(report_path, losses=generator.loss_table(spark))
     return synthetic
 
 
-def sample_saved(
-    spark: SparkSession,
-    model_path: str,
-    output_path: str,
-    n_rows: int,
-    label: int | None = None,
-    seed: int = SEED,
-) -> DataFrame:
-    """Write more rows from a saved generator: of one class, or of all in their real shares."""
-    require_replaceable(spark, [output_path], kept=[model_path])
-    generator = load_generator(spark, model_path)
-    if label is None:
-        rows = generator.sample(spark, n_rows, seed)
-    elif label in generator.class_sizes:
-        rows = generator.sample_classes(spark, {label: n_rows}, seed)
-    else:
-        raise ValueError(f"The generator at {model_path} has never seen class {label}.")
-    return write_payment_csv(rows, output_path)
-
-
 def _report_input(real: DataFrame, report_path: str) -> None:
     write_reports(
         report_path,

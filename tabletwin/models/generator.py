@@ -11,7 +11,7 @@ from tabletwin.functions.randomness import choose, normal_quantile, uniforms
 from tabletwin.functions.values import finite
 from tabletwin.layout import AMOUNT, FEATURES, LABEL, SEED, features_in
 from tabletwin.models.copula import KNOT_LEVELS, STRATUM, CopulaMixture
-from tabletwin.models.labels import collect_per_class
+from tabletwin.models.labels import collect_per_class, numbered_labels
 from tabletwin.models.sampling import Generator
 from tabletwin.operators.moments import collect_moments
 from tabletwin.operators.sketches import column_quantiles
@@ -76,6 +76,22 @@ class CopulaGenerator(Generator):
         sizes = np.array([[self.mixture.strata[band].n_rows for band in bands]])
         return self.mixture.draw(np.take(bands, choose(sizes, uniforms(keys, "band"))), keys)
 
+    def sample_scenario(
+        self,
+        spark: SparkSession,
+        label: int,
+        n_rows: int,
+        amounts: tuple[float, float],
+        seed: int = SEED,
+    ) -> DataFrame:
+        """Rows of one class whose amount lies within inclusive bounds that the class reaches."""
+        low, high = amounts
+        if not any(max(low, start) <= min(high, end) for start, end in self._amount_spans(label)):
+            raise ValueError(f"Class {label} has no amounts from {low} to {high} to imitate.")
+        bounds = {"min_amount": F.lit(float(low)), "max_amount": F.lit(float(high))}
+        wanted = numbered_labels(spark, {label: n_rows}).withColumns(bounds)
+        return self.generate_between(wanted, ["sample_no"], seed)
+
     def generate_between(
         self, wanted: DataFrame, keys: Sequence[str], seed: int = SEED
     ) -> DataFrame:
@@ -89,6 +105,14 @@ class CopulaGenerator(Generator):
     def _bands(self, label: int) -> list[int]:
         return [stratum for stratum in self.mixture.strata if stratum // _BANDS_PER_CLASS == label]
 
+    def _amount_spans(self, label: int) -> list[tuple[float, float]]:
+        """The lowest and highest amount of each of a class's bands that has amounts."""
+        if AMOUNT not in self.features:
+            return []
+        amount, strata = self.features.index(AMOUNT), self.mixture.strata
+        knots = [strata[band].knots[amount] for band in self._bands(label)]
+        return [(own[0], own[-1]) for own in knots if not np.isnan(own[0])]
+
     def _draw_between(
         self, label: int, keys: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:

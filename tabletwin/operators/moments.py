@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import pick, text_array
@@ -128,18 +128,16 @@ def top_columns(
     """
     name = F.col("column_name")
     pinned_place = F.nullif(F.array_position(text_array(pinned), name), F.lit(0))
-    one_row_per_column = Window.orderBy(
-        pinned_place.asc_nulls_last(),
-        name.startswith(preferred_prefix).desc(),
-        F.desc_nulls_last("variance"),
-        "column_no",
-    )
-    return (
+    chosen = (
         for_every_column(column_moments(df, columns), columns)
-        .select(
-            F.row_number().over(one_row_per_column).alias("place"),
-            name,
-            F.col("variance").alias("sample_variance"),
+        .orderBy(
+            pinned_place.asc_nulls_last(),
+            name.startswith(preferred_prefix).desc(),
+            F.desc_nulls_last("variance"),
+            "column_no",
         )
-        .where(F.col("place") <= top_n)
+        .limit(top_n)
     )
+    # A limit leaves one partition, in which the ids count up from 0.
+    place = (F.monotonically_increasing_id() + 1).cast("int")
+    return chosen.select(place.alias("place"), name, F.col("variance").alias("sample_variance"))

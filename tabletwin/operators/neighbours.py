@@ -95,8 +95,8 @@ class NeighbourSearch:
         depth = min(max(math.ceil(math.log2(self._n_targets / CELL_ROWS)), 1), len(columns))
         n_seen = ROWS_SEEN_PER_CELL << min(depth, ADAPTIVE_DEPTH)
         seen = targets.select(*columns).sample(min(1.0, n_seen / self._n_targets), SEED)
-        deviations = {name: row.std for name, row in moments.items() if row.min < row.max}
-        scale = np.array([1 / (deviations.get(name) or np.inf) for name in columns])
+        varying = [name for name, row in moments.items() if row.min < row.max and row.std > 0]
+        scale = np.array([1 / moments[name].std if name in varying else 0.0 for name in columns])
         points = to_matrix(seen.where(all_finite(columns)).toArrow(), columns)
         return Space.fit(points, scale, depth)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions.randomness import normal_cdf, normal_quantile, normals, uniforms
 from tabletwin.functions.ratings import RATINGS, joint_status, quality_tier, retention_tier
+from tabletwin.functions.space import Space
 from tabletwin.functions.values import as_number, from_number
 from tabletwin.layout import AMOUNT, CSV_HEADER, LABEL, ROW_ID
 from tabletwin.models.classifier import FraudClassifier
@@ -63,6 +64,19 @@ def test_keyed_random_numbers_are_independent_and_repeatable():
     np.testing.assert_allclose(normal_cdf(np.array([-9, 0, 1.959964])), [0, 0.5, 0.975], atol=1e-6)
 
 
+@pytest.mark.parametrize("most", [1, 3, None])
+def test_no_point_in_an_unvisited_cell_is_nearer_than_promised(most):
+    random = np.random.default_rng(2)
+    targets, queries = random.standard_t(3, (2, 400, 5))
+    space = Space.fit(targets, np.ones(5), depth=4)
+    rows, cells, unvisited = space.cells_near(queries, np.full(400, 0.8), most)
+    target_cells = space.cell_of(targets)
+    for row, query in enumerate(queries):
+        skipped = targets[~np.isin(target_cells, cells[rows == row])]
+        assert np.linalg.norm(skipped - query, axis=1).min(initial=np.inf) >= unvisited[row]
+    assert most is not None or unvisited.min() >= 0.8
+
+
 def test_times_survive_being_numbers(spark):
     skipped_by_local_clocks = datetime.datetime(2024, 3, 10, 2, 30, 0, 1)
     rows = [(skipped_by_local_clocks, datetime.date(1969, 12, 31), 7), (None, None, None)]

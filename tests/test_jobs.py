@@ -48,6 +48,9 @@ def test_train_reads_csv_and_sample_replaces_its_output(awkward, tmp_path):
 
     assert run("sample", model=model, output=output, rows=40, label=1) == 0
     assert list(read_csv(output).Class) == [1] * 40
+    assert run("sample", "--min-amount=100", model=model, output=output, rows=40, label=1) == 0
+    assert read_csv(output).Amount.between(100, real.amount.max()).sum() == 40
+    assert run("sample", "--min-amount=1e9", model=model, output=output, label=1) == 1
     assert run("sample", model=model, output=output, label=9) == 1
 
 
