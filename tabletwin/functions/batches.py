@@ -7,6 +7,9 @@ import pyarrow as pa
 
 CHUNK_ROWS = 60_000
 
+# For work that takes one column at a time and leaves a summary of fixed size per chunk.
+LARGE_CHUNK_ROWS = 400_000
+
 
 def chunks(batches: Iterable[pa.RecordBatch], n_rows: int = CHUNK_ROWS) -> Iterator[pa.Table]:
     """Gather small batches into tables that pre-aggregate well and still fit in memory."""

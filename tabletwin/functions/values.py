@@ -17,16 +17,16 @@ def quoted(name: str) -> str:
 
 def _finite(name: str) -> str:
     number = f"double({quoted(name)})"
-    return f"if(abs({number}) < double('Infinity'), {number} + 0d, NULL)"
+    return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
 def finite(name: str) -> Column:
     """The column as a double: null where it is missing, and 0.0 for -0.0."""
-    return F.expr(_finite(name))
+    return F.expr(f"{_finite(name)} + 0d")
 
 
 def finite_columns(names: Iterable[str]) -> list[Column]:
-    """`finite` of each column, under the column's own name."""
+    """The columns as doubles under their own names: null where missing, and else unchanged."""
     return [F.expr(f"{_finite(name)} AS {quoted(name)}") for name in names]
 
 

@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tabletwin.functions.batches import row_groups
 from tabletwin.functions.randomness import normal_cdf, normals, read_evenly, uniforms
 from tabletwin.operators.correlation import correlations
-from tabletwin.operators.sketches import column_quantiles
+from tabletwin.operators.knots import (
+    KNOT_LEVELS,
+    KNOT_SCORES,
+    SCORE_LIMIT,
+    column_knots,
+    knot_ranks,
+)
 from tabletwin.sources.tables import literal_table
 
 STRATUM = "stratum"
 
-# A distribution is stored as its quantiles at evenly spaced normal scores, so the tails get many.
-SCORE_LIMIT = 4.0
-KNOT_SCORES = np.linspace(-SCORE_LIMIT, SCORE_LIMIT, 321)
-KNOT_LEVELS = np.concatenate([[0.0], normal_cdf(KNOT_SCORES[1:-1]), [1.0]])
-SKETCH_SIZE = 1024
-
 # A column whose few values all keep recurring is generated from those values alone.
 MAX_DISCRETE_VALUES = 24
 MIN_ROWS_PER_DISCRETE_VALUE = 3
@@ -100,8 +100,8 @@ class CopulaMixture:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "CopulaMixture":
         """Learn from all rows. The caller bounds the number of values in the `stratum` column."""
-        quantiles = column_quantiles(df, columns, KNOT_LEVELS, [STRATUM], SKETCH_SIZE).toArrow()
-        independent = cls._from_quantiles(tuple(columns), quantiles)
+        marginals = column_knots(df, columns, [STRATUM]).toArrow()
+        independent = cls._from_knots(tuple(columns), marginals)
         strata = independent.strata
         pairs = correlations(
             df, columns, [STRATUM], lambda matrix, stratum: strata[stratum].levels(matrix)
@@ -184,13 +184,11 @@ class CopulaMixture:
         return cls(tuple(shared["column_name"].to_pylist()), strata, *per_column)
 
     @classmethod
-    def _from_quantiles(cls, columns: tuple[str, ...], quantiles: pa.Table) -> "CopulaMixture":
+    def _from_knots(cls, columns: tuple[str, ...], marginals: pa.Table) -> "CopulaMixture":
         """The mixture that has the columns' distributions, but no correlations yet."""
         width = len(columns)
-        table = quantiles.sort_by([(STRATUM, "ascending"), ("column_no", "ascending")])
-        no_knots = np.full(len(KNOT_LEVELS), np.nan)
-        listed = [no_knots if found is None else found for found in table["quantiles"].to_numpy()]
-        knots = np.array(listed).reshape(-1, width, len(KNOT_LEVELS))
+        table = marginals.sort_by([(STRATUM, "ascending"), ("column_no", "ascending")])
+        knots = np.array(list(table["knots"].to_numpy())).reshape(-1, width, len(KNOT_LEVELS))
         n_values = table["n_values"].to_numpy().reshape(-1, width)
 
         is_discrete, (lowest, highest) = np.zeros(width, bool), np.full((2, width), np.nan)
@@ -247,6 +245,6 @@ def _by_stratum(table: pa.Table) -> dict[int, pa.Table]:
 
 def _between_observations(knots: np.ndarray, n_values: int) -> np.ndarray:
     """Spread knots that fell on the same observation towards its neighbours."""
-    ranks, first = np.unique(np.maximum(np.ceil(KNOT_LEVELS * n_values), 1), return_index=True)
+    ranks, first = np.unique(knot_ranks(n_values), return_index=True)
     smooth = np.interp(KNOT_LEVELS, (ranks - 1) / max(n_values - 1, 1), knots[first])
     return np.clip(np.maximum.accumulate(smooth), knots[0], knots[-1])

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.functions.randomness import choose, normal_quantile, uniforms
-from tabletwin.functions.values import finite
+from tabletwin.functions.values import double_array, finite
 from tabletwin.layout import AMOUNT, FEATURES, LABEL, SEED, features_in
-from tabletwin.models.copula import KNOT_LEVELS, STRATUM, CopulaMixture
+from tabletwin.models.copula import STRATUM, CopulaMixture
 from tabletwin.models.labels import collect_per_class, numbered_labels
 from tabletwin.models.sampling import Generator
+from tabletwin.operators.knots import KNOT_LEVELS
 from tabletwin.operators.moments import collect_moments
-from tabletwin.operators.sketches import column_quantiles
 
 # Amount quantiles at which a class may be cut into bands: even in the bulk, finer in the tails.
 _TAIL_LEVELS = (1 / 4096, 1 / 1024, 1 / 256, 1 / 64)
@@ -44,7 +44,7 @@ class CopulaGenerator(Generator):
         rows = real.where(F.isnotnull(LABEL)).withColumn(AMOUNT, amount)
         if only is not None:
             rows = rows.where(only)
-        classes = collect_per_class(column_quantiles(rows, [AMOUNT], KNOT_LEVELS, [LABEL]))
+        classes = collect_per_class(_amount_quantiles(rows))
         mixture = CopulaMixture.fit(rows.withColumn(STRATUM, _stratum(classes)), features)
         if classes and not (mixture.lowest < mixture.highest).any():
             # A lone record has no spread of its own to hide in, so it borrows the table's.
@@ -136,6 +136,14 @@ class CopulaGenerator(Generator):
         return drawn
 
 
+def _amount_quantiles(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(LABEL).agg(
+        F.count("*").alias("n_rows"),
+        F.count(AMOUNT).alias("n_values"),
+        F.percentile_approx(AMOUNT, double_array(KNOT_LEVELS)).alias("quantiles"),
+    )
+
+
 def _stratum(classes: Sequence[Row]) -> Column:
     """The stratum of each row, from each class's amount quantiles."""
     cases = []

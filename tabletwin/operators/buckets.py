@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.functions.batches import batches_of, chunks, keys_at, row_groups, to_vector
+from tabletwin.functions.batches import (
+    LARGE_CHUNK_ROWS,
+    batches_of,
+    chunks,
+    keys_at,
+    row_groups,
+    to_vector,
+)
 from tabletwin.functions.values import double_array
 from tabletwin.layout import SEED
 from tabletwin.operators.reshape import melt, schema_with
@@ -24,9 +31,6 @@ MAX_FINE_CUTS = 8192
 MAX_CUTS = 32_768
 ROWS_SEEN_PER_CUT = 32
 
-# Many more rows than there are buckets, so that counting them leaves little to pass on.
-COUNTED_AT_ONCE = 400_000
-
 MISSING_BUCKET = -1
 
 
@@ -89,7 +93,7 @@ class Buckets:
         """Like `count` but without a shuffle, so a bucket's count comes in several parts."""
 
         def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in chunks(batches, COUNTED_AT_ONCE):
+            for table in chunks(batches, LARGE_CHUNK_ROWS):
                 first_of_group = np.empty(table.num_rows, np.int64)
                 for rows in row_groups(table, keys):
                     first_of_group[rows] = rows[0]

@@ -1,0 +1,85 @@
+"""Each column's distribution as a few hundred quantiles that crowd towards the tails.
+
+Spark's sketches are equally precise at every rank, so on a large table they blur the rarest
+thousandth of the values, and that is where fraud and its false alarms lie. Here each task takes
+exact quantiles of its rows, and Spark merges them.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabletwin.functions.batches import LARGE_CHUNK_ROWS, chunks, keys_at, row_groups, to_vector
+from tabletwin.functions.randomness import normal_cdf
+from tabletwin.operators.reshape import schema_with
+
+# Knots stand at evenly spaced normal scores; the outermost are the minimum and the maximum.
+SCORE_LIMIT = 4.0
+KNOT_SCORES = np.linspace(-SCORE_LIMIT, SCORE_LIMIT, 321)
+KNOT_LEVELS = np.concatenate([[0.0], normal_cdf(KNOT_SCORES[1:-1]), [1.0]])
+
+# Knots are merged in two steps, so that no task reads those of every input partition.
+PARTITIONS_PER_LANE = 512
+
+_KNOTS_SCHEMA = "column_no int, n_rows bigint, n_values bigint, knots array<double>"
+
+
+def column_knots(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group and `column_no`: `n_rows`, `n_values`, and the `knots` at KNOT_LEVELS.
+
+    Every knot is a value of the column; a column without values has NaN knots.
+    """
+    keys = [*by, "_lane"]
+
+    def knot_table(group: pa.Table, n_rows: int, summaries: Sequence[tuple]) -> pa.Table:
+        n_values, knots = zip(*summaries)
+        return pa.table(
+            {
+                **keys_at(group, keys, np.zeros(len(columns), int)),
+                "column_no": np.arange(len(columns), dtype=np.int32),
+                "n_rows": np.full(len(columns), n_rows),
+                "n_values": n_values,
+                "knots": knots,
+            }
+        )
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in chunks(batches, LARGE_CHUNK_ROWS):
+            for group in map(table.take, row_groups(table, by)):
+                summaries = [_exact_knots(to_vector(group, name)) for name in columns]
+                yield from knot_table(group, group.num_rows, summaries).to_batches()
+
+    def merge(group: pa.Table) -> pa.Table:
+        parts = group.sort_by("column_no")
+        n_values = parts["n_values"].to_numpy().reshape(len(columns), -1)
+        knots = parts["knots"].combine_chunks().flatten().to_numpy().reshape(len(columns), -1)
+        n_rows = parts["n_rows"].to_numpy().sum() // len(columns)
+        return knot_table(group, n_rows, list(map(_merged_knots, n_values, knots)))
+
+    lane = F.floor(F.spark_partition_id() / PARTITIONS_PER_LANE).alias("_lane")
+    rows = df.select(*by, lane, *columns)
+    schema = schema_with(rows, keys, _KNOTS_SCHEMA)
+    per_lane = rows.mapInArrow(summarise, schema).groupBy(*keys).applyInArrow(merge, schema)
+    return per_lane.groupBy(*by).applyInArrow(merge, schema).drop("_lane")
+
+
+def knot_ranks(n_values: int | np.ndarray) -> np.ndarray:
+    """The position of each knot, from 1, among so many sorted values."""
+    return np.maximum(np.ceil(np.multiply.outer(n_values, KNOT_LEVELS)), 1).astype(np.int64)
+
+
+def _exact_knots(values: np.ndarray) -> tuple[int, np.ndarray]:
+    n_values = np.count_nonzero(~np.isnan(values))
+    return n_values, np.sort(values)[knot_ranks(n_values) - 1]
+
+
+def _merged_knots(n_values: np.ndarray, knots: np.ndarray) -> tuple[int, np.ndarray]:
+    """Merge several parts' knots; each stands for the values halfway to its neighbours."""
+    ranks = np.column_stack([np.zeros_like(n_values), knot_ranks(n_values), n_values + 1])
+    weights = (ranks[:, 2:] - ranks[:, :-2]).ravel() / 2
+    rising = np.argsort(knots)
+    wanted = np.searchsorted(np.cumsum(weights[rising]), knot_ranks(n_values.sum()) - 0.5)
+    return n_values.sum(), knots[rising[wanted]]

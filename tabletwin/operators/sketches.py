@@ -11,40 +11,28 @@ from tabletwin.functions.values import double_array, finite_columns, pick, quote
 MERGE_LANES = 256
 
 # A KLL sketch of this size misplaces a quantile by less than 0.04% of the values.
-FINE_SKETCH_SIZE = 8192
+SKETCH_SIZE = 8192
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 LOG2_REGISTERS = 14
 
 
-def column_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    levels: Sequence[float],
-    by: Sequence[str] = (),
-    sketch_size: int = FINE_SKETCH_SIZE,
-) -> DataFrame:
-    """Per group and `column_no`: `n_rows`, `n_values` and the `quantiles` at the given levels.
+def percentiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The `quantile_value` per group, column with values, and `pct` from 0 to 100.
 
-    Levels 0 and 1 give the exact extremes, and all are exact for up to `sketch_size` values.
-    `quantiles` is null for a column without values.
+    The extremes are exact, and so are all percentiles of up to SKETCH_SIZE values.
     """
     sketches = _column_sketches(
         df,
         columns,
         by,
-        lambda name: f"kll_sketch_agg_double({name}, {sketch_size})",
-        F.kll_merge_agg_double("sketch", sketch_size),
+        lambda name: f"kll_sketch_agg_double({name}, {SKETCH_SIZE})",
+        F.kll_merge_agg_double("sketch", SKETCH_SIZE),
     )
-    quantiles = F.kll_sketch_get_quantile_double("sketch", double_array(levels))
-    return sketches.withColumn("quantiles", F.when(F.col("n_values") > 0, quantiles)).drop("sketch")
-
-
-def percentiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group, column with values, and `pct` from 0 to 100."""
+    levels = double_array(pct / 100 for pct in range(101))
+    quantiles = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", levels))
     return (
-        column_quantiles(df, columns, [pct / 100 for pct in range(101)], by)
-        .select("*", F.posexplode("quantiles").alias("pct", "quantile_value"))
+        sketches.select("*", F.posexplode(quantiles).alias("pct", "quantile_value"))
         .withColumn("column_name", pick(columns, "column_no"))
         .select(*by, "column_name", "pct", "n_values", "quantile_value")
     )

@@ -83,4 +83,7 @@ def _number(title: str) -> Column:
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
     complaint = f"raise_error(concat('{title} is not a number: ', {title}))"
     parsed = f"coalesce(try_cast({title} AS double), {complaint})"
+    if title == CSV_TITLES[LABEL]:
+        complaint = f"raise_error(concat('{title} is not a whole number: ', {title}))"
+        parsed = f"if({parsed} % 1 = 0, {parsed}, {complaint})"
     return F.expr(f"CASE WHEN lower({title}) NOT IN ({markers}) THEN {parsed} END")

@@ -23,7 +23,7 @@ from tabletwin.operators.split import held_out_counts
 from tabletwin.plans.distributions import AMOUNT_MODES
 from tabletwin.plans.inputs import AUTHORISATION_TYPES
 from tabletwin.sources.csv_lines import ingest
-from tabletwin.sources.payments import load_payments
+from tabletwin.sources.payments import load_payments, write_payment_csv
 from tabletwin.sources.tables import literal_table, read_table
 
 EXCELLENT, GOOD, ACCEPTABLE, POOR = RATINGS
@@ -152,6 +152,13 @@ def test_rejected_lines_keep_their_text_and_a_reason(spark, tmp_path):
     assert sorted(rejected.collect()) == sorted({**reasons, good: "no_header"}.items())
 
 
+def test_csv_output_keeps_every_bit_of_a_number(spark, tmp_path):
+    numbers = [-0.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 2e-3, 1e23]
+    rows = literal_table(spark, enumerate(numbers), f"{LABEL} int, {AMOUNT} double")
+    written = write_payment_csv(rows, str(tmp_path / "out")).orderBy(LABEL).collect()
+    assert [row.amount.hex() for row in written] == [number.hex() for number in numbers]
+
+
 def test_csv_input_may_have_quotes_and_any_missing_marker(spark, tmp_path):
     header = ",".join(f'"{name}"' for name in CSV_HEADER)
     (tmp_path / "in.csv").write_text(f'{header}\r\n1e2, n/a ,NULL,{"0," * 27}"1.0"\r\n')
@@ -162,9 +169,10 @@ def test_csv_input_may_have_quotes_and_any_missing_marker(spark, tmp_path):
 @pytest.mark.parametrize(
     ("text", "message"),
     [
-        # Both files are made up and corrupted on purpose.
+        # These files are made up and corrupted on purpose.
         ("Time,Amount\n1,2\n", "needs a class"),
         (",".join(CSV_HEADER) + "\nsoon" + ",0" * 30, "Time is not a number: soon"),
+        ("Time,Class\n1,0.5\n", "Class is not a whole number: 0.5"),
     ],
 )
 def test_unreadable_csv_input_stops_the_job(spark, tmp_path, text, message):

@@ -12,7 +12,7 @@ from tabletwin.layout import AMOUNT, LABEL, ROW_ID
 from tabletwin.models.baseline import independent_draws
 from tabletwin.models.generator import CopulaGenerator
 from tabletwin.models.labels import numbered_labels
-from tabletwin.operators import correlation, joins, neighbours
+from tabletwin.operators import correlation, joins, knots, neighbours
 from tabletwin.operators.buckets import Buckets
 from tabletwin.operators.metrics import roc_auc
 from tabletwin.operators.moments import collect_moments
@@ -88,6 +88,20 @@ def test_correlations_are_pooled_exactly_over_chunks_and_tasks(spark, monkeypatc
     }
 
 
+def test_merged_knots_are_repeatable_and_precise_far_into_the_tails(spark, monkeypatch):
+    monkeypatch.setattr(knots, "PARTITIONS_PER_LANE", 4)
+    rows = spark.range(300_000, numPartitions=10).selectExpr(
+        "0 AS grp", "if(id < 40000, NULL, exp(3 * randn(1) + id / 1e5)) AS x"
+    )
+    first, second = (knots.column_knots(rows, ["x"], ["grp"]).first() for _ in range(2))
+    values = np.sort(rows.toPandas().x.dropna())
+    assert first == second and (first.n_rows, first.n_values) == (300_000, 260_000)
+    assert (first.knots[0], first.knots[-1]) == (values[0], values[-1])
+    errors = np.abs(np.searchsorted(values, first.knots, "right") - knots.KNOT_LEVELS * len(values))
+    n_beyond = np.minimum(knots.KNOT_LEVELS, 1 - knots.KNOT_LEVELS) * len(values)
+    assert (errors <= 2 + 0.03 * n_beyond).all() and errors.max() < 0.005 * len(values)
+
+
 def test_mid_ranks_keep_rows_together(skewed):
     found = mid_ranks(skewed, Buckets.of_size(skewed, ["x", "y"], 4000), ["grp"]).toPandas()
     rows = skewed.toPandas()
