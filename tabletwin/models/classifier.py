@@ -14,7 +14,7 @@ from tabletwin.operators.balance import binary_labelled, class_counts
 from tabletwin.operators.metrics import is_flagged
 from tabletwin.operators.reshape import melt, task_count
 from tabletwin.session import concurrently
-from tabletwin.sources.folders import is_complete, shared_folder
+from tabletwin.sources.folders import checkpoint, is_complete, shared_folder
 from tabletwin.sources.tables import literal_table
 
 # Boosting runs hundreds of short jobs, which tiny tasks would only slow down.
@@ -120,5 +120,13 @@ def input_stages(rows: DataFrame) -> PipelineModel:
 
 
 def spread_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The rows in even partitions, as each of training's many passes waits for the largest."""
-    return rows.repartition(task_count(rows.sparkSession, n_rows, MIN_TRAINING_TASK_ROWS))
+    """The rows in partitions that keep the cluster evenly busy through training's many passes.
+
+    A table with several tasks' worth of rows per core does that as it is. A smaller one is dealt
+    out evenly and checkpointed, because Spark ML would otherwise repeat the shuffle.
+    """
+    spark = rows.sparkSession
+    n_tasks = task_count(spark, n_rows, MIN_TRAINING_TASK_ROWS)
+    if n_tasks > 2 * spark.sparkContext.defaultParallelism:
+        return rows
+    return checkpoint(rows.repartition(n_tasks))

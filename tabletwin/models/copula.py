@@ -5,7 +5,7 @@ takes two passes over all rows and shuffles only summaries; the model's size dep
 of strata and columns, not of rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -30,8 +30,10 @@ STRATUM = "stratum"
 MAX_DISCRETE_VALUES = 24
 MIN_ROWS_PER_DISCRETE_VALUE = 3
 
-# Correlations are shrunk as if this many uncorrelated rows had been seen as well.
-SHRINKAGE_ROWS = 3
+# A family's correlations are shrunk as if this many uncorrelated rows had been seen as well, and a
+# stratum's as if it had so many more rows that follow its family.
+SHRINKAGE_ROWS = 6
+BORROWED_ROWS_PER_COLUMN = 8
 
 # A value that could give away a real record moves up to this share of the way to either extreme.
 BLUR = 0.05
@@ -79,7 +81,7 @@ class Copula:
         strength = np.maximum(tracking[1:] / tracking[0], 0.5)
         untied = np.clip(rank_correlation / np.outer(strength, strength), -1, 1)
 
-        latent = 2 * np.sin(np.pi / 6 * untied) * self.n_rows / (self.n_rows + SHRINKAGE_ROWS)
+        latent = 2 * np.sin(np.pi / 6 * untied)
         np.fill_diagonal(latent, 1.0)
         eigenvalues, vectors = np.linalg.eigh(latent)
         definite = (vectors * np.maximum(eigenvalues, 1e-6)) @ vectors.T
@@ -98,19 +100,26 @@ class CopulaMixture:
     highest: np.ndarray
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "CopulaMixture":
-        """Learn from all rows. The caller bounds the number of values in the `stratum` column."""
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], family_of: Callable[[int], int] = lambda _: 0
+    ) -> "CopulaMixture":
+        """Learn from all rows. The caller bounds the number of values in the `stratum` column.
+
+        A small stratum takes most of its correlations from all strata of the same family. Its
+        own would be mostly noise, and would help to recognise the rows that they came from.
+        """
         marginals = column_knots(df, columns, [STRATUM]).toArrow()
         independent = cls._from_knots(tuple(columns), marginals)
-        strata = independent.strata
-        pairs = correlations(
-            df, columns, [STRATUM], lambda matrix, stratum: strata[stratum].levels(matrix)
-        )
-        dependent = dict(strata)
-        for stratum, found in _by_stratum(pairs.toArrow().drop_null()).items():
-            matrix = np.zeros((len(columns), len(columns)))
-            matrix[found["a"].to_numpy(), found["b"].to_numpy()] = found["correlation"].to_numpy()
-            dependent[stratum] = strata[stratum].with_rank_correlation(matrix + matrix.T)
+        strata, n_borrowed = independent.strata, BORROWED_ROWS_PER_COLUMN * len(columns)
+        evidence = _rank_evidence(df, columns, strata)
+        dependent = {}
+        for stratum, copula in strata.items():
+            family = [other for other in strata if family_of(other) == family_of(stratum)]
+            family_sum, family_n = sum(evidence[other] for other in family)
+            own_sum, own_n = evidence[stratum]
+            borrowed = n_borrowed * family_sum / (family_n + SHRINKAGE_ROWS)
+            blended = (own_sum + borrowed) / (own_n + n_borrowed)
+            dependent[stratum] = copula.with_rank_correlation(blended)
         return replace(independent, strata=dependent)
 
     def within(self, ranges: Mapping[str, Row]) -> "CopulaMixture":
@@ -238,6 +247,18 @@ class CopulaMixture:
         return np.where(can_move & (reluctance <= limit), moved, values)
 
 
+def _rank_evidence(
+    df: DataFrame, columns: Sequence[str], strata: Mapping[int, Copula]
+) -> dict[int, np.ndarray]:
+    """Per stratum, two matrices over the column pairs: rank correlation times rows, and rows."""
+    pairs = correlations(df, columns, [STRATUM], lambda rows, stratum: strata[stratum].levels(rows))
+    evidence = {stratum: np.zeros((2, len(columns), len(columns))) for stratum in strata}
+    for stratum, found in _by_stratum(pairs.toArrow().drop_null()).items():
+        a, b, n, correlation = (found[name].to_numpy() for name in ("a", "b", "n", "correlation"))
+        evidence[stratum][:, a, b] = evidence[stratum][:, b, a] = n * correlation, n
+    return evidence
+
+
 def _by_stratum(table: pa.Table) -> dict[int, pa.Table]:
     parts = map(table.take, row_groups(table, [STRATUM]))
     return dict(sorted((part[STRATUM][0].as_py(), part) for part in parts))

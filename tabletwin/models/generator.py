@@ -45,7 +45,7 @@ class CopulaGenerator(Generator):
         if only is not None:
             rows = rows.where(only)
         classes = collect_per_class(_amount_quantiles(rows))
-        mixture = CopulaMixture.fit(rows.withColumn(STRATUM, _stratum(classes)), features)
+        mixture = CopulaMixture.fit(rows.withColumn(STRATUM, _stratum(classes)), features, _label)
         if classes and not (mixture.lowest < mixture.highest).any():
             # A lone record has no spread of its own to hide in, so it borrows the table's.
             mixture = mixture.within(collect_moments(real, features))
@@ -67,7 +67,7 @@ class CopulaGenerator(Generator):
     def class_sizes(self) -> dict[int, int]:
         sizes: dict[int, int] = {}
         for stratum, copula in self.mixture.strata.items():
-            label = stratum // _BANDS_PER_CLASS
+            label = _label(stratum)
             sizes[label] = sizes.get(label, 0) + copula.n_rows
         return sizes
 
@@ -103,7 +103,7 @@ class CopulaGenerator(Generator):
         return self._generate_with(self._draw_between, wanted, keys, seed, bounds)
 
     def _bands(self, label: int) -> list[int]:
-        return [stratum for stratum in self.mixture.strata if stratum // _BANDS_PER_CLASS == label]
+        return [stratum for stratum in self.mixture.strata if _label(stratum) == label]
 
     def _amount_spans(self, label: int) -> list[tuple[float, float]]:
         """The lowest and highest amount of each of a class's bands that has amounts."""
@@ -136,6 +136,10 @@ class CopulaGenerator(Generator):
         return drawn
 
 
+def _label(stratum: int) -> int:
+    return stratum // _BANDS_PER_CLASS
+
+
 def _amount_quantiles(rows: DataFrame) -> DataFrame:
     return rows.groupBy(LABEL).agg(
         F.count("*").alias("n_rows"),
