@@ -136,10 +136,10 @@ class CopulaMixture:
         """One row per random key, from the stratum beside it; NaN marks a missing value.
 
         `given` fixes one column: its position and each row's normal score in it. That column is
-        never missing, and the others follow it as their correlations say.
+        never missing or blurred, and the others follow it as their correlations say.
         """
         width = len(self.columns)
-        drawn = np.empty((len(keys), width))
+        drawn, is_free = np.empty((len(keys), width)), self.lowest < self.highest
         for stratum in np.unique(strata):
             rows = np.flatnonzero(strata == stratum)
             copula, own_keys = self.strata[stratum], keys[rows]
@@ -151,8 +151,12 @@ class CopulaMixture:
                 column_no, wanted = given
                 shift = wanted[rows] - scores[:, column_no]
                 scores += np.outer(shift, copula.correlation[column_no])
-                is_missing[:, column_no] = False
-            drawn[rows] = self._values(copula, scores, is_missing, own_keys)
+                is_missing[:, column_no] = is_free[column_no] = False
+            values, is_new = self._values(copula, scores)
+            values[is_missing] = np.nan
+            stale = ~(is_new & is_free & ~is_missing).any(axis=1)
+            values[stale] = self._blurred(values[stale], own_keys[stale], copula.n_rows, is_free)
+            drawn[rows] = values
         return drawn
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -217,28 +221,25 @@ class CopulaMixture:
         }
         return cls(columns, strata, is_discrete, lowest, highest)
 
-    def _values(
-        self, copula: Copula, scores: np.ndarray, is_missing: np.ndarray, keys: np.ndarray
-    ) -> np.ndarray:
-        """Turn normal scores into values, and blur the rows that hold nothing new."""
+    def _values(self, copula: Copula, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at these normal scores, and which of them lie strictly between two knots."""
         n_steps = len(KNOT_SCORES) - 1
         position = np.clip((scores + SCORE_LIMIT) / (2 * SCORE_LIMIT), 0, 1).T
         nearest = np.take_along_axis(copula.knots, np.rint(position * n_steps).astype(int), 1).T
         between = np.array(list(map(read_evenly, copula.knots, position))).T
         values = np.where(self.is_discrete, nearest, between)
-        is_stale = ((values == nearest) | is_missing).all(axis=1)
-        values[is_missing] = np.nan
-        values[is_stale] = self._blurred(values[is_stale], keys[is_stale], copula.n_rows)
-        return values
+        return values, values != nearest
 
-    def _blurred(self, values: np.ndarray, keys: np.ndarray, n_rows: int) -> np.ndarray:
+    def _blurred(
+        self, values: np.ndarray, keys: np.ndarray, n_rows: int, is_free: np.ndarray
+    ) -> np.ndarray:
         """Move some values of rows that consist of real values only and so may be real records.
 
         That happens where a stratum is one record or many copies of one. The larger the stratum,
         the fewer columns move, but at least one does, and a continuous one if there is any.
         """
         width = len(self.columns)
-        can_move = (self.lowest < self.highest) & ~np.isnan(values)
+        can_move = is_free & ~np.isnan(values)
         reluctance = uniforms(keys, "blurred", width) + self.is_discrete + 2 * ~can_move
         limit = np.maximum(reluctance.min(axis=1, keepdims=True), n_rows**-0.5)
         steps = BLUR * (2 * uniforms(keys, "steps", width) - 1)

@@ -164,6 +164,33 @@ def test_random_results_do_not_depend_on_how_rows_are_stored(spark, awkward):
     assert first.equals(second)
 
 
+def test_an_order_for_one_much_copied_payment_gets_no_copy_of_it(spark, awkward):
+    generator = CopulaGenerator.fit(read_table(spark, awkward.path, "real_txns"))
+    rows = generator.sample_scenario(spark, 0, 1000, (3.0, 3.0)).toPandas()
+    assert (rows[AMOUNT] == 3).all()
+    brute_force.assert_new_rows(rows, awkward.table("real_txns"))
+
+
+@pytest.mark.parametrize(
+    "make",
+    [
+        lambda df: mid_ranks(df, Buckets.of_size(df, ["x", "y"], 4000), ["grp"]),
+        lambda df: independent_draws(df, ["x", "y"], key="id"),
+        lambda df: with_running_total(df, "id", ["y"], ["grp"]),
+    ],
+    ids=["ranks", "baseline", "running_total"],
+)
+def test_shuffle_output_lost_with_an_executor_is_made_again_alike(spark, skewed, make):
+    context, environment = spark._jsc.sc(), spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    df, first_shuffle = make(skewed), context.newShuffleId()
+    before = sorted(df.collect())
+    shuffles = list(filter(tracker.containsShuffle, range(first_shuffle, context.newShuffleId())))
+    for shuffle in shuffles:
+        tracker.unregisterMapOutput(shuffle, 0, executor)
+    assert shuffles and sorted(df.collect()) == before
+
+
 def test_a_split_of_many_rows_is_exact(spark):
     rows = spark.range(1_000_003).toDF(ROW_ID)
     held_out = with_random_split(rows, Fraction(1, 3)).where("split = 'test'")
