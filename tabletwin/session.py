@@ -29,9 +29,10 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table cached for as long as several actions read it."""
+    """Compute a whole table once, and keep it cached for as long as several actions read it."""
     try:
-        yield df.persist()
+        df.persist().count()
+        yield df
     finally:
         df.unpersist()
 

@@ -23,6 +23,9 @@ PADDING = " \t\r\ufeff"
 INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+# Letters for a field that is an integer, a decimal number, missing, or any other text.
+_KINDS = "idmt"
+
 
 def headers_of(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """`file_id` and the `header` fields of every file that has a line 1."""
@@ -102,14 +105,18 @@ def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: its width, the needed columns it lacks, and what `ingest` would make of it."""
     headers = headers_of(lines)
+    is_fraud = F.get("numbers", len(FEATURES)) == FRAUD
+    # Repeats are dropped after parsing, so that outcomes are shuffled and not texts.
     counts = (
-        parse_lines(data_lines(lines).distinct(), headers)
+        parse_lines(data_lines(lines), headers)
+        .select(*LINE_KEY, F.isnull("reason").alias("is_accepted"), is_fraud.alias("is_fraud"))
+        .distinct()
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count("numbers").alias("n_accepted"),
-            F.count("reason").alias("n_rejected"),
-            F.count_if(F.get("numbers", len(FEATURES)) == FRAUD).alias("n_fraud"),
+            F.count_if("is_accepted").alias("n_accepted"),
+            F.count_if(~F.col("is_accepted")).alias("n_rejected"),
+            F.count_if("is_fraud").alias("n_fraud"),
         )
     )
     lacking = F.array_except(text_array(CSV_HEADER), F.coalesce("header", F.array()))
@@ -134,23 +141,20 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     headers = headers_of(lines)
     widths = headers.select("file_id", F.size("header").alias("n_columns"))
-    text = F.col("text")
-    kind = (
-        F.when(text.rlike(INTEGER), "integer")
-        .when(text.rlike(DECIMAL), "decimal")
-        .when(_is_missing(text), "missing")
-        .otherwise("text")
-    )
-    kinds = ("integer", "decimal", "missing", "text")
+    # A line is shuffled as one letter per field, and lines with the same letters count together.
     counts = (
-        lookup(data_lines(lines).distinct(), widths, ["file_id"])
+        lookup(data_lines(lines), widths, ["file_id"])
         .where(F.regexp_count("line_text", F.lit(",")) + 1 == F.col("n_columns"))
-        .select("file_id", F.posexplode(_fields()).alias("position", "text"))
-        .select("file_id", "position", kind.alias("kind"))
+        .select(*LINE_KEY, F.array_join(F.transform(_fields(), _kind), "").alias("kinds"))
+        .distinct()
+        .groupBy("file_id", "kinds")
+        .count()
+        .select("*", F.posexplode(F.split("kinds", "")).alias("position", "kind"))
         .groupBy("file_id", "position")
-        .agg(*(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in kinds))
+        .pivot("kind", list(_KINDS))
+        .sum("count")
     )
-    n_integer, n_decimal, n_missing, n_text = (F.coalesce(f"n_{name}", F.lit(0)) for name in kinds)
+    n_integer, n_decimal, n_missing, n_text = (F.coalesce(kind, F.lit(0)) for kind in _KINDS)
     return (
         headers.select("file_id", F.posexplode("header").alias("position", "column_name"))
         .join(counts, ["file_id", "position"], "left")
@@ -185,6 +189,16 @@ def _unquoted(field: Column) -> Column:
     return F.when(is_quoted, F.substring(field, 2, F.length(field) - 2)).otherwise(field)
 
 
+def _kind(text: Column) -> Column:
+    integer, decimal, missing, other = _KINDS
+    return (
+        F.when(text.rlike(INTEGER), integer)
+        .when(text.rlike(DECIMAL), decimal)
+        .when(_is_missing(text), missing)
+        .otherwise(other)
+    )
+
+
 def _is_missing(text: Column) -> Column:
     return F.lower(text).isin(*MISSING_MARKERS)
 

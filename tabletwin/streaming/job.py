@@ -118,9 +118,8 @@ def appending(
     """
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
+        # Caching also reads every partition, without which its state would not be stored.
         with cached(batch):
-            # Every partition must be read for its state to be stored, whatever is needed later.
-            batch.count()
             write_batch(batch, batch_id)
 
     writer = deduplicated.writeStream.foreachBatch(write_cached)
