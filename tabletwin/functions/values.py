@@ -15,6 +15,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """`name`, with as many leading underscores as it needs to differ from all taken names."""
+    lower_case = {other.lower() for other in taken}
+    while name.lower() in lower_case:
+        name = f"_{name}"
+    return name
+
+
 def _finite(name: str) -> str:
     number = f"double({quoted(name)})"
     return f"if(abs({number}) < double('Infinity'), {number}, NULL)"

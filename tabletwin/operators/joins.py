@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabletwin.functions.values import quoted, unused_name
 from tabletwin.sources.folders import counted_checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
-SALTS = 32
+
+# Only the commonest keys are salted. Any other key holds under a thousandth of the rows.
+SALTED_KEYS = 1_000
+MIN_SALTED_ROWS = 1_000
 
 
 def lookup(
@@ -18,16 +22,44 @@ def lookup(
     how: str = "inner",
     n_facts: int | None = None,
 ) -> DataFrame:
-    """Inner or left join with a narrow table of facts that grows with the number of groups.
+    """Inner, left, semi or anti join with a narrow table of facts that grows with the groups.
 
     The facts are computed once and counted, unless `n_facts` already bounds them. Up to
-    MAX_BROADCAST_ROWS they are broadcast and the rows stay where they are. Beyond that the join
-    is salted, so that a key with a large share of the rows is spread over many tasks.
+    MAX_BROADCAST_ROWS they are broadcast and the rows stay where they are. Beyond that this is a
+    `spread_join`.
     """
     if n_facts is None:
         facts, n_facts = counted_checkpoint(facts)
     if n_facts <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(facts), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
-    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return spread_join(rows, facts, on, how)
+
+
+def spread_join(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffled join that spreads the rows of every common key over all tasks.
+
+    The keys of `rows` are counted first. Only the facts of common keys are copied, so a join on a
+    unique key stays a plain join.
+    """
+    key = f"xxhash64({', '.join(map(quoted, on))})"
+    counts = rows.groupBy(F.expr(key).alias("key")).count()
+    common = counts.where(F.col("count") >= MIN_SALTED_ROWS).orderBy(F.desc("count"))
+    hashes = [f"{row.key}L" for row in common.take(SALTED_KEYS)]
+    if not hashes:
+        return rows.join(facts.hint("merge"), list(on), how)
+
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.expr(f"if({key} IN ({', '.join(hashes)}), {n_tasks}, 1)")
+    salt = unused_name("_salt", [*rows.columns, *facts.columns])
+    hashable = [quoted(name) for name, kind in rows.dtypes if not _is_unhashable(kind)]
+    salted = rows.withColumn(salt, F.pmod(F.hash(*hashable), n_salts))
+    # A key must have the same type on both sides to have the same hash.
+    typed = facts.withColumns({name: facts[name].cast(rows.schema[name].dataType) for name in on})
+    copies = typed.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies.hint("merge"), [*on, salt], how).drop(salt)
+
+
+def _is_unhashable(type_name: str) -> bool:
+    return "map<" in type_name or "variant" in type_name

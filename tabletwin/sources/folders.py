@@ -56,23 +56,23 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def require_replaceable(spark: SparkSession, outputs: Sequence[str], kept: Sequence[str]) -> None:
     """Refuse output folders that hold anything but earlier output, or another of a job's paths."""
     paths = [*outputs, *kept]
-    prefixes = [_locate(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
+    prefixes = [locate(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
     for output, other in product(range(len(outputs)), range(len(paths))):
         if output != other and prefixes[other].startswith(prefixes[output]):
             raise ValueError(f"Writing to {paths[output]} would replace {paths[other]}")
     for folder in outputs:
-        file_system, path = _locate(spark, folder)
+        file_system, path = locate(spark, folder)
         n_written = _count_matches(spark, f"{folder}/{_WRITTEN_BY_SPARK}")
         if file_system.isFile(path) or _count_matches(spark, f"{folder}/*") > n_written:
             raise ValueError(f"Writing to {folder} would replace files that no job wrote")
 
 
 def _count_matches(spark: SparkSession, pattern: str) -> int:
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return len(file_system.globStatus(path) or [])
 
 
-def _locate(spark: SparkSession, name: str) -> tuple:
+def locate(spark: SparkSession, name: str) -> tuple:
     """The Hadoop file system that a name belongs to, and its full path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
