@@ -6,6 +6,7 @@ Spark brings a cell's targets and visitors together, and keeps each query's best
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabletwin.functions.batches import batches_of, chunks, pack_rows, to_matrix, unpack_rows
-from tabletwin.functions.space import ADAPTIVE_DEPTH, QUERIES_AT_ONCE, Space
+from tabletwin.functions.space import ADAPTIVE_DEPTH, Space
 from tabletwin.functions.values import all_finite
 from tabletwin.layout import SEED
 from tabletwin.operators.joins import lookup
 from tabletwin.operators.reshape import task_count
-from tabletwin.session import concurrently
 from tabletwin.sources.folders import checkpoint, counted_checkpoint
 from tabletwin.sources.tables import literal_table
 
@@ -29,13 +29,14 @@ ROWS_SEEN_PER_CELL = 32
 TILE_TARGETS = 4096
 TILE_QUERIES = 16_384
 
-# The first search visits this many cells per query; whatever it leaves open is searched again.
+# The first search visits this many cells per query; the queries that it leaves open go on.
 FIRST_VISITS = 4
+WIDENING = 4
 
-# Beyond the exact radius, this share of audited queries must be within SLACK of their nearest.
-AUDITED_QUERIES = 400
-AUDIT_PASS_SHARE = 0.95
+# Beyond the exact radius, a query is done once no skipped cell can be SLACK times nearer, or once
+# the farther half of its cells has not brought it this share nearer than the nearer half did.
 SLACK = 1.25
+MIN_GAIN = 0.1
 
 _TILE = ("cell", "query_tile", "target_tile")
 _NEAREST_SCHEMA = "id bigint, target_id bigint, distance double"
@@ -56,38 +57,43 @@ class NeighbourSearch:
             # Copies of a row are stored once, so however many there are, they crowd no cell.
             distinct = self._points(targets).groupBy("cell", "point").agg(F.min("id").alias("id"))
             self._stored = checkpoint(distinct)
-            # Queries that find their cell empty are answered from these few targets.
-            self._stand_ins = self._stored.orderBy("id").limit(ROWS_SEEN_PER_CELL).toArrow()
 
     def within(self, queries: DataFrame, radius: float) -> DataFrame:
         """The `id` of every query that has a target at the radius or closer. None is missed."""
-        if not self._n_targets:
-            return literal_table(self._spark, [], "id bigint")
-        points, n_points = counted_checkpoint(self._points(queries))
-        found = self._search(points.withColumn("radius", F.lit(radius)), n_points, FIRST_VISITS)
         is_close = F.col("distance") <= radius
-        return self._settle(points, found, ~is_close, F.lit(radius)).where(is_close).select("id")
+        is_open = ~is_close & (F.col("unvisited") <= radius)
+        return self._widen(queries, radius, is_open).where(is_close).select("id")
 
     def nearest(self, queries: DataFrame, exact_radius: float) -> DataFrame:
         """For each query `id`, a near `target_id` and the true `distance` to it.
 
-        It is the nearest target whenever one lies within the exact radius. Beyond that, more and
-        more cells are visited until an audit of random queries against all targets passes.
+        It is the nearest target whenever one lies within the exact radius. Beyond that, each query
+        visits more cells for as long as they bring it clearly nearer.
         """
+        distance, unvisited = F.col("distance"), F.col("unvisited")
+        may_miss_exact = (distance > 0) & (unvisited <= F.least(distance, F.lit(exact_radius)))
+        is_gaining = distance < (1 - MIN_GAIN) * F.col("early_distance")
+        may_gain = is_gaining & (SLACK * unvisited < distance)
+        return self._widen(queries, math.inf, F.isnull("target_id") | may_miss_exact | may_gain)
+
+    def _widen(self, queries: DataFrame, radius: float, is_open: Column) -> DataFrame:
+        """Search ever more cells for the open queries only. Their answers so far are kept."""
         if not self._n_targets:
             return literal_table(self._spark, [], _NEAREST_SCHEMA)
-        points, n_points = counted_checkpoint(self._points(queries))
-        unbounded, visits = points.withColumn("radius", F.lit(math.inf)), FIRST_VISITS
-        found, audited = concurrently(
-            self._spark,
-            lambda: self._search(unbounded, n_points, visits),
-            lambda: self._audit(points, n_points),
-        )
-        while not _passes(found, audited):
-            visits *= 4
-            found = self._search(unbounded, n_points, visits)
-        radius = F.least("distance", F.lit(exact_radius))
-        return self._settle(points, found, F.col("distance") > 0, radius)
+        is_open &= F.col("unvisited") < math.inf
+        points = self._points(queries).withColumn("radius", F.lit(radius))
+        visits, n_open, done, earlier = range(FIRST_VISITS), queries.count(), [], []
+        while True:
+            routes = checkpoint(self._routes(points, visits))
+            answers = self._search(routes, n_open * len(visits), is_first=not done)
+            found = checkpoint(_best_per_query(reduce(DataFrame.unionByName, earlier, answers)))
+            if not (n_open := found.where(is_open).count()):
+                return reduce(DataFrame.union, done, found).select("id", "target_id", "distance")
+            done.append(found.where(~is_open))
+            earlier = [found.where(is_open).withColumn("early_distance", F.col("distance"))]
+            radii = earlier[0].select("id", F.least("distance", F.lit(radius)).alias("radius"))
+            points = lookup(routes.select("id", "point"), radii, ["id"], n_facts=n_open)
+            visits = range(visits.stop, WIDENING * visits.stop)
 
     def _fit_space(self, targets: DataFrame, moments: Mapping[str, Row]) -> Space:
         """Cells of about CELL_ROWS targets, placed by a sample of bounded size."""
@@ -115,57 +121,53 @@ class NeighbourSearch:
         rows = df.select(F.col("id").cast("bigint"), *columns)
         return rows.mapInArrow(place, "id bigint, point binary, cell bigint")
 
-    def _settle(
-        self, points: DataFrame, found: DataFrame, is_open: Column, radius: Column
-    ) -> DataFrame:
-        """Visit every cell within the radius for the open queries that skipped such a cell."""
-        is_open = is_open & (F.col("unvisited") <= radius)
-        radii = found.where(is_open).select("id", radius.alias("radius"))
-        if n_open := radii.count():
-            again = checkpoint(lookup(points, radii, ["id"], n_facts=n_open))
-            both = found.where(is_open).unionByName(self._search(again, n_open, None))
-            found = found.where(~is_open).unionByName(_best_per_query(both))
-        return found.drop("unvisited")
-
-    def _search(self, queries: DataFrame, n_queries: int, most: int | None) -> DataFrame:
-        """The closest target in the cells that each query visits: `most` within its `radius`."""
-        space, width, stand_ins = self._space, len(self._columns), self._stand_ins
+    def _search(self, routes: DataFrame, n_visits: int, is_first: bool) -> DataFrame:
+        """The closest target in each cell of the routes; an empty cell is infinitely far."""
+        space, width = self._space, len(self._columns)
 
         def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            targets = (residents if residents.num_rows else stand_ins).sort_by("id")
-            position, distance = space.closest(
-                unpack_rows(visitors["point"], width), unpack_rows(targets["point"], width)
-            )
+            distance = np.full(visitors.num_rows, np.inf)
+            target_id, targets = pa.nulls(len(distance), pa.int64()), residents.sort_by("id")
+            if targets.num_rows:
+                position, distance = space.closest(
+                    unpack_rows(visitors["point"], width), unpack_rows(targets["point"], width)
+                )
+                target_id = targets["id"].take(position)
             return pa.table(
                 {
                     "id": visitors["id"],
-                    "target_id": targets["id"].take(position),
+                    "target_id": target_id,
                     "distance": distance,
+                    "early_distance": np.where(visitors["is_early"], distance, np.inf),
                     "unvisited": visitors["unvisited"],
                 }
             )
 
-        visits, stored = self._visits(queries, most), self._stored
-        if most is None:
+        visits = routes.select("*", F.posexplode("cells").alias("visit_no", "cell")).selectExpr(
+            "id", "point", "unvisited", "cell", "visit_no < n_early AS is_early"
+        )
+        stored = self._stored
+        if not is_first:
             stored = lookup(stored, visits.select("cell").distinct(), ["cell"])
-        n_tasks = task_count(self._spark, self._n_targets + (most or 1) * n_queries, CELL_ROWS)
+        n_tasks = task_count(self._spark, self._n_targets + n_visits, CELL_ROWS)
         visitors, residents = (
             side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in _tiled(visits, stored)
         )
-        schema = f"{_NEAREST_SCHEMA}, unvisited double"
-        answers = visitors.cogroup(residents).applyInArrow(compare, schema)
-        return checkpoint(_best_per_query(answers))
+        schema = f"{_NEAREST_SCHEMA}, early_distance double, unvisited double"
+        return visitors.cogroup(residents).applyInArrow(compare, schema)
+
+    def _routes(self, queries: DataFrame, visits: range) -> DataFrame:
+        """Each query's `cells` at these ranks of nearness, and how near an `unvisited` one may be.
 
-    def _visits(self, queries: DataFrame, most: int | None) -> DataFrame:
-        """Each query once per `cell` that it visits, and how near an `unvisited` cell may be."""
+        A query that has no such cell within its `radius` gets its nearest, and so still an answer.
+        """
         space, width = self._space, len(self._columns)
-        at_once = max(TILE_QUERIES // most, 1) if most else QUERIES_AT_ONCE
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in chunks(batches):
-                for some in table.to_batches(at_once):
+                for some in table.to_batches(max(TILE_QUERIES // visits.stop, 1)):
                     points, radius = unpack_rows(some["point"], width), some["radius"].to_numpy()
-                    rows, cells, unvisited = space.cells_near(points, radius, most)
+                    rows, cells, unvisited = space.cells_near(points, radius, visits.stop)
                     offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
                     yield from batches_of(
                         id=some["id"],
@@ -175,27 +177,13 @@ class NeighbourSearch:
                     )
 
         schema = "id bigint, point binary, unvisited double, cells array<bigint>"
-        routes = checkpoint(queries.mapInArrow(route, schema))
-        return routes.select("id", "point", "unvisited", F.explode("cells").alias("cell"))
-
-    def _audit(self, queries: DataFrame, n_queries: int) -> dict[int, float]:
-        """The exact nearest distance of a fixed number of random queries, from one target scan."""
-        if not n_queries:
-            return {}
-        space, width = self._space, len(self._columns)
-        audited = queries.sample(min(1.0, AUDITED_QUERIES / n_queries), SEED).toArrow()
-        ids, points = audited["id"].to_numpy(), unpack_rows(audited["point"], width)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            nearest = np.full(len(ids), np.inf)
-            for table in chunks(batches):
-                for tile in table.to_batches(TILE_TARGETS):
-                    _, distance = space.closest(points, unpack_rows(tile["point"], width))
-                    nearest = np.minimum(nearest, distance)
-            yield from batches_of(id=ids, distance=nearest)
-
-        distances = self._stored.select("point").mapInArrow(scan, "id bigint, distance double")
-        return dict(distances.groupBy("id").min("distance").collect())
+        new = F.slice("cells", visits.start + 1, len(visits))
+        return queries.mapInArrow(route, schema).withColumns(
+            {
+                "cells": F.when(F.size(new) > 0, new).otherwise(F.slice("cells", 1, 1)),
+                "n_early": F.lit(visits.stop // 2 - visits.start),
+            }
+        )
 
 
 def _tiled(visits: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -223,17 +211,10 @@ def _tiled(visits: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _best_per_query(found: DataFrame) -> DataFrame:
-    closest_first = F.struct("distance", "target_id")
+    closest_first = F.when(F.isnotnull("target_id"), F.struct("distance", "target_id"))
     return found.groupBy("id").agg(
         F.min(closest_first)["target_id"].alias("target_id"),
         F.min("distance").alias("distance"),
+        F.min("early_distance").alias("early_distance"),
         F.max("unvisited").alias("unvisited"),
     )
-
-
-def _passes(found: DataFrame, audited: Mapping[int, float]) -> bool:
-    if not audited:
-        return True
-    answers = found.where(f"id IN ({', '.join(map(str, audited))})").collect()
-    n_good = sum(not row.distance > SLACK * audited[row.id] for row in answers)
-    return n_good >= AUDIT_PASS_SHARE * len(audited)
