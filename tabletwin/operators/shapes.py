@@ -88,19 +88,22 @@ def _gaps_inside(pair: TablePair, buckets: Buckets, undecided: DataFrame) -> Dat
         return None
     wanted = [(row.column_no, row.bucket) for row in groups_per_bucket]
     n_undecided = sum(row["count"] for row in groups_per_bucket)
+    cell = ["column_no", "bucket"]
     real, synthetic = (
         lookup(
-            buckets.values(df, keys, wanted).withColumn("side", F.lit(side)),
+            buckets.values(df, keys, wanted).groupBy(*keys, *cell, "value").count(),
             undecided,
-            [*keys, "column_no", "bucket"],
+            [*keys, *cell],
             n_facts=n_undecided,
-        )
+        ).withColumn("side", F.lit(side))
         for side, df, keys in pair.sides
     )
-    # The window's range frame steps over equal values together.
-    up_to_value = Window.partitionBy(*pair.keys, "column_no", "bucket").orderBy("value")
-    passed = (
-        F.col(f"{side}_before") + F.count_if(F.col("side") == side).over(up_to_value)
-        for side in (REAL, SYNTHETIC)
-    )
-    return real.unionByName(synthetic).withColumn("gap", F.abs(_lead(*passed)))
+    # The window's range frame steps over a value of both sides together.
+    up_to_value = Window.partitionBy(*pair.keys, *cell).orderBy("value")
+
+    def passed(side: str) -> Column:
+        own = F.when(F.col("side") == side, F.col("count")).otherwise(0)
+        return F.col(f"{side}_before") + F.sum(own).over(up_to_value)
+
+    gap = F.abs(_lead(passed(REAL), passed(SYNTHETIC)))
+    return real.unionByName(synthetic).withColumn("gap", gap)
