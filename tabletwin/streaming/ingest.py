@@ -1,7 +1,12 @@
 """Loading CSV lines as they arrive, each exactly once, even before their file's header has come."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabletwin.operators.joins import lookup
 from tabletwin.session import cached, concurrently
@@ -14,7 +19,6 @@ from tabletwin.sources.csv_lines import (
     parse_lines,
     store_parsed,
 )
-from tabletwin.sources.outputs import read_if_written
 from tabletwin.streaming.job import (
     StreamJob,
     appending,
@@ -23,33 +27,31 @@ from tabletwin.streaming.job import (
     without_nearby_repeats,
 )
 
+_STATE_SCHEMA = "header string, waited_in array<bigint>"
+_HEADER_SCHEMA = "file_id bigint, line_no bigint, line_text string, waited_in array<bigint>"
+
 
 def csv_line_ingest(lines: DataFrame, folder: str) -> StreamJob:
     """Add accepted lines to the result table, and rejected ones to `quarantine`.
 
-    Stream state holds only the keys seen. Headers go to a table, and so do the lines that must
-    wait for theirs; those are parsed by the one batch in which their header arrives. A
-    stream-to-stream join would instead keep the text of every line in state for ever.
+    Stream state holds the keys seen and, per file, its header or the batches in which its lines
+    had to wait. Waiting lines go to a table, of which only the batch that brings their header
+    reads those parts. So the work of a batch does not grow with the length of the stream.
     """
-    headers_path, waiting_path = f"{folder}/headers", f"{folder}/waiting"
+    waiting_path = f"{folder}/waiting"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-
-        def from_earlier_batches(path: str, like: DataFrame) -> DataFrame:
-            stored = read_if_written(spark, path, f"{like.schema.toDDL()}, batch_id bigint")
-            return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-        new_headers, new_lines = headers_of(batch, keep_blank=True), data_lines(batch)
-        headers = from_earlier_batches(headers_path, new_headers).unionByName(new_headers)
-        waiting = from_earlier_batches(waiting_path, new_lines)
-        released = lookup(waiting, new_headers.select("file_id"), ["file_id"])
+        spark, body = batch.sparkSession, data_lines(batch)
+        late = batch.where(F.size("waited_in") > 0)
+        if earlier := late.select(F.explode("waited_in")).distinct().collect():
+            paths = [batch_path(waiting_path, earlier_id) for (earlier_id,) in earlier]
+            waiting = spark.read.schema(body.schema).parquet(*paths)
+            body = body.unionByName(lookup(waiting, late.select("file_id"), ["file_id"]))
         must_wait = F.col("reason").eqNullSafe(NO_HEADER)
-        with cached(parse_lines(new_lines.unionByName(released), headers)) as parsed:
-            now_waiting = parsed.where(must_wait).select(new_lines.columns)
+        with cached(parse_lines(body, headers_of(batch, keep_blank=True))) as parsed:
+            now_waiting = parsed.where(must_wait).select(body.columns)
             concurrently(
                 spark,
-                lambda: new_headers.write.parquet(batch_path(headers_path, batch_id), "overwrite"),
                 lambda: now_waiting.write.parquet(batch_path(waiting_path, batch_id), "overwrite"),
                 lambda: store_parsed(
                     parsed.where(~must_wait),
@@ -58,5 +60,27 @@ def csv_line_ingest(lines: DataFrame, folder: str) -> StreamJob:
                 ),
             )
 
-    unseen = without_nearby_repeats(lines.select(*LINE_KEY, "line_text")).dropDuplicates(LINE_KEY)
-    return appending(unseen, folder, load, ACCEPTED_SCHEMA)
+    unseen = without_nearby_repeats(data_lines(lines)).dropDuplicates(LINE_KEY)
+    header = F.when(F.col("line_no") == 1, F.coalesce("line_text", F.lit(""))).alias("header")
+    files = without_nearby_repeats(lines.select("file_id", header)).groupBy("file_id")
+    headers = files.applyInPandasWithState(
+        _recall_header, _HEADER_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    with_headers = unseen.unionByName(headers, allowMissingColumns=True)
+    return appending(with_headers, folder, load, ACCEPTED_SCHEMA)
+
+
+def _recall_header(
+    key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """A file's header for every batch that touches the file; the first time with its waits."""
+    header, waited_in = state.get if state.exists else (None, [])
+    for arrived in arrivals:
+        header = next(iter(arrived.header.dropna()), header)
+    if header is None:
+        batch_id = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        state.update((None, [*waited_in, batch_id]))
+    else:
+        state.update((header, []))
+        line = {"file_id": key[0], "line_no": 1, "line_text": header, "waited_in": list(waited_in)}
+        yield pd.DataFrame([line])
