@@ -1,11 +1,10 @@
-"""Make synthetic payments and judge them. Inputs are CSV with a header, or Parquet."""
+"""Make synthetic twins of tables and judge them. Inputs are CSV with a header, or Parquet."""
 
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tabletwin import __version__
 from tabletwin.jobs.end_to_end import STAGES, EndToEnd
@@ -16,21 +15,21 @@ from tabletwin.jobs.sample import ANY_AMOUNT, sample_saved
 from tabletwin.jobs.train import SYNTHETIC_ROWS, train_and_generate
 from tabletwin.jobs.visualize import PLOTTED_COLUMNS, visualize
 from tabletwin.layout import REAL, SEED
-from tabletwin.models.adversarial import AdversarialGenerator, Training
+from tabletwin.models.adversarial import Training
 from tabletwin.models.classifier import Boosting
-from tabletwin.models.generator import CopulaGenerator
-from tabletwin.models.sampling import Generator
+from tabletwin.operators.pair import TablePair
 from tabletwin.plans import streams
 from tabletwin.session import start_session
-from tabletwin.sources.folders import new_folder, require_replaceable
+from tabletwin.sources.folders import output_folder, require_replaceable
+from tabletwin.sources.labelled import Roles, load_table, load_tables
 from tabletwin.sources.outputs import write_reports
-from tabletwin.sources.payments import load_pair, load_payments
+from tabletwin.sources.payments import payments_of
 
 logger = logging.getLogger("tabletwin")
 
 _PATHS = {
-    "--real": "the real payments",
-    "--synthetic": "the synthetic payments",
+    "--real": "the real table",
+    "--synthetic": "the synthetic table",
     "--model": "the generator's folder",
     "--tables": "the folder of Parquet tables that rows arrive in",
     "--output": "the folder for the results",
@@ -44,6 +43,7 @@ _STREAMS = {
     "drift": streams.stream_shape_drift,
     "scoring": streams.stream_fraud_scoring,
     "orders": streams.stream_sample_requests,
+    "refresh": streams.stream_generator_refresh,
 }
 
 
@@ -61,15 +61,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
-    """profile real payments, fit and save a generator, and write synthetic rows as CSV"""
+    """profile the real table, fit and save a generator, and write synthetic rows as CSV"""
     paths = options.real, options.model, options.output, _report_path(spark, options)
-    train_and_generate(spark, *paths, options.rows, options.seed, _fitter(options))
+    settings = options.rows, options.seed, _adversarial(options)
+    train_and_generate(spark, *paths, *settings, _roles(options))
 
 
 def _retrain(spark: SparkSession, options: Namespace) -> None:
     """train the adversarial generator until its quality is good enough, and save the best"""
     require_replaceable(spark, [options.model], kept=[options.real])
-    attempts = retrain(load_payments(spark, options.real, REAL), options.model, options.target)
+    real = load_table(spark, options.real, REAL, Roles(ignored=tuple(options.ignore)))
+    attempts = retrain(payments_of(real), options.model, options.target)
     write_reports(_report_path(spark, options), attempts=attempts)
 
 
@@ -81,27 +83,30 @@ def _sample(spark: SparkSession, options: Namespace) -> None:
 
 def _evaluate(spark: SparkSession, options: Namespace) -> None:
     """score the quality of synthetic rows and their use for training, and give a verdict"""
-    reports = _report_path(spark, options)
-    evaluate(spark, options.real, options.synthetic, reports, Boosting(n_trees=options.trees))
+    paths = options.real, options.synthetic, _report_path(spark, options)
+    evaluate(spark, *paths, Boosting(n_trees=options.trees), _roles(options))
 
 
 def _visualize(spark: SparkSession, options: Namespace) -> None:
     """compare the leading columns' distributions, the classes and summary statistics"""
-    visualize(spark, options.real, options.synthetic, options.output, options.columns)
+    paths = options.real, options.synthetic, options.output
+    visualize(spark, *paths, _roles(options), options.columns)
 
 
 def _release(spark: SparkSession, options: Namespace) -> None:
     """publish the synthetic rows that are valid and close to no real payment"""
     outputs = f"{options.output}/released", f"{options.output}/held_back"
     require_replaceable(spark, outputs, kept=[options.real, options.synthetic])
-    judged = release(load_pair(spark, options.real, options.synthetic), *outputs)
+    roles = Roles(ignored=tuple(options.ignore))
+    tables = load_tables(spark, options.real, options.synthetic, roles)
+    judged = release(TablePair(*map(payments_of, tables)), *outputs)
     write_reports(options.output, verdicts=judged.groupBy("verdict").count())
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """train, evaluate and visualize in order, keeping the stages that are already finished"""
-    boosting, fit = Boosting(n_trees=options.trees), _fitter(options)
-    job = EndToEnd(spark, options.real, options.output, options.rows, options.seed, fit, boosting)
+    settings = options.rows, options.seed, _adversarial(options), Boosting(n_trees=options.trees)
+    job = EndToEnd(spark, options.real, options.output, *settings, _roles(options))
     if options.stage:
         job.run_stage(options.stage)
     else:
@@ -114,14 +119,18 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _report_path(spark: SparkSession, options: Namespace) -> str:
-    return options.reports or new_folder(spark, "reports")
+    return output_folder(spark, options.reports, "reports")
 
 
-def _fitter(options: Namespace) -> Callable[[DataFrame], Generator]:
+def _roles(options: Namespace) -> Roles:
+    return Roles(options.target, options.positive, tuple(options.ignore))
+
+
+def _adversarial(options: Namespace) -> Training | None:
     if options.method == "copula":
-        return CopulaGenerator.fit
-    settings = Training(options.epochs, options.batch_size, options.embedding, seed=options.seed)
-    return partial(AdversarialGenerator.fit, settings=settings)
+        return None
+    sizes = options.epochs, options.batch_size, options.embedding
+    return Training(*sizes, shard_rows=options.shard_rows, seed=options.seed)
 
 
 def _parser() -> ArgumentParser:
@@ -142,7 +151,7 @@ def _parser() -> ArgumentParser:
     sampling = add("sample", _sample, ["--model", "--output"])
     evaluating = add("evaluate", _evaluate, ["--real", "--synthetic"])
     comparing = add("visualize", _visualize, ["--real", "--synthetic", "--output"])
-    add("release", _release, ["--real", "--synthetic", "--output"])
+    releasing = add("release", _release, ["--real", "--synthetic", "--output"])
     running = add("run", _run, ["--real", "--output"])
     add("stream", _stream, ["--tables", "--output"]).add_argument("job", choices=_STREAMS)
 
@@ -156,11 +165,17 @@ def _parser() -> ArgumentParser:
         _add_count(command, "--epochs", Training.epochs, "epochs of adversarial training")
         _add_count(command, "--batch-size", Training.batch_size, "rows per training step")
         _add_count(command, "--embedding", Training.embedding_dim, "random inputs per row")
+        _add_count(command, "--shard-rows", Training.shard_rows, "rows that one task trains on")
+    for command in (training, evaluating, comparing, running):
+        command.add_argument("--target", metavar="COLUMN", help="the class column (default Class)")
+        command.add_argument("--positive", metavar="VALUE", help="the class to find (default 1)")
+    for command in (training, retraining, evaluating, comparing, releasing, running):
+        command.add_argument("--ignore", nargs="+", default=(), metavar="COLUMN", help="left out")
     for command in (evaluating, running):
         _add_count(command, "--trees", Boosting.n_trees, "boosted trees per classifier")
     _add_count(comparing, "--columns", PLOTTED_COLUMNS, "columns to plot")
     retraining.add_argument("--target", type=float, default=ACCEPTABLE_SCORE, help="score to reach")
-    sampling.add_argument("--label", type=int, help="generate this class only; 1 is fraud")
+    sampling.add_argument("--label", help="generate this class only; 1 is fraud")
     for flag, unbounded in zip(("--min-amount", "--max-amount"), ANY_AMOUNT):
         sampling.add_argument(flag, type=float, default=unbounded, help="inclusive; needs --label")
     running.add_argument("--stage", choices=STAGES, help="run only this stage, finished or not")

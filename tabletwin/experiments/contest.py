@@ -29,7 +29,7 @@ def compare_generators(real: DataFrame) -> DataFrame:
     )
     entries = {
         "independent": independent,
-        "copula": copula.sample_classes(spark, copula.class_sizes),
+        "copula": copula.sample(spark, copula.n_rows),
         "real_rows": known,
     }
     named = (df.select(F.lit(name).alias("generator"), *columns) for name, df in entries.items())

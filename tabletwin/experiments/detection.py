@@ -7,12 +7,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.layout import RUN_ID, SEED, features_in
-from tabletwin.models.classifier import input_stages, spread_for_training
+from tabletwin.layout import RUN_ID, SEED
+from tabletwin.models.classifier import MIN_TRAINING_TASK_ROWS, input_stages
 from tabletwin.operators.metrics import roc_auc
 from tabletwin.operators.pair import TablePair
-from tabletwin.operators.split import held_out_counts, train_and_test, with_random_split
+from tabletwin.operators.reshape import task_count
+from tabletwin.operators.split import (
+    held_out_counts,
+    train_and_test,
+    with_random_split,
+    with_split_within,
+)
 from tabletwin.session import concurrently
+from tabletwin.sources.folders import checkpoint
+from tabletwin.sources.outputs import stored_by
 from tabletwin.sources.tables import literal_table
 
 # A small forest finds shifted columns and broken relations. Unlike boosted trees, its trees grow
@@ -30,29 +38,34 @@ def detectability_by_run(pair: TablePair) -> DataFrame:
 
     It is null if either side has fewer than MIN_SIDE_ROWS rows.
     """
-    n_real, run_sizes, (real_train, real_test), synthetic_parts = concurrently(
+    n_real, run_sizes, real, synthetic = concurrently(
         pair.spark,
         pair.real.count,
         lambda: dict(pair.synthetic.groupBy(RUN_ID).count().collect()),
-        lambda: train_and_test(with_random_split(pair.real)),
-        lambda: train_and_test(with_random_split(pair.synthetic, within=RUN_ID)),
+        lambda: with_random_split(pair.real),
+        lambda: stored_by(with_split_within(pair.synthetic, RUN_ID), RUN_ID),
     )
     rows = [(run, n_real, n, held_out_counts({run: n})[run]) for run, n in run_sizes.items()]
     sizes = literal_table(pair.spark, rows, _SIZES_SCHEMA)
     judged = [run for run, n_rows in run_sizes.items() if min(n_real, n_rows) >= MIN_SIDE_ROWS]
     if not judged:
         return sizes.withColumn("auc", F.lit(None).cast("double"))
-    features, inputs = features_in(pair.real.columns), input_stages(real_train)
+    inputs = input_stages(train_and_test(real)[0])
+
+    def assembled(rows: DataFrame, n_rows: int, is_real: bool) -> DataFrame:
+        vectors = inputs.transform(rows).select("split", "features")
+        marks = {"is_real": is_real, "label": int(not is_real), "weight": n_real / n_rows}
+        marked = vectors.withColumns({name: F.lit(value) for name, value in marks.items()})
+        return checkpoint(marked.coalesce(task_count(pair.spark, n_rows, MIN_TRAINING_TASK_ROWS)))
+
+    real_side = assembled(real, n_real, is_real=True)
 
     def held_out_scores(run_id: int) -> DataFrame:
-        run_train, run_test = (part.where(F.col(RUN_ID) == run_id) for part in synthetic_parts)
-        weight = F.when(F.col("is_real"), 1.0).otherwise(n_real / run_sizes[run_id])
-        train = TablePair(real_train, run_train).stacked(features)
-        train = inputs.transform(spread_for_training(train, n_real + run_sizes[run_id]))
+        run = assembled(synthetic.where(F.col(RUN_ID) == run_id), run_sizes[run_id], is_real=False)
+        train, test = train_and_test(real_side.union(run))
         detector = RandomForestClassifier(
             weightCol="weight", numTrees=DETECTOR_TREES, maxDepth=DETECTOR_DEPTH, seed=SEED
-        ).fit(train.withColumns({"label": F.expr("int(NOT is_real)"), "weight": weight}))
-        test = inputs.transform(TablePair(real_test, run_test).stacked(features))
+        ).fit(train)
         return detector.transform(test).select(
             F.lit(run_id).cast("bigint").alias(RUN_ID),
             "is_real",

@@ -20,8 +20,8 @@ from tabletwin.operators.split import TRAIN, train_and_test, with_stratified_spl
 from tabletwin.sources.folders import new_folder
 from tabletwin.sources.outputs import write_table
 
-# An attack counts as working if its AUC is this many standard errors above guessing.
-SIGNIFICANT_ERRORS = 3
+# The standard errors on either side of an AUC that make a 95% confidence interval.
+INTERVAL_ERRORS = 1.96
 
 
 def attack_generator(real: DataFrame) -> DataFrame:
@@ -29,18 +29,19 @@ def attack_generator(real: DataFrame) -> DataFrame:
     spark = real.sparkSession
     split = with_stratified_split(real, Fraction(1, 2))
     generator = CopulaGenerator.fit(train_and_test(split)[0])
-    twin = generator.sample_classes(spark, generator.class_sizes)
+    twin = generator.sample(spark, generator.n_rows)
     twin = write_table(twin.withColumnRenamed("sample_no", ROW_ID), new_folder(spark, "twin"))
-    return attack(split.withColumn("is_member", F.col("split") == TRAIN), twin)
+    return attack(split.withColumn("is_member", F.col("split") == TRAIN).drop("split"), twin)
 
 
 def attack(candidates: DataFrame, synthetic: DataFrame) -> DataFrame:
     """How well closeness to a synthetic row predicts the candidates' `is_member`.
 
     One row for all candidates and one per class, since the rare class is the easier to memorise.
-    An `attack_auc` of 0.5 is guessing. Missing features are set to the mean, so all rows count.
+    An `attack_auc` of 0.5 is guessing, and a population `is_leaking` if the 95% interval from
+    `auc_low` to `auc_high` lies above that. Missing features count as the mean.
     """
-    features = features_in(candidates.columns)
+    features = features_in(candidates.drop("is_member").columns)
     moments = collect_moments(candidates, features)
     means = {name: moments[name].mean if name in moments else 0.0 for name in features}
 
@@ -57,11 +58,14 @@ def attack(candidates: DataFrame, synthetic: DataFrame) -> DataFrame:
     )
     members, others, auc = F.col("n_positive"), F.col("n_negative"), F.col("auc")
     standard_error = F.sqrt(F.try_divide(members + others + 1, 12.0 * members * others))
+    low, high = auc - INTERVAL_ERRORS * standard_error, auc + INTERVAL_ERRORS * standard_error
     return roc_auc(guesses, "closeness", F.col("is_member"), ["population"]).select(
         "population",
         members.alias("n_members"),
         others.alias("n_non_members"),
         auc.alias("attack_auc"),
         standard_error.alias("standard_error"),
-        (auc > 0.5 + SIGNIFICANT_ERRORS * standard_error).alias("is_leaking"),
+        F.when(low < 0, 0.0).otherwise(low).alias("auc_low"),
+        F.when(high > 1, 1.0).otherwise(high).alias("auc_high"),
+        (low > 0.5).alias("is_leaking"),
     )

@@ -4,7 +4,7 @@ Within a trial, all classifiers are tested on the same held-out real rows and tr
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from tabletwin.functions.values import finite, finite_columns, percent
 from tabletwin.layout import AMOUNT, FRAUD, LABEL, REAL, ROW_ID, RUN_ID, SYNTHETIC, features_in
+from tabletwin.models.categories import with_category_rates
 from tabletwin.models.classifier import Boosting, FraudClassifier
 from tabletwin.models.generator import CopulaGenerator
-from tabletwin.models.labels import numbered_labels
 from tabletwin.models.orders import MIN_MATCHES
 from tabletwin.operators.balance import binary_labelled, class_counts
 from tabletwin.operators.metrics import class_scores, is_flagged, outcomes
 from tabletwin.operators.pair import TablePair
 from tabletwin.operators.split import train_and_test, with_stratified_split
 from tabletwin.session import concurrently
-from tabletwin.sources.outputs import write_table
+from tabletwin.sources.outputs import stored_by, write_table
 from tabletwin.sources.tables import literal_table
 
 # Fraud scenarios by amount, each from its lower bound up to but not including its upper bound.
@@ -68,8 +68,10 @@ def compare_runs(pair: TablePair, settings: Boosting = Boosting()) -> DataFrame:
     train, test = train_and_test(with_stratified_split(pair.real))
     runs = sorted(pair.synthetic.groupBy(RUN_ID).agg(*class_counts()).collect())
     trainable = [run[RUN_ID] for run in runs if run.n_legit and run.n_fraud]
-    tables = [train, *(pair.synthetic.where(F.col(RUN_ID) == run_id) for run_id in trainable)]
-    baseline, *trials = _trials(tables, test, settings)
+    by_run = stored_by(pair.synthetic, RUN_ID)
+    tables = [train, *(by_run.where(F.col(RUN_ID) == run_id) for run_id in trainable)]
+    fits = (partial(FraudClassifier.fit, table, settings) for table in tables)
+    baseline, *trials = _tested_together(concurrently(pair.spark, *fits), test)
 
     rows = {run[RUN_ID]: (run.n_legit + run.n_fraud, run.n_fraud, *[None] * 4) for run in runs}
     rows.update(zip(trainable, trials))
@@ -92,7 +94,9 @@ def compare_imbalance_remedies(real: DataFrame, settings: Boosting = Boosting())
     variants = {
         "plain": lambda: _trial(train, test, unweighted),
         "weighted": lambda: _trial(train, test, replace(settings, weigh_classes=True)),
-        "augmented": lambda: _trial(balance_with_generated_fraud(train), test, unweighted),
+        "augmented": lambda: _trial(
+            balance_with_generated_fraud(train).drop("origin"), test, unweighted
+        ),
     }
     trials = concurrently(real.sparkSession, *variants.values())
     rows = [(variant, *trial) for variant, trial in zip(variants, trials)]
@@ -136,8 +140,22 @@ def stress_test(
 
 def _trial(train: DataFrame, test: DataFrame, settings: Boosting) -> tuple[int, ...]:
     """Train one classifier and count its outcomes, in the order of _TRIAL_SCHEMA."""
-    classifier = FraudClassifier.fit(train, settings)
-    return classifier.n_train, classifier.n_train_fraud, *outcomes(classifier.score(test)).first()
+    train, test = with_category_rates(train, test)
+    return _tested_together([FraudClassifier.fit(train, settings)], test)[0]
+
+
+def _tested_together(classifiers: Sequence[FraudClassifier], test: DataFrame) -> list[tuple]:
+    """Each classifier's counts in the order of _TRIAL_SCHEMA, from one pass over the test rows."""
+    scored = test.withColumn("scores", F.array().cast("array<double>"))
+    for classifier in classifiers:
+        scores = F.array_append("scores", F.col("fraud_prob"))
+        scored = classifier.score(scored).withColumn("scores", scores).select(scored.columns)
+    each = scored.select(LABEL, F.posexplode("scores").alias("model_no", "fraud_prob"))
+    counts = {row.model_no: row[1:] for row in outcomes(each, ["model_no"]).collect()}
+    return [
+        (classifier.n_train, classifier.n_train_fraud, *counts.get(model_no, [0] * 4))
+        for model_no, classifier in enumerate(classifiers)
+    ]
 
 
 def _trials(trains: Iterable[DataFrame], test: DataFrame, settings: Boosting) -> list[tuple]:
@@ -159,8 +177,9 @@ def _scenario_frauds(
     """The number of real frauds in a band of amounts, and new frauds that imitate just those."""
     in_band = (F.col(LABEL) == FRAUD) & (finite(AMOUNT) >= low) & (finite(AMOUNT) < high)
     generator = CopulaGenerator.fit(real, only=in_band)
-    n_real = generator.class_sizes.get(FRAUD, 0)
-    wanted = numbered_labels(real.sparkSession, {FRAUD: n_rows if n_real >= MIN_MATCHES else 0})
-    band = {"scenario": name, "min_amount": low, "max_amount": math.nextafter(high, -math.inf)}
-    wanted = wanted.withColumns({column: F.lit(value) for column, value in band.items()})
-    return n_real, generator.generate_between(wanted, ["scenario", "sample_no"])
+    if generator.n_rows < MIN_MATCHES:
+        frauds = generator.sample(real.sparkSession, 0)
+    else:
+        band = low, math.nextafter(high, -math.inf)
+        frauds = generator.sample_scenario(real.sparkSession, FRAUD, n_rows, band)
+    return generator.n_rows, frauds.select(F.lit(name).alias("scenario"), "*")

@@ -27,6 +27,11 @@ def uniforms(keys: np.ndarray, stream: str, width: int = 1) -> np.ndarray:
     return (((state ^ (state >> 31)) >> 12) + 0.5) / 2.0**52
 
 
+def copy_keys(keys: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """A key of its own for each numbered copy of a key."""
+    return keys.astype(np.uint64) + copies.astype(np.uint64) * _MULTIPLIERS[1]
+
+
 def normals(keys: np.ndarray, stream: str, width: int) -> np.ndarray:
     """`width` independent standard normal draws for each key (Box and Muller, 1958)."""
     radius, turn = np.hsplit(uniforms(keys, stream, width + width % 2), 2)
@@ -34,12 +39,6 @@ def normals(keys: np.ndarray, stream: str, width: int) -> np.ndarray:
     return np.hstack([radius * np.cos(angle), radius * np.sin(angle)])[:, :width]
 
 
-def choose(weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """For each row of weights, a position picked in proportion to them by one uniform draw."""
-    cumulative = np.cumsum(weights, axis=1)
-    return (cumulative < draws.reshape(-1, 1) * cumulative[:, -1:]).sum(axis=1)
-
-
 def read_evenly(points: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Interpolate between points that stand at evenly spaced levels from 0 to 1."""
     position = np.clip(levels, 0, 1) * (len(points) - 1)

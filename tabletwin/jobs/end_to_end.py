@@ -1,14 +1,14 @@
 """Training, evaluation and comparison in order, handing over through files, and resumable.
 
 A stage records that it has started, writes its output, and only then records that it has
-finished. Each record names the request and the generation of synthetic rows that it belongs to,
-so neither half-written output nor a report on earlier rows is ever taken for finished.
+finished. Each record names the stage's settings, the input files and the generation of synthetic
+rows that it belongs to, so neither half-written nor outdated output is ever taken for finished.
 """
 
 import logging
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ from tabletwin.jobs.evaluate import evaluate, read_assessment
 from tabletwin.jobs.train import SYNTHETIC_ROWS, train_and_generate
 from tabletwin.jobs.visualize import read_plotted_columns, visualize
 from tabletwin.layout import SEED
+from tabletwin.models.adversarial import Training
 from tabletwin.models.classifier import Boosting
-from tabletwin.models.generator import CopulaGenerator
-from tabletwin.models.sampling import Generator
-from tabletwin.sources.folders import is_complete
+from tabletwin.sources.folders import files_fingerprint, is_complete
+from tabletwin.sources.labelled import Roles
 from tabletwin.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -49,8 +49,9 @@ class EndToEnd:
     folder: str
     n_rows: int = SYNTHETIC_ROWS
     seed: int = SEED
-    fit: Callable[[DataFrame], Generator] = CopulaGenerator.fit
+    adversarial: Training | None = None
     settings: Boosting = Boosting()
+    roles: Roles = Roles()
 
     def run(self) -> DataFrame:
         """Run the stages that are not finished, and return the one-row summary."""
@@ -69,7 +70,7 @@ class EndToEnd:
         """Run one stage, finished or not. Training again makes the later stages out of date."""
         if stage not in STAGES:
             raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}.")
-        spark, real, folder = self.spark, self.input_path, self.folder
+        spark, real, folder, roles = self.spark, self.input_path, self.folder, self.roles
         generation = uuid.uuid4().hex if stage == TRAIN else self._finished_generation(TRAIN)
         if generation is None:
             raise FileNotFoundError(
@@ -79,11 +80,12 @@ class EndToEnd:
         self._record(stage, generation, is_finished=False)
         if stage == TRAIN:
             outputs = f"{folder}/generator", self._synthetic, f"{folder}/training"
-            train_and_generate(spark, real, *outputs, self.n_rows, self.seed, self.fit)
+            settings = self.n_rows, self.seed, self.adversarial
+            train_and_generate(spark, real, *outputs, *settings, roles)
         elif stage == EVALUATE:
-            evaluate(spark, real, self._synthetic, f"{folder}/evaluation", self.settings)
+            evaluate(spark, real, self._synthetic, f"{folder}/evaluation", self.settings, roles)
         else:
-            visualize(spark, real, self._synthetic, f"{folder}/comparison")
+            visualize(spark, real, self._synthetic, f"{folder}/comparison", roles)
         self._record(stage, generation, is_finished=True)
 
     def is_finished(self, stage: str) -> bool:
@@ -91,9 +93,18 @@ class EndToEnd:
         generation = self._finished_generation(stage)
         return generation is not None and generation == self._finished_generation(TRAIN)
 
-    @property
-    def _request(self) -> str:
-        return f"{self.n_rows} rows from {self.input_path} with seed {self.seed}"
+    def twin_columns(self) -> list[str]:
+        """The header of the synthetic CSV."""
+        return self.spark.read.csv(self._synthetic, header=True, escape='"').columns
+
+    def _request(self, stage: str) -> str:
+        """All that a stage's output depends on, other than the synthetic rows."""
+        settings = {TRAIN: (self.n_rows, self.seed, self.adversarial), EVALUATE: self.settings}
+        return repr((self._input_fingerprint, self.roles, settings.get(stage)))
+
+    @cached_property
+    def _input_fingerprint(self) -> int | None:
+        return files_fingerprint(self.spark, self.input_path)
 
     @property
     def _synthetic(self) -> str:
@@ -105,10 +116,10 @@ class EndToEnd:
         if not all(is_complete(self.spark, folder) for folder in (path, *outputs)):
             return None
         record = self.spark.read.json(path, _RECORD_SCHEMA).first()
-        counts = record.is_finished and record.request == self._request
+        counts = record.is_finished and record.request == self._request(stage)
         return record.generation if counts else None
 
     def _record(self, stage: str, generation: str, is_finished: bool) -> None:
-        values = self._request, generation, is_finished
+        values = self._request(stage), generation, is_finished
         record = literal_table(self.spark, [values], _RECORD_SCHEMA)
         record.write.json(f"{self.folder}/stages/{stage}", mode="overwrite")

@@ -1,22 +1,23 @@
 """The evaluation job: statistical quality, usefulness for training, and the joint verdict."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.experiments.utility import compare_training_sides
 from tabletwin.functions.ratings import ADVICE, joint_status
-from tabletwin.layout import REAL, ROW_ID, SYNTHETIC
+from tabletwin.layout import REAL, SYNTHETIC
 from tabletwin.models.classifier import Boosting
 from tabletwin.operators.metrics import confusion_cells, report_lines, retention
 from tabletwin.operators.pair import TablePair
-from tabletwin.operators.profile import detect_types, type_table
+from tabletwin.operators.profile import type_table
 from tabletwin.operators.quality import SHAPE, TREND, overall_scores, score_details
 from tabletwin.operators.split import set_summary
 from tabletwin.session import concurrently
+from tabletwin.sources.labelled import Roles, load_tables
 from tabletwin.sources.outputs import write_reports
-from tabletwin.sources.payments import load_pair
 from tabletwin.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -33,13 +34,16 @@ def evaluate(
     synthetic_path: str,
     report_path: str,
     settings: Boosting = Boosting(),
+    roles: Roles = Roles(),
 ) -> DataFrame:
     """Write the detailed reports, replacing earlier ones, and return the one-row assessment."""
-    pair = load_pair(spark, real_path, synthetic_path)
+    tables = load_tables(spark, real_path, synthetic_path, roles)
+    pair, types = TablePair(*(table.rows for table in tables)), tables[0].types
+    payments = TablePair(*(table.as_payments(types) for table in tables))
     trials, quality, sizes = concurrently(
         spark,
-        lambda: _report_utility(pair, report_path, settings),
-        lambda: _report_quality(pair, report_path),
+        lambda: _report_utility(payments, report_path, settings),
+        lambda: _report_quality(pair, types, report_path),
         pair.row_counts().first,
     )
     synthetic, real = trials[SYNTHETIC], trials[REAL]
@@ -62,8 +66,7 @@ def read_assessment(spark: SparkSession, report_path: str) -> DataFrame:
     return spark.read.csv(f"{report_path}/assessment", schema, header=True)
 
 
-def _report_quality(pair: TablePair, report_path: str) -> Row:
-    types = detect_types(pair.real.drop(ROW_ID))
+def _report_quality(pair: TablePair, types: Mapping[str, str], report_path: str) -> Row:
     details = score_details(pair, types)
     overall = overall_scores(details)
     worst_first = details.coalesce(1).sortWithinPartitions("score", "column_a", "column_b")

@@ -15,7 +15,7 @@ def release(pair: TablePair, released_path: str, held_back_path: str) -> DataFra
     is_released = F.col("verdict") == RELEASED
     concurrently(
         pair.spark,
-        lambda: write_payment_csv(judged.where(is_released), released_path),
+        lambda: write_payment_csv(judged.where(is_released).drop("verdict"), released_path),
         lambda: judged.where(~is_released).write.parquet(held_back_path, mode="overwrite"),
     )
     return judged

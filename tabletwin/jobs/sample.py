@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabletwin.layout import SEED
 from tabletwin.models.generator import CopulaGenerator
+from tabletwin.models.sampling import mixed_evenly
 from tabletwin.models.saved import load_generator
 from tabletwin.sources.folders import require_replaceable
-from tabletwin.sources.payments import write_payment_csv
+from tabletwin.sources.labelled import write_titled_csv
 
 ANY_AMOUNT = (-math.inf, math.inf)
 
@@ -18,7 +19,7 @@ def sample_saved(
     model_path: str,
     output_path: str,
     n_rows: int,
-    label: int | None = None,
+    label: int | str | None = None,
     amounts: tuple[float, float] = ANY_AMOUNT,
     seed: int = SEED,
 ) -> DataFrame:
@@ -29,7 +30,7 @@ def sample_saved(
     """
     require_replaceable(spark, [output_path], kept=[model_path])
     generator = load_generator(spark, model_path)
-    if label is not None and label not in generator.class_sizes:
+    if label is not None and not generator.class_size(label):
         raise ValueError(f"The generator at {model_path} has never seen class {label}.")
 
     if amounts != ANY_AMOUNT:
@@ -40,4 +41,4 @@ def sample_saved(
         rows = generator.sample_classes(spark, {label: n_rows}, seed)
     else:
         rows = generator.sample(spark, n_rows, seed)
-    return write_payment_csv(rows, output_path)
+    return write_titled_csv(mixed_evenly(rows, n_rows), output_path)

@@ -1,19 +1,19 @@
-"""The training job: profile the real payments, fit and save a generator, write synthetic rows."""
-
-from collections.abc import Callable
+"""The training job: profile the real table, fit and save a generator, write synthetic rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabletwin.layout import ROW_ID, SEED
-from tabletwin.models.adversarial import AdversarialGenerator
+from tabletwin.layout import REAL, ROW_ID, SEED, SYNTHETIC
+from tabletwin.models.adversarial import AdversarialGenerator, Training
 from tabletwin.models.generator import CopulaGenerator
-from tabletwin.models.sampling import Generator
+from tabletwin.models.sampling import Generator, mixed_evenly
 from tabletwin.operators.balance import class_distribution, imbalance
-from tabletwin.operators.profile import detect_types, table_shape, type_table
+from tabletwin.operators.profile import table_shape, type_table
 from tabletwin.session import concurrently
 from tabletwin.sources.folders import require_replaceable
+from tabletwin.sources.labelled import LabelledTable, Roles, load_table, write_titled_csv
 from tabletwin.sources.outputs import write_reports
-from tabletwin.sources.payments import load_payments, write_payment_csv
+from tabletwin.sources.payments import payments_of
 from tabletwin.sources.tables import literal_table
 
 SYNTHETIC_ROWS = 50_000
@@ -28,38 +28,55 @@ def train_and_generate(
     report_path: str,
     n_rows: int = SYNTHETIC_ROWS,
     seed: int = SEED,
-    fit: Callable[[DataFrame], Generator] = CopulaGenerator.fit,
+    adversarial: Training | None = None,
+    roles: Roles = Roles(),
 ) -> DataFrame:
-    """Run the job, replacing earlier output, and return the synthetic rows as written."""
+    """Run the job, replacing earlier output, and return the synthetic rows as written.
+
+    The generator learns from all rows with a target. It is a copula that follows the detected
+    column types, or a network if there are `adversarial` settings.
+    """
     require_replaceable(spark, [model_path, output_path], kept=[input_path, report_path])
-    real = load_payments(spark, input_path, "real").drop(ROW_ID)
-    generator, _ = concurrently(spark, lambda: fit(real), lambda: _report_input(real, report_path))
-    if not generator.class_sizes:
+    real = load_table(spark, input_path, REAL, roles)
+    profile = {
+        "real_shape": table_shape(real.rows.drop(ROW_ID)),
+        "column_types": type_table(spark, real.types),
+    }
+    generator, _ = concurrently(
+        spark,
+        lambda: _fit(real, adversarial),
+        lambda: write_reports(report_path, **profile, **_class_reports(real, REAL)),
+    )
+    if not generator.n_rows:
         raise ValueError(f"The real table at {input_path} has no labelled rows to learn from.")
 
-    sample = generator.sample(spark, n_rows, seed).drop("sample_no")
+    sample = real.with_rows(mixed_evenly(generator.sample(spark, n_rows, seed), n_rows)).rows
     first_rows, _, synthetic = concurrently(
         spark,
         lambda: sample.head(PREVIEW_ROWS),
         lambda: generator.save(spark, model_path),
-        lambda: write_payment_csv(sample, output_path),
+        lambda: write_titled_csv(sample, output_path),
     )
     write_reports(
         report_path,
         synthetic_preview=literal_table(spark, first_rows, sample.schema),
-        synthetic_classes=class_distribution(synthetic),
-        synthetic_imbalance=imbalance(synthetic),
+        **_class_reports(real.with_rows(synthetic), SYNTHETIC),
     )
     if isinstance(generator, AdversarialGenerator):
         write_reports(report_path, losses=generator.loss_table(spark))
     return synthetic
 
 
-def _report_input(real: DataFrame, report_path: str) -> None:
-    write_reports(
-        report_path,
-        real_shape=table_shape(real),
-        real_classes=class_distribution(real),
-        real_imbalance=imbalance(real),
-        column_types=type_table(real.sparkSession, detect_types(real)),
-    )
+def _fit(real: LabelledTable, adversarial: Training | None) -> Generator:
+    if adversarial:
+        return AdversarialGenerator.fit(payments_of(real), adversarial)
+    labelled = real.with_rows(real.rows.where(F.isnotnull(real.target)))
+    return CopulaGenerator.fit_table(labelled.rows, real.types, real.target)
+
+
+def _class_reports(table: LabelledTable, side: str) -> dict[str, DataFrame]:
+    labels = table.rows.select(table.class_label)
+    return {
+        f"{side}_classes": table.with_class_names(class_distribution(labels)),
+        f"{side}_imbalance": imbalance(labels),
+    }

@@ -7,15 +7,16 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.layout import REAL, SUMMARY_COLUMNS, SYNTHETIC, features_in, is_measure
+from tabletwin.layout import AMOUNT, REAL, SUMMARY_COLUMNS, SYNTHETIC, is_measure
 from tabletwin.operators.balance import compare_classes, fraud_rate_gap
 from tabletwin.operators.density import HISTOGRAM, KDE, density_curves, histograms, plot_kinds
 from tabletwin.operators.moments import summary_table, top_columns
 from tabletwin.operators.pair import TablePair
+from tabletwin.operators.profile import NUMERICAL
 from tabletwin.session import concurrently
 from tabletwin.sources.folders import checkpoint
+from tabletwin.sources.labelled import Roles, load_table
 from tabletwin.sources.outputs import formatted_summary, write_reports
-from tabletwin.sources.payments import load_payments
 from tabletwin.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -28,22 +29,30 @@ def visualize(
     real_path: str,
     synthetic_path: str,
     output_path: str,
+    roles: Roles = Roles(),
     top_n: int = PLOTTED_COLUMNS,
 ) -> DataFrame:
     """Write the comparison, replacing earlier output, and return all curves.
 
     The report `outputs` lists what this run wrote.
     """
-    real = load_payments(spark, real_path, REAL)
-    pair = TablePair(real, load_payments(spark, synthetic_path, SYNTHETIC))
+    real = load_table(spark, real_path, REAL, roles)
+    synthetic = load_table(spark, synthetic_path, SYNTHETIC, roles, like=real)
+    pair = TablePair(real.rows, synthetic.rows)
+    labels = TablePair(*(table.rows.select(table.class_label) for table in (real, synthetic)))
+    numerical = [name for name, kind in real.types.items() if kind == NUMERICAL]
+    # Only payments have a time and anonymised measures that go before the other columns.
+    preferences = {"pinned": [AMOUNT], "preferred_prefix": ""} if roles.target else {}
+    chosen = top_columns(real.rows, numerical, top_n, **preferences)
+    summary = summary_table(pair, numerical if roles.target else SUMMARY_COLUMNS)
     (curves, curve_paths), table_paths = concurrently(
         spark,
-        lambda: _write_curves(pair, output_path, top_n),
+        lambda: _write_curves(pair, checkpoint(chosen), output_path),
         lambda: write_reports(
             output_path,
-            class_comparison=compare_classes(pair),
-            fraud_rate_gap=fraud_rate_gap(pair),
-            summary_statistics=formatted_summary(summary_table(pair, SUMMARY_COLUMNS)),
+            class_comparison=real.with_class_names(compare_classes(labels)),
+            fraud_rate_gap=fraud_rate_gap(labels),
+            summary_statistics=formatted_summary(summary),
         ),
     )
     written = [(path,) for path in sorted([*curve_paths, *table_paths])]
@@ -58,8 +67,9 @@ def read_plotted_columns(spark: SparkSession, output_path: str) -> list[str]:
     return [row.column_name for row in sorted(chosen.collect())]
 
 
-def _write_curves(pair: TablePair, output_path: str, top_n: int) -> tuple[DataFrame, list[str]]:
-    chosen = checkpoint(top_columns(pair.real, features_in(pair.real.columns), top_n))
+def _write_curves(
+    pair: TablePair, chosen: DataFrame, output_path: str
+) -> tuple[DataFrame, list[str]]:
     columns = [row.column_name for row in sorted(chosen.collect())]
     lacking = {name: F.lit(None) for name in columns if name not in pair.synthetic.columns}
     curves = checkpoint(_curves(TablePair(pair.real, pair.synthetic.withColumns(lacking)), columns))

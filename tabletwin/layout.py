@@ -10,6 +10,9 @@ ROW_ID = "row_id"
 RUN_ID = "run_id"
 SUMMARY_COLUMNS = (AMOUNT, TIME, LABEL)
 
+# Columns that say where a payment's row came from, and so are never features.
+IDS = (ROW_ID, RUN_ID, "issuer_id", "arrived_at", "sample_no")
+
 # The standard layout. Jobs and models take whichever features their table has: see `features_in`.
 MEASURES = tuple(f"v{number}" for number in range(1, 29))
 FEATURES = (TIME, *MEASURES, AMOUNT)
@@ -35,13 +38,23 @@ def is_measure(name: str) -> bool:
 
 
 def features_in(columns: Collection[str]) -> list[str]:
-    """The features among a table's columns: the time, the measures by number, and the amount."""
+    """The features among a payment table's columns: all but the label and the IDS."""
+    return [name for name in columns if name not in (*IDS, LABEL)]
+
+
+def standard_columns(columns: Collection[str]) -> list[str]:
+    """Those of the time, the measures by number, the amount and the label that a table has."""
     measures = sorted(filter(is_measure, columns), key=lambda name: int(name[1:]))
-    return [name for name in (TIME, *measures, AMOUNT) if name in columns]
+    return [name for name in (TIME, *measures, AMOUNT, LABEL) if name in columns]
 
 
 def csv_title(name: str) -> str:
-    return CSV_TITLES.get(name, name.upper())
+    return CSV_TITLES.get(name, name.upper() if is_measure(name) else name)
+
+
+def payment_name(title: str) -> str:
+    """The name of the column that has one of the CSV_TITLES; any other title stays."""
+    return next((name for name, own in CSV_TITLES.items() if own == title), title)
 
 
 CSV_HEADER = tuple(map(csv_title, PAYMENT_COLUMNS))

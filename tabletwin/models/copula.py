@@ -1,272 +1,291 @@
 """Gaussian copulas, one per stratum of a table (Patki, Wedge and Veeramachaneni, 2016).
 
-A copula keeps each column's own distribution and the rank correlations between columns. Fitting
-takes two passes over all rows and shuffles only summaries; the model's size depends on the number
-of strata and columns, not of rows.
+A copula keeps each column's own distribution and the rank correlations between columns. The
+copulas stay a distributed table of summaries, so there may be any number of strata. To draw rows,
+Spark brings each stratum's summary together with the requests for it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from tabletwin.functions.batches import row_groups
-from tabletwin.functions.randomness import normal_cdf, normals, read_evenly, uniforms
-from tabletwin.operators.correlation import correlations
-from tabletwin.operators.knots import (
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabletwin.functions.batches import batches_of, from_matrix, keys_at
+from tabletwin.functions.precision import WHOLE_NUMBERS, grid_steps, rounded
+from tabletwin.functions.randomness import copy_keys, normal_cdf, normal_quantile, normals, uniforms
+from tabletwin.operators.joins import lookup
+from tabletwin.operators.reshape import double_fields, schema_with, task_count
+from tabletwin.operators.summaries import (
     KNOT_LEVELS,
     KNOT_SCORES,
-    SCORE_LIMIT,
-    column_knots,
+    KNOT_SHARES,
+    Summary,
     knot_ranks,
+    mid_levels,
 )
-from tabletwin.sources.tables import literal_table
 
 STRATUM = "stratum"
+FAMILY = "family"
 
-# A column whose few values all keep recurring is generated from those values alone.
-MAX_DISCRETE_VALUES = 24
-MIN_ROWS_PER_DISCRETE_VALUE = 3
+# About how many rows of a stratum are drawn together.
+PART_ROWS = 20_000
 
-# A family's correlations are shrunk as if this many uncorrelated rows had been seen as well, and a
-# stratum's as if it had so many more rows that follow its family.
-SHRINKAGE_ROWS = 6
+# A stratum's correlations are blended as if it had so many more rows that follow its family.
 BORROWED_ROWS_PER_COLUMN = 8
 
-# A value that could give away a real record moves up to this share of the way to either extreme.
+# A correlation within this many standard errors of 0 is noise, which would only help to recognise
+# the rows that it came from.
+NOISE_ERRORS = 1
+
+# A value that could give away a real record moves by up to this share of its stratum's spread.
 BLUR = 0.05
 
-_SAVED_SCHEMA = (
-    f"{STRATUM} bigint, n_rows bigint, column_no int, column_name string, is_discrete boolean, "
-    "lowest double, highest double, missing_share double, knots array<double>, "
-    "correlations array<double>"
-)
+# A record that holds more of a stratum than this cannot be hidden without distorting the columns.
+MAX_HIDDEN_SHARE = 0.4
 
 
-@dataclass(frozen=True)
-class Copula:
-    """One stratum. Arrays have a row per column; a column without values has NaN knots."""
+class Domain(NamedTuple):
+    """What all strata share: the columns, and each one's range and precision."""
 
-    n_rows: int
-    knots: np.ndarray
-    missing_share: np.ndarray
-    correlation: np.ndarray
-
-    def levels(self, matrix: np.ndarray) -> np.ndarray:
-        """Each value's rank in its column, from 0 to 1; repeated values get their middle rank."""
-        columns = []
-        for values, knots in zip(matrix.T, self.knots):
-            distinct, first, repeats = np.unique(knots, return_index=True, return_counts=True)
-            middle = (KNOT_LEVELS[first] + KNOT_LEVELS[first + repeats - 1]) / 2
-            columns.append(np.interp(values, distinct, middle))
-        return np.array(columns).T
-
-    def level_range(
-        self, column_no: int, low: np.ndarray, high: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The shares of a column's values that lie below `low`, and at or below `high`."""
-        knots = self.knots[column_no]
-        start = -np.interp(-low, -knots[::-1], KNOT_SCORES)
-        return normal_cdf(start), normal_cdf(np.interp(high, knots, KNOT_SCORES))
-
-    def with_rank_correlation(self, rank_correlation: np.ndarray) -> "Copula":
-        """The copula whose draws have about these rank correlations."""
-        # Ties weaken a column's rank correlations, so its normal scores must correlate more.
-        weights = np.exp(-(KNOT_SCORES**2) / 2)
-        tied_levels = self.levels(self.knots.T).T
-        covariance = np.cov([KNOT_SCORES, KNOT_LEVELS, *tied_levels], aweights=weights)
-        tracking = covariance[0, 1:] / np.sqrt(np.maximum(np.diag(covariance)[1:], 1e-12))
-        strength = np.maximum(tracking[1:] / tracking[0], 0.5)
-        untied = np.clip(rank_correlation / np.outer(strength, strength), -1, 1)
-
-        latent = 2 * np.sin(np.pi / 6 * untied)
-        np.fill_diagonal(latent, 1.0)
-        eigenvalues, vectors = np.linalg.eigh(latent)
-        definite = (vectors * np.maximum(eigenvalues, 1e-6)) @ vectors.T
-        spread = np.sqrt(np.diag(definite))
-        return replace(self, correlation=definite / np.outer(spread, spread))
+    columns: list[str]
+    lowest: list[float]
+    highest: list[float]
+    precision: list[int]
 
 
 @dataclass(frozen=True)
-class CopulaMixture:
-    """The copulas of all strata, and what they share: each column's range and discreteness."""
+class Copulas:
+    """`strata` has each stratum's summary, and the pooled correlations of its FAMILY."""
 
-    columns: tuple[str, ...]
-    strata: Mapping[int, Copula]
-    is_discrete: np.ndarray
-    lowest: np.ndarray
-    highest: np.ndarray
+    strata: DataFrame
+    domain: Domain
+    n_rows: int
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, columns: Sequence[str], family_of: Callable[[int], int] = lambda _: 0
-    ) -> "CopulaMixture":
-        """Learn from all rows. The caller bounds the number of values in the `stratum` column.
-
-        A small stratum takes most of its correlations from all strata of the same family. Its
-        own would be mostly noise, and would help to recognise the rows that they came from.
-        """
-        marginals = column_knots(df, columns, [STRATUM]).toArrow()
-        independent = cls._from_knots(tuple(columns), marginals)
-        strata, n_borrowed = independent.strata, BORROWED_ROWS_PER_COLUMN * len(columns)
-        evidence = _rank_evidence(df, columns, strata)
-        dependent = {}
-        for stratum, copula in strata.items():
-            family = [other for other in strata if family_of(other) == family_of(stratum)]
-            family_sum, family_n = sum(evidence[other] for other in family)
-            own_sum, own_n = evidence[stratum]
-            borrowed = n_borrowed * family_sum / (family_n + SHRINKAGE_ROWS)
-            blended = (own_sum + borrowed) / (own_n + n_borrowed)
-            dependent[stratum] = copula.with_rank_correlation(blended)
-        return replace(independent, strata=dependent)
-
-    def within(self, ranges: Mapping[str, Row]) -> "CopulaMixture":
-        """The same mixture, free to blur values within wider `min` to `max` ranges."""
-        lowest, highest = (
-            np.array([ranges[name][end] if name in ranges else np.nan for name in self.columns])
-            for end in ("min", "max")
+    def of(cls, summaries: DataFrame, columns: Sequence[str], times: Sequence[str] = ()) -> Self:
+        """From stored summaries. Only `times` are rounded more coarsely than to whole numbers."""
+        column_no, width = F.col("column_no"), (F.size("points") / len(columns)).cast("int")
+        points = F.slice("points", column_no * width + 1, width)
+        points = F.filter(points, lambda point: ~F.isnan(point))
+        extremes = F.min(F.array_min(points)), F.max(F.array_max(points))
+        found = (
+            summaries.select("*", F.posexplode("precision").alias("column_no", "own"))
+            .groupBy(column_no)
+            .agg(*extremes, F.max("own"), F.sum("n_rows"))
+            .collect()
         )
-        return replace(self, lowest=lowest, highest=highest)
+        unseen = [(0, None, None, 0, 0)] * len(columns)
+        _, lowest, highest, precision, n_rows = zip(*sorted(found) or unseen)
+        coarsest = [0 if name in times else WHOLE_NUMBERS for name in columns]
+        ranges = np.array([lowest, highest], float).tolist()
+        domain = Domain(list(columns), *ranges, list(map(max, precision, coarsest)))
+        return cls(summaries.join(_family_correlations(summaries), FAMILY), domain, n_rows[0])
+
+    @classmethod
+    def from_settings(cls, strata: DataFrame, settings: Mapping) -> Self:
+        return cls(strata, Domain(*settings["domain"]), settings["n_rows"])
+
+    def as_settings(self) -> dict:
+        return {"domain": self.domain, "n_rows": self.n_rows}
 
     def draw(
-        self, strata: np.ndarray, keys: np.ndarray, given: tuple[int, np.ndarray] | None = None
-    ) -> np.ndarray:
-        """One row per random key, from the stratum beside it; NaN marks a missing value.
+        self, runs: DataFrame, kept: Sequence[str], n_rows: int, bounded: str | None = None
+    ) -> DataFrame:
+        """The `kept` columns, `copy` from 0 and the drawn columns, `n_copies` times for each run.
 
-        `given` fixes one column: its position and each row's normal score in it. That column is
-        never missing or blurred, and the others follow it as their correlations say.
+        A run also has a STRATUM, a `random_key`, and a `part` that cuts the stratum's runs into
+        about PART_ROWS rows. A row depends only on its key and copy, so a retried task repeats it.
+        The `bounded` column lies from the run's `low` to its `high`, and the others follow it.
         """
-        width = len(self.columns)
-        drawn, is_free = np.empty((len(keys), width)), self.lowest < self.highest
-        for stratum in np.unique(strata):
-            rows = np.flatnonzero(strata == stratum)
-            copula, own_keys = self.strata[stratum], keys[rows]
-            # Unlike a BLAS product, einsum gives a row the same bits in a batch of any size.
-            factor = np.linalg.cholesky(copula.correlation)
-            scores = np.einsum("rk,ck->rc", normals(own_keys, "scores", width), factor)
-            is_missing = uniforms(own_keys, "missing", width) < copula.missing_share
-            if given is not None:
-                column_no, wanted = given
-                shift = wanted[rows] - scores[:, column_no]
-                scores += np.outer(shift, copula.correlation[column_no])
-                is_missing[:, column_no] = is_free[column_no] = False
-            values, is_new = self._values(copula, scores)
-            values[is_missing] = np.nan
-            stale = ~(is_new & is_free & ~is_missing).any(axis=1)
-            values[stale] = self._blurred(values[stale], own_keys[stale], copula.n_rows, is_free)
-            drawn[rows] = values
-        return drawn
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a Parquet table with a row per stratum and column."""
-        rows = [
-            (stratum, copula.n_rows, column_no, *column)
-            for stratum, copula in self.strata.items()
-            for column_no, column in enumerate(
-                zip(
-                    self.columns,
-                    self.is_discrete,
-                    self.lowest,
-                    self.highest,
-                    copula.missing_share,
-                    copula.knots,
-                    copula.correlation,
-                )
-            )
-        ]
-        literal_table(spark, rows, _SAVED_SCHEMA).coalesce(1).write.parquet(path, mode="overwrite")
+        domain, group = self.domain, [STRATUM, "part"]
+
+        def draw_part(own_runs: pa.Table, stratum: pa.Table) -> pa.Table:
+            sizes = own_runs["n_copies"].to_numpy()
+            run = np.repeat(np.arange(len(sizes)), sizes)
+            copy = np.arange(len(run)) - (sizes.cumsum() - sizes)[run]
+            keys = copy_keys(own_runs["random_key"].to_numpy()[run], copy)
+            bounds = None
+            if bounded:
+                low, high = (own_runs[name].to_numpy()[run] for name in ("low", "high"))
+                bounds = domain.columns.index(bounded), low, high
+            drawn = from_matrix(_draw(stratum, domain, keys, bounds), domain.columns)
+            return pa.table({**keys_at(own_runs, kept, run), "copy": copy, **drawn})
+
+        # Naming the columns anew tells Spark that they are no longer those of `runs`.
+        strata = lookup(self.strata, runs.select(*group).distinct().toDF(*group), [STRATUM])
+        n_tasks = task_count(runs.sparkSession, n_rows)
+        wanted, models = (df.repartition(n_tasks, *group).groupBy(*group) for df in (runs, strata))
+        schema = schema_with(runs, kept, f"copy bigint, {double_fields(domain.columns)}")
+        return wanted.cogroup(models).applyInArrow(draw_part, schema)
+
+    def shares_between(self, column: str, low: float, high: float) -> DataFrame:
+        """Each STRATUM that reaches these inclusive bounds, and the `share` of it within them."""
+        domain, column_no = self.domain, self.domain.columns.index(column)
+
+        def share(summary: Summary) -> float:
+            marginal = _Marginal.of(summary, domain, column_no)
+            if not np.maximum(low, marginal.values[0]) <= np.minimum(high, marginal.values[-1]):
+                return 0.0
+            start, end = marginal.level_range(low, high)
+            return max((end - start) * summary.n_values[column_no], 1.0) / summary.n_rows
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                shares = [share(Summary.read(batch, row)) for row in range(batch.num_rows)]
+                yield from batches_of(stratum=batch[STRATUM], share=shares)
+
+        return self.strata.mapInArrow(measure, f"{STRATUM} bigint, share double").where("share > 0")
+
+
+def _family_correlations(summaries: DataFrame) -> DataFrame:
+    weight = F.when(~F.isnan("value"), F.col("n_rows"))
+    mean = F.coalesce(F.sum(weight * F.col("value")) / F.sum(weight), F.lit(0.0))
+    return (
+        summaries.select(FAMILY, "n_rows", F.posexplode("correlation").alias("cell", "value"))
+        .groupBy(FAMILY, "cell")
+        # Rounded, so that the order of summing never shows in the drawn rows.
+        .agg(F.round(mean, 6).alias("mean"), F.sum("n_rows").alias("n_rows"))
+        .groupBy(FAMILY)
+        .agg(
+            F.max("n_rows").alias("family_rows"),
+            F.sort_array(F.collect_list(F.struct("cell", "mean"))).mean.alias("family_correlation"),
+        )
+    )
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CopulaMixture":
-        """Read what `save` wrote."""
-        table = spark.read.schema(_SAVED_SCHEMA).parquet(path).toArrow().sort_by("column_no")
-        saved = _by_stratum(table)
-        strata = {
-            stratum: Copula(
-                rows["n_rows"][0].as_py(),
-                np.stack(rows["knots"].to_numpy()),
-                rows["missing_share"].to_numpy(),
-                np.stack(rows["correlations"].to_numpy()),
-            )
-            for stratum, rows in saved.items()
-        }
-        shared = next(iter(saved.values()), table)
-        per_column = (shared[name].to_numpy() for name in ("is_discrete", "lowest", "highest"))
-        return cls(tuple(shared["column_name"].to_pylist()), strata, *per_column)
+
+class _Marginal(NamedTuple):
+    """One column's quantile function. It goes on by one gap beyond the stratum's extremes."""
+
+    levels: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def _from_knots(cls, columns: tuple[str, ...], marginals: pa.Table) -> "CopulaMixture":
-        """The mixture that has the columns' distributions, but no correlations yet."""
-        width = len(columns)
-        table = marginals.sort_by([(STRATUM, "ascending"), ("column_no", "ascending")])
-        knots = np.array(list(table["knots"].to_numpy())).reshape(-1, width, len(KNOT_LEVELS))
-        n_values = table["n_values"].to_numpy().reshape(-1, width)
-
-        is_discrete, (lowest, highest) = np.zeros(width, bool), np.full((2, width), np.nan)
-        for column_no in np.flatnonzero(n_values.sum(axis=0)):
-            counts = n_values[:, column_no]
-            seen = np.unique(knots[counts > 0, column_no])
-            lowest[column_no], highest[column_no] = seen[0], seen[-1]
-            most = min(MAX_DISCRETE_VALUES, counts.sum() / MIN_ROWS_PER_DISCRETE_VALUE)
-            is_discrete[column_no] = len(seen) <= most
-            if not is_discrete[column_no]:
-                knots[:, column_no] = list(map(_between_observations, knots[:, column_no], counts))
-
-        codes, sizes = (table[name].to_pylist()[::width] for name in (STRATUM, "n_rows"))
-        strata = {
-            stratum: Copula(n_rows, own_knots, 1 - own_counts / n_rows, np.eye(width))
-            for stratum, n_rows, own_knots, own_counts in zip(codes, sizes, knots, n_values)
-        }
-        return cls(columns, strata, is_discrete, lowest, highest)
-
-    def _values(self, copula: Copula, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The values at these normal scores, and which of them lie strictly between two knots."""
-        n_steps = len(KNOT_SCORES) - 1
-        position = np.clip((scores + SCORE_LIMIT) / (2 * SCORE_LIMIT), 0, 1).T
-        nearest = np.take_along_axis(copula.knots, np.rint(position * n_steps).astype(int), 1).T
-        between = np.array(list(map(read_evenly, copula.knots, position))).T
-        values = np.where(self.is_discrete, nearest, between)
-        return values, values != nearest
-
-    def _blurred(
-        self, values: np.ndarray, keys: np.ndarray, n_rows: int, is_free: np.ndarray
-    ) -> np.ndarray:
-        """Move some values of rows that consist of real values only and so may be real records.
-
-        That happens where a stratum is one record or many copies of one. The larger the stratum,
-        the fewer columns move, but at least one does, and a continuous one if there is any.
+    def of(cls, summary: Summary, domain: Domain, column_no: int) -> Self:
+        n_values = summary.n_values[column_no]
+        ranks, first = np.unique(knot_ranks(n_values), return_index=True)
+        seen = summary.knots[column_no, first]
+        ends = 2 * seen[[0, -1]] - (seen[:2][-1], seen[-2:][0])
+        low, high = ends.clip(domain.lowest[column_no], domain.highest[column_no])
+        return cls(np.hstack([0, ranks / (n_values + 1), 1]), np.hstack([low, seen, high]))
+
+    def level_range(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shares of the values that lie below `low`, and at or below `high`."""
+        start = np.interp(-low, -self.values[::-1], self.levels[::-1])
+        return start, np.interp(high, self.values, self.levels)
+
+    def at(self, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at these levels, and the nearest real ones.
+
+        Nothing is invented between two values that both recur, such as two prices or codes.
         """
-        width = len(self.columns)
-        can_move = is_free & ~np.isnan(values)
-        reluctance = uniforms(keys, "blurred", width) + self.is_discrete + 2 * ~can_move
-        limit = np.maximum(reluctance.min(axis=1, keepdims=True), n_rows**-0.5)
-        steps = BLUR * (2 * uniforms(keys, "steps", width) - 1)
-        goes_up = (values <= self.lowest) | (steps > 0) & (values < self.highest)
-        moved = values + np.abs(steps) * (np.where(goes_up, self.highest, self.lowest) - values)
-        return np.where(can_move & (reluctance <= limit), moved, values)
-
-
-def _rank_evidence(
-    df: DataFrame, columns: Sequence[str], strata: Mapping[int, Copula]
-) -> dict[int, np.ndarray]:
-    """Per stratum, two matrices over the column pairs: rank correlation times rows, and rows."""
-    pairs = correlations(df, columns, [STRATUM], lambda rows, stratum: strata[stratum].levels(rows))
-    evidence = {stratum: np.zeros((2, len(columns), len(columns))) for stratum in strata}
-    for stratum, found in _by_stratum(pairs.toArrow().drop_null()).items():
-        a, b, n, correlation = (found[name].to_numpy() for name in ("a", "b", "n", "correlation"))
-        evidence[stratum][:, a, b] = evidence[stratum][:, b, a] = n * correlation, n
-    return evidence
-
-
-def _by_stratum(table: pa.Table) -> dict[int, pa.Table]:
-    parts = map(table.take, row_groups(table, [STRATUM]))
-    return dict(sorted((part[STRATUM][0].as_py(), part) for part in parts))
-
-
-def _between_observations(knots: np.ndarray, n_values: int) -> np.ndarray:
-    """Spread knots that fell on the same observation towards its neighbours."""
-    ranks, first = np.unique(knot_ranks(n_values), return_index=True)
-    smooth = np.interp(KNOT_LEVELS, (ranks - 1) / max(n_values - 1, 1), knots[first])
-    return np.clip(np.maximum.accumulate(smooth), knots[0], knots[-1])
+        position = np.interp(levels, self.levels, np.arange(len(self.levels)))
+        below = np.minimum(position.astype(int), len(self.levels) - 2)
+        low, high, way = self.values[below], self.values[below + 1], position - below
+        nearest = np.where(way < 0.5, low, high)
+        equals_next = np.hstack([False, False, np.diff(self.values[1:-1]) == 0, False, False])
+        is_between_recurring = equals_next[below] & equals_next[below + 2]
+        between = np.minimum(low + way * (high - low), high)
+        return np.where(is_between_recurring, nearest, between), nearest
+
+
+def _draw(stratum: pa.Table, domain: Domain, keys: np.ndarray, bounds: tuple | None) -> np.ndarray:
+    """One row per random key; NaN marks a missing value."""
+    summary, width = Summary.read(stratum, 0), len(domain.columns)
+    marginals = [_Marginal.of(summary, domain, column_no) for column_no in range(width)]
+    factor = np.linalg.cholesky(_score_correlation(summary, _rank_correlation(summary, stratum)))
+    # Unlike a BLAS product, einsum gives a row the same bits in a batch of any size.
+    scores = np.einsum("rk,ck->cr", normals(keys, "scores", width), factor)
+    is_missing = uniforms(keys, "missing", width) * summary.n_rows >= summary.n_values
+    is_free = np.less(domain.lowest, domain.highest)
+    if bounds:
+        given, low, high = bounds
+        start, end = marginals[given].level_range(low, high)
+        wanted = normal_quantile(start + uniforms(keys, "bounded")[:, 0] * (end - start))
+        scores += np.outer(factor @ factor[given], wanted - scores[given])
+        is_missing[:, given] = is_free[given] = False
+
+    exact, nearest = np.transpose(list(map(_Marginal.at, marginals, normal_cdf(scores))), (1, 2, 0))
+    values = np.where(is_missing, np.nan, rounded(exact, domain.precision))
+    moves = _revealing(values, values == nearest, is_free & ~is_missing, keys, summary, domain)
+    rows = moves.any(axis=1)
+    values[moves] = _blurred(values[rows], keys[rows], summary, domain)[moves[rows]]
+    if bounds:
+        own, precision = values[:, given], domain.precision[given]
+        inwards = grid_steps(precision) * np.sign(own.clip(low, high) - own)
+        values[:, given] = rounded(own + inwards, precision).clip(low, high)
+    return values
+
+
+def _rank_correlation(summary: Summary, stratum: pa.Table) -> np.ndarray:
+    """The stratum's own correlations where it is large, and its family's where it is small."""
+
+    def denoised(correlation: np.ndarray, n_rows: int) -> np.ndarray:
+        noise = np.square(NOISE_ERRORS * (1 - correlation**2)) / n_rows
+        return correlation * (1 - noise / np.square(correlation).clip(1e-12)).clip(0)
+
+    pooled = stratum["family_correlation"][0].values.to_numpy().reshape(summary.correlation.shape)
+    family = denoised(pooled, stratum["family_rows"][0].as_py())
+    own = denoised(summary.correlation, summary.n_rows)
+    trust = summary.n_rows / (summary.n_rows + BORROWED_ROWS_PER_COLUMN * len(own))
+    return family + trust * np.nan_to_num(own - family)
+
+
+def _score_correlation(summary: Summary, rank_correlation: np.ndarray) -> np.ndarray:
+    """How normal scores must correlate for the drawn values to have these rank correlations."""
+    # Ties weaken a column's rank correlations, so its normal scores must correlate more.
+    tied_levels = mid_levels(summary.knots, summary.knots)
+    covariance = np.cov([KNOT_SCORES, KNOT_LEVELS, *tied_levels], aweights=KNOT_SHARES)
+    tracking = covariance[0, 1:] / np.sqrt(np.maximum(np.diag(covariance)[1:], 1e-12))
+    strength = np.maximum(tracking[1:] / tracking[0], 0.5)
+    untied = np.clip(rank_correlation / np.outer(strength, strength), -1, 1)
+
+    latent = 2 * np.sin(np.pi / 6 * untied)
+    np.fill_diagonal(latent, 1.0)
+    eigenvalues, vectors = np.linalg.eigh(latent)
+    definite = (vectors * np.maximum(eigenvalues, 1e-6)) @ vectors.T
+    spread = np.sqrt(np.diag(definite))
+    return definite / np.outer(spread, spread)
+
+
+def _revealing(
+    values: np.ndarray,
+    is_real: np.ndarray,
+    can_move: np.ndarray,
+    keys: np.ndarray,
+    summary: Summary,
+    domain: Domain,
+) -> np.ndarray:
+    """The values that must move so that no row is a real record, or most of a much-repeated one.
+
+    In a row of real values only, at least one moves, and more in a small stratum. Values on a fine
+    grid go first, since they have the most room.
+    """
+    width, ranges = len(domain.columns), np.subtract(domain.highest, domain.lowest)
+    commonest, alike_share = summary.commonest_row
+    is_commonest = (values == commonest) & (alike_share <= MAX_HIDDEN_SHARE)
+    n_excess = is_commonest.sum(axis=1, keepdims=True) - (width + 1) // 2
+    is_stale = (is_real | ~can_move).all(axis=1, keepdims=True)
+    rows = (is_stale | (n_excess > 0))[:, 0]
+
+    is_coarse = BLUR * ranges < 1000 * grid_steps(domain.precision)
+    reluctance = uniforms(keys[rows], "blurred", width) + is_coarse + 2 * ~can_move[rows]
+    limit = np.maximum(reluctance.min(axis=1, keepdims=True), summary.n_rows**-0.5)
+    turn = np.where(is_commonest[rows], reluctance, np.inf).argsort(axis=1).argsort(axis=1)
+    moves = np.zeros_like(can_move)
+    moves[rows] = is_stale[rows] & (reluctance <= limit) | (turn < n_excess[rows])
+    return moves & can_move
+
+
+def _blurred(values: np.ndarray, keys: np.ndarray, summary: Summary, domain: Domain) -> np.ndarray:
+    """Every value moved a little; without a spread, by BLUR of the way to either extreme."""
+    lowest, highest = np.array([domain.lowest, domain.highest])
+    steps = BLUR * (2 * uniforms(keys, "steps", len(lowest)) - 1)
+    goes_up = (values <= lowest) | (steps > 0) & (values < highest)
+    room = np.where(goes_up, highest, lowest) - values
+    spread = np.ptp(summary.knots[:, np.abs(KNOT_SCORES) <= 1], axis=1)
+    distance = np.abs(steps * np.where(spread > 0, spread, room)).clip(grid_steps(domain.precision))
+    return rounded(values + np.sign(room) * distance, domain.precision).clip(lowest, highest)

@@ -1,183 +1,230 @@
-"""The default generator: look-alike rows of any class, in any range of amounts."""
+"""The default generator: look-alike rows for any table of numbers, times, booleans and text."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Hashable, Mapping
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.functions.randomness import choose, normal_quantile, uniforms
-from tabletwin.functions.values import double_array, finite
-from tabletwin.layout import AMOUNT, FEATURES, LABEL, SEED, features_in
-from tabletwin.models.copula import STRATUM, CopulaMixture
-from tabletwin.models.labels import collect_per_class, numbered_labels
-from tabletwin.models.sampling import Generator
-from tabletwin.operators.knots import KNOT_LEVELS
-from tabletwin.operators.moments import collect_moments
+from tabletwin.layout import AMOUNT, LABEL, SEED, features_in
+from tabletwin.models.columns import ModelledColumns
+from tabletwin.models.copula import FAMILY, PART_ROWS, STRATUM, Copulas
+from tabletwin.models.labels import scattered
+from tabletwin.models.sampling import Generator, load_parts, save_parts
+from tabletwin.models.strata import MIN_STRATUM_ROWS, band_edges, split_by_categories, with_bands
+from tabletwin.operators.joins import lookup
+from tabletwin.operators.profile import CATEGORICAL, NUMERICAL
+from tabletwin.operators.ranks import with_running_total
+from tabletwin.operators.summaries import summarise
+from tabletwin.session import concurrently
+from tabletwin.sources.folders import checkpoint, counted_checkpoint
 
-# Amount quantiles at which a class may be cut into bands: even in the bulk, finer in the tails.
-_TAIL_LEVELS = (1 / 4096, 1 / 1024, 1 / 256, 1 / 64)
-BAND_LEVELS = sorted([*_TAIL_LEVELS, *np.arange(1, 12) / 12, *(1 - tail for tail in _TAIL_LEVELS)])
-MIN_BAND_ROWS = 20
-MAX_STRATA = 512
+# A band in which one record holds more than this share would publish that record.
+MAX_ALIKE_SHARE = 0.5
 
-# A stratum is numbered label * _BANDS_PER_CLASS + band; the last band is for missing amounts.
-_BANDS_PER_CLASS = 64
+# Shares of a cell are counted in thousandths of a row.
+_ROW_FRACTIONS = 1000
 
 
 @dataclass(frozen=True)
 class CopulaGenerator(Generator):
-    """A Gaussian copula for each amount band of each class.
+    """Every combination of categories keeps its frequency, and takes its numbers from a copula.
 
-    Modelling classes apart keeps the rare one from drowning in the majority. The bands do the
-    same for patterns inside a class, such as card testing against high-value fraud.
+    Each class has its own copulas, which keeps the rare one from drowning in the majority. Bands
+    of amounts and frequent categories do the same for patterns inside a class, such as card testing
+    against high-value fraud. Numbers and times keep their real range and precision.
+
+    `cells` counts the `n` real rows per stratum and `categories`, with a `running_total` in which
+    each class and each stratum is one stretch. Nothing that grows with the classes, categories or
+    strata leaves the cluster.
     """
 
-    mixture: CopulaMixture
+    columns: ModelledColumns
+    copulas: Copulas
+    cells: DataFrame
+
+    @classmethod
+    def fit(cls, payments: DataFrame, only: Column | None = None) -> Self:
+        """Learn from all labelled payments, or `only` from those that meet a condition."""
+        labelled, types = payments.where(F.isnotnull(LABEL)), payment_columns(payments).types
+        generator = cls.fit_table(labelled if only is None else labelled.where(only), types)
+        domain = generator.copulas.domain
+        if only is None or any(low < high for low, high in zip(domain.lowest, domain.highest)):
+            return generator
+        # A lone record has no spread of its own to hide in, so it borrows the table's.
+        table = Copulas.of(class_summaries(generator.columns, payments), domain.columns)
+        return replace(generator, copulas=replace(generator.copulas, domain=table.domain))
+
+    @classmethod
+    def fit_table(cls, real: DataFrame, types: Mapping[str, str], label: str = LABEL) -> Self:
+        """Learn the columns in `types` but ids from all rows; null is a class and a category."""
+        columns = ModelledColumns.of(real, types, label)
+        rows, amount = columns.encode(real), columns.numbers.get(AMOUNT)
+        if not amount:
+            return cls.of(columns, *_summaries(columns, rows.withColumn(STRATUM, F.col(FAMILY))))
+
+        edges = band_edges(rows, amount)
+        summaries, cells = _summaries(columns, with_bands(rows, amount, edges))
+        is_one_record = F.col("alike_share") > MAX_ALIKE_SHARE
+        exposed = summaries.where(is_one_record & (F.col("n_rows") >= MIN_STRATUM_ROWS))
+        if len(columns.numbers) > 1 and not exposed.isEmpty():
+            # Without bands, the record's values are scattered over the rows of its whole class.
+            edges = edges.join(exposed.select(FAMILY), FAMILY, "left_anti")
+            summaries, cells = _summaries(columns, with_bands(rows, amount, edges))
+        return cls.of(columns, summaries, cells)
 
     @classmethod
-    def fit(cls, real: DataFrame, only: Column | None = None) -> "CopulaGenerator":
-        """Learn from all labelled rows, or `only` from those that meet a condition."""
-        features = features_in(real.columns)
-        amount = finite(AMOUNT) if AMOUNT in features else F.lit(None).cast("double")
-        rows = real.where(F.isnotnull(LABEL)).withColumn(AMOUNT, amount)
-        if only is not None:
-            rows = rows.where(only)
-        classes = collect_per_class(_amount_quantiles(rows))
-        mixture = CopulaMixture.fit(rows.withColumn(STRATUM, _stratum(classes)), features, _label)
-        if classes and not (mixture.lowest < mixture.highest).any():
-            # A lone record has no spread of its own to hide in, so it borrows the table's.
-            mixture = mixture.within(collect_moments(real, features))
-        return cls(mixture)
+    def of(
+        cls, columns: ModelledColumns, summaries: DataFrame, cells: DataFrame | None = None
+    ) -> Self:
+        """From stored summaries. Without `cells`, each summary names its `categories`."""
+        if cells is None:
+            cells = summaries.select(FAMILY, STRATUM, "categories", F.col("n_rows").alias("n"))
+        numbers = list(columns.numbers.values())
+        copulas, cells = concurrently(
+            summaries.sparkSession,
+            lambda: Copulas.of(summaries.drop("categories"), numbers, columns.times),
+            lambda: _in_order(cells),
+        )
+        return cls(columns, copulas, cells)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CopulaGenerator":
-        return cls(CopulaMixture.load(spark, path))
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        settings, parts = load_parts(spark, path)
+        copulas = Copulas.from_settings(parts["strata"], settings)
+        return cls(ModelledColumns.from_settings(settings), copulas, parts["cells"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.mixture.save(spark, path)
+        settings = self.columns.as_settings() | self.copulas.as_settings()
+        save_parts(spark, path, settings, strata=self.copulas.strata, cells=self.cells)
 
     @property
-    def features(self) -> Sequence[str]:
-        # A generator that was saved without having seen a row has no record of its columns.
-        return self.mixture.columns or FEATURES
+    def n_rows(self) -> int:
+        return self.copulas.n_rows
 
-    @property
-    def class_sizes(self) -> dict[int, int]:
-        sizes: dict[int, int] = {}
-        for stratum, copula in self.mixture.strata.items():
-            label = _label(stratum)
-            sizes[label] = sizes.get(label, 0) + copula.n_rows
-        return sizes
-
-    def draw(self, label: int, keys: np.ndarray) -> np.ndarray:
-        bands = self._bands(label)
-        sizes = np.array([[self.mixture.strata[band].n_rows for band in bands]])
-        return self.mixture.draw(np.take(bands, choose(sizes, uniforms(keys, "band"))), keys)
+    def class_size(self, label: Hashable) -> int:
+        return len(_stretch(self._cells_of(label)))
+
+    def sample(self, spark: SparkSession, n_rows: int, seed: int = SEED) -> DataFrame:
+        return self._draw(_runs(self.cells, range(self.n_rows), range(n_rows), seed), n_rows)
+
+    def sample_classes(
+        self, spark: SparkSession, counts: Mapping[Hashable, int], seed: int = SEED
+    ) -> DataFrame:
+        runs, n_total = [], 0
+        for label, n_rows in counts.items():
+            if learned := _stretch(cells := self._cells_of(label)):
+                runs.append(_runs(cells, learned, range(n_total, n_total + n_rows), seed))
+                n_total += n_rows
+        return self._draw(reduce(DataFrame.union, runs), n_total) if runs else self.sample(spark, 0)
+
+    def sample_each_class(self, n_rows: int, seed: int = SEED) -> DataFrame:
+        """`n_rows` rows of every class, however many there are, with `sample_no` from 1 in each."""
+        classes = self.cells.groupBy(FAMILY).agg(
+            F.min(F.expr("running_total - n")).alias("n_before"), F.sum("n").alias("n_learned")
+        )
+        classes, n_classes = counted_checkpoint(classes)
+        cells = lookup(self.cells, classes, [FAMILY], n_facts=n_classes)
+        runs = _shared_out(cells, range(n_rows), seed)
+        return self._draw(runs, n_rows, n_total=n_rows * n_classes)
 
     def sample_scenario(
         self,
         spark: SparkSession,
-        label: int,
+        label: Hashable,
         n_rows: int,
         amounts: tuple[float, float],
         seed: int = SEED,
     ) -> DataFrame:
-        """Rows of one class whose amount lies within inclusive bounds that the class reaches."""
-        low, high = amounts
-        if not any(max(low, start) <= min(high, end) for start, end in self._amount_spans(label)):
+        """Rows of one class whose amount lies within inclusive bounds that the class reaches.
+
+        They follow the bands that the bounds touch; `orders` resolves narrower ranges.
+        """
+        low, high = map(float, amounts)
+        if not (amount := self.columns.numbers.get(AMOUNT)):
+            raise ValueError(f"The generator has no numeric column called {AMOUNT}.")
+        shares = self.copulas.shares_between(amount, low, high)
+        weight = F.ceil(F.col("n") * F.col("share") * _ROW_FRACTIONS)
+        cells = _in_order(self._cells_of(label).join(shares, STRATUM).withColumn("n", weight))
+        if not (learned := _stretch(cells)):
             raise ValueError(f"Class {label} has no amounts from {low} to {high} to imitate.")
-        bounds = {"min_amount": F.lit(float(low)), "max_amount": F.lit(float(high))}
-        wanted = numbered_labels(spark, {label: n_rows}).withColumns(bounds)
-        return self.generate_between(wanted, ["sample_no"], seed)
+        bounds = {"low": F.lit(low), "high": F.lit(high)}
+        runs = _runs(cells, learned, range(n_rows), seed).withColumns(bounds)
+        return self._draw(runs, n_rows, amount)
+
+    def _cells_of(self, label: Hashable) -> DataFrame:
+        label_type = self.cells.schema["categories"].dataType["label"].dataType
+        return self.cells.where(F.col("categories.label") == F.lit(label).try_cast(label_type))
 
-    def generate_between(
-        self, wanted: DataFrame, keys: Sequence[str], seed: int = SEED
+    def _draw(
+        self, runs: DataFrame, n_rows: int, bounded: str | None = None, n_total: int = 0
     ) -> DataFrame:
-        """Like `generate`, for rows that also have a `min_amount` and a `max_amount`.
+        drawn = self.copulas.draw(runs, ["first", "categories"], n_total or n_rows, bounded)
+        sample_no = scattered(F.col("first") + F.col("copy"), n_rows) + 1
+        return drawn.select(sample_no.alias("sample_no"), *self.columns.decoded())
 
-        The amount lies within them, and the other features suit it.
-        """
-        bounds = ["min_amount", "max_amount"]
-        return self._generate_with(self._draw_between, wanted, keys, seed, bounds)
-
-    def _bands(self, label: int) -> list[int]:
-        return [stratum for stratum in self.mixture.strata if _label(stratum) == label]
-
-    def _amount_spans(self, label: int) -> list[tuple[float, float]]:
-        """The lowest and highest amount of each of a class's bands that has amounts."""
-        if AMOUNT not in self.features:
-            return []
-        amount, strata = self.features.index(AMOUNT), self.mixture.strata
-        knots = [strata[band].knots[amount] for band in self._bands(label)]
-        return [(own[0], own[-1]) for own in knots if not np.isnan(own[0])]
-
-    def _draw_between(
-        self, label: int, keys: np.ndarray, low: np.ndarray, high: np.ndarray
-    ) -> np.ndarray:
-        """Draw the amount from the part of the class that lies in range, then the rest given it."""
-        amount, strata = self.features.index(AMOUNT), self.mixture.strata
-        bands = [band for band in self._bands(label) if strata[band].missing_share[amount] < 1]
-        copulas = [strata[band] for band in bands]
-        start, end = np.stack([copula.level_range(amount, low, high) for copula in copulas], axis=2)
-        weights = (end - start) * [c.n_rows * (1 - c.missing_share[amount]) for c in copulas]
-
-        # A range too narrow for the model to resolve is served by the band in which it lies.
-        unresolved = np.flatnonzero(weights.sum(axis=1) <= 0)
-        tops = [copula.knots[amount, -1] for copula in copulas[:-1]]
-        weights[unresolved, np.searchsorted(tops, low[unresolved])] = 1
-
-        chosen = np.arange(len(keys)), choose(weights, uniforms(keys, "band"))
-        levels = start[chosen] + uniforms(keys, "amount")[:, 0] * (end[chosen] - start[chosen])
-        given = amount, normal_quantile(levels)
-        drawn = self.mixture.draw(np.take(bands, chosen[1]), keys, given)
-        drawn[:, amount] = np.clip(drawn[:, amount], low, high)
-        return drawn
-
-
-def _label(stratum: int) -> int:
-    return stratum // _BANDS_PER_CLASS
-
-
-def _amount_quantiles(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(LABEL).agg(
-        F.count("*").alias("n_rows"),
-        F.count(AMOUNT).alias("n_values"),
-        F.percentile_approx(AMOUNT, double_array(KNOT_LEVELS)).alias("quantiles"),
-    )
 
+def payment_columns(payments: DataFrame) -> ModelledColumns:
+    """All features as numbers, and the label."""
+    types = dict.fromkeys(features_in(payments.columns), NUMERICAL) | {LABEL: CATEGORICAL}
+    return ModelledColumns.of(payments, types, LABEL)
 
-def _stratum(classes: Sequence[Row]) -> Column:
-    """The stratum of each row, from each class's amount quantiles."""
-    cases = []
-    for found in classes:
-        edges = _band_edges(np.array(found.quantiles), found.n_values) if found.n_values else []
-        while len(edges) + 2 > MAX_STRATA // len(classes):
-            edges = edges[1::2]
-        has_own_band = found.n_rows - found.n_values >= MIN_BAND_ROWS
-        missing_band = _BANDS_PER_CLASS - 1 if has_own_band else len(edges) // 2
-        bands = " ".join(f"WHEN {AMOUNT} <= {top!r}d THEN {band}" for band, top in enumerate(edges))
-        cases.append(
-            f"WHEN {found[LABEL]} THEN "
-            f"CASE WHEN {AMOUNT} IS NULL THEN {missing_band} {bands} ELSE {len(edges)} END"
-        )
-    band = F.expr(f"CASE {LABEL} {' '.join(cases)} END") if cases else F.lit(0)
-    return F.col(LABEL).cast("bigint") * _BANDS_PER_CLASS + band
 
+def class_summaries(columns: ModelledColumns, real: DataFrame) -> DataFrame:
+    """One summary per class of a table without other categories, as `CopulaGenerator.of` takes."""
+    rows = columns.encode(real).withColumn(STRATUM, F.col(FAMILY))
+    return summarise(rows, list(columns.numbers.values()), [STRATUM, FAMILY, "categories"])
 
-def _band_edges(quantiles: np.ndarray, n_values: int) -> list[float]:
-    """Inclusive upper edges of bands with at least MIN_BAND_ROWS rows.
 
-    An amount so common that it spans two of the BAND_LEVELS gets a band to itself.
-    """
-    at_levels = quantiles[np.searchsorted(KNOT_LEVELS, BAND_LEVELS)]
-    amounts, spanned = np.unique(at_levels, return_counts=True)
-    candidates = np.union1d(amounts, np.nextafter(amounts[spanned > 1], -np.inf))
-    shares_up_to = np.append(0, KNOT_LEVELS)[np.searchsorted(quantiles, candidates, side="right")]
-    edges, n_below = [], 0
-    for edge, n_up_to in zip(candidates, np.ceil(shares_up_to * n_values)):
-        if min(n_up_to - n_below, n_values - n_up_to) >= MIN_BAND_ROWS:
-            edges.append(float(edge))
-            n_below = n_up_to
-    return edges
+def _summaries(columns: ModelledColumns, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    numbers = list(columns.numbers.values())
+    if len(columns.categories) == 1:
+        return checkpoint(summarise(rows, numbers, [STRATUM, FAMILY, "categories"])), None
+    rows, cells = split_by_categories(rows, numbers)
+    return checkpoint(summarise(rows, numbers, [STRATUM, FAMILY])), cells
+
+
+def _in_order(cells: DataFrame) -> DataFrame:
+    order = [FAMILY, STRATUM, "categories"]
+    return with_running_total(cells.select(*order, "n"), "n", order)
+
+
+def _stretch(cells: DataFrame) -> range:
+    """The part of the running total that these consecutive cells make up."""
+    start, stop = cells.agg(F.min(F.expr("running_total - n")), F.max("running_total")).first()
+    return range(start or 0, stop or 0)
+
+
+def _runs(cells: DataFrame, learned: range, wanted: range, seed: int) -> DataFrame:
+    """The runs for the `wanted` row numbers, from cells that make up the `learned` stretch."""
+    stretch = {"n_before": F.lit(learned.start), "n_learned": F.lit(max(len(learned), 1))}
+    return _shared_out(cells.withColumns(stretch), wanted, seed)
+
+
+def _shared_out(cells: DataFrame, wanted: range, seed: int) -> DataFrame:
+    """Share row numbers among the cells of each stretch by systematic sampling, in bounded runs."""
+
+    def row_number_at(total: str) -> Column:
+        scaled = f"cast({total} - n_before AS decimal(19, 0)) * {len(wanted)}"
+        offset = f"pmod(xxhash64({seed}), n_learned)"
+        return F.expr(f"({scaled} + {offset}) div n_learned + {wanted.start}")
+
+    parts = F.expr(f"sequence(start div {PART_ROWS}, (stop - 1) div {PART_ROWS})")
+    start, stop, part = F.col("start"), F.col("stop"), F.col("part")
+    first = F.greatest(start, part * PART_ROWS)
+    return (
+        cells.withColumn("start", row_number_at("running_total - n"))
+        .withColumn("stop", row_number_at("running_total"))
+        .where(start < stop)
+        .withColumn("part", F.explode(parts))
+        .select(
+            STRATUM,
+            part,
+            "categories",
+            first.alias("first"),
+            (F.least(stop, (part + 1) * PART_ROWS) - first).alias("n_copies"),
+            F.xxhash64(F.lit(seed), FAMILY, first).alias("random_key"),
+        )
+    )

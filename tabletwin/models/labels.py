@@ -1,30 +1,18 @@
-"""The classes that a model learns, and the order in which generated rows take them."""
+"""The order in which generated rows take their classes."""
 
 import math
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.layout import LABEL
 from tabletwin.operators.reshape import task_count
 
-# Models are sent to every task and grow with the number of classes.
-MAX_CLASSES = 256
-
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
-def collect_per_class(df: DataFrame, rows_per_class: int = 1) -> list[Row]:
-    """Collect a result with a fixed number of rows per class, unless there are too many classes."""
-    most = MAX_CLASSES * rows_per_class
-    rows = df.limit(most + 1).collect()
-    if len(rows) > most:
-        raise ValueError(f"{LABEL} has over {MAX_CLASSES} values, so it is not a class label.")
-    return rows
-
-
 def scattered(position: Column, n_rows: int) -> Column:
     """A permutation of 0 to n_rows - 1 that spreads every run of positions evenly over all."""
     stride = max(1, int(n_rows * _GOLDEN_SECTION))

@@ -1,24 +1,19 @@
-"""Look-alike rows for tables that mix numbers, times, booleans and text."""
+"""A stand-in for a whole table of mixed types, checked against the real rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.functions.batches import batches_of, from_matrix
-from tabletwin.functions.values import as_number, from_number
+from tabletwin.functions.values import as_number, quoted
 from tabletwin.layout import LABEL, SEED
-from tabletwin.models.copula import STRATUM, CopulaMixture
-from tabletwin.models.labels import scattered
+from tabletwin.models.generator import CopulaGenerator
+from tabletwin.operators.joins import lookup, spread_join
 from tabletwin.operators.profile import categorical_columns, numeric_columns
-from tabletwin.operators.ranks import with_running_total
-from tabletwin.operators.reshape import double_fields, repeat_rows, schema_with
-from tabletwin.session import concurrently
-from tabletwin.sources.folders import checkpoint
+from tabletwin.sources.folders import checkpoint, counted_checkpoint
 
-MAX_OWN_COPULAS = 56
-MIN_COPULA_ROWS = 20
+# Drawing again stops once it no longer replaces this share of the remaining copies.
+MIN_PROGRESS = 0.25
 
 
 def generate_like(
@@ -26,63 +21,25 @@ def generate_like(
 ) -> DataFrame:
     """As many rows as `real` has, with `sample_no` from 1 and the columns in `types` but ids.
 
-    Every combination of categories keeps its frequency. The combinations stay a distributed
-    table, so there may be any number of them. Numbers and times are drawn from the copula of the
-    row's combination if that is a frequent one, and else from the copula of its label.
+    With few or coarse numbers, a drawn row may equal a real one by chance. Such rows are drawn
+    again. A row without any number is its categories alone, and has nothing to differ in.
     """
-    spark = real.sparkSession
-    numeric, categorical = numeric_columns(types), categorical_columns(types)
-    data_types = {field.name: field.dataType for field in real.schema}
-    combinations = checkpoint(real.groupBy(*categorical).agg(F.count("*").alias("_n")))
-    if not numeric:
-        return _numbered_copies(combinations, categorical)
-
-    stratum = _stratum(combinations, categorical, label)
-    numbers = [as_number(name, data_types[name]).alias(name) for name in numeric]
-    mixture, wanted = concurrently(
-        spark,
-        lambda: CopulaMixture.fit(real.select(stratum, *numbers), numeric),
-        lambda: _numbered_copies(combinations, categorical),
-    )
-    kept = ["sample_no", *categorical]
-
-    def draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            drawn = mixture.draw(batch[STRATUM].to_numpy(), batch["_random_key"].to_numpy())
-            passed_on = {name: batch[name] for name in kept}
-            yield from batches_of(**passed_on, **from_matrix(drawn, numeric))
-
-    schema = schema_with(wanted, kept, double_fields(numeric))
-    return (
-        wanted.select(*kept, stratum, F.xxhash64(F.lit(seed), "sample_no").alias("_random_key"))
-        .mapInArrow(draw_batches, schema)
-        .withColumns({name: from_number(name, data_types[name]) for name in numeric})
-        .select("sample_no", *(name for name in types if name in (*numeric, *categorical)))
-    )
-
-
-def _stratum(combinations: DataFrame, categorical: Sequence[str], label: str) -> Column:
-    """A hash of the row's combination if it is frequent, else of its label if that is, else 0."""
-    stratum = F.lit(None).cast("bigint")
-    for columns in filter(None, [categorical, {label} & set(categorical)]):
-        code = F.xxhash64(*columns)
-        frequent = (
-            combinations.where(stratum.isNull())
-            .groupBy(code.alias("code"))
-            .agg(F.sum("_n").alias("n"))
-            .where(F.col("n") >= MIN_COPULA_ROWS)
-            .orderBy(F.desc("n"), "code")
-            .limit(MAX_OWN_COPULAS)
-        )
-        codes = [row.code for row in frequent.collect()]
-        stratum = F.coalesce(stratum, F.when(code.isin(codes), code))
-    return F.coalesce(stratum, F.lit(0)).alias(STRATUM)
-
-
-def _numbered_copies(combinations: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    """Each combination as often as it occurs, mixed evenly over `sample_no`."""
-    n_rows = combinations.agg(F.sum("_n")).first()[0] or 0
-    in_order = with_running_total(combinations, "_n", combinations.columns)
-    copies = repeat_rows(in_order, "_n", "_copy", n_rows)
-    position = F.col("running_total") - F.col("_copy")
-    return copies.select((scattered(position, n_rows) + 1).alias("sample_no"), *categorical)
+    spark, generator = real.sparkSession, CopulaGenerator.fit_table(real, types, label)
+    numbers = [as_number(name, real.schema[name].dataType) for name in numeric_columns(types)]
+    values = [*numbers, *(F.col(quoted(name)) for name in categorical_columns(types))]
+    record = F.xxhash64(*map(F.xxhash64, values)).alias("record")
+    has_number = F.isnotnull(F.coalesce(*numbers, F.lit(None)))
+    real_records = checkpoint(real.where(has_number).select(record).distinct())
+
+    twin = drawn = checkpoint(generator.sample(spark, generator.n_rows, seed))
+    n_drawn = generator.n_rows
+    while True:
+        records = drawn.select("sample_no", record)
+        equal = spread_join(records, real_records, ["record"], "left_semi")
+        copies, n_copies = counted_checkpoint(equal.select("sample_no"))
+        if not 0 < n_copies <= (1 - MIN_PROGRESS) * n_drawn:
+            return twin
+        seed, n_drawn = seed + 1, n_copies
+        again = generator.sample(spark, generator.n_rows, seed)
+        drawn = checkpoint(lookup(again, copies, ["sample_no"], "left_semi", n_copies))
+        twin = lookup(twin, copies, ["sample_no"], "left_anti", n_copies).union(drawn)

@@ -2,109 +2,205 @@
 
 An order has `request_id`, `n_rows`, a label (null for any) and inclusive `min_amount` and
 `max_amount` (null or NaN for none). It is filled only if enough real rows match it.
+
+Each generated row takes the amount of a random match, and its other features from a copula of the
+real rows at or next to that amount. So an order follows its own matches however narrow it is.
 """
 
 import math
-from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import finite
-from tabletwin.layout import AMOUNT, LABEL, SEED
-from tabletwin.models.generator import CopulaGenerator
-from tabletwin.operators.ranks import with_running_total
+from tabletwin.layout import AMOUNT, LABEL, SEED, features_in
+from tabletwin.models.copula import FAMILY, PART_ROWS, STRATUM, Copulas
+from tabletwin.models.sampling import load_parts, save_parts
+from tabletwin.models.strata import MIN_STRATUM_ROWS
+from tabletwin.operators.joins import lookup
+from tabletwin.operators.ranks import with_running_totals
 from tabletwin.operators.reshape import repeat_rows
-from tabletwin.sources.folders import checkpoint
+from tabletwin.operators.summaries import summarise
+from tabletwin.sources.folders import checkpoint, counted_checkpoint
 
 MIN_MATCHES = 2
 
+# An amount with MIN_STRATUM_ROWS has its own copula. Rarer neighbours share one per so many rows.
+POOLED_ROWS = 40
+
+# A class's rows are numbered by rising amount, and cut into slots of about so many amounts.
+_AMOUNTS_PER_SLOT = 16
+
 FILLED = "filled"
 INVALID = "invalid"
 UNREACHABLE = "unreachable"
 
-
-def amount_counts(real: DataFrame) -> DataFrame:
-    """The number `n` of real rows per label and amount: all that matching needs of them."""
-    amounts = real.select(LABEL, finite(AMOUNT).alias(AMOUNT)).dropna()
-    return amounts.groupBy(LABEL, AMOUNT).agg(F.count("*").alias("n"))
+_RANGE = ["wanted_class", "min_amount", "max_amount"]
 
 
-def match_orders(orders: DataFrame, amounts: DataFrame, labels: Sequence[int]) -> DataFrame:
-    """Distinct orders with their `status` and `reason`, once per class that matches them.
+@dataclass(frozen=True)
+class OrderGenerator:
+    """Fine copulas, and a two-level index of the real amounts that is sorted only once.
 
-    `n_matches` counts the matching real rows of that `matched_label`, `n_all_matches` of all.
+    `amounts` has the `n` rows per label and amount, the `n_before` them in their class, their
+    STRATUM and their `page`. `pages` has the range of each; a class with d distinct amounts has
+    about the square root of d pages.
     """
-    bounds = _bound("min_amount", -math.inf), _bound("max_amount", math.inf)
-    orders = orders.select("request_id", "n_rows", LABEL, *bounds)
-    is_valid = F.coalesce(F.col("n_rows") > 0, F.lit(False))
-    reason = (
-        F.when(~is_valid, "no_rows_wanted")
-        .when(F.col("n_all_matches") >= MIN_MATCHES, F.lit(None))
-        .when(F.isnotnull(LABEL) & ~F.col(LABEL).isin(list(labels)), "unknown_class")
-        .when(F.col("min_amount") > F.col("max_amount"), "reversed_bounds")
-        .otherwise("too_few_real_rows")
-    )
-    status = F.when(F.isnull("reason"), FILLED).when(is_valid, UNREACHABLE).otherwise(INVALID)
-    return checkpoint(
-        orders.join(_count_matches(orders.where(is_valid), amounts, labels), "request_id", "left")
-        .withColumn("n_all_matches", F.sum("n_matches").over(Window.partitionBy("request_id")))
-        .withColumn("reason", reason)
-        .withColumn("status", status)
-    )
+
+    copulas: Copulas
+    amounts: DataFrame
+    pages: DataFrame
+
+    @classmethod
+    def fit(cls, real: DataFrame) -> Self:
+        """Learn from all payments with a label and an amount."""
+        features = features_in(real.columns)
+        rows = real.withColumn(AMOUNT, finite(AMOUNT)).dropna(subset=[LABEL, AMOUNT])
+        amounts, n_amounts = counted_checkpoint(_index(rows))
+        strata = amounts.select(LABEL, AMOUNT, STRATUM, F.col(LABEL).alias(FAMILY))
+        placed = lookup(rows, strata, [LABEL, AMOUNT], n_facts=n_amounts)
+        summaries = checkpoint(summarise(placed, features, [STRATUM, FAMILY]))
+        pages = amounts.groupBy(LABEL, "page").agg(
+            F.min(AMOUNT).alias("lowest"), F.max(AMOUNT).alias("highest")
+        )
+        return cls(Copulas.of(summaries, features), amounts, pages)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        settings, parts = load_parts(spark, path)
+        copulas = Copulas.from_settings(parts["strata"], settings)
+        return cls(copulas, parts["amounts"], parts["pages"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        parts = {"strata": self.copulas.strata, "amounts": self.amounts, "pages": self.pages}
+        save_parts(spark, path, self.copulas.as_settings(), **parts)
+
+    def match(self, orders: DataFrame) -> DataFrame:
+        """Distinct orders with their `status` and `reason`, once per class that matches them.
+
+        `n_matches` counts the matching real rows of that label, and `n_all_matches` of all.
+        """
+        bounds = _bound("min_amount", -math.inf), _bound("max_amount", math.inf)
+        orders = orders.select("request_id", "n_rows", F.struct(LABEL).alias(_RANGE[0]), *bounds)
+        any_class = F.struct(F.lit(None).cast("int").alias(LABEL))
+        pages = self.pages.withColumn(_RANGE[0], F.explode(F.array(F.struct(LABEL), any_class)))
+        known = pages.select(_RANGE[0], F.lit(True).alias("is_known")).distinct()
+
+        is_valid = F.coalesce(F.col("n_rows") > 0, F.lit(False))
+        reason = (
+            F.when(~is_valid, "no_rows_wanted")
+            .when(F.col("n_all_matches") >= MIN_MATCHES, F.lit(None))
+            .when((F.col(_RANGE[0]) != any_class) & F.isnull("is_known"), "unknown_class")
+            .when(F.col("min_amount") > F.col("max_amount"), "reversed_bounds")
+            .otherwise("too_few_real_rows")
+        )
+        status = F.when(F.isnull("reason"), FILLED).when(is_valid, UNREACHABLE).otherwise(INVALID)
+        matches = self._matches(orders.select(_RANGE).distinct(), pages)
+        return checkpoint(
+            lookup(lookup(orders, known, _RANGE[:1], "left"), matches, _RANGE, "left")
+            .withColumn("n_all_matches", F.sum("n_matches").over(Window.partitionBy("request_id")))
+            .withColumn("reason", reason)
+            .withColumn("status", status)
+        )
+
+    def fill(self, matched: DataFrame, seed: int = SEED) -> DataFrame:
+        """Generated rows, with `sample_no` from 1, for every filled order of `match`."""
+        wanted, n_rows = _wanted_rows(matched.where(F.col("status") == FILLED), seed)
+        covered = F.expr("sequence(n_before div slot_rows, (n_before + n - 1) div slot_rows)")
+        slots = self.amounts.withColumn("slot", F.explode(covered))
+        slots = lookup(slots, wanted.select(LABEL, "slot").distinct(), [LABEL, "slot"], "left_semi")
+        kept = ["request_id", "sample_no", LABEL]
+        placed = checkpoint(
+            lookup(wanted, slots, [LABEL, "slot"])
+            .where("position >= n_before AND position < n_before + n")
+            .select(*kept, STRATUM, "random_key", F.col(AMOUNT).alias("low"))
+        )
+        parts = placed.groupBy(STRATUM).agg(F.ceil(F.count("*") / PART_ROWS).alias("n_parts"))
+        runs = lookup(placed, parts, [STRATUM]).withColumns(
+            {"part": F.pmod("random_key", "n_parts"), "n_copies": F.lit(1), "high": F.col("low")}
+        )
+        drawn = self.copulas.draw(runs, kept, n_rows, bounded=AMOUNT)
+        return drawn.select("request_id", "sample_no", *self.copulas.domain.columns, LABEL)
+
+    def _matches(self, ranges: DataFrame, pages: DataFrame) -> DataFrame:
+        """Where each range's matches start in each class, and how many there are.
+
+        Only the first and the last page of a range are opened, so no range is joined to its rows.
+        """
+        outer_pages = F.array_distinct(F.array(F.min("page"), F.max("page")))
+        opened = (
+            lookup(ranges, pages, _RANGE[:1])
+            .where("lowest <= max_amount AND highest >= min_amount")
+            .groupBy(*_RANGE, LABEL)
+            .agg(F.explode(outer_pages).alias("page"))
+        )
+        return (
+            lookup(self.amounts, opened, [LABEL, "page"])
+            .where(F.col(AMOUNT).between(F.col("min_amount"), F.col("max_amount")))
+            .groupBy(*_RANGE, LABEL, "slot_rows")
+            .agg(
+                F.min("n_before").alias("first_match"),
+                F.expr("max(n_before + n) - min(n_before) AS n_matches"),
+            )
+        )
 
 
 def order_statuses(matched: DataFrame) -> DataFrame:
-    """One row per order of `match_orders`: its `status` and, unless it is filled, the `reason`."""
+    """One row per matched order: its `status` and, unless it is filled, the `reason`."""
     return matched.select("request_id", "status", "reason").distinct()
 
 
-def fill_orders(generator: CopulaGenerator, matched: DataFrame, seed: int = SEED) -> DataFrame:
-    """Generated rows, with `sample_no` from 1, for every filled order of `match_orders`.
+def _bound(name: str, unbounded: float) -> Column:
+    return F.coalesce(F.nanvl(name, F.lit(unbounded)), F.lit(unbounded)).alias(name)
+
+
+def _index(rows: DataFrame) -> DataFrame:
+    n, is_rare = F.col("n"), F.col("n") < MIN_STRATUM_ROWS
+    counts = rows.groupBy(LABEL, AMOUNT).agg(F.count("*").alias("n"))
+    counts = counts.withColumns({"n_rare": F.when(is_rare, n).otherwise(0), "one": F.lit(1)})
+    totals = {"n_up_to": "n", "rare_up_to": "n_rare", "rank": "one"}
+    ordered = with_running_totals(counts, totals, [AMOUNT], [LABEL])
+    classes = ordered.groupBy(LABEL).agg(
+        F.ceil(F.sqrt(F.count("*"))).alias("page_size"),
+        F.ceil(_AMOUNTS_PER_SLOT * F.avg(n)).alias("slot_rows"),
+        F.floor(F.sum("n_rare") / POOLED_ROWS).alias("n_pools"),
+    )
+    pool = F.least(F.floor((F.col("rare_up_to") - n) / POOLED_ROWS), F.col("n_pools") - 1)
+    return lookup(ordered, classes, [LABEL]).select(
+        LABEL,
+        AMOUNT,
+        n,
+        (F.col("n_up_to") - n).alias("n_before"),
+        F.expr("rank div page_size AS page"),
+        "slot_rows",
+        F.xxhash64(LABEL, is_rare, F.when(is_rare, pool).otherwise(F.col("rank"))).alias(STRATUM),
+    )
+
+
+def _wanted_rows(filled: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Each row to generate with the `position` of a random match, and about how many there are.
 
     An order for any class is divided in proportion to its matches. A random offset decides the
     rounding, so a rare class gets its share over many small orders.
     """
-    filled = matched.where(F.col("status") == FILLED)
     offset = F.pmod(F.xxhash64(F.lit(seed), "request_id"), F.lit(1 << 20)) / (1 << 20)
 
     def rows_for(n_matches: Column) -> Column:
         return F.floor(F.col("n_rows") * (n_matches / F.col("n_all_matches")) + offset)
 
-    up_to_here = F.sum("n_matches").over(Window.partitionBy("request_id").orderBy("matched_label"))
-    n_before = rows_for(up_to_here - F.col("n_matches"))
-    quotas = filled.withColumns({"n_before": n_before, "quota": rows_for(up_to_here) - n_before})
+    up_to_here = F.sum("n_matches").over(Window.partitionBy("request_id").orderBy(LABEL))
+    n_earlier = rows_for(up_to_here - F.col("n_matches"))
+    quotas = filled.withColumns({"n_earlier": n_earlier, "quota": rows_for(up_to_here) - n_earlier})
     n_total = filled.agg(F.sum(rows_for(F.col("n_matches")))).first()[0] or 0
-    wanted = repeat_rows(quotas, "quota", "copy", n_total).withColumns(
-        {"sample_no": F.col("n_before") + F.col("copy"), LABEL: F.col("matched_label")}
-    )
-    return generator.generate_between(wanted, ["request_id", "sample_no"], seed)
-
-
-def _bound(name: str, unbounded: float) -> Column:
-    return F.coalesce(F.nanvl(name, F.lit(unbounded)), F.lit(unbounded)).alias(name)
-
-
-def _count_matches(orders: DataFrame, amounts: DataFrame, labels: Sequence[int]) -> DataFrame:
-    """Count real rows between bounds without joining orders to rows.
-
-    The bounds are sorted in among the real amounts, a lower one before equal amounts and an upper
-    one after them. The running count at the upper bound minus that at the lower is the answer.
-    """
-    any_label = F.lit(list(labels)).cast("array<int>")
-    wanted = F.when(F.isnull(LABEL), any_label).otherwise(F.array(LABEL))
-    ends = [
-        F.struct(F.col(bound).alias(AMOUNT), F.lit(sign).alias("sign"))
-        for bound, sign in (("min_amount", -1), ("max_amount", 1))
-    ]
-    bounds = orders.withColumn(LABEL, F.explode(wanted)).select(
-        "request_id", LABEL, F.inline(F.array(*ends)), F.lit(0).alias("n")
-    )
-    marks = bounds.unionByName(amounts.withColumn("sign", F.lit(0)), allowMissingColumns=True)
-    return (
-        with_running_total(marks, "n", [AMOUNT, "sign", "request_id"], [LABEL])
-        .where(F.col("sign") != 0)
-        .groupBy("request_id", F.col(LABEL).alias("matched_label"))
-        .agg(F.sum(F.col("sign") * F.col("running_total")).alias("n_matches"))
-        .where(F.col("n_matches") > 0)
+    position = F.col("first_match") + F.pmod(F.xxhash64("random_key"), "n_matches")
+    wanted = (
+        repeat_rows(quotas, "quota", "copy", n_total)
+        .withColumn("sample_no", F.col("n_earlier") + F.col("copy"))
+        .withColumn("random_key", F.xxhash64(F.lit(seed), "request_id", "sample_no"))
+        .withColumn("position", position)
+        .withColumn("slot", F.expr("position div slot_rows"))
+        .select("request_id", "sample_no", LABEL, "random_key", "position", "slot")
     )
+    return wanted, n_total

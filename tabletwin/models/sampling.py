@@ -1,84 +1,63 @@
-"""What all payment generators share: turning a wish for rows into a distributed table."""
+"""What all generators offer, and how a generator made of several tables is stored."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.functions.batches import batches_of, from_matrix
-from tabletwin.layout import LABEL, SEED
-from tabletwin.models.labels import numbered_labels
-from tabletwin.operators.reshape import double_fields, schema_with
-from tabletwin.operators.split import apportion
+from tabletwin.layout import SEED
+from tabletwin.operators.reshape import task_count
+from tabletwin.sources.tables import literal_table
+
+SETTINGS = "settings"
 
 
 class Generator(ABC):
-    """A fitted model of payments, small enough to travel with every task."""
+    """A fitted model of a table. The same generator and seed always give the same rows."""
 
     @property
     @abstractmethod
-    def features(self) -> Sequence[str]:
-        """The columns that it generates beside the label."""
+    def n_rows(self) -> int:
+        """The number of rows learned from."""
 
-    @property
     @abstractmethod
-    def class_sizes(self) -> dict[int, int]:
-        """The number of rows learned from, by label."""
+    def class_size(self, label: Hashable) -> int:
+        """The number of rows of one class learned from."""
 
     @abstractmethod
-    def draw(self, label: int, keys: np.ndarray) -> np.ndarray:
-        """The features of one row of the class per random key; NaN marks a missing value."""
+    def sample(self, spark: SparkSession, n_rows: int, seed: int = SEED) -> DataFrame:
+        """`n_rows` rows with `sample_no` from 1 and each class within one row of its real share."""
+
+    @abstractmethod
+    def sample_classes(
+        self, spark: SparkSession, counts: Mapping[Hashable, int], seed: int = SEED
+    ) -> DataFrame:
+        """The given number of rows per label; a label that was never seen gives none."""
 
     @abstractmethod
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the generator to a folder, replacing an earlier one."""
 
-    def sample(self, spark: SparkSession, n_rows: int, seed: int = SEED) -> DataFrame:
-        """`n_rows` rows with `sample_no` from 1 and the classes in their real proportions."""
-        return self.sample_classes(spark, apportion(n_rows, self.class_sizes), seed)
 
-    def sample_classes(
-        self, spark: SparkSession, counts: Mapping[int, int], seed: int = SEED
-    ) -> DataFrame:
-        """The given number of rows per label; a label that was never seen gives none."""
-        known = {label: n_rows for label, n_rows in counts.items() if label in self.class_sizes}
-        return self.generate(numbered_labels(spark, known), ["sample_no"], seed)
-
-    def generate(self, wanted: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
-        """Keys, features and label for each row of `wanted`, which has the keys and a label.
-
-        A row depends only on the seed and its keys, so a retried task makes the same rows.
-        """
-        return self._generate_with(self.draw, wanted, keys, seed)
-
-    def _generate_with(
-        self,
-        draw: Callable[..., np.ndarray],
-        wanted: DataFrame,
-        keys: Sequence[str],
-        seed: int,
-        conditions: Sequence[str] = (),
-    ) -> DataFrame:
-        """Like `generate`, with the features made by `draw(label, random_keys, *conditions)`."""
-        features = self.features
-
-        def draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                labels = batch[LABEL].to_numpy()
-                inputs = [batch[name].to_numpy() for name in ("_random_key", *conditions)]
-                drawn = np.empty((batch.num_rows, len(features)))
-                for label in np.unique(labels):
-                    rows = labels == label
-                    drawn[rows] = draw(label, *(values[rows] for values in inputs))
-                yield from batches_of(
-                    **{key: batch[key] for key in keys},
-                    **from_matrix(drawn, features),
-                    **{LABEL: batch[LABEL]},
-                )
-
-        random_key = F.xxhash64(F.lit(seed), *keys).alias("_random_key")
-        schema = schema_with(wanted, keys, f"{double_fields(features)}, {LABEL} int")
-        return wanted.select(*keys, LABEL, random_key, *conditions).mapInArrow(draw_batches, schema)
+def mixed_evenly(sample: DataFrame, n_rows: int) -> DataFrame:
+    """A sample without `sample_no`, ordered so that any stretch of a written file is typical."""
+    dealt = sample.repartition(task_count(sample.sparkSession, n_rows), "sample_no")
+    return dealt.sortWithinPartitions("sample_no").drop("sample_no")
+
+
+def save_parts(spark: SparkSession, path: str, settings: Mapping, **parts: DataFrame) -> None:
+    """Write settings and tables as the columns of one Parquet table, so that all or none exist."""
+    saved = literal_table(spark, [(json.dumps(settings),)], f"{SETTINGS} string")
+    for name, part in parts.items():
+        saved = saved.unionByName(part.select(F.struct("*").alias(name)), allowMissingColumns=True)
+    saved.write.parquet(path, mode="overwrite")
+
+
+def load_parts(spark: SparkSession, path: str) -> tuple[dict, dict[str, DataFrame]]:
+    """The settings and the tables by name that `save_parts` wrote."""
+    saved = spark.read.parquet(path)
+    settings = json.loads(saved.select(SETTINGS).dropna().collect()[0][0])
+    names = saved.drop(SETTINGS).columns
+    return settings, {name: saved.where(F.isnotnull(name)).select(f"{name}.*") for name in names}

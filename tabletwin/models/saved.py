@@ -3,9 +3,8 @@
 from pyspark.sql import SparkSession
 
 from tabletwin.models.adversarial import AdversarialGenerator
-from tabletwin.models.copula import STRATUM
 from tabletwin.models.generator import CopulaGenerator
-from tabletwin.models.sampling import Generator
+from tabletwin.models.sampling import SETTINGS, Generator
 from tabletwin.sources.folders import is_complete
 
 
@@ -13,5 +12,5 @@ def load_generator(spark: SparkSession, path: str) -> Generator:
     """The generator that `Generator.save` wrote to the folder. No real row is needed for it."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"There is no completely saved generator at {path}")
-    is_copula = STRATUM in spark.read.parquet(path).columns
+    is_copula = SETTINGS in spark.read.parquet(path).columns
     return (CopulaGenerator if is_copula else AdversarialGenerator).load(spark, path)

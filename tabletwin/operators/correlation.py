@@ -1,9 +1,8 @@
 """Correlations of all column pairs in one pass, each over the rows where both have a value."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,19 +23,13 @@ RANKED_AT_ONCE = 2_000_000
 MAX_HELD_GROUPS = 2000
 
 
-def correlations(
-    df: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str] = (),
-    rescale: Callable[..., np.ndarray] | None = None,
-) -> DataFrame:
+def correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and pair of column positions `a` < `b`: `n` rows and their Pearson `correlation`.
 
     The correlation is null if either column is constant over those rows. Each task reduces its
-    rows to `PairMoments`, and Spark pools those. `rescale(matrix, *key_values)` may first map a
-    group's values to other scores.
+    rows to `PairMoments`, and Spark pools those.
     """
-    parts = _task_moments(df, columns, by, rescale)
+    parts = _task_moments(df, columns, by)
     n, same_pair = F.col("n"), Window.partitionBy(*by, "a", "b")
 
     def off_centre(mean: str) -> Column:
@@ -98,12 +91,7 @@ def rank_correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     )
 
 
-def _task_moments(
-    df: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str],
-    rescale: Callable[..., np.ndarray] | None,
-) -> DataFrame:
+def _task_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per task, group and column pair: the columns of PAIR_MOMENTS_SCHEMA."""
 
     def pass_on(held: dict[tuple, PairMoments]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +106,6 @@ def _task_moments(
         for table in chunks(batches):
             for rows in map(table.take, row_groups(table, by)):
                 group, matrix = tuple(rows[key][0] for key in by), to_matrix(rows, columns)
-                if rescale:
-                    matrix = rescale(matrix, *(value.as_py() for value in group))
                 moments = PairMoments.of(matrix)
                 held[group] = held[group].merged(moments) if group in held else moments
                 if len(held) >= MAX_HELD_GROUPS:

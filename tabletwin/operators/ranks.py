@@ -1,14 +1,15 @@
 """Exact ranks, order statistics and running totals, with no group ever sorted in one task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletwin.functions.batches import (
+    CHUNK_ROWS,
     batches_of,
     chunks,
     from_matrix,
@@ -22,29 +23,49 @@ from tabletwin.operators.joins import lookup
 from tabletwin.operators.reshape import double_fields, schema_with
 from tabletwin.sources.folders import checkpoint
 
+# Blocks grow with the number of buckets, so that a parcel holds about this many values or more.
+MIN_PARCEL_VALUES = 8
+
 
 def with_running_total(
     df: DataFrame, weight: str, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `running_total`: the sum of `weight` over the group's rows up to and including this one.
+    """Add `running_total`: the sum of `weight` over the group's rows up to and including this."""
+    return with_running_totals(df, {"running_total": weight}, order, by)
+
 
-    Rows are range-partitioned, each partition sums its own rows, and only the partition totals
-    are added up across the group. Rows that tie in `order` get the same total.
+def with_running_totals(
+    df: DataFrame, weights: Mapping[str, str], order: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add a running total of counts under each name of `weights`; `order` must not tie.
+
+    Rows are shuffled once, into ranges. Each range sums its own rows, and only the ranges' totals
+    are added up across the group.
     """
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = dict.fromkeys(weights, 0)
+        for batch in batches:
+            for total, weight in weights.items():
+                sums = so_far[total] + batch[weight].to_numpy().cumsum(dtype=np.int64)
+                batch, so_far[total] = batch.append_column(total, pa.array(sums)), sums[-1]
+            yield batch
+
     part = [*by, "_part"]
-    ranged = df.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    schema = schema_with(df, df.columns, ", ".join(f"{total} bigint" for total in weights))
     # The ranges come from sampling, so they are fixed before two branches rely on them.
-    ranged = checkpoint(ranged)
-    earlier_parts = Window.partitionBy(*by).orderBy("_part")
-    offsets = (
-        ranged.groupBy(*part)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*part, (F.sum("_total").over(earlier_parts) - F.col("_total")).alias("_offset"))
-    )
-    within_part = F.sum(weight).over(Window.partitionBy(*part).orderBy(*order))
-    return ranged.join(offsets, part).select(
-        *df.columns, (F.col("_offset") + within_part).alias("running_total")
-    )
+    summed = ranged.mapInArrow(accumulate, schema)
+    summed = checkpoint(summed.withColumn("_part", F.spark_partition_id()))
+
+    def offset(total: str, weight: str) -> Column:
+        up_to_here = F.sum(F.sum(weight)).over(Window.partitionBy(*by).orderBy("_part"))
+        return (up_to_here - F.max(total)).alias(f"_{total}")
+
+    offsets = summed.groupBy(*part).agg(*(offset(*pair) for pair in weights.items()))
+    totals = ((F.col(total) + F.col(f"_{total}")).alias(total) for total in weights)
+    n_offsets = None if by else summed.rdd.getNumPartitions()
+    return lookup(summed, offsets, part, n_facts=n_offsets).select(*df.columns, *totals)
 
 
 def mid_ranks(df: DataFrame, buckets: Buckets, by: Sequence[str] = ()) -> DataFrame:
@@ -121,9 +142,10 @@ def exact_cuts(df: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str,
 
 def _parcels(df: DataFrame, buckets: Buckets, by: Sequence[str]) -> DataFrame:
     """Per `block` of one group's rows, column and bucket: the `values` and their `positions`."""
+    block_rows = max(CHUNK_ROWS, MIN_PARCEL_VALUES * max(map(len, buckets.edges)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in chunks(batches):
+        for table in chunks(batches, block_rows):
             for block in map(table.take, row_groups(table, by)):
                 for column_no, name in enumerate(buckets.columns):
                     values = to_vector(block, name)

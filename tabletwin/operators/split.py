@@ -9,11 +9,12 @@ from collections.abc import Callable, Mapping
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletwin.layout import FRAUD, LABEL, LEGITIMATE, ROW_ID, SEED
 from tabletwin.operators.balance import binary_labelled, fraud_rate_pct
+from tabletwin.operators.joins import lookup
 from tabletwin.operators.pair import TablePair
 from tabletwin.sources.tables import literal_table
 
@@ -58,21 +59,41 @@ def with_stratified_split(
 
 
 def with_random_split(
-    df: DataFrame,
-    share: Fraction = TEST_SHARE,
-    seed: int = SEED,
-    key: str = ROW_ID,
-    within: str | None = None,
+    df: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED, key: str = ROW_ID
 ) -> DataFrame:
-    """All rows with a `split` that holds out exactly the share, rounded up, whatever the label.
+    """All rows with a `split` that holds out exactly the share, rounded up, whatever the label."""
+    return _with_split(df, F.lit(0), partial(held_out_counts, share=share), seed, key)
 
-    `within` names an integer column with few values, each of whose groups is split on its own.
-    """
 
-    def quotas(sizes: Mapping[int, int]) -> dict[int, int]:
-        return {group: math.ceil(n_rows * share) for group, n_rows in sizes.items()}
+def with_split_within(
+    df: DataFrame, group: str, share: Fraction = TEST_SHARE, seed: int = SEED, key: str = ROW_ID
+) -> DataFrame:
+    """Like `with_random_split`, for each of any number of non-null groups on its own.
 
-    return _with_split(df, F.col(within) if within else F.lit(0), quotas, seed, key)
+    The thresholds stay a table. Draws are counted by their leading bits, and only the one range in
+    4,096 in which a group reaches its share is sorted.
+    """
+    draw, whole = _draw(seed, key), Window.partitionBy(group)
+    leading_bits = F.shiftright(draw, _OPEN_BITS_AFTER_PASS[0])
+    draws = df.select(group, draw.alias("draw"), leading_bits.alias("range"))
+    part, of = share.as_integer_ratio()
+    quota = F.expr(f"(n_rows * {part} + {of - 1}) div {of}")
+    n_before = F.sum("count").over(whole.orderBy("range")) - F.col("count")
+    last_ranges = (
+        draws.groupBy(group, "range")
+        .count()
+        .withColumn("n_rows", F.sum("count").over(whole))
+        .withColumn("n_wanted", quota - n_before)
+        .where(F.col("n_wanted").between(1, F.col("count")))
+    )
+    thresholds = (
+        lookup(draws, last_ranges, [group, "range"])
+        .withColumn("place", F.row_number().over(whole.orderBy("draw")))
+        .where("place = n_wanted")
+        .select(group, F.col("draw").alias("_highest"))
+    )
+    split = F.when(draw <= F.col("_highest"), TEST).otherwise(TRAIN).alias("split")
+    return lookup(df, thresholds, [group], "left").select(*df.columns, split)
 
 
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,10 +124,13 @@ def set_summary(pair: TablePair) -> DataFrame:
     )
 
 
-def _with_split(df: DataFrame, stratum: Column, quotas: Quotas, seed: int, key: str) -> DataFrame:
+def _draw(seed: int, key: str) -> Column:
     # For a fixed seed this hash is one-to-one on 64-bit keys, so unique keys never tie.
-    draw = F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
-    is_test = F.lit(False)
+    return F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
+
+
+def _with_split(df: DataFrame, stratum: Column, quotas: Quotas, seed: int, key: str) -> DataFrame:
+    draw, is_test = _draw(seed, key), F.lit(False)
     for label, highest in _highest_test_draws(df, stratum, draw, quotas).items():
         is_test |= (stratum == label) & (draw <= highest)
     return df.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))

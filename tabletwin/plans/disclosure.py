@@ -1,13 +1,15 @@
 """What synthetic payments disclose about real ones."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabletwin.experiments.attributes import guess_hidden_values
 from tabletwin.experiments.membership import attack_generator
 from tabletwin.jobs.release import release
-from tabletwin.layout import ROW_ID, RUN_ID
+from tabletwin.layout import LABEL, ROW_ID, RUN_ID
 from tabletwin.operators import privacy
-from tabletwin.plans.inputs import payments
-from tabletwin.sources.folders import new_folder
+from tabletwin.plans.inputs import authorisations, payments
+from tabletwin.sources.folders import output_folder
 from tabletwin.sources.tables import read_table
 
 
@@ -21,9 +23,9 @@ def nearest_real_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.nearest_real(payments(spark, data_dir).by(RUN_ID))
 
 
-def release_synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_synthetic(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Each synthetic row's verdict, after publishing the valid ones that are near no real row."""
-    folder = new_folder(spark, "release")
+    folder = output_folder(spark, folder, "release")
     judged = release(payments(spark, data_dir), f"{folder}/released", f"{folder}/held_back")
     return judged.select(ROW_ID, RUN_ID, "verdict")
 
@@ -31,3 +33,11 @@ def release_synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
 def membership_inference_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well an attacker who holds generated rows can tell which payments they came from."""
     return attack_generator(read_table(spark, data_dir, "real_txns"))
+
+
+def attribute_inference_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the synthetic rows tell someone who knows where, how and in which hour one paid."""
+    day, hour = F.col("auth_ts").cast("date").alias("day"), F.hour("auth_ts").alias("hour")
+    known = [F.col("merchant_name"), F.col("entry_mode"), day, hour]
+    hidden = ["credit_limit", "installments", LABEL]
+    return guess_hidden_values(authorisations(spark, data_dir), known, hidden)

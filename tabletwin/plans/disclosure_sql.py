@@ -44,3 +44,33 @@ SELECT row_id, run_id,
         ELSE 'released' END AS verdict
 FROM synth_txns JOIN points USING (row_id) WHERE side = 'synthetic'
 """
+
+ATTRIBUTE_GUESSES = """
+WITH names AS (SELECT unnest(['credit_limit', 'installments', 'class_label']) AS column_name),
+hidden AS (
+    SELECT side, merchant_name, entry_mode, date_trunc('hour', auth_ts) AS hour, column_name, value
+    FROM (
+        SELECT 'real' AS side, * FROM real_auths
+        UNION ALL BY NAME SELECT 'synthetic' AS side, * FROM synth_auths
+    ) UNPIVOT (value FOR column_name IN (credit_limit, installments, class_label))
+),
+guesses AS (
+    SELECT column_name, merchant_name, entry_mode, hour, value AS guess
+    FROM hidden WHERE side = 'synthetic' GROUP BY 1, 2, 3, 4, 5
+    QUALIFY row_number() OVER (
+        PARTITION BY column_name, merchant_name, entry_mode, hour ORDER BY count(*) DESC, value) = 1
+),
+baselines AS (
+    SELECT column_name, value AS baseline FROM hidden WHERE side = 'synthetic' GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) = 1
+)
+SELECT column_name, count(value) AS n_real, count(guess) AS n_matched,
+    count(*) FILTER (value = guess) AS n_right,
+    count(guess) FILTER (value = baseline) AS n_baseline_right,
+    (n_right - n_baseline_right) / nullif(n_matched, 0) AS advantage
+FROM names
+LEFT JOIN (FROM hidden WHERE side = 'real') USING (column_name)
+LEFT JOIN guesses USING (column_name, merchant_name, entry_mode, hour)
+LEFT JOIN baselines USING (column_name)
+GROUP BY column_name
+"""

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabletwin.layout import RUN_ID
 from tabletwin.sources import csv_lines
-from tabletwin.sources.folders import new_folder
+from tabletwin.sources.folders import output_folder
 from tabletwin.sources.payments import write_payment_csv
 from tabletwin.sources.tables import read_table
 
 
-def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """The typed payments of all raw CSV lines; bad lines go to quarantine with a reason."""
-    folder = new_folder(spark, "ingest")
+    folder = output_folder(spark, folder, "ingest")
     lines = read_table(spark, data_dir, "csv_lines")
     return csv_lines.ingest(lines, f"{folder}/payments", f"{folder}/quarantine")
 
@@ -26,7 +26,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.infer_column_types(read_table(spark, data_dir, "csv_lines"))
 
 
-def synthetic_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def synthetic_csv_export(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """The synthetic rows, written as CSV in a folder per run and read back without loss."""
     synthetic = read_table(spark, data_dir, "synth_txns")
-    return write_payment_csv(synthetic, new_folder(spark, "export"), [RUN_ID])
+    return write_payment_csv(synthetic, f"{output_folder(spark, folder, 'export')}/runs", [RUN_ID])

@@ -5,29 +5,33 @@ Given the `folder` of an earlier call, a job resumes and reads only what has arr
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabletwin.layout import FEATURES, LABEL
 from tabletwin.models.classifier import Boosting
-from tabletwin.sources.folders import new_folder
+from tabletwin.operators.joins import lookup
+from tabletwin.sources.folders import output_folder
 from tabletwin.sources.tables import read_table, stream_table
-from tabletwin.streaming import monitors, serving
+from tabletwin.streaming import monitors, refresh, serving
 from tabletwin.streaming.ingest import csv_line_ingest
 
+ROWS_PER_CLASS = 5000
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """The typed payments of CSV lines that arrive in any order, each loaded once."""
-    folder = folder or new_folder(spark, "stream-ingest")
+    folder = output_folder(spark, folder, "stream-ingest")
     return csv_line_ingest(stream_table(spark, data_dir, "csv_lines"), folder).catch_up()
 
 
 def stream_class_balance(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Class counts and fraud rate per hour of payment time, late arrivals included."""
-    folder = folder or new_folder(spark, "stream-balance")
+    folder = output_folder(spark, folder, "stream-balance")
     arriving = stream_table(spark, data_dir, "real_txns")
     return monitors.hourly_class_balance(arriving, folder).catch_up()
 
 
 def stream_summary_statistics(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Each run's summary statistics beside the real ones, kept while its rows are delivered."""
-    folder = folder or new_folder(spark, "stream-summary")
+    folder = output_folder(spark, folder, "stream-summary")
     arriving = stream_table(spark, data_dir, "synth_txns")
     real = read_table(spark, data_dir, "real_txns")
     return monitors.run_summaries(arriving, real, folder).catch_up()
@@ -35,14 +39,14 @@ def stream_summary_statistics(spark: SparkSession, data_dir: str, *, folder: str
 
 def stream_model_metrics(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Each classifier's confusion counts and F1, kept while its scores are logged."""
-    folder = folder or new_folder(spark, "stream-metrics")
+    folder = output_folder(spark, folder, "stream-metrics")
     log = stream_table(spark, data_dir, "holdout_scores")
     return monitors.classifier_metrics(log, folder).catch_up().drop("trained_on_digest")
 
 
 def stream_shape_drift(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Day by day, whether arriving payments still look like the synthetic table."""
-    folder = folder or new_folder(spark, "stream-drift")
+    folder = output_folder(spark, folder, "stream-drift")
     arriving = stream_table(spark, data_dir, "real_txns")
     synthetic = read_table(spark, data_dir, "synth_txns")
     return monitors.daily_shape_drift(arriving, synthetic, folder).catch_up()
@@ -52,7 +56,7 @@ def stream_fraud_scoring(
     spark: SparkSession, data_dir: str, *, folder: str = "", settings: Boosting = Boosting()
 ) -> DataFrame:
     """Arriving payments, scored by a classifier that has seen synthetic rows only."""
-    folder = folder or new_folder(spark, "stream-scoring")
+    folder = output_folder(spark, folder, "stream-scoring")
     arriving = stream_table(spark, data_dir, "real_txns")
     synthetic = read_table(spark, data_dir, "synth_txns")
     return serving.fraud_scoring(arriving, synthetic, folder, settings).catch_up()
@@ -60,7 +64,16 @@ def stream_fraud_scoring(
 
 def stream_sample_requests(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """A receipt for each arriving order for synthetic rows, after filling it exactly once."""
-    folder = folder or new_folder(spark, "stream-orders")
+    folder = output_folder(spark, folder, "stream-orders")
     arriving = stream_table(spark, data_dir, "sample_requests")
     real = read_table(spark, data_dir, "real_txns")
     return serving.order_service(arriving, real, folder).catch_up().drop("reason")
+
+
+def stream_generator_refresh(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
+    """Rows of every class from a saved generator that learned from the payments as they arrived."""
+    folder = output_folder(spark, folder, "stream-refresh")
+    arriving = stream_table(spark, data_dir, "real_txns")
+    learned = refresh.generator_refresh(arriving, folder).catch_up()
+    rows = refresh.latest_generator(spark, folder).sample_each_class(ROWS_PER_CLASS)
+    return lookup(rows, learned, [LABEL]).select(LABEL, "sample_no", "n_learned", *FEATURES)

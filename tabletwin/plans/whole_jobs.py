@@ -1,41 +1,59 @@
-"""The complete jobs, run on the payment tables of a data folder."""
+"""The complete jobs, run on the tables of a data folder.
+
+Each writes under the `folder` that it is given, replacing its earlier output there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabletwin.jobs.end_to_end import EndToEnd
 from tabletwin.jobs.evaluate import evaluate
 from tabletwin.jobs.train import train_and_generate
 from tabletwin.jobs.visualize import visualize
 from tabletwin.models.classifier import Boosting
-from tabletwin.sources.folders import new_folder
+from tabletwin.sources.folders import output_folder
+from tabletwin.sources.labelled import Roles
 from tabletwin.sources.tables import table_path
 
+ONLINE_PAYMENTS = Roles(target="is_online", positive="true", ignored=("auth_id", "memo"))
+
 
-def train_generate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_generate_job(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """The 50,000 synthetic rows that the training job writes."""
-    real, folder = table_path(data_dir, "real_txns"), new_folder(spark, "train")
+    real, folder = table_path(data_dir, "real_txns"), output_folder(spark, folder, "train")
     return train_and_generate(
         spark, real, f"{folder}/generator", f"{folder}/synthetic", f"{folder}/reports"
     )
 
 
 def evaluate_job(
-    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, *, folder: str = "", settings: Boosting = Boosting()
 ) -> DataFrame:
     """The evaluation job's verdict on all synthetic payments."""
     real, synthetic = table_path(data_dir, "real_txns"), table_path(data_dir, "synth_txns")
-    return evaluate(spark, real, synthetic, new_folder(spark, "evaluate"), settings)
+    return evaluate(spark, real, synthetic, output_folder(spark, folder, "evaluate"), settings)
 
 
-def visualize_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def visualize_job(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """The real and synthetic curves that the comparison job writes for its five columns."""
     real, synthetic = table_path(data_dir, "real_txns"), table_path(data_dir, "synth_txns")
-    return visualize(spark, real, synthetic, new_folder(spark, "visualize"))
+    return visualize(spark, real, synthetic, output_folder(spark, folder, "visualize"))
 
 
 def end_to_end_job(
-    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, *, folder: str = "", settings: Boosting = Boosting()
 ) -> DataFrame:
     """The summary of training on the real payments, then evaluating and comparing the result."""
-    real, folder = table_path(data_dir, "real_txns"), new_folder(spark, "end-to-end")
+    real, folder = table_path(data_dir, "real_txns"), output_folder(spark, folder, "end-to-end")
     return EndToEnd(spark, real, folder, settings=settings).run()
+
+
+def any_table_job(
+    spark: SparkSession, data_dir: str, *, folder: str = "", settings: Boosting = Boosting()
+) -> DataFrame:
+    """The same for the authorisations of mixed types, with online payments as the class to find."""
+    real, folder = table_path(data_dir, "real_auths"), output_folder(spark, folder, "any-table")
+    job = EndToEnd(spark, real, folder, settings=settings, roles=ONLINE_PAYMENTS)
+    summary = job.run()
+    twin_columns = F.lit(",".join(job.twin_columns())).alias("twin_columns")
+    return summary.select(*summary.columns[:3], twin_columns, *summary.columns[3:])

@@ -11,7 +11,7 @@ from tabletwin.functions.values import text_array
 from tabletwin.layout import CSV_HEADER, FEATURES, FRAUD, LABEL, LEGITIMATE
 from tabletwin.operators.joins import lookup
 from tabletwin.session import cached, concurrently
-from tabletwin.sources.payments import MISSING_MARKERS
+from tabletwin.sources.csv_tables import MISSING_MARKERS
 from tabletwin.sources.tables import PAYMENT_SCHEMA
 
 LINE_KEY = ["file_id", "line_no"]

@@ -1,11 +1,15 @@
 """The folder that all executors share, and paths on any file system that Spark can reach."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+logger = logging.getLogger(__name__)
 
 _WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.*.crc}"
 
@@ -31,6 +35,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tabletwin/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, folder: str, purpose: str) -> str:
+    """The folder that the caller named, or else a new one whose path is logged."""
+    if not folder:
+        folder = new_folder(spark, purpose)
+        logger.warning("No folder was named, so the output goes to %s", folder)
+    return folder
+
+
+def table_folder(spark: SparkSession, folder: str, purpose: str) -> str:
+    """An `output_folder` that one table will replace, and that may hold only earlier output."""
+    folder = output_folder(spark, folder, purpose)
+    require_replaceable(spark, [folder], kept=[])
+    return folder
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, where it survives lost executors."""
     shared_folder(df.sparkSession)
@@ -53,6 +72,20 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the folders that match a pattern and that Spark finished writing."""
+    file_system, path = locate(spark, f"{pattern}/_SUCCESS")
+    return [found.getPath().getParent().getName() for found in file_system.globStatus(path) or []]
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and times of the files at a path; their contents are not read."""
+    if not exists(spark, path):
+        return None
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def require_replaceable(spark: SparkSession, outputs: Sequence[str], kept: Sequence[str]) -> None:
     """Refuse output folders that hold anything but earlier output, or another of a job's paths."""
     paths = [*outputs, *kept]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabletwin.session import concurrently
-from tabletwin.sources.folders import exists
+from tabletwin.sources.folders import exists, new_folder
 from tabletwin.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -35,6 +35,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """The table, written once with a folder per key, so that a filter on it reads no other rows."""
+    path = new_folder(df.sparkSession, f"by-{key}")
+    df.write.parquet(path, partitionBy=key)
+    return read_if_written(df.sparkSession, path, df.schema)
+
+
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The given columns of a Parquet table; no rows until something has been written to it."""
     empty = literal_table(spark, [], schema)

@@ -1,21 +1,14 @@
-"""Payment tables as jobs exchange them: CSV with a header, or Parquet."""
+"""Payment tables, whose features are all numbers, as jobs exchange them."""
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from tabletwin.functions.values import finite_columns
-from tabletwin.layout import CSV_TITLES, LABEL, REAL, ROW_ID, SYNTHETIC, csv_title, features_in
-from tabletwin.operators.pair import TablePair
-from tabletwin.sources.folders import exists, new_folder
-from tabletwin.sources.outputs import write_table
-
-logger = logging.getLogger(__name__)
-
-# Spellings of "no value" in CSV fields, in lower case.
-MISSING_MARKERS = ("", "na", "n/a", "nan", "null", "none")
+from tabletwin.layout import LABEL, csv_title, features_in
+from tabletwin.sources.csv_tables import write_csv
+from tabletwin.sources.labelled import LabelledTable
 
 
 def write_payment_csv(payments: DataFrame, path: str, folder_per: Sequence[str] = ()) -> DataFrame:
@@ -23,67 +16,16 @@ def write_payment_csv(payments: DataFrame, path: str, folder_per: Sequence[str]
 
     Earlier output is replaced, no id is written, and missing values become empty fields.
     """
-    features = features_in(payments.columns)
-    titles = [*folder_per, *map(csv_title, [*features, LABEL])]
-    rows = payments.select(*folder_per, *finite_columns(features), LABEL).toDF(*titles)
-    rows.write.partitionBy(*folder_per).csv(path, mode="overwrite", header=True)
-    reader = payments.sparkSession.read.schema(rows.schema)
-    written = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
-    return written.select(titles).toDF(*folder_per, *features, LABEL)
-
-
-def load_payments(spark: SparkSession, path: str, role: str = "input") -> DataFrame:
-    """A job's input as `row_id`, the features that it has, and the label.
-
-    A path that ends in `.parquet` or holds such files is Parquet; anything else is CSV with a
-    header. Input without row ids is numbered and written to the shared folder once, which
-    keeps the ids stable across retries and spares later passes from parsing the text again.
-    """
-    if not exists(spark, path):
-        raise FileNotFoundError(f"The {role} table was not found at {path}")
-    is_parquet = path.rstrip("/").endswith(".parquet") or exists(spark, f"{path}/*.parquet")
-    table = spark.read.parquet(path) if is_parquet else _read_foreign_csv(spark, path)
-    features = features_in(table.columns)
-    if not features or LABEL not in table.columns:
-        raise ValueError(f"The {role} table at {path} needs a class and at least one feature")
-    if unused := [name for name in table.columns if name not in (ROW_ID, *features, LABEL)]:
-        logger.info("Ignoring these columns of the %s table: %s", role, ", ".join(unused))
-
-    typed = [*(f"double({name}) AS {name}" for name in features), f"int({LABEL}) AS {LABEL}"]
-    if ROW_ID in table.columns:
-        return table.selectExpr(ROW_ID, *typed)
-    numbered = table.selectExpr(f"monotonically_increasing_id() AS {ROW_ID}", *typed)
-    return write_table(numbered, new_folder(spark, f"staged-{role}"))
-
-
-def load_pair(spark: SparkSession, real_path: str, synthetic_path: str) -> TablePair:
-    """Both inputs of a comparison; the synthetic one must have all the real one's features."""
-    real = load_payments(spark, real_path, REAL)
-    synthetic = load_payments(spark, synthetic_path, SYNTHETIC)
-    if lacking := [name for name in real.columns if name not in synthetic.columns]:
-        raise ValueError(f"The synthetic table at {synthetic_path} lacks {', '.join(lacking)}")
-    return TablePair(real, synthetic.select(real.columns))
-
-
-def _read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV from any tool: columns in any order, any missing marker. Junk stops the job.
-
-    Only the header is read ahead; no type is inferred from the data.
-    """
-    options = {"header": True, "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
-    header = spark.read.csv(path, **options).schema
-    text = spark.read.csv(path, header, enforceSchema=False, mode="FAILFAST", **options)
-    candidates = {*CSV_TITLES, *features_in([title.lower() for title in header.names])}
-    names = {csv_title(name): name for name in candidates if csv_title(name) in header.names}
-    numbers = text.withColumns({title: _number(title) for title in names})
-    return numbers.withColumnsRenamed(names).drop(ROW_ID)
-
-
-def _number(title: str) -> Column:
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    complaint = f"raise_error(concat('{title} is not a number: ', {title}))"
-    parsed = f"coalesce(try_cast({title} AS double), {complaint})"
-    if title == CSV_TITLES[LABEL]:
-        complaint = f"raise_error(concat('{title} is not a whole number: ', {title}))"
-        parsed = f"if({parsed} % 1 = 0, {parsed}, {complaint})"
-    return F.expr(f"CASE WHEN lower({title}) NOT IN ({markers}) THEN {parsed} END")
+    rows = payments.select(*folder_per, *finite_columns(features_in(payments.columns)), LABEL)
+    titled = rows.toDF(*map(csv_title, rows.columns))
+    return write_csv(titled, path, folder_per).toDF(*rows.columns)
+
+
+def payments_of(table: LabelledTable) -> DataFrame:
+    """The rows of a table for work that takes only numbers; no other column is dropped silently."""
+    if table.target != LABEL:
+        raise ValueError(f"This takes only a target called {csv_title(LABEL)} or {LABEL}.")
+    others = [one.name for one in table.rows.schema if not isinstance(one.dataType, NumericType)]
+    if others:
+        raise ValueError(f"This takes only numbers; ignore the columns {', '.join(others)}.")
+    return table.rows

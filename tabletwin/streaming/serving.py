@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tabletwin.layout import AMOUNT, ROW_ID
 from tabletwin.models.classifier import Boosting, FraudClassifier
-from tabletwin.models.generator import CopulaGenerator
-from tabletwin.models.orders import amount_counts, fill_orders, match_orders, order_statuses
+from tabletwin.models.orders import OrderGenerator, order_statuses
 from tabletwin.sources.folders import is_complete
 from tabletwin.sources.outputs import write_table
 from tabletwin.streaming.job import (
@@ -42,17 +41,15 @@ def fraud_scoring(
 def order_service(orders: DataFrame, real: DataFrame, folder: str) -> StreamJob:
     """Fill each arriving order once: its rows go to `rows`, and a receipt to the result table."""
     spark = orders.sparkSession
-    generator_path, amounts_path = f"{folder}/generator", f"{folder}/amounts"
-    if not is_complete(spark, amounts_path):
-        CopulaGenerator.fit(real).save(spark, generator_path)
-        amount_counts(real).write.parquet(amounts_path, mode="overwrite")
-    generator = CopulaGenerator.load(spark, generator_path)
-    amounts = spark.read.parquet(amounts_path)
+    generator_path = f"{folder}/generator"
+    if not is_complete(spark, generator_path):
+        OrderGenerator.fit(real).save(spark, generator_path)
+    generator = OrderGenerator.load(spark, generator_path)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        matched = match_orders(batch, amounts, list(generator.class_sizes))
+        matched = generator.match(batch)
         rows_path = batch_path(f"{folder}/rows", batch_id)
-        written = write_table(fill_orders(generator, matched), rows_path)
+        written = write_table(generator.fill(matched), rows_path)
         delivered = written.groupBy("request_id").agg(
             F.count("*").alias("n_delivered"),
             F.min(AMOUNT).alias("lowest_amount"),

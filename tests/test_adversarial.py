@@ -32,6 +32,22 @@ def test_retraining_stops_at_the_first_acceptable_attempt(result, folder):
     assert all(attempt.overall_score < 0.7 and not attempt.is_kept for attempt in earlier)
 
 
+def test_retraining_goes_on_until_it_reaches_a_target_that_it_first_missed(spark, sample, tmp_path):
+    real = spark.read.parquet(sample.file("coupled_txns"))
+    attempts = retrain(real, str(tmp_path / "model"), schedule=(1, 150, 400), n_rows=3000).collect()
+    assert attempts[0].overall_score < 0.7 <= attempts[-1].overall_score
+    assert [attempt.is_kept for attempt in attempts] == [False] * (len(attempts) - 1) + [True]
+
+
+def test_losses_do_not_depend_on_the_size_of_the_cluster(spark, awkward, monkeypatch):
+    real, settings = read_table(spark, awkward.path, "real_txns"), Training(4, shard_rows=300)
+    narrow, losses = real.select("row_id", "v1", "v2", LABEL), []
+    for n_cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        losses.append(AdversarialGenerator.fit(narrow, settings).losses)
+    np.testing.assert_allclose(*losses, rtol=1e-6)
+
+
 def test_an_unreachable_target_keeps_the_best_attempt(spark, awkward, tmp_path):
     real, path = read_table(spark, awkward.path, "real_txns"), str(tmp_path / "model")
     attempts = retrain(real, path, target_score=1.0, schedule=(1, 3), n_rows=500).collect()

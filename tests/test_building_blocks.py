@@ -11,8 +11,8 @@ from tabletwin.functions.ratings import RATINGS, joint_status, quality_tier, ret
 from tabletwin.functions.space import Space
 from tabletwin.functions.values import as_number, from_number
 from tabletwin.layout import AMOUNT, CSV_HEADER, LABEL, ROW_ID
+from tabletwin.models.adversarial import AdversarialGenerator
 from tabletwin.models.classifier import FraudClassifier
-from tabletwin.models.generator import CopulaGenerator
 from tabletwin.models.mixed import generate_like
 from tabletwin.models.modes import with_mode, with_value
 from tabletwin.operators.moments import summary_table, top_columns
@@ -23,7 +23,8 @@ from tabletwin.operators.split import held_out_counts
 from tabletwin.plans.distributions import AMOUNT_MODES
 from tabletwin.plans.inputs import AUTHORISATION_TYPES
 from tabletwin.sources.csv_lines import ingest
-from tabletwin.sources.payments import load_payments, write_payment_csv
+from tabletwin.sources.labelled import Roles, load_table, write_titled_csv
+from tabletwin.sources.payments import write_payment_csv
 from tabletwin.sources.tables import literal_table, read_table
 
 EXCELLENT, GOOD, ACCEPTABLE, POOR = RATINGS
@@ -132,10 +133,10 @@ def test_a_classifier_that_saw_one_class_predicts_it(spark, awkward, label):
     assert scored.select("predicted").distinct().collect() == [(label,)]
 
 
-def test_a_label_with_a_value_per_row_is_refused(spark, awkward):
+def test_the_network_refuses_a_label_with_a_value_per_row(spark, awkward):
     real = read_table(spark, awkward.path, "real_txns").withColumn(LABEL, F.hash(ROW_ID))
-    with pytest.raises(ValueError, match="not a class label"):
-        CopulaGenerator.fit(real)
+    with pytest.raises(ValueError, match="need the copula generator"):
+        AdversarialGenerator.fit(real.select("v1", LABEL))
 
 
 def test_rejected_lines_keep_their_text_and_a_reason(spark, tmp_path):
@@ -159,10 +160,22 @@ def test_csv_output_keeps_every_bit_of_a_number(spark, tmp_path):
     assert [row.amount.hex() for row in written] == [number.hex() for number in numbers]
 
 
+def test_csv_of_mixed_types_comes_back_with_its_types_and_exact_text(spark, tmp_path):
+    moment, day = datetime.datetime(2024, 3, 10, 2, 30, 0, 1), datetime.date(1969, 12, 31)
+    texts = ["", " padded ", "NA", 'a "note",\non two\\lines', None]
+    rows = [(n, text, moment, day, n / 4, n % 2 == 0) for n, text in enumerate(texts)]
+    rows.append((9, "last", None, None, None, None))
+    schema = "code bigint, note string, at timestamp_ntz, on date, share double, flag boolean"
+    table = literal_table(spark, rows, schema)
+    assert sorted(write_titled_csv(table, f"{tmp_path}/out").collect()) == rows
+    loaded = load_table(spark, f"{tmp_path}/out", roles=Roles("flag")).rows.drop(ROW_ID)
+    assert loaded.dtypes == table.dtypes and sorted(loaded.collect()) == rows
+
+
 def test_csv_input_may_have_quotes_and_any_missing_marker(spark, tmp_path):
     header = ",".join(f'"{name}"' for name in CSV_HEADER)
     (tmp_path / "in.csv").write_text(f'{header}\r\n1e2, n/a ,NULL,{"0," * 27}"1.0"\r\n')
-    (row,) = load_payments(spark, str(tmp_path / "in.csv")).collect()
+    (row,) = load_table(spark, str(tmp_path / "in.csv")).rows.collect()
     assert (row.time_s, row.v1, row.v2, row.class_label) == (100, None, None, 1)
 
 
@@ -178,4 +191,4 @@ def test_csv_input_may_have_quotes_and_any_missing_marker(spark, tmp_path):
 def test_unreadable_csv_input_stops_the_job(spark, tmp_path, text, message):
     (tmp_path / "in.csv").write_text(text)
     with pytest.raises(Exception, match=message):
-        load_payments(spark, str(tmp_path / "in.csv"))
+        load_table(spark, str(tmp_path / "in.csv"))

@@ -155,6 +155,10 @@ def test_the_default_generator_does_not_reveal_its_members(result, folder):
         everyone = populations.loc["All"]
         assert everyone.n_members == n_labelled - everyone.n_non_members == n_labelled // 2
         assert not folder.is_typical or everyone.attack_auc == pytest.approx(0.5, abs=0.05)
+    if folder.is_typical:
+        frauds = populations.loc["Fraud"]
+        assert frauds.auc_low < frauds.attack_auc < frauds.auc_high
+        assert frauds.is_leaking == (frauds.auc_low > 0.5) and frauds.attack_auc < 0.7
 
 
 @runs(whole_jobs.evaluate_job, settings=FEW_TREES)
@@ -175,6 +179,24 @@ def test_evaluation_joins_quality_and_retention(result, folder):
     assert row.status == ("NEEDS IMPROVEMENT", "ACCEPTABLE", "GOOD", "EXCELLENT")[n_bounds_reached]
 
 
+@pytest.mark.folders(SAMPLE)
+@runs(whole_jobs.evaluate_job)
+def test_both_classifiers_find_fraud_at_the_full_settings(result, folder):
+    assert min(result["synthetic_f1"][0].as_py(), result["real_f1"][0].as_py()) >= 0.5
+
+
+@pytest.mark.folders(SAMPLE, "scant")
+@runs(whole_jobs.any_table_job, settings=FEW_TREES)
+def test_a_twin_of_mixed_types_keeps_every_column_and_is_useful(result, folder):
+    (row,), real = result.to_pandas().itertuples(), folder.table("real_auths")
+    assert (row.n_real, row.n_synthetic) == (len(real), 50_000)
+    assert row.n_test == math.ceil(real.is_online.count() / 4)
+    assert row.twin_columns.split(",") == list(real.columns.drop(["auth_id", "memo"]))
+    if folder.is_typical:
+        assert row.plotted_columns == "amount,credit_limit"
+        assert row.quality_score >= 0.85 and min(row.synthetic_f1, row.real_f1) >= 0.7
+
+
 @pytest.mark.folders(SAMPLE, "scant")
 @runs(whole_jobs.end_to_end_job, settings=FEW_TREES)
 def test_a_twin_made_from_end_to_end_is_faithful_and_useful(result, folder):

@@ -65,6 +65,7 @@ STATEMENTS = {
     score_log.final_assessment_by_run: score_log_sql.FINAL_ASSESSMENT_BY_RUN,
     disclosure.exact_copy_rate: disclosure_sql.EXACT_COPY_RATE,
     disclosure.release_synthetic: disclosure_sql.RELEASE_VERDICTS,
+    disclosure.attribute_inference_risk: disclosure_sql.ATTRIBUTE_GUESSES,
     streams.stream_csv_ingest: exchange_sql.CSV_INGEST,
     streams.stream_class_balance: streams_sql.HOURLY_CLASS_BALANCE,
     streams.stream_summary_statistics: streams_sql.RUN_SUMMARIES,

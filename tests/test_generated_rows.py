@@ -165,3 +165,46 @@ def test_mixed_types_keep_their_distributions_and_relations(result, folder):
     assert not abs(gap.iloc[0, 1]) > 2 * allowed
     n_copies = records(rows, rows.columns).isin(set(records(real, rows.columns))).sum()
     assert n_copies <= 0.01 * len(rows)
+
+
+@runs(generation.mixed_generator_save_sample)
+def test_a_saved_mixed_generator_keeps_amounts_within_categories(result, folder):
+    real, rows = folder.table("real_auths"), result.to_pandas()
+    sampled, frauds = (rows[rows.request == request] for request in ("any", "fraud"))
+    assert_numbered(sampled.sample_no, 50_000 if len(real) else 0)
+    assert_numbered(frauds.sample_no, 500 if (real[LABEL] == 1).any() else 0)
+    groups = [(frauds, real[real[LABEL] == 1], 2)] + [
+        (sampled[sampled[name] == value], own, 4)
+        for name in ("installments", "merchant_category")
+        for value, own in real.groupby(name)
+    ]
+    for made, own, noise in groups:
+        n_compared = max(min(made.amount.count(), own.amount.count()), 1)
+        assert not ks_distance(made.amount, own.amount) > 0.05 + noise / n_compared**0.5
+    merchant = ["merchant_name", "merchant_category"]
+    assert set(records(sampled, merchant)) == set(records(real, merchant))
+
+
+@pytest.mark.folders(SAMPLE)
+@runs(generation.generate_by_detected_types)
+def test_detected_types_and_precision_decide_the_values(result, folder):
+    real, rows = folder.table("lineitem"), result.to_pandas()
+    assert_numbered(rows.pop("sample_no"), len(real))
+    for name in ("l_linenumber", "l_returnflag", "l_linestatus"):
+        assert total_variation(rows[[name]], real[[name]]) == pytest.approx(0)
+    precisions = {"l_quantity": 0, "l_extendedprice": 2, "l_discount": 2, "l_tax": 2}
+    pd.testing.assert_frame_equal(rows, rows.round(precisions), check_exact=True)
+    assert rows.l_shipdate.equals(rows.l_shipdate.dt.floor("D"))
+    for name in (*precisions, "l_shipdate"):
+        assert rows[name].dropna().between(real[name].min(), real[name].max()).all()
+        assert ks_distance(rows[name], real[name]) < 0.03
+    assert records(rows, rows.columns).isin(set(records(real, rows.columns))).mean() < 0.01
+
+
+@runs(streams.stream_generator_refresh)
+def test_a_generator_that_learned_from_a_stream_imitates_every_class(result, folder):
+    real, rows = folder.table("real_txns"), result.to_pandas()
+    assert dict(zip(rows[LABEL], rows.n_learned)) == real[LABEL].value_counts().to_dict()
+    for _, own in rows.groupby(LABEL):
+        assert_numbered(own.sample_no, 5000)
+    assert_classes_imitated(rows, real)

@@ -6,7 +6,10 @@ import pytest
 from tabletwin.cli import main
 from tabletwin.jobs import end_to_end
 from tabletwin.layout import CSV_HEADER, PAYMENT_COLUMNS
+from tabletwin.models.adversarial import Training
+from tabletwin.models.classifier import Boosting
 from tabletwin.plans.disclosure_sql import RELEASE_VERDICTS
+from tabletwin.sources.labelled import Roles
 from tabletwin.sources.outputs import SUMMARY_HEADER
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -129,14 +132,51 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(awkward, tmp_pa
     assert redone == ["evaluate", "visualize"]
 
 
+def test_changed_settings_or_input_make_only_their_stages_out_of_date(spark, tmp_path, monkeypatch):
+    (tmp_path / "in.csv").write_text("V1,Class\n1,0\n")
+
+    def finished(**settings):
+        job = end_to_end.EndToEnd(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", **settings)
+        return list(filter(job.is_finished, end_to_end.STAGES))
+
+    monkeypatch.setattr(end_to_end, "_MAIN_OUTPUTS", dict.fromkeys(end_to_end.STAGES, ()))
+    for stage, work in zip(end_to_end.STAGES, ("train_and_generate", "evaluate", "visualize")):
+        monkeypatch.setattr(end_to_end, work, lambda *_, **__: None)
+        end_to_end.EndToEnd(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out").run_stage(stage)
+    assert finished() == ["train", "evaluate", "visualize"]
+    assert finished(settings=Boosting(n_trees=3)) == ["train", "visualize"]
+    assert finished(adversarial=Training()) == finished(roles=Roles(ignored=("V1",))) == []
+    (tmp_path / "in.csv").write_text("V1,Class\n1,0\n2,1\n")
+    assert finished() == []
+
+
 @pytest.mark.parametrize("method", ["copula", "adversarial"])
 def test_jobs_take_whichever_features_the_table_has(awkward, tmp_path, method):
     narrow = awkward.table("real_txns")[["v1", "v2", "issuer_id", "class_label"]]
-    narrow.set_axis(["V40", "V2", "bank no.", "Class"], axis=1).to_csv(tmp_path / "in.csv")
-    options = {"rows": 300, "trees": 1, "method": method, "epochs": 1}
+    titles = ["V40", "V2", "bank no.", "Class"]
+    narrow.set_axis(titles, axis=1).to_csv(tmp_path / "in.csv", index_label="line")
+    options = {"rows": 300, "trees": 1, "method": method, "epochs": 1, "ignore": "line"}
     assert run("run", real=tmp_path / "in.csv", output=tmp_path / "out", **options) == 0
-    assert list(read_csv(tmp_path / "out" / "synthetic").columns) == ["V2", "V40", "Class"]
-    assert read_csv(tmp_path / "out" / "summary").plotted_columns.item() in ("v2,v40", "v40,v2")
+    assert list(read_csv(tmp_path / "out" / "synthetic").columns) == titles
+    plotted = read_csv(tmp_path / "out" / "summary").plotted_columns.item()
+    assert plotted in ("v2,v40,bank_no_", "v40,v2,bank_no_")
+
+
+def test_a_table_with_its_own_target_and_text_loses_no_column(awkward, tmp_path, caplog):
+    own = awkward.table("real_auths")[["amount", "entry_mode", "auth_ts", "credit_limit"]]
+    own = own.set_axis(["Balance", "Channel", "Time", "value"], axis=1)
+    own["is_fraud"] = own.Channel.eq("web").map({True: "yes", False: "no"})
+    own.to_csv(tmp_path / "in.csv", index=False)
+    paths = {"real": tmp_path / "in.csv", "output": tmp_path / "out"}
+    assert run("run", target="fraud", **paths) == 1 and "target column fraud" in caplog.text
+    assert run("run", target="is_fraud", **paths) == 1 and "positive value" in caplog.text
+
+    assert run("run", target="is_fraud", positive="yes", rows=900, trees=1, **paths) == 0
+    summary, model = read_csv(paths["output"] / "summary"), paths["output"] / "generator"
+    assert list(read_csv(paths["output"] / "synthetic").columns) == list(own.columns)
+    assert summary.synthetic_f1.item() == 1 and summary.quality_score.item() > 0.9
+    assert run("sample", model=model, output=tmp_path / "more", rows=30, label="yes") == 0
+    assert read_csv(tmp_path / "more").Channel.tolist() == ["web"] * 30
 
 
 def test_a_lacking_synthetic_column_stops_evaluation_but_not_comparison(awkward, tmp_path, caplog):

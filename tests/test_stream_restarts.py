@@ -1,5 +1,6 @@
 """Streams that are stopped, replayed and resumed end with the same result as one batch."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -8,11 +9,14 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tabletwin.layout import CSV_HEADER, LABEL
 from tabletwin.models.classifier import FraudClassifier
 from tabletwin.plans import exchange_sql, streams_sql
 from tabletwin.sources.tables import read_table, stream_table, table_path
-from tabletwin.streaming import monitors, serving
+from tabletwin.streaming import ingest, monitors, refresh, serving
 from tabletwin.streaming.ingest import csv_line_ingest
+from tests import made_up
+from tests.brute_force import assert_same_dependence, assert_same_shapes
 from tests.support import FEW_TREES, assert_same_rows
 
 
@@ -59,6 +63,47 @@ def test_lines_wait_for_a_late_header(interrupted, awkward, job_folder):
     assert set(quarantine.reason) == {"bad_header", "field_count", "bad_number", "bad_label"}
 
 
+def test_a_batch_reads_no_more_as_the_stream_grows(spark, tmp_path, job_folder, monkeypatch):
+    """Each of twenty batches brings three lines of one file and the header of the file before."""
+    arrivals = Path(table_path(str(tmp_path), "csv_lines"))
+    arrivals.mkdir()
+    for batch in range(20):
+        texts = [",".join(CSV_HEADER), *["1," * 30 + "0"] * 3]
+        lines = made_up.table(
+            "csv_lines", file_id=[batch - 1, *[batch] * 3], line_no=range(1, 5), line_text=texts
+        )
+        pq.write_table(lines, arrivals / f"{batch}.parquet")
+        os.utime(arrivals / f"{batch}.parquet", (1e9 + batch, 1e9 + batch))
+    n_read, release = [], ingest.lookup
+
+    def counting(waiting, *arguments):
+        n_read.append(waiting.count())
+        return release(waiting, *arguments)
+
+    monkeypatch.setattr(ingest, "lookup", counting)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    arriving = stream_table(session, str(tmp_path), "csv_lines", max_files_per_batch=1)
+    assert csv_line_ingest(arriving, str(job_folder)).catch_up().count() == 3 * 19
+    assert n_read == [3] * 19
+
+
+def test_a_refreshed_generator_weighs_early_and_late_rows_alike(
+    interrupted, spark, awkward, job_folder
+):
+    def is_early(payments):
+        return pc.fill_null(pc.less(payments["v1"], 0), False)
+
+    learned = interrupted("real_txns", refresh.generator_refresh, is_early)
+    real = awkward.table("real_txns")
+    assert dict(learned.collect()) == real[LABEL].value_counts().to_dict()
+    (job_folder / "generator" / "batch_id=2").mkdir()
+    generator = refresh.latest_generator(spark, str(job_folder))
+    rows = generator.sample_classes(spark, {0: 3000}).toPandas()
+    assert_same_shapes(rows, real[real[LABEL] == 0])
+    assert_same_dependence(rows, real[real[LABEL] == 0])
+
+
 def test_class_balance(interrupted, awkward):
     result = interrupted("real_txns", monitors.hourly_class_balance)
     assert_same_rows(result.toArrow(), awkward.sql(streams_sql.HOURLY_CLASS_BALANCE))

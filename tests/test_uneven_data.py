@@ -1,5 +1,6 @@
 """The paths that only large or skewed tables take, forced on small ones, and their plans."""
 
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -11,8 +12,7 @@ from tabletwin.experiments.membership import attack
 from tabletwin.layout import AMOUNT, LABEL, ROW_ID
 from tabletwin.models.baseline import independent_draws
 from tabletwin.models.generator import CopulaGenerator
-from tabletwin.models.labels import numbered_labels
-from tabletwin.operators import correlation, joins, knots, neighbours
+from tabletwin.operators import correlation, joins, neighbours, summaries
 from tabletwin.operators.buckets import Buckets
 from tabletwin.operators.metrics import roc_auc
 from tabletwin.operators.moments import collect_moments
@@ -20,7 +20,7 @@ from tabletwin.operators.pair import TablePair
 from tabletwin.operators.ranks import mid_ranks, with_running_total
 from tabletwin.operators.reshape import repeat_rows
 from tabletwin.operators.shapes import ks_scores
-from tabletwin.operators.split import with_random_split, with_stratified_split
+from tabletwin.operators.split import with_random_split, with_split_within, with_stratified_split
 from tabletwin.plans import fidelity, profiling, score_log, training
 from tabletwin.sources.tables import read_table
 from tests import brute_force
@@ -57,6 +57,12 @@ def test_facts_too_many_to_broadcast_are_joined_with_salt(spark, skewed, how, mo
     assert_same_rows(joined.toArrow(), skewed.join(facts, "grp", how).toArrow())
 
 
+def test_only_the_facts_of_common_keys_are_copied(spark, skewed, capsys):
+    facts = spark.range(30_000).selectExpr("id", "id AS grp", "id * 10 AS fact")
+    assert "Generate" in plan_of(joins.spread_join(skewed, facts.drop("id"), ["grp"]), capsys)
+    assert "Generate" not in plan_of(joins.spread_join(skewed, facts.drop("grp"), ["id"]), capsys)
+
+
 def test_a_frequent_value_has_a_bucket_to_itself_and_other_buckets_are_small(skewed):
     counts = Buckets.fine(skewed, ["x", "y"]).count(skewed).toPandas()
     assert counts[counts.bucket % 2 == 1].n.max() >= 10_000
@@ -88,18 +94,21 @@ def test_correlations_are_pooled_exactly_over_chunks_and_tasks(spark, monkeypatc
     }
 
 
-def test_merged_knots_are_repeatable_and_precise_far_into_the_tails(spark, monkeypatch):
-    monkeypatch.setattr(knots, "PARTITIONS_PER_LANE", 4)
+def test_merged_summaries_are_repeatable_and_precise_far_into_the_tails(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "PARTITIONS_PER_LANE", 4)
     rows = spark.range(300_000, numPartitions=10).selectExpr(
-        "0 AS grp", "if(id < 40000, NULL, exp(3 * randn(1) + id / 1e5)) AS x"
+        "0 AS grp", "if(id < 40000, NULL, exp(3 * randn(1) + id / 1e5)) AS x", "id"
     )
-    first, second = (knots.column_knots(rows, ["x"], ["grp"]).first() for _ in range(2))
-    values = np.sort(rows.toPandas().x.dropna())
-    assert first == second and (first.n_rows, first.n_values) == (300_000, 260_000)
-    assert (first.knots[0], first.knots[-1]) == (values[0], values[-1])
-    errors = np.abs(np.searchsorted(values, first.knots, "right") - knots.KNOT_LEVELS * len(values))
-    n_beyond = np.minimum(knots.KNOT_LEVELS, 1 - knots.KNOT_LEVELS) * len(values)
+    first, second = (summaries.summarise(rows, ["x", "id"], ["grp"]).toArrow() for _ in range(2))
+    summary, table = summaries.Summary.read(first, 0), rows.toPandas()
+    values, knots, levels = np.sort(table.x.dropna()), summary.knots[0], summaries.KNOT_LEVELS
+    assert first["points"] == second["points"]
+    assert (summary.n_rows, summary.n_values[0]) == (300_000, 260_000)
+    assert (knots[0], knots[-1]) == (values[0], values[-1])
+    errors = np.abs(np.searchsorted(values, knots, "right") - levels * len(values))
+    n_beyond = np.minimum(levels, 1 - levels) * len(values)
     assert (errors <= 2 + 0.03 * n_beyond).all() and errors.max() < 0.005 * len(values)
+    assert summary.correlation[0, 1] == pytest.approx(table.corr("spearman").x["id"], abs=0.03)
 
 
 def test_mid_ranks_keep_rows_together(skewed):
@@ -114,6 +123,11 @@ def test_running_totals_continue_across_partitions(skewed):
     assert list(rows.running_total) == list(rows.groupby("grp").id.cumsum())
 
 
+def test_running_totals_do_not_shuffle_the_ranged_rows_again(skewed, capsys):
+    totals = with_running_total(skewed, "id", ["y"], ["grp"])
+    assert "hashpartitioning" not in plan_of(totals, capsys)
+
+
 def test_roc_auc_counts_ties_half(skewed):
     rows = skewed.where("id < 3000").withColumn("is_positive", F.expr("x + ln(y) > 1"))
     table = rows.toPandas()
@@ -156,10 +170,10 @@ def test_random_results_do_not_depend_on_how_rows_are_stored(spark, awkward):
     ):
         assert_same_rows(make(shuffled).toArrow(), make(real).toArrow())
 
-    generator, wanted = CopulaGenerator.fit(real), numbered_labels(spark, {0: 300, 1: 50})
+    generator = CopulaGenerator.fit(real)
     first, second = (
-        generator.generate(df, ["sample_no"]).toArrow().sort_by("sample_no")
-        for df in (wanted, wanted.repartition(5))
+        replace(generator, cells=cells).sample(spark, 350).toArrow().sort_by("sample_no")
+        for cells in (generator.cells, generator.cells.repartition(5))
     )
     assert first.equals(second)
 
@@ -176,7 +190,7 @@ def test_an_order_for_one_much_copied_payment_gets_no_copy_of_it(spark, awkward)
     [
         lambda df: mid_ranks(df, Buckets.of_size(df, ["x", "y"], 4000), ["grp"]),
         lambda df: independent_draws(df, ["x", "y"], key="id"),
-        lambda df: with_running_total(df, "id", ["y"], ["grp"]),
+        lambda df: with_running_total(df, "id", ["y"], ["grp"]).repartition("id"),
     ],
     ids=["ranks", "baseline", "running_total"],
 )
@@ -197,6 +211,12 @@ def test_a_split_of_many_rows_is_exact(spark):
     assert held_out.count() == 333_335
 
 
+def test_a_split_within_many_groups_is_exact(spark):
+    rows = spark.range(60_000).selectExpr(f"id AS {ROW_ID}", "if(id % 3 = 0, 0, id % 5003) AS grp")
+    groups = with_split_within(rows, "grp").toPandas().groupby("grp").split
+    assert (groups.agg(lambda parts: (parts == "test").sum()) == np.ceil(groups.size() / 4)).all()
+
+
 def test_a_split_refuses_repeated_keys(spark):
     with pytest.raises(ValueError, match="repeats"):
         with_random_split(spark.range(8).selectExpr(f"1 AS {ROW_ID}"))
