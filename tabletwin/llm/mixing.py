@@ -155,12 +155,15 @@ class _Unit(NamedTuple):
 
 
 def _round_up(units: DataFrame, n_leaves: int, fan_in: int) -> DataFrame:
-    """The units that get an extra copy. The residual at each root goes to the nearer side."""
-    undecided = units.select(*_Unit._fields).where("chance > 0")
+    """The units that get an extra copy. The residual at each root goes to the nearer side.
+
+    Long documents are paired first, so that this residual tends to be a short one.
+    """
+    undecided, node = units.select(*_Unit._fields).where("chance > 0"), ("tree", "node")
     chosen: list[DataFrame] = []
     while True:
         level = len(chosen)
-        nodes = undecided.repartition("tree", "node").sortWithinPartitions("tree", "node", "unit")
+        nodes = undecided.repartition(*node).sortWithinPartitions(*node, F.desc("mass"), "unit")
         rounded = checkpoint(nodes.mapInArrow(partial(_round_nodes, level=level), nodes.schema))
         if fan_in**level >= n_leaves:
             at_roots = rounded.where("chance >= 0.5")
