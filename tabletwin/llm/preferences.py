@@ -76,15 +76,14 @@ def format_preferences(
     Turns are numbered from 0. So that no conversation is ever held whole, one with over
     `turns_per_piece` comes as several rows, whose texts continue each other in order of `piece`.
 
-    A repeated row counts once. Turns with the same number are ordered by role and text, and those
-    with a null number come first. A null role is "unknown" and a null text is empty. Rows with a
-    null `conv_id` form one conversation. Equal sides, or a lacking one, give a row that is not
-    trainable. Other columns are ignored, and two empty tables give an empty result.
+    A repeated row counts once. Turns with a null number come first. Those with the same number are
+    ordered by role and text, and are first dealt into pieces by a hash if they overfill one. A null
+    role is "unknown" and a null text is empty. Rows with a null `conv_id` form one conversation.
+    Equal sides, or a lacking one, give a row that is not trainable. Other columns are ignored, and
+    two empty tables give an empty result.
     """
-    turns = _turns(chosen, True, turns_per_piece).union(_turns(rejected, False, turns_per_piece))
-    long_pairs = turns.where("piece > 0").select("pair").distinct()
-    long_pieces = _pieces(lookup(turns, long_pairs, ["pair"], "left_semi"))
-    differing = long_pieces.where("chosen != rejected")
+    turns = _with_pieces(_turns(chosen, True).union(_turns(rejected, False)), turns_per_piece)
+    differing = _pieces(turns.where("is_long")).where("chosen != rejected")
     forks = differing.groupBy("pair").agg(F.min("piece").alias("fork"))
 
     is_past_fork = F.col("piece") > F.col("fork")
@@ -107,17 +106,38 @@ def format_preferences(
     return examples.withColumn("is_trainable", is_trainable)
 
 
-def _turns(side: DataFrame, is_chosen: bool, turns_per_piece: int) -> DataFrame:
+def _turns(side: DataFrame, is_chosen: bool) -> DataFrame:
     role = F.coalesce("role", F.lit("unknown")).alias("role")
     message = F.struct(role, F.coalesce("text", F.lit("")).alias("text")).alias("message")
     return side.select(
         F.struct("conv_id").alias("pair"),
-        F.expr(f"greatest(turn, 0) div {turns_per_piece}").alias("piece"),
         F.lit(is_chosen).alias("is_chosen"),
         F.struct("turn", message).alias("numbered"),
     )
 
 
+def _with_pieces(turns: DataFrame, turns_per_piece: int) -> DataFrame:
+    """Add each turn's `piece`, and whether its pair `is_long` enough to have several.
+
+    If ties overfill a piece, each number in that pair gets as many pieces as its own turns need.
+    """
+    numbered = turns.withColumn("number", F.greatest(F.col("numbered.turn") + 1, F.lit(0)))
+    usual = F.expr(f"greatest(number - 1, 0) div {turns_per_piece}")
+    n_needed = F.ceil(F.count("*") / (2 * turns_per_piece)).alias("n_needed")
+    usual_pieces = numbered.groupBy("pair", usual.alias("piece")).agg(n_needed)
+    several = usual_pieces.where("piece > 0 OR n_needed > 1")
+    long_pairs = several.groupBy("pair").agg(F.max("n_needed").alias("most_needed"))
+    marked = lookup(numbered, long_pairs, ["pair"], "left")
+
+    is_overfull = F.col("most_needed") > 1
+    ties = marked.where(is_overfull).groupBy("pair", "number").agg(n_needed)
+    share = F.pmod(F.xxhash64("numbered.message"), "n_needed")
+    piece = F.when(is_overfull, F.col("number") * F.col("most_needed") + share).otherwise(usual)
+    return lookup(marked, ties, ["pair", "number"], "left").withColumns(
+        {"piece": piece, "is_long": F.isnotnull("most_needed")}
+    )
+
+
 def _pieces(turns: DataFrame) -> DataFrame:
     """The ordered messages of both sides of each piece, in one shuffle."""
 

@@ -88,5 +88,14 @@ def test_the_pieces_of_a_long_conversation_continue_each_other(spark, examples):
     assert plan_nodes(pieces, "Python|MapInArrow") == []
 
 
+def test_a_flood_of_turns_with_one_number_is_cut_into_bounded_pieces(spark):
+    shared = [(None, 0, "u", f"line {number}") for number in range(600)]
+    both = (table(spark, [*shared, (None, 1, "a", answer)]) for answer in ("good", "bad"))
+    *prompts, last = format_preferences(*both, TEMPLATE, 20).orderBy("piece").collect()
+    sizes = [row.n_prompt_turns for row in prompts]
+    assert sum(sizes) == 600 and max(sizes) < 40
+    assert (last.chosen, last.rejected) == ("<s>a:good</s>|", "<s>a:bad</s>|")
+
+
 def test_empty_tables_give_no_examples(spark):
     assert format_preferences(*sides(spark, {})).collect() == []
