@@ -34,8 +34,8 @@ def test_retraining_stops_at_the_first_acceptable_attempt(result, folder):
 
 def test_retraining_goes_on_until_it_reaches_a_target_that_it_first_missed(spark, sample, tmp_path):
     real = spark.read.parquet(sample.file("coupled_txns"))
-    attempts = retrain(real, str(tmp_path / "model"), schedule=(1, 150, 400), n_rows=3000).collect()
-    assert attempts[0].overall_score < 0.7 <= attempts[-1].overall_score
+    attempts = retrain(real, f"{tmp_path}/model", 0.8, (1, 150, 400), n_rows=3000).collect()
+    assert attempts[0].overall_score < 0.8 <= attempts[-1].overall_score
     assert [attempt.is_kept for attempt in attempts] == [False] * (len(attempts) - 1) + [True]
 
 
