@@ -1,6 +1,8 @@
 """The precision of numeric columns: the coarsest grid on which all their values lie."""
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Each grid's step as a fraction: a day, a second and a millisecond in microseconds, then 0 to 6
 # decimals. A precision is a position in this list, and the last stands for no grid at all.
@@ -22,6 +24,13 @@ def rounded(matrix: np.ndarray, precision: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(on_grid), on_grid + 0.0, matrix)
 
 
+def number_precision(value: Column) -> Column:
+    """The first precision from WHOLE_NUMBERS on that does not change one value."""
+    scales = enumerate(_DENOMINATORS[WHOLE_NUMBERS:-1].tolist(), WHOLE_NUMBERS)
+    fits = (F.when(value.eqNullSafe(F.rint(value * by) / by), place) for place, by in scales)
+    return F.coalesce(*fits, F.lit(len(_DENOMINATORS) - 1))
+
+
 def precision_of(matrix: np.ndarray, at_least: np.ndarray | int = 0) -> np.ndarray:
     """For each column, the first precision from `at_least` on that changes none of its values."""
     precision = np.zeros(matrix.shape[1], np.int64) + at_least
