@@ -12,7 +12,9 @@ from tabletwin.models.orders import OrderGenerator
 from tabletwin.operators.profile import detect_types
 from tabletwin.operators.summaries import Summary
 from tabletwin.plans import generation
+from tabletwin.sources.outputs import write_table
 from tabletwin.sources.tables import literal_table
+from tabletwin.streaming.serving import order_service
 from tests.brute_force import assert_same_dependence, assert_same_shapes, ks_distance, records
 
 ORDER_SCHEMA = f"request_id bigint, {LABEL} int, n_rows int, min_amount double, max_amount double"
@@ -64,16 +66,19 @@ def test_narrow_orders_follow_their_own_matches(spark, tmp_path):
     has_own_pattern = (amounts == 14.99) | (amounts >= 60) & (amounts <= 63)
     v1 = random.normal(size=len(amounts)) + 5 * has_own_pattern
     real = pd.DataFrame({"v1": v1, AMOUNT: amounts, LABEL: np.int32(0)})
-    OrderGenerator.fit(spark.createDataFrame(real)).save(spark, str(tmp_path / "model"))
-
+    generator = OrderGenerator.fit(spark.createDataFrame(real))
     ranges = [(14.98, 15.0), (1.98, 2.0), (60.0, 63.0), (0.0, 1e9)]
     wanted = [(request_id, 0, 2000, *bounds) for request_id, bounds in enumerate(ranges)]
-    orders = literal_table(spark, wanted, ORDER_SCHEMA)
-    generator = OrderGenerator.load(spark, str(tmp_path / "model"))
-    delivered = generator.fill(generator.match(orders)).toPandas().groupby("request_id")
-    for bounds, (_, made) in zip(ranges, delivered, strict=True):
-        matches = real[real[AMOUNT].between(*bounds)]
-        assert max(ks_distance(made[name], matches[name]) for name in ("v1", AMOUNT)) < 0.2
+    orders = write_table(literal_table(spark, wanted, ORDER_SCHEMA), f"{tmp_path}/orders")
+
+    generator.save(spark, f"{tmp_path}/generator")
+    arriving = spark.readStream.schema(ORDER_SCHEMA).parquet(f"{tmp_path}/orders")
+    order_service(arriving, None, str(tmp_path)).catch_up()
+    in_one_batch = generator.fill(generator.match(orders)).toPandas()
+    for rows in (in_one_batch, pd.read_parquet(tmp_path / "rows")):
+        for bounds, (_, made) in zip(ranges, rows.groupby("request_id"), strict=True):
+            matches = real[real[AMOUNT].between(*bounds)]
+            assert max(ks_distance(made[name], matches[name]) for name in ("v1", AMOUNT)) < 0.2
 
 
 def test_unfilled_orders_are_written_once_with_their_reasons(spark, awkward, tmp_path):
