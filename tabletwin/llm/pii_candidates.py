@@ -109,7 +109,7 @@ CUES = {
     "birth_date": "born birth birthday dob geboren naissance nacimiento",
     "address": "address lives live home deliver resides",
 }
-IMPERSONAL_CUES = """order invoice serial version isbn sku ticket build total price part reference
+IMPERSONAL_CUES = """order invoice serial version isbn sku ticket build total price part receipt
 tracking model released published updated population item"""
 
 _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
@@ -117,7 +117,9 @@ _IMPERSONAL_WORDS = frozenset(IMPERSONAL_CUES.split())
 _TRIGGER = regex.compile(r"[0-9@]|dot[ \])]")
 _WORD = regex.compile(r"\w+")
 _CONTEXT = 48
-_MIN_UNCERTAIN_LENGTH = 7
+
+# A match that fails its check is still proposed if it is about as long as personal data.
+_PLAUSIBLE_LENGTHS = range(7, 41)
 
 
 def propose(text: str) -> Iterator[Candidate]:
@@ -129,7 +131,7 @@ def propose(text: str) -> Iterator[Candidate]:
         for kind, pattern, is_valid, is_certain in GENERATORS:
             for match in pattern.finditer(text, start, end):
                 valid = is_valid(match[0])
-                if valid or len(match[0]) >= _MIN_UNCERTAIN_LENGTH:
+                if valid or len(match[0]) in _PLAUSIBLE_LENGTHS:
                     yield Candidate(kind, *match.span(), valid, valid and is_certain)
 
 
