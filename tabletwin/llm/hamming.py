@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tabletwin.llm.components import LINK_SCHEMA, Forest
 from tabletwin.llm.fitting import sum_over_batches
 from tabletwin.operators.joins import lookup
+from tabletwin.operators.reshape import task_count
 
 N_BITS = 64
 
@@ -33,6 +34,9 @@ _PIECE_BITS = 11
 _BLOCK_SIZE = 500_000
 _PROBES_PER_MEMBER = 16
 
+# A fingerprint becomes dozens of probes, so tasks sized by their input would be far too large.
+_PRINTS_PER_TASK = 200_000
+
 
 def hamming_links(
     fingerprints: DataFrame, max_distance: int, members_per_cell: int = 2048
@@ -47,7 +51,9 @@ def hamming_links(
         raise ValueError(f"max_distance must be from 0 to {N_BITS - 1}, not {max_distance}")
     index = PigeonholeIndex.fit(fingerprints, max_distance)
     n_cells = math.ceil(len(index.partitions) * max(index.n_fingerprints, 1) / members_per_cell)
-    entries = fingerprints.mapInArrow(
+    n_tasks = task_count(fingerprints.sparkSession, index.n_fingerprints, max_rows=_PRINTS_PER_TASK)
+    dealt = fingerprints.repartition(n_tasks, "fingerprint")
+    entries = dealt.mapInArrow(
         index.entries, "bucket bigint, fingerprint bigint, is_probe boolean"
     ).withColumn("cell", F.pmod(F.xxhash64("bucket"), F.lit(n_cells)))
     tiles = _tile(entries, 2 * members_per_cell).groupBy("cell", "tile")
