@@ -2,11 +2,11 @@ import pandas as pd
 import pytest
 
 
-@pytest.fixture(scope="session")
-def sample_docs(sample) -> pd.DataFrame:
-    """The sample's documents by id, with their quality where it is labelled."""
-    docs = sample.table("documents").merge(sample.table("labels"), how="left")
-    return docs.set_index("doc_id").sort_index()
+@pytest.fixture
+def documents(folder) -> pd.DataFrame:
+    """The folder's documents by id, with their quality where it is labelled."""
+    docs = folder.table("documents").merge(folder.table("labels"), how="left")
+    return docs.fillna({"text": ""}).set_index("doc_id").sort_index()
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """The per-document reports on the sample tables, against brute force and held-out labels."""
 
+import sys
 import zlib
 from hashlib import sha256
 
@@ -26,8 +27,9 @@ def assert_reports_spans(report, texts, find_spans, kinds):
 
 
 @runs(queries.source_mix)
-def test_each_source_comes_within_half_a_document_of_its_target(report, sample_docs):
-    assert list(report["size"]) == [len(brute_force.spaced_words(t)) for t in sample_docs.text]
+def test_each_source_comes_within_half_a_document_of_its_target(report, documents):
+    assert list(report["size"]) == [len(brute_force.spaced_words(t)) for t in documents.text]
+    report = report.fillna({"source": chr(sys.maxunicode)})
     sources = report.groupby("source")
     targets = brute_force.mix_targets(sources["size"].sum().to_dict())
     assert list(report.target) == pytest.approx(list(report.source.map(targets)))
@@ -37,8 +39,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(report, sample_d
 
 
 @runs(queries.simhash_groups)
-def test_groups_are_those_of_all_close_pairs(report, sample_docs):
-    prints = [brute_force.simhash(text) for text in sample_docs.text]
+def test_groups_are_those_of_all_close_pairs(report, documents):
+    prints = [brute_force.simhash(text) for text in documents.text]
     roots, smallest = brute_force.hamming_groups(prints, 4), {}
     expected = [smallest.setdefault(roots[one], key) for key, one in zip(report.index, prints)]
     assert list(report.fingerprint) == [f"{one:016x}" for one in prints]
@@ -47,20 +49,20 @@ def test_groups_are_those_of_all_close_pairs(report, sample_docs):
 
 
 @runs(queries.secret_findings)
-def test_secrets_are_found_and_prose_raises_no_alarm(report, sample_docs):
+def test_secrets_are_found_and_prose_raises_no_alarm(report, documents):
     kinds = ["assign", "access", "hex"]
-    assert_reports_spans(report, sample_docs.text, brute_force.secret_spans, kinds)
+    assert_reports_spans(report, documents.text, brute_force.secret_spans, kinds)
 
 
 @runs(queries.pii_findings)
-def test_personal_data_is_found_and_prose_raises_no_alarm(report, sample_docs):
+def test_personal_data_is_found_and_prose_raises_no_alarm(report, documents):
     kinds = ["email", "ip", "card", "phone"]
-    assert_reports_spans(report, sample_docs.text, brute_force.personal_spans, kinds)
+    assert_reports_spans(report, documents.text, brute_force.personal_spans, kinds)
 
 
 @runs(queries.licence_findings)
-def test_licence_phrases_and_notices_are_found(report, sample_docs):
-    for row, text in zip(report.fillna(-1).itertuples(), sample_docs.text, strict=True):
+def test_licence_phrases_and_notices_are_found(report, documents):
+    for row, text in zip(report.fillna(-1).itertuples(), documents.text, strict=True):
         places = brute_force.licence_places(text)
         starts = [start for _, start in places] or [-1]
         assert (row.n_words, row.n_base) == (len(brute_force.plain_words(text)), len(places))
@@ -72,27 +74,27 @@ def test_licence_phrases_and_notices_are_found(report, sample_docs):
 
 
 @runs(queries.quality_scores)
-def test_held_out_labels_are_predicted(report, sample_docs):
-    assert list(report.held_out) == [zlib.crc32(b"%d" % one) % 3 == 1 for one in sample_docs.index]
+def test_held_out_labels_are_predicted(report, documents):
+    assert list(report.held_out) == [zlib.crc32(b"%d" % one) % 3 == 1 for one in documents.index]
     assert report.score.between(0, 1).all() and (report.predicted == (report.score >= 0.5)).all()
-    tested = report[report.held_out].join(sample_docs.quality).dropna()
+    tested = report[report.held_out].join(documents.quality[documents.text != ""]).dropna()
     recalls = (tested.predicted == tested.quality).groupby(tested.quality).mean()
     assert recalls[1] >= 0.97 and recalls[0] >= 0.7
 
 
 @runs(queries.rule_verdicts)
-def test_rules_count_exactly_and_keep_good_documents(report, sample_docs):
-    counts = [brute_force.rule_counts(text) for text in sample_docs.text]
+def test_rules_count_exactly_and_keep_good_documents(report, documents):
+    counts = [brute_force.rule_counts(text) for text in documents.text]
     assert report[list(counts[0])].to_dict("records") == counts
     assert not (report.base_failed & report.kept).any()
-    assert report.kept[~report.base_failed & (sample_docs.quality == 1)].mean() >= 0.98
-    assert report.kept[sample_docs.quality == 0].mean() <= 0.2
+    assert report.kept[~report.base_failed & (documents.quality == 1)].mean() >= 0.98
+    assert report.kept[documents.quality == 0].mean() <= 0.2
 
 
 @runs(queries.contamination)
-def test_contamination_equals_plain_sql(result, sample):
+def test_contamination_equals_plain_sql(result, folder):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
-            connection.read_parquet(sample.file(name)).create_view(name)
+            connection.read_parquet(folder.file(name)).create_view(name)
         assert_same_rows(result, connection.sql(queries_sql.CONTAMINATION).to_arrow_table())
     assert any(result["contaminated"].to_pylist())
