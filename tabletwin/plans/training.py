@@ -9,7 +9,7 @@ from tabletwin.models.classifier import Boosting, FraudClassifier
 from tabletwin.operators.balance import with_class_weights
 from tabletwin.operators.split import set_summary, train_and_test, with_stratified_split
 from tabletwin.plans.inputs import payments
-from tabletwin.sources.folders import new_folder
+from tabletwin.sources.folders import output_folder, table_folder
 from tabletwin.sources.tables import read_table
 
 _SCORED_ROW = (ROW_ID, LABEL, "fraud_prob", "predicted")
@@ -42,10 +42,11 @@ def real_trained_classifier(
 
 
 def synthetic_trained_classifier(
-    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, *, folder: str = "", settings: Boosting = Boosting()
 ) -> DataFrame:
     """All real payments, scored by a saved classifier that has seen synthetic rows only."""
-    pair, model_path = payments(spark, data_dir), new_folder(spark, "classifier")
+    pair, folder = payments(spark, data_dir), output_folder(spark, folder, "training")
+    model_path = f"{folder}/classifier"
     FraudClassifier.fit(pair.synthetic, settings).save(spark, model_path)
     return FraudClassifier.load(spark, model_path).score(pair.real).select(*_SCORED_ROW)
 
@@ -77,11 +78,11 @@ def augmentation_gain(
 
 
 def scenario_stress_test(
-    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, *, folder: str = "", settings: Boosting = Boosting()
 ) -> DataFrame:
     """A real-trained classifier's recall on generated fraud of low, middle and high amounts."""
     real = read_table(spark, data_dir, "real_txns")
-    return utility.stress_test(real, new_folder(spark, "stress-test"), settings=settings)
+    return utility.stress_test(real, table_folder(spark, folder, "stress-test"), settings=settings)
 
 
 def real_vs_synthetic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
