@@ -179,6 +179,14 @@ def test_a_table_with_its_own_target_and_text_loses_no_column(awkward, tmp_path,
     assert read_csv(tmp_path / "more").Channel.tolist() == ["web"] * 30
 
 
+def test_a_table_without_numbers_has_nothing_to_plot_but_is_compared(awkward, tmp_path):
+    awkward.table("real_auths")[["entry_mode", "is_online"]].to_parquet(tmp_path / "in.parquet")
+    paths = dict.fromkeys(("real", "synthetic"), tmp_path / "in.parquet")
+    assert run("visualize", target="is_online", output=tmp_path / "out", **paths) == 0
+    assert read_csv(tmp_path / "out" / "plotted_columns").empty
+    assert list(read_csv(tmp_path / "out" / "class_comparison").gap_pct) == [0, 0]
+
+
 def test_a_lacking_synthetic_column_stops_evaluation_but_not_comparison(awkward, tmp_path, caplog):
     awkward.table("synth_txns").drop(columns="amount").to_parquet(tmp_path / "twin.parquet")
     paths = {"real": awkward.file("real_txns"), "synthetic": tmp_path / "twin.parquet"}
