@@ -18,7 +18,7 @@ from tabletwin.functions.space import ADAPTIVE_DEPTH, Space
 from tabletwin.functions.values import all_finite
 from tabletwin.layout import SEED
 from tabletwin.operators.joins import lookup
-from tabletwin.operators.reshape import task_count
+from tabletwin.operators.reshape import schema_with, task_count
 from tabletwin.sources.folders import checkpoint, counted_checkpoint
 from tabletwin.sources.tables import literal_table
 
@@ -81,19 +81,20 @@ class NeighbourSearch:
         if not self._n_targets:
             return literal_table(self._spark, [], _NEAREST_SCHEMA)
         is_open &= F.col("unvisited") < math.inf
-        points = self._points(queries).withColumn("radius", F.lit(radius))
-        visits, n_open, done, earlier = range(FIRST_VISITS), queries.count(), [], []
+        start = {"radius": F.lit(radius), "visited": F.array().cast("array<bigint>")}
+        points = self._points(queries).withColumns(start)
+        n_cells, n_open, done, earlier = FIRST_VISITS, queries.count(), [], []
         while True:
-            routes = checkpoint(self._routes(points, visits))
-            answers = self._search(routes, n_open * len(visits), is_first=not done)
+            routes = checkpoint(self._routes(points, n_cells))
+            answers = self._search(routes, n_open * n_cells, is_first=not done)
             found = checkpoint(_best_per_query(reduce(DataFrame.unionByName, earlier, answers)))
             if not (n_open := found.where(is_open).count()):
                 return reduce(DataFrame.union, done, found).select("id", "target_id", "distance")
             done.append(found.where(~is_open))
             earlier = [found.where(is_open).withColumn("early_distance", F.col("distance"))]
             radii = earlier[0].select("id", F.least("distance", F.lit(radius)).alias("radius"))
-            points = lookup(routes.select("id", "point"), radii, ["id"], n_facts=n_open)
-            visits = range(visits.stop, WIDENING * visits.stop)
+            points = lookup(routes.select("id", "point", "visited"), radii, ["id"], n_facts=n_open)
+            n_cells *= WIDENING
 
     def _fit_space(self, targets: DataFrame, moments: Mapping[str, Row]) -> Space:
         """Cells of about CELL_ROWS targets, placed by a sample of bounded size."""
@@ -156,8 +157,8 @@ class NeighbourSearch:
         schema = f"{_NEAREST_SCHEMA}, early_distance double, unvisited double"
         return visitors.cogroup(residents).applyInArrow(compare, schema)
 
-    def _routes(self, queries: DataFrame, visits: range) -> DataFrame:
-        """Each query's `cells` at these ranks of nearness, and how near an `unvisited` one may be.
+    def _routes(self, queries: DataFrame, n_cells: int) -> DataFrame:
+        """Each query's new `cells` among its nearest, and how near an `unvisited` one may be.
 
         A query that has no such cell within its `radius` gets its nearest, and so still an answer.
         """
@@ -165,23 +166,27 @@ class NeighbourSearch:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in chunks(batches):
-                for some in table.to_batches(max(TILE_QUERIES // visits.stop, 1)):
+                for some in table.to_batches(max(TILE_QUERIES // n_cells, 1)):
                     points, radius = unpack_rows(some["point"], width), some["radius"].to_numpy()
-                    rows, cells, unvisited = space.cells_near(points, radius, visits.stop)
+                    rows, cells, unvisited = space.cells_near(points, radius, n_cells)
                     offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
                     yield from batches_of(
                         id=some["id"],
                         point=some["point"],
+                        visited=some["visited"],
                         unvisited=unvisited,
                         cells=pa.ListArray.from_arrays(offsets, cells),
                     )
 
-        schema = "id bigint, point binary, unvisited double, cells array<bigint>"
-        new = F.slice("cells", visits.start + 1, len(visits))
+        kept = ["id", "point", "visited"]
+        schema = schema_with(queries, kept, "unvisited double, cells array<bigint>")
+        # A wider search may rank the cells anew, so the visited ones need not be its first.
+        new = F.array_except("cells", "visited")
         return queries.mapInArrow(route, schema).withColumns(
             {
                 "cells": F.when(F.size(new) > 0, new).otherwise(F.slice("cells", 1, 1)),
-                "n_early": F.lit(visits.stop // 2 - visits.start),
+                "n_early": F.size(F.array_except(F.slice("cells", 1, n_cells // 2), "visited")),
+                "visited": F.array_union("visited", "cells"),
             }
         )
 
