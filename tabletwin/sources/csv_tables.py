@@ -32,6 +32,8 @@ _DIALECT = {
 # Under a null marker that never occurs, an empty field is null but a quoted one is empty text.
 _READING = {**_DIALECT, "nullValue": "\0", "enforceSchema": False, "mode": "FAILFAST"}
 
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
+
 
 def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> DataFrame:
     """Write rows under their column names, replacing earlier output, and return them as written."""
@@ -47,6 +49,12 @@ def read_texts(spark: SparkSession, path: str, has_line_breaks: bool) -> DataFra
     return texts.toDF(*(title.strip() for title in texts.columns))
 
 
+def may_have_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line has a quote outside its complete quoted fields; many tasks look for one."""
+    unquoted = F.regexp_replace("value", _QUOTED_FIELD, "")
+    return not spark.read.text(path).where(unquoted.contains('"')).isEmpty()
+
+
 def infer_types(texts: DataFrame, names: Sequence[str]) -> dict[str, T.DataType]:
     """For each of the columns, the narrowest type that all its fields have."""
 

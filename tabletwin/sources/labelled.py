@@ -183,9 +183,9 @@ def _parse(
 
 
 def _read_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Payment columns hold no line breaks, so a file of only those is read by many tasks."""
+    """Many tasks share a file unless a field spans lines, which payment columns never do."""
     texts = csv_tables.read_texts(spark, path, has_line_breaks=False)
     names = [layout.payment_name(title).lower() for title in texts.columns]
     if len(layout.standard_columns(names)) == len(names):
         return texts
-    return csv_tables.read_texts(spark, path, has_line_breaks=True)
+    return csv_tables.read_texts(spark, path, csv_tables.may_have_line_breaks(spark, path))

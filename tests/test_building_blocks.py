@@ -1,5 +1,6 @@
 """Small pieces with answers worked out by hand."""
 
+import csv
 import datetime
 
 import numpy as np
@@ -23,6 +24,7 @@ from tabletwin.operators.split import held_out_counts
 from tabletwin.plans.distributions import AMOUNT_MODES
 from tabletwin.plans.inputs import AUTHORISATION_TYPES
 from tabletwin.sources.csv_lines import ingest
+from tabletwin.sources.csv_tables import may_have_line_breaks
 from tabletwin.sources.labelled import Roles, load_table, write_titled_csv
 from tabletwin.sources.payments import write_payment_csv
 from tabletwin.sources.tables import literal_table, read_table
@@ -172,6 +174,34 @@ def test_csv_of_mixed_types_comes_back_with_its_types_and_exact_text(spark, tmp_
     assert loaded.dtypes == table.dtypes and sorted(loaded.collect()) == rows
 
 
+@pytest.mark.parametrize(
+    ("record", "expected"),
+    [
+        ('"","a, ""b""",plain', False),
+        ('"' + '""' * 50_000 + '",,', False),
+        ('1,"two\nlines",3', True),
+        ('1,"ends in ""\n"" and goes on",3', True),
+        ('5" disk,"two\nlines",3" disk', True),
+    ],
+    ids=["closed", "many quotes", "open", "escaped at the break", "even number of quotes"],
+)
+def test_fields_that_span_lines_are_noticed(spark, tmp_path, record, expected):
+    (tmp_path / "in.csv").write_text(f'\ufeff"a",b,"c"\r\n{record}\r\n')
+    assert may_have_line_breaks(spark, str(tmp_path / "in.csv")) == expected
+
+
+@pytest.mark.parametrize(("note", "is_shared"), [('a, "b"', True), ("two\nlines", False)])
+def test_many_tasks_share_a_csv_file_of_single_lines(spark, tmp_path, note, is_shared):
+    rows = [(number, note, number % 2) for number in range(2_000)]
+    with open(tmp_path / "in.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("number", "note", "flag"), *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 8_000)
+    loaded = load_table(session, file.name, roles=Roles("flag")).rows
+    assert sorted(loaded.drop(ROW_ID).collect()) == rows
+    assert (len(loaded.inputFiles()) > 1) == is_shared
+
+
 def test_csv_input_may_have_quotes_and_any_missing_marker(spark, tmp_path):
     header = ",".join(f'"{name}"' for name in CSV_HEADER)
     (tmp_path / "in.csv").write_text(f'{header}\r\n1e2, n/a ,NULL,{"0," * 27}"1.0"\r\n')
