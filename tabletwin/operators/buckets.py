@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.functions.batches import (
@@ -24,6 +24,7 @@ from tabletwin.functions.batches import (
 from tabletwin.functions.values import double_array
 from tabletwin.layout import SEED
 from tabletwin.operators.reshape import melt, schema_with
+from tabletwin.sources.tables import literal_table
 
 # The cuts of all columns travel with every task, so their number per column is bounded.
 MIN_CUTS = 6
@@ -39,11 +40,13 @@ class Buckets:
     """Per column, the rising edges between its buckets.
 
     Every cut value has a bucket to itself (the odd ones), so a value that a large share of the
-    rows repeats is counted and never sorted. The even buckets lie between the cuts.
+    rows repeats is counted and never sorted. The even buckets lie between the cuts. `repeats`
+    says how many cuts fell on each cut value, and so about how many buckets' worth of rows it has.
     """
 
     columns: tuple[str, ...]
     edges: tuple[np.ndarray, ...]
+    repeats: tuple[np.ndarray, ...]
 
     @classmethod
     def fine(cls, df: DataFrame, columns: Sequence[str]) -> "Buckets":
@@ -75,9 +78,19 @@ class Buckets:
     @classmethod
     def at(cls, columns: Sequence[str], cuts: Iterable[Sequence[float]]) -> "Buckets":
         """Buckets at and between the given cut values of each column."""
-        distinct = [np.unique(np.asarray(values, dtype=np.float64)) for values in cuts]
-        edges = [np.column_stack([at, np.nextafter(at, np.inf)]).ravel() for at in distinct]
-        return cls(tuple(columns), tuple(edges))
+        distinct = [np.unique_counts(np.asarray(values, dtype=np.float64)) for values in cuts]
+        edges = [np.column_stack([at, np.nextafter(at, np.inf)]).ravel() for at, _ in distinct]
+        return cls(tuple(columns), tuple(edges), tuple(repeats for _, repeats in distinct))
+
+    def crowded(self, spark: SparkSession) -> DataFrame:
+        """`column_no`, `bucket` and `n_parts` of the values on which several cuts fell."""
+        rows = [
+            (column_no, 2 * cut_no + 1, n_parts)
+            for column_no, repeats in enumerate(self.repeats)
+            for cut_no, n_parts in enumerate(repeats.tolist())
+            if n_parts > 1
+        ]
+        return literal_table(spark, rows, "column_no int, bucket int, n_parts int")
 
     def locate(self, column_no: int, values: np.ndarray) -> np.ndarray:
         """The bucket of each value of one column."""

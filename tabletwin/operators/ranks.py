@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tabletwin.functions.batches import (
@@ -18,7 +18,7 @@ from tabletwin.functions.batches import (
     row_groups,
     to_vector,
 )
-from tabletwin.operators.buckets import MISSING_BUCKET, Buckets, holds_one_value
+from tabletwin.operators.buckets import MISSING_BUCKET, Buckets
 from tabletwin.operators.joins import lookup
 from tabletwin.operators.reshape import double_fields, schema_with
 from tabletwin.sources.folders import checkpoint
@@ -73,18 +73,21 @@ def mid_ranks(df: DataFrame, buckets: Buckets, by: Sequence[str] = ()) -> DataFr
 
     The rows must have no missing value in the buckets' columns, and must come in the same order
     whenever they are read, as those of files do. Values travel in parcels, one per block of rows
-    and bucket: first to their bucket to be ranked, then back to their block.
+    and bucket: first to their bucket to be ranked, then back to their block. A bucket's counts
+    meet its parcels in the first of these shuffles, however many buckets and groups there are.
     """
     columns, cell = buckets.columns, [*by, "column_no", "bucket"]
     parcels = _parcels(df, buckets, by)
     parcel_columns = parcels.columns
 
-    def rank_bucket(table: pa.Table) -> pa.Table:
+    def rank_bucket(table: pa.Table, counts: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return table.select(parcel_columns)
         values = table["values"].combine_chunks()
         _, which, repeats = np.unique(values.flatten(), return_inverse=True, return_counts=True)
         if len(repeats) == 1:
-            repeats[0] = table["n"][0].as_py()
-        ranks = table["n_before"][0].as_py() + np.cumsum(repeats) - (repeats - 1) / 2
+            repeats[0] = counts["n"][0].as_py()
+        ranks = counts["n_before"][0].as_py() + np.cumsum(repeats) - (repeats - 1) / 2
         ranked = pa.ListArray.from_arrays(values.offsets, ranks[which])
         return table.drop_columns("values").append_column("values", ranked).select(parcel_columns)
 
@@ -96,11 +99,17 @@ def mid_ranks(df: DataFrame, buckets: Buckets, by: Sequence[str] = ()) -> DataFr
         group = keys_at(table, by, np.zeros(len(matrix), int))
         return pa.table({**group, **from_matrix(matrix, columns)})
 
+    def in_parts(rows: DataFrame, part: Column) -> GroupedData:
+        crowded = F.broadcast(buckets.crowded(df.sparkSession))
+        marked = rows.join(crowded, ["column_no", "bucket"], "left")
+        return marked.withColumn("_part", part).groupBy(*cell, "_part")
+
     # A cut value's rank follows from the counts, so its parcels need not meet in one task.
-    apart = F.when(holds_one_value(), F.col("block")).alias("_apart")
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    counts = _with_rows_before(buckets.count(df, by), by)
     return (
-        lookup(parcels, _with_rows_before(buckets.count(df, by), by), cell)
-        .groupBy(*cell, apart)
+        in_parts(parcels, F.pmod(F.hash("block"), n_parts))
+        .cogroup(in_parts(counts, F.explode(F.sequence(F.lit(0), n_parts - 1))))
         .applyInArrow(rank_bucket, parcels.schema)
         .groupBy("block")
         .applyInArrow(rebuild_block, schema_with(df, by, double_fields(columns)))

@@ -118,6 +118,19 @@ def test_mid_ranks_keep_rows_together(skewed):
     np.testing.assert_array_equal(*(df.sort_values(["grp", "y"]) for df in (found, expected)))
 
 
+def test_ranked_values_are_shuffled_twice_however_many_the_buckets(skewed, monkeypatch, capsys):
+    monkeypatch.setattr("tabletwin.operators.joins.MAX_BROADCAST_ROWS", 0)
+    ranked = mid_ranks(skewed, Buckets.of_size(skewed, ["x", "y"], 500), ["grp"])
+    steps = plan_of(ranked, capsys).split("\n\n")
+    assert sum(") Exchange" in step and "positions#" in step for step in steps) == 2
+
+
+def test_a_value_of_a_third_of_the_rows_is_ranked_in_parts(spark, skewed):
+    buckets = Buckets.of_size(skewed, ["y", "x"], 1000)
+    (crowded,) = buckets.crowded(spark).collect()
+    assert crowded == (1, buckets.locate(1, np.array([0.5]))[0], pytest.approx(10, abs=2))
+
+
 def test_running_totals_continue_across_partitions(skewed):
     rows = with_running_total(skewed, "id", ["y"], ["grp"]).toPandas().sort_values("y")
     assert list(rows.running_total) == list(rows.groupby("grp").id.cumsum())
