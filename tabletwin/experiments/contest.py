@@ -13,8 +13,7 @@ from tabletwin.operators.pair import TablePair
 from tabletwin.operators.quality import quality_scores
 from tabletwin.operators.split import train_and_test, with_stratified_split
 from tabletwin.session import concurrently
-from tabletwin.sources.folders import new_folder
-from tabletwin.sources.outputs import write_table
+from tabletwin.sources.outputs import staged
 
 
 def compare_generators(real: DataFrame) -> DataFrame:
@@ -33,5 +32,5 @@ def compare_generators(real: DataFrame) -> DataFrame:
         "real_rows": known,
     }
     named = (df.select(F.lit(name).alias("generator"), *columns) for name, df in entries.items())
-    synthetic = write_table(reduce(DataFrame.unionByName, named), new_folder(spark, "contest"))
+    synthetic = staged(reduce(DataFrame.unionByName, named), "contest")
     return quality_scores(TablePair(unseen, synthetic).by("generator"))

@@ -17,8 +17,7 @@ from tabletwin.operators.moments import collect_moments
 from tabletwin.operators.neighbours import NeighbourSearch
 from tabletwin.operators.privacy import TOO_CLOSE
 from tabletwin.operators.split import TRAIN, train_and_test, with_stratified_split
-from tabletwin.sources.folders import new_folder
-from tabletwin.sources.outputs import write_table
+from tabletwin.sources.outputs import staged
 
 # The standard errors on either side of an AUC that make a 95% confidence interval.
 INTERVAL_ERRORS = 1.96
@@ -30,7 +29,7 @@ def attack_generator(real: DataFrame) -> DataFrame:
     split = with_stratified_split(real, Fraction(1, 2))
     generator = CopulaGenerator.fit(train_and_test(split)[0])
     twin = generator.sample(spark, generator.n_rows)
-    twin = write_table(twin.withColumnRenamed("sample_no", ROW_ID), new_folder(spark, "twin"))
+    twin = staged(twin.withColumnRenamed("sample_no", ROW_ID), "twin")
     return attack(split.withColumn("is_member", F.col("split") == TRAIN).drop("split"), twin)
 
 

@@ -15,8 +15,8 @@ from tabletwin.functions.values import as_number, quoted, unused_name
 from tabletwin.layout import CLASS_NAMES, FRAUD, LABEL, LEGITIMATE, REAL, ROW_ID
 from tabletwin.operators.profile import categorical_columns, detect_types, numeric_columns
 from tabletwin.sources import csv_tables
-from tabletwin.sources.folders import exists, new_folder
-from tabletwin.sources.outputs import write_table
+from tabletwin.sources.folders import exists
+from tabletwin.sources.outputs import staged
 
 # The key of a column's metadata that says what CSV files call it.
 TITLE = "title"
@@ -150,7 +150,7 @@ def load_table(
     rows = typed.select(ROW_ID, *(standard if len(standard) == len(names) else titles))
     # Planning a filter over many renamed columns takes exponential time, so they are staged too.
     if not has_ids or any(title != name for title, name in names.items()):
-        rows = write_table(rows, new_folder(spark, f"staged-{side}"))
+        rows = staged(rows, f"staged-{side}")
     return LabelledTable(rows, target, titles, roles)
 
 

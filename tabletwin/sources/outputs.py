@@ -1,14 +1,16 @@
 """Writing result tables and human-sized reports."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabletwin.functions.values import quoted
 from tabletwin.session import concurrently
-from tabletwin.sources.folders import exists, new_folder
+from tabletwin.sources.folders import exists, locate, new_folder
 from tabletwin.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -35,11 +37,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged(df: DataFrame, purpose: str, folder_per: Sequence[str] = ()) -> DataFrame:
+    """An intermediate table, written once as Parquet into a folder that this call makes.
+
+    It may hold real rows, so that folder is removed when the application exits.
+    """
+    path = new_folder(df.sparkSession, purpose)
+    df.write.partitionBy(*folder_per).parquet(path, mode="errorifexists")
+    file_system, made = locate(df.sparkSession, path)
+    file_system.deleteOnExit(made)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
+
+
 def stored_by(df: DataFrame, key: str) -> DataFrame:
-    """The table, written once with a folder per key, so that a filter on it reads no other rows."""
-    path = new_folder(df.sparkSession, f"by-{key}")
-    df.write.parquet(path, partitionBy=key)
-    return read_if_written(df.sparkSession, path, df.schema)
+    """The table, `staged` with a folder per key, so that a filter on it reads no other rows."""
+    return staged(df, f"by-{key}", [key])
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

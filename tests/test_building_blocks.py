@@ -25,6 +25,7 @@ from tabletwin.plans.distributions import AMOUNT_MODES
 from tabletwin.plans.inputs import AUTHORISATION_TYPES
 from tabletwin.sources.csv_lines import ingest
 from tabletwin.sources.csv_tables import may_have_line_breaks
+from tabletwin.sources.folders import locate
 from tabletwin.sources.labelled import Roles, load_table, write_titled_csv
 from tabletwin.sources.payments import write_payment_csv
 from tabletwin.sources.tables import literal_table, read_table
@@ -202,6 +203,15 @@ def test_many_tasks_share_a_csv_file_of_single_lines(spark, tmp_path, note, is_s
     assert (len(loaded.inputFiles()) > 1) == is_shared
 
 
+def test_only_the_staged_copy_of_an_input_goes_when_the_application_exits(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("Amount,Class\n1.5,0\n")
+    (part,) = load_table(spark, str(tmp_path / "in.csv")).rows.inputFiles()
+    file_system, source = locate(spark, str(tmp_path / "in.csv"))
+    copy = locate(spark, part)[1].getParent()
+    was_to_go = [file_system.cancelDeleteOnExit(path) for path in (copy, copy.getParent(), source)]
+    assert was_to_go == [True, False, False]
+
+
 def test_csv_input_may_have_quotes_and_any_missing_marker(spark, tmp_path):
     header = ",".join(f'"{name}"' for name in CSV_HEADER)
     (tmp_path / "in.csv").write_text(f'{header}\r\n1e2, n/a ,NULL,{"0," * 27}"1.0"\r\n')
