@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabletwin.operators.joins import lookup
+from tabletwin.operators.joins import lookup, spread_join
 from tabletwin.sources.folders import checkpoint, locate
 
 _NEW_LINE = "\r\n"
@@ -11,6 +11,9 @@ _RECORD_START = "WARC/1."
 _RECORD_END = _NEW_LINE * 2
 _BOUNDARY = _RECORD_END + _RECORD_START
 
+# A record that was cut apart meets its parts in blocks of 2**16 bytes.
+_BLOCK_BITS = 16
+
 
 def response_records(pages: DataFrame, captured_at: str) -> DataFrame:
     """Each row's page_id and its `record`: an HTTP response with the page's `html`, for its `url`.
@@ -60,6 +63,9 @@ def read_record_digests(spark: SparkSession, folder: str) -> DataFrame:
     cut wherever a record begins rather than by the stated lengths, so every byte belongs to one
     row and damage to a record does not hide the next. A broken gzip stream ends where it breaks,
     an empty file has no records, and an id that cannot be read is null.
+
+    A record whose body quotes other records is put together again if its stated length ends on a
+    cut. It is never held whole, so its `sha256` is that of its parts' digests in order.
     """
     cuts = checkpoint(_read_cuts(spark, folder))
     stride = F.col("n_bytes") + len(_BOUNDARY)
@@ -80,8 +86,40 @@ def read_record_digests(spark: SparkSession, folder: str) -> DataFrame:
     offset = F.greatest(F.col("end") - stride, F.lit(0))
     length = F.least("end", "size") - offset
     placed = lookup(cuts, splits, ["archive", "split"]).withColumn("end", end)
-    return placed.select(
-        "archive", offset.alias("offset"), length.alias("length"), "record_id", "sha256"
+    records = placed.withColumns({"offset": offset, "length": length})
+    if not cuts.where(F.col("stated_length") > stride).isEmpty():
+        records = _rejoined(records)
+    return records.select("archive", "offset", "length", "record_id", "sha256")
+
+
+def _rejoined(parts: DataFrame) -> DataFrame:
+    """Merge the parts of each record whose stated length ends just where a later part does."""
+    offset, length, stated_length = F.col("offset"), F.col("length"), F.col("stated_length")
+    claims = parts.where(stated_length > length).select(
+        "archive", offset.alias("start"), (offset + stated_length - 1).alias("last")
+    )
+    ends = parts.select("archive", (offset + length - 1).alias("last"))
+    blocks = F.sequence(*(F.shiftright(byte, _BLOCK_BITS) for byte in ("start", "last")))
+    wholes = (
+        lookup(ends, claims, ["archive", "last"])
+        .withColumn("block", F.explode(blocks))
+        .groupBy("archive", "block")
+        .agg(F.collect_list(F.struct("start", "last")).alias("wholes"))
+    )
+    around = F.filter("wholes", lambda whole: offset.between(whole["start"], whole["last"]))
+    owned = spread_join(
+        parts.withColumn("block", F.shiftright(offset, _BLOCK_BITS)),
+        wholes,
+        ["archive", "block"],
+        "left",
+    ).withColumn("owner", F.coalesce(F.array_min(around["start"]), offset))
+    digests = F.sort_array(F.collect_list(F.struct(offset, "sha256")))["sha256"]
+    digest = F.when(F.count("*") == 1, digests[0]).otherwise(F.sha2(F.array_join(digests, ""), 256))
+    return owned.groupBy("archive", "owner").agg(
+        F.min(offset).alias("offset"),
+        F.sum(length).alias("length"),
+        F.min_by("record_id", offset).alias("record_id"),
+        digest.alias("sha256"),
     )
 
 
@@ -90,12 +128,14 @@ def _read_cuts(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
     cuts = reader.text(folder, lineSep=_BOUNDARY, pathGlobFilter="*.{warc,warc.gz}")
     value, path = F.col("value"), F.col("_metadata.file_path")
-    record = F.concat(
-        F.when(value.startswith(_RECORD_START), "").otherwise(_RECORD_START),
-        value,
-        F.when(value.endswith(_RECORD_END), "").otherwise(_RECORD_END),
-    )
-    header = F.substring_index(value, _RECORD_END, 1)
+    start = F.when(value.startswith(_RECORD_START), "").otherwise(_RECORD_START)
+    header = F.concat(start, F.substring_index(value, _RECORD_END, 1))
+    body_length = F.regexp_extract(header, r"(?im)^Content-Length:[ \t]*(\d{1,18})\b", 1)
+    stated_length = F.octet_length(header) + body_length.try_cast("bigint") + 2 * len(_RECORD_END)
+    # Only a file's last cut still has its end, but a body may end in the same bytes.
+    n_lacking = stated_length - F.octet_length(start) - F.octet_length(value)
+    has_end = value.endswith(_RECORD_END) & ~n_lacking.eqNullSafe(len(_RECORD_END))
+    record = F.concat(start, value, F.when(has_end, "").otherwise(_RECORD_END))
     record_id = F.regexp_extract(header, r"(?im)^WARC-Record-ID:[ \t]*(\S+)", 1)
     up_to_folder = f"^[^/]*(//[^/]*)?(/[^/]+){{{locate(spark, folder)[1].depth()}}}/"
     return cuts.select(
@@ -104,6 +144,7 @@ def _read_cuts(spark: SparkSession, folder: str) -> DataFrame:
         F.when(path.endswith(".warc"), F.col("_metadata.file_size")).alias("plain_size"),
         F.monotonically_increasing_id().alias("order"),
         F.octet_length(value).cast("bigint").alias("n_bytes"),
+        stated_length.alias("stated_length"),
         F.nullif(record_id, F.lit("")).alias("record_id"),
         F.sha2(record, 256).alias("sha256"),
     )

@@ -12,9 +12,9 @@ from tabletwin.sources.tables import literal_table
 from tests.llm.made_up import prose
 
 
-def record(number: int) -> bytes:
+def record(number: int, body: bytes | None = None) -> bytes:
     """A made-up record; the tests damage copies of these on purpose."""
-    body = prose(number, 300).encode()
+    body = prose(number, 300).encode() if body is None else body
     header = f"WARC/1.0\r\nWARC-Record-ID: <urn:test:{number}>\r\nContent-Length: {len(body)}"
     return header.encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
@@ -68,6 +68,32 @@ def test_records_are_located_across_splits_and_gzip_members(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_a_body_that_ends_in_a_blank_line_has_one_digest_wherever_it_stands(spark, tmp_path):
+    request = record(0, b"GET / HTTP/1.1\r\nHost: example.org\r\n\r\n")
+    records = [request, record(1, b""), request, request]
+    found = read_record_digests(spark, store(tmp_path / "copy", {"a.warc": b"".join(records)}))
+    digests = [row.sha256 for row in found.orderBy("offset").collect()]
+    assert digests == [sha256(content).hexdigest() for content in records]
+
+
+def test_records_quoted_in_a_body_belong_to_the_record_around_them(spark, tmp_path):
+    def records(quoted: bytes) -> list[bytes]:
+        return [record(900, b"see\r\n\r\nWARC/1.1"), record(901, record(902, quoted)), RECORDS[0]]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    primary, replica = (
+        store(tmp_path / name, {"a.warc": b"".join(records(quoted))})
+        for name, quoted in (("primary", ARCHIVE), ("replica", flipped(OFFSETS[150] + 100)))
+    )
+    lengths = list(map(len, records(ARCHIVE)))
+    found = read_record_digests(session, primary).select("offset", "length", "record_id")
+    ids = (f"<urn:test:{number}>" for number in (900, 901, 0))
+    assert sorted(found.collect()) == list(zip(accumulate(lengths, initial=0), lengths, ids))
+    (finding,) = audit_replica(session, primary, replica).collect()
+    assert finding[1:5] == ("altered", "<urn:test:901>", 1, lengths[0])
+
+
 def test_each_kind_of_damage_is_located(spark, tmp_path):
     packed = gzip.compress(ARCHIVE)
     replica = {
