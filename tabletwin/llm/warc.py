@@ -1,5 +1,8 @@
 """Writing web pages as WARC archives (ISO 28500), and listing the records that archives hold."""
 
+import gzip
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ _NEW_LINE = "\r\n"
 _RECORD_START = "WARC/1."
 _RECORD_END = _NEW_LINE * 2
 _BOUNDARY = _RECORD_END + _RECORD_START
+_GZIP_LEVEL = 1
 
 # A record that was cut apart meets its parts in blocks of 2**16 bytes.
 _BLOCK_BITS = 16
@@ -42,10 +46,14 @@ def response_records(pages: DataFrame, captured_at: str) -> DataFrame:
 def write_archives(records: DataFrame, folder: str, compress: bool = True) -> None:
     """Write each partition's `record` values in order as one archive, into a folder that is new.
 
-    The archives are named 00000.warc.gz and so on; a compressed one is a single gzip stream.
+    The archives are named 00000.warc.gz and so on. Each record is a gzip member of its own, which
+    is what lets WARC readers seek to it. Null records are left out.
     """
-    writer = records.select("record").write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(folder, compression="gzip" if compress else "none", lineSep=_RECORD_END)
+    line, line_end = F.col("record"), _RECORD_END
+    if compress:
+        line, line_end = F.arrow_udf(_gzip_members, "binary")(line.cast("binary")), "\0"
+    lines = records.where(F.isnotnull("record")).select(line.cast("string"))
+    lines.write.text(folder, compression="none", lineSep=line_end)
 
     spark, suffix = records.sparkSession, ".warc.gz" if compress else ".warc"
     file_system, parts = locate(spark, f"{folder}/part-*")
@@ -92,6 +100,19 @@ def read_record_digests(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("archive", "offset", "length", "record_id", "sha256")
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record compressed, less the final zero byte, which Spark writes as the line end.
+
+    That byte is the highest of the record's size. From 16 MiB on, an empty member supplies it.
+    """
+
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record + _RECORD_END.encode(), _GZIP_LEVEL, mtime=0)
+        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
+
+    return pa.array([member(record.as_py()) for record in records], pa.binary())
+
+
 def _rejoined(parts: DataFrame) -> DataFrame:
     """Merge the parts of each record whose stated length ends just where a later part does."""
     offset, length, stated_length = F.col("offset"), F.col("length"), F.col("stated_length")

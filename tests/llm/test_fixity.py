@@ -1,5 +1,6 @@
 import gzip
 import re
+import zlib
 from hashlib import sha256
 from itertools import accumulate
 
@@ -55,6 +56,20 @@ def test_written_pages_come_back_by_their_stated_lengths(spark, tmp_path):
     assert rest == b""
 
 
+def test_each_written_record_can_be_unpacked_alone(spark, tmp_path):
+    records = [*RECORDS[:3], record(900, b"x" * 2**24), RECORDS[3]]
+    texts = [None, *(content.removesuffix(b"\r\n\r\n").decode() for content in records)]
+    write_archives(literal_table(spark, zip(texts), "record string").coalesce(1), f"{tmp_path}/out")
+    rest, members = (tmp_path / "out/00000.warc.gz").read_bytes(), []
+    while rest:
+        reader = zlib.decompressobj(wbits=zlib.MAX_WBITS + 16)
+        members.append(reader.decompress(rest))
+        rest = reader.unused_data
+    assert list(filter(None, members)) == records
+    found = read_record_digests(spark, f"{tmp_path}/out").orderBy("offset").collect()
+    assert [row.sha256 for row in found] == [sha256(content).hexdigest() for content in records]
+
+
 def test_records_are_located_across_splits_and_gzip_members(spark, tmp_path):
     archives = {"a/plain.warc": ARCHIVE, "packed.warc.gz": b"".join(map(gzip.compress, RECORDS))}
     session = spark.newSession()
