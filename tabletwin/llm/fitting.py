@@ -1,12 +1,13 @@
 """What the models share: bounded samples, sums over partitions and isotonic calibration."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletwin.functions.values import quoted
@@ -14,14 +15,18 @@ from tabletwin.functions.values import quoted
 _DRAW_RANGE = 2**62
 
 
-def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most `max_rows` rows, picked by a hash of all columns and so the same in every run.
+def bounded_sample(
+    rows: DataFrame, max_rows: int, seed: int, columns: Sequence[Column | str] = ("*",)
+) -> DataFrame:
+    """`columns` of at most `max_rows` rows, picked by a hash of each whole row, so reruns agree.
 
-    A filter first leaves about twice as many, so that the final sort does not grow with the table.
+    A filter first leaves slightly more rows than that. `columns` are computed where those lie, so
+    the one task that makes the final choice sees neither the table nor the sampled texts.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), *map(quoted, rows.columns)), F.lit(_DRAW_RANGE))
-    rate = min(1.0, (2 * max_rows + 100) / max(rows.count(), 1))
-    return rows.where(draw < int(rate * _DRAW_RANGE)).orderBy(draw).limit(max_rows)
+    rate = min(1.0, (max_rows + 5 * math.sqrt(max_rows) + 10) / max(rows.count(), 1))
+    drawn = rows.where(draw < int(rate * _DRAW_RANGE)).select(draw, F.struct(*columns))
+    return drawn.toDF("draw", "row").orderBy("draw").limit(max_rows).select("row.*")
 
 
 def sum_over_batches(

@@ -68,10 +68,10 @@ class Cascade:
         trial = map_texts(
             partial(map, partial(_try_rules, list(rules.values()))),
             "struct<verdicts: array<boolean>, seconds: array<double>>",
-        )
-        sample = bounded_sample(docs.select("doc_id", "text"), sample_rows, seed)
+        ).alias("trial")
+        sample = bounded_sample(docs.select("doc_id", "text"), sample_rows, seed, [trial])
         seconds = (F.sum(F.col("trial.seconds")[position]) for position in range(len(rules)))
-        patterns = sample.select(trial.alias("trial")).groupBy("trial.verdicts")
+        patterns = sample.groupBy("trial.verdicts")
         found = patterns.agg(F.count("*").alias("n"), F.array(*seconds).alias("seconds")).collect()
 
         shape = (len(found), len(rules))

@@ -141,10 +141,9 @@ def labelled_tokens(docs: DataFrame, n_samples: int = 5_000, seed: int = 42) ->
 
     draws = (F.pmod(F.hash(F.lit(seed), "id", F.lit(n)), F.lit(len(CODE_WORDS))) for n in range(4))
     from_code = numbers.select(F.array(*(pick(CODE_WORDS, draw) for draw in draws)).alias("words"))
-    sample = bounded_sample(docs.select("doc_id", "text"), n_samples, seed)
     prose = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\S)[a-z]{2,24}(?![^\s.,])"), 0)
     middle = let(prose, lambda words: F.slice(words, (F.size(words) / 2 + 1).cast("int"), 8))
-    runs = from_code.union(sample.select(middle))
+    runs = from_code.union(bounded_sample(docs.select("doc_id", "text"), n_samples, seed, [middle]))
     identifiers = runs.select(F.explode(_identifiers(F.col("words"))), F.lit(False))
     return numbers.select(keys, F.lit(True)).union(identifiers).toDF("token", "is_random")
 
