@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Mapping
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,12 @@ def scattered(position: Column, n_rows: int) -> Column:
 def numbered_labels(spark: SparkSession, counts: Mapping[int, int]) -> DataFrame:
     """`sample_no` from 1 and a label, with exactly the given count of each, evenly mixed."""
     n_rows = sum(counts.values())
-    position, ends = F.col("position"), accumulate(counts.values())
-    branches = (F.when(position < end, label) for label, end in zip(counts, ends))
-    label = F.coalesce(*branches, F.lit(0)).cast("int")
-    return (
-        spark.range(n_rows, numPartitions=task_count(spark, n_rows))
-        .withColumn("position", scattered(F.col("id"), n_rows))
-        .select((F.col("id") + 1).alias("sample_no"), label.alias(LABEL))
+    labels, ends = np.array(list(counts), np.int32), np.cumsum(list(counts.values()))
+
+    @F.arrow_udf("int")
+    def label_at(positions: pa.Array) -> pa.Array:
+        return pa.array(labels[np.searchsorted(ends, positions, side="right")])
+
+    return spark.range(n_rows, numPartitions=task_count(spark, n_rows)).select(
+        (F.col("id") + 1).alias("sample_no"), label_at(scattered(F.col("id"), n_rows)).alias(LABEL)
     )

@@ -14,6 +14,7 @@ from tabletwin.functions.values import as_number, from_number
 from tabletwin.layout import AMOUNT, CSV_HEADER, LABEL, ROW_ID
 from tabletwin.models.adversarial import AdversarialGenerator
 from tabletwin.models.classifier import FraudClassifier
+from tabletwin.models.encoding import MAX_MODE_TABLE_ROWS
 from tabletwin.models.mixed import generate_like
 from tabletwin.models.modes import with_mode, with_value
 from tabletwin.operators.moments import summary_table, top_columns
@@ -136,10 +137,10 @@ def test_a_classifier_that_saw_one_class_predicts_it(spark, awkward, label):
     assert scored.select("predicted").distinct().collect() == [(label,)]
 
 
-def test_the_network_refuses_a_label_with_a_value_per_row(spark, awkward):
-    real = read_table(spark, awkward.path, "real_txns").withColumn(LABEL, F.hash(ROW_ID))
+def test_the_network_refuses_a_mode_table_too_large_to_travel_with_it(spark):
+    real = spark.range(MAX_MODE_TABLE_ROWS + 1).selectExpr("0.5d AS v1", f"int(id) AS {LABEL}")
     with pytest.raises(ValueError, match="need the copula generator"):
-        AdversarialGenerator.fit(real.select("v1", LABEL))
+        AdversarialGenerator.fit(real)
 
 
 def test_rejected_lines_keep_their_text_and_a_reason(spark, tmp_path):

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tabletwin.layout import AMOUNT, FEATURES, LABEL
+from tabletwin.models.adversarial import AdversarialGenerator, Training
 from tabletwin.models.generator import CopulaGenerator
 from tabletwin.models.mixed import generate_like
 from tabletwin.models.modes import fit_modes
@@ -48,6 +49,16 @@ def test_modes_are_fitted_for_three_hundred_classes(spark, many_classes):
     np.testing.assert_allclose(means, many_classes.groupby(LABEL)[AMOUNT].mean())
 
 
+def test_a_network_tells_three_hundred_classes_apart(spark, many_classes):
+    real = spark.createDataFrame(many_classes[[AMOUNT, LABEL]], f"{AMOUNT} double, {LABEL} int")
+    generator = AdversarialGenerator.fit(real, Training(epochs=5))
+    twin = generator.sample(spark, generator.n_rows).toPandas()
+    assert len(np.unique(generator.encoding.conditions(np.arange(300)), axis=0)) == 300
+    assert twin[LABEL].value_counts().to_dict() == dict.fromkeys(range(300), 100)
+    means = (rows.groupby(LABEL)[AMOUNT].mean() for rows in (twin, many_classes))
+    np.testing.assert_allclose(*means, atol=0.5)
+
+
 def test_rare_combinations_keep_the_effect_of_their_categories(spark):
     random = np.random.default_rng(2)
     real = pd.DataFrame({"shop": random.integers(0, 400, 6000).astype(str)})
