@@ -61,7 +61,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `benchmark_overlap` does not call contaminated, with all their columns."""
     key = unused_name("_row", docs.columns)
-    _, hits = _find_hits(docs, benchmark, window_words, words_per_hit)
+    # Without ids, a window is matched once however many items share it.
+    passages = benchmark.withColumn("item_id", F.lit(0))
+    _, hits = _find_hits(docs, passages, window_words, words_per_hit)
     contaminated = hits.where("contaminated").select(F.col("row").alias(key))
     return lookup(docs.withColumn(key, row_key()), contaminated, [key], "left_anti").drop(key)
 
