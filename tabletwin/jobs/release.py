@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabletwin.operators.pair import TablePair
 from tabletwin.operators.privacy import RELEASED, with_release_verdict
 from tabletwin.session import concurrently
+from tabletwin.sources.outputs import write_table
 from tabletwin.sources.payments import write_payment_csv
 
 
@@ -16,6 +17,6 @@ def release(pair: TablePair, released_path: str, held_back_path: str) -> DataFra
     concurrently(
         pair.spark,
         lambda: write_payment_csv(judged.where(is_released).drop("verdict"), released_path),
-        lambda: judged.where(~is_released).write.parquet(held_back_path, mode="overwrite"),
+        lambda: write_table(judged.where(~is_released), held_back_path),
     )
     return judged

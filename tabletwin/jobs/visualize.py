@@ -14,7 +14,7 @@ from tabletwin.operators.moments import summary_table, top_columns
 from tabletwin.operators.pair import TablePair
 from tabletwin.operators.profile import NUMERICAL
 from tabletwin.session import concurrently
-from tabletwin.sources.folders import checkpoint
+from tabletwin.sources.folders import checkpoint, replaceable
 from tabletwin.sources.labelled import Roles, load_table
 from tabletwin.sources.outputs import formatted_summary, write_reports
 from tabletwin.sources.tables import literal_table
@@ -84,7 +84,7 @@ def _write_curves(
         .repartition("column")
         .sortWithinPartitions("column", "side", "point_no")
         .write.partitionBy("column")
-        .csv(folder, mode="overwrite", header=True)
+        .csv(replaceable(curves.sparkSession, folder, ["column=*"]), "overwrite", header=True)
     )
     paths = {f"{folder}/column={name.lower()}" for name, _ in drawn}
     return curves, [*paths, *write_reports(output_path, plotted_columns=chosen)]

@@ -14,7 +14,7 @@ from tabletwin.operators.balance import binary_labelled, class_counts
 from tabletwin.operators.metrics import is_flagged
 from tabletwin.operators.reshape import melt, task_count
 from tabletwin.session import concurrently
-from tabletwin.sources.folders import checkpoint, is_complete, shared_folder
+from tabletwin.sources.folders import checkpoint, is_complete, replaceable, shared_folder
 from tabletwin.sources.tables import literal_table
 
 # Boosting runs hundreds of short jobs, which tiny tasks would only slow down.
@@ -90,6 +90,7 @@ class FraudClassifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to a folder, replacing an earlier one."""
+        replaceable(spark, path, ["metadata", "stages", "training_set"])
         self.stages.write().overwrite().save(path)
         # Written last, so it also tells a complete model from an interrupted one.
         sizes = literal_table(spark, [(self.n_train, self.n_train_fraud)], _SIZES_SCHEMA)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabletwin.layout import SEED
 from tabletwin.operators.reshape import task_count
+from tabletwin.sources.outputs import write_table
 from tabletwin.sources.tables import literal_table
 
 SETTINGS = "settings"
@@ -52,7 +53,7 @@ def save_parts(spark: SparkSession, path: str, settings: Mapping, **parts: DataF
     saved = literal_table(spark, [(json.dumps(settings),)], f"{SETTINGS} string")
     for name, part in parts.items():
         saved = saved.unionByName(part.select(F.struct("*").alias(name)), allowMissingColumns=True)
-    saved.write.parquet(path, mode="overwrite")
+    write_table(saved, path)
 
 
 def load_parts(spark: SparkSession, path: str) -> tuple[dict, dict[str, DataFrame]]:

@@ -12,6 +12,7 @@ from tabletwin.layout import CSV_HEADER, FEATURES, FRAUD, LABEL, LEGITIMATE
 from tabletwin.operators.joins import lookup
 from tabletwin.session import cached, concurrently
 from tabletwin.sources.csv_tables import MISSING_MARKERS
+from tabletwin.sources.outputs import write_table
 from tabletwin.sources.tables import PAYMENT_SCHEMA
 
 LINE_KEY = ["file_id", "line_no"]
@@ -90,8 +91,8 @@ def store_parsed(parsed: DataFrame, table_path: str, quarantine_path: str) -> No
     rejected = parsed.where(F.isnotnull("reason")).drop("numbers")
     concurrently(
         parsed.sparkSession,
-        lambda: accepted.write.parquet(table_path, mode="overwrite"),
-        lambda: rejected.write.parquet(quarantine_path, mode="overwrite"),
+        lambda: write_table(accepted, table_path),
+        lambda: write_table(rejected, quarantine_path),
     )
 
 

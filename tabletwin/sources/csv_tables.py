@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabletwin.functions.values import quoted
+from tabletwin.sources.folders import replaceable
 
 # Spellings of "no value" in fields that are not text, in lower case.
 MISSING_MARKERS = ("", "na", "n/a", "nan", "null", "none")
@@ -37,6 +38,7 @@ _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
 
 def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> DataFrame:
     """Write rows under their column names, replacing earlier output, and return them as written."""
+    replaceable(rows.sparkSession, path, [f"{name}=*" for name in folder_per])
     rows.write.options(**_DIALECT).partitionBy(*folder_per).csv(path, mode="overwrite")
     has_text = any(kind == "string" for _, kind in rows.dtypes)
     written = rows.sparkSession.read.options(**_READING).csv(path, rows.schema, multiLine=has_text)

@@ -1,6 +1,7 @@
 """The folder that all executors share, and paths on any file system that Spark can reach."""
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
-_WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.*.crc}"
+_WRITTEN_BY_SPARK = ("part-*", "_SUCCESS", "_temporary", ".*.crc")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,9 +46,7 @@ def output_folder(spark: SparkSession, folder: str, purpose: str) -> str:
 
 def table_folder(spark: SparkSession, folder: str, purpose: str) -> str:
     """An `output_folder` that one table will replace, and that may hold only earlier output."""
-    folder = output_folder(spark, folder, purpose)
-    require_replaceable(spark, [folder], kept=[])
-    return folder
+    return replaceable(spark, output_folder(spark, folder, purpose))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -94,10 +93,18 @@ def require_replaceable(spark: SparkSession, outputs: Sequence[str], kept: Seque
         if output != other and prefixes[other].startswith(prefixes[output]):
             raise ValueError(f"Writing to {paths[output]} would replace {paths[other]}")
     for folder in outputs:
-        file_system, path = locate(spark, folder)
-        n_written = _count_matches(spark, f"{folder}/{_WRITTEN_BY_SPARK}")
-        if file_system.isFile(path) or _count_matches(spark, f"{folder}/*") > n_written:
-            raise ValueError(f"Writing to {folder} would replace files that no job wrote")
+        replaceable(spark, folder)
+
+
+def replaceable(spark: SparkSession, folder: str, subfolders: Sequence[str] = ()) -> str:
+    """The folder, refused if it holds anything but a table's parts and the writer's subfolders."""
+    file_system, path = locate(spark, folder)
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    own = ",".join([*_WRITTEN_BY_SPARK, *subfolders])
+    n_written = _count_matches(spark, f"{literal}/{{{own}}}")
+    if file_system.isFile(path) or _count_matches(spark, f"{literal}/*") > n_written:
+        raise ValueError(f"Writing to {folder} would replace files that no job wrote")
+    return folder
 
 
 def _count_matches(spark: SparkSession, pattern: str) -> int:

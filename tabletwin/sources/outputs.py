@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tabletwin.functions.values import quoted
 from tabletwin.session import concurrently
-from tabletwin.sources.folders import exists, locate, new_folder
+from tabletwin.sources.folders import exists, locate, new_folder, replaceable
 from tabletwin.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ SUMMARY_HEADER = {
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write Parquet, replacing earlier output, and return the table as written."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(replaceable(df.sparkSession, path), mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -81,7 +81,7 @@ def formatted_summary(summary: DataFrame) -> DataFrame:
 
 
 def _write_report(report: DataFrame, path: str) -> None:
-    report.coalesce(1).write.csv(path, mode="overwrite", header=True)
+    report.coalesce(1).write.csv(replaceable(report.sparkSession, path), "overwrite", header=True)
     if logger.isEnabledFor(logging.INFO):
         written = report.sparkSession.read.csv(path, report.schema, header=True)
         logger.info("%s\n%s", path, written.limit(LOGGED_ROWS).toPandas().to_string(index=False))

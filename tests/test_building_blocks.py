@@ -28,6 +28,7 @@ from tabletwin.sources.csv_lines import ingest
 from tabletwin.sources.csv_tables import may_have_line_breaks
 from tabletwin.sources.folders import locate
 from tabletwin.sources.labelled import Roles, load_table, write_titled_csv
+from tabletwin.sources.outputs import write_table
 from tabletwin.sources.payments import write_payment_csv
 from tabletwin.sources.tables import literal_table, read_table
 
@@ -213,6 +214,25 @@ def test_only_the_staged_copy_of_an_input_goes_when_the_application_exits(spark,
     assert was_to_go == [True, False, False]
 
 
+@pytest.mark.parametrize(
+    "write",
+    [
+        write_table,
+        write_titled_csv,
+        lambda rows, path: FraudClassifier.fit(rows).save(rows.sparkSession, path),
+    ],
+    ids=["parquet", "csv", "classifier"],
+)
+def test_no_writer_replaces_a_folder_of_other_files(spark, tmp_path, write):
+    notes = tmp_path / "work [2024]" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    rows = literal_table(spark, [(1.5, 0)], f"{AMOUNT} double, {LABEL} int")
+    with pytest.raises(ValueError, match="files that no job wrote"):
+        write(rows, str(notes.parent))
+    assert notes.read_text() == "keep"
+
+
 def test_csv_input_may_have_quotes_and_any_missing_marker(spark, tmp_path):
     header = ",".join(f'"{name}"' for name in CSV_HEADER)
     (tmp_path / "in.csv").write_text(f'{header}\r\n1e2, n/a ,NULL,{"0," * 27}"1.0"\r\n')
