@@ -2,18 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabletwin.functions.values import quoted, unused_name
-from tabletwin.sources.folders import counted_checkpoint
+from tabletwin.sources.folders import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Only the commonest keys are salted. Any other key holds under a thousandth of the rows.
 SALTED_KEYS = 1_000
 MIN_SALTED_ROWS = 1_000
 
+_FIELD_BYTES = 8
+
 
 def lookup(
     rows: DataFrame,
@@ -22,15 +26,15 @@ def lookup(
     how: str = "inner",
     n_facts: int | None = None,
 ) -> DataFrame:
-    """Inner, left, semi or anti join with a narrow table of facts that grows with the groups.
+    """Inner, left, semi or anti join with a table of facts that grows with the groups.
 
-    The facts are computed once and counted, unless `n_facts` already bounds them. Up to
-    MAX_BROADCAST_ROWS they are broadcast and the rows stay where they are. Beyond that this is a
-    `spread_join`.
+    The facts are checkpointed, unless `n_facts` says that they are stored and counted already.
+    Within MAX_BROADCAST_ROWS and MAX_BROADCAST_BYTES they are broadcast and the rows stay where
+    they are. Beyond either this is a `spread_join`.
     """
     if n_facts is None:
-        facts, n_facts = counted_checkpoint(facts)
-    if n_facts <= MAX_BROADCAST_ROWS:
+        facts = checkpoint(facts)
+    if _fits_broadcast(facts, n_facts):
         return rows.join(F.broadcast(facts), list(on), how)
     return spread_join(rows, facts, on, how)
 
@@ -61,5 +65,30 @@ def spread_join(
     return salted.join(copies.hint("merge"), [*on, salt], how).drop(salt)
 
 
+def _fits_broadcast(facts: DataFrame, n_facts: int | None) -> bool:
+    """The facts are read only if their number or the length of their values is unknown."""
+    row_bytes = _n_bytes(F.struct("*"), facts.schema)
+    if n_facts is not None and isinstance(row_bytes, int):
+        n_bytes = n_facts * row_bytes
+    else:
+        n_facts, n_bytes = facts.agg(F.count("*"), F.sum(F.lit(row_bytes))).first()
+    return n_facts <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def _n_bytes(value: Column, data_type: T.DataType) -> Column | int:
+    """About how much memory a value takes; a plain number if its type settles that."""
+    zero = F.lit(0).cast("bigint")
+    match data_type:
+        case T.StructType():
+            return sum(_n_bytes(value[field.name], field.dataType) for field in data_type)
+        case T.ArrayType(elementType=element_type):
+            content = F.aggregate(value, zero, lambda n, one: n + _n_bytes(one, element_type))
+        case T.StringType() | T.BinaryType() | T.MapType() | T.VariantType():
+            content = F.octet_length(value.cast("string"))
+        case _:
+            return _FIELD_BYTES
+    return F.coalesce(content, zero) + _FIELD_BYTES
+
+
 def _is_unhashable(type_name: str) -> bool:
     return "map<" in type_name or "variant" in type_name

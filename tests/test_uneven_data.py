@@ -57,6 +57,28 @@ def test_facts_too_many_to_broadcast_are_joined_with_salt(spark, skewed, how, mo
     assert_same_rows(joined.toArrow(), skewed.join(facts, "grp", how).toArrow())
 
 
+@pytest.mark.parametrize("n_facts", [None, 7])
+@pytest.mark.parametrize(
+    "fact, is_broadcast",
+    [
+        ("id", True),
+        ("if(id = 0, NULL, 'short')", True),
+        ("if(id = 0, repeat('é', 600), NULL)", False),
+        ("sequence(1, 50)", False),
+        ("named_struct('a.b', array(NULL, repeat('x', 200)))", False),
+        ("map(id, repeat('x', 200))", False),
+    ],
+)
+def test_few_but_long_facts_are_not_broadcast(
+    spark, skewed, fact, is_broadcast, n_facts, monkeypatch, capsys
+):
+    facts = spark.range(7).selectExpr("id AS grp", f"{fact} AS `the.fact`")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    joined = joins.lookup(skewed, facts, ["grp"], n_facts=n_facts)
+    assert ("Broadcast" in plan_of(joined, capsys)) == is_broadcast
+    assert joined.count() == skewed.join(facts, "grp").count()
+
+
 def test_only_the_facts_of_common_keys_are_copied(spark, skewed, capsys):
     facts = spark.range(30_000).selectExpr("id", "id AS grp", "id * 10 AS fact")
     assert "Generate" in plan_of(joins.spread_join(skewed, facts.drop("id"), ["grp"]), capsys)
