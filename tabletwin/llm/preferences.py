@@ -66,7 +66,24 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     turns_per_piece: int = TURNS_PER_PIECE,
 ) -> DataFrame:
-    """One training example for each `conv_id` of two tables of conv_id, turn, role and text.
+    """`format_paired_turns` for sides that are two tables of conv_id, turn, role and text."""
+
+    def marked(side: DataFrame, is_chosen: bool) -> DataFrame:
+        return side.select("conv_id", "turn", "role", "text", F.lit(is_chosen).alias("is_chosen"))
+
+    paired = marked(chosen, True).union(marked(rejected, False))
+    return format_paired_turns(paired, template, turns_per_piece)
+
+
+def format_paired_turns(
+    paired: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_piece: int = TURNS_PER_PIECE,
+) -> DataFrame:
+    """One training example for each `conv_id` of rows of conv_id, turn, role, text and is_chosen.
+
+    Sides that are stored together are gathered before the shuffle, so their common turns compress
+    to one copy. A turn whose `is_chosen` is null belongs to both.
 
     The result has conv_id, piece, the texts `prompt`, `chosen` and `rejected`, a mask for each
     completion (spans of code points, end exclusive), the number of turns in each text, and
@@ -80,9 +97,9 @@ def format_preferences(
     ordered by role and text, and are first dealt into pieces by a hash if they overfill one. A null
     role is "unknown" and a null text is empty. Rows with a null `conv_id` form one conversation.
     Equal sides, or a lacking one, give a row that is not trainable. Other columns are ignored, and
-    two empty tables give an empty result.
+    an empty table gives an empty result.
     """
-    turns = _with_pieces(_turns(chosen, True).union(_turns(rejected, False)), turns_per_piece)
+    turns = _with_pieces(_turns(paired), turns_per_piece)
     differing = _pieces(turns.where("is_long")).where("chosen != rejected")
     forks = differing.groupBy("pair").agg(F.min("piece").alias("fork"))
 
@@ -106,13 +123,11 @@ def format_preferences(
     return examples.withColumn("is_trainable", is_trainable)
 
 
-def _turns(side: DataFrame, is_chosen: bool) -> DataFrame:
+def _turns(paired: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit("unknown")).alias("role")
     message = F.struct(role, F.coalesce("text", F.lit("")).alias("text")).alias("message")
-    return side.select(
-        F.struct("conv_id").alias("pair"),
-        F.lit(is_chosen).alias("is_chosen"),
-        F.struct("turn", message).alias("numbered"),
+    return paired.select(
+        F.struct("conv_id").alias("pair"), "is_chosen", F.struct("turn", message).alias("numbered")
     )
 
 
@@ -141,12 +156,12 @@ def _with_pieces(turns: DataFrame, turns_per_piece: int) -> DataFrame:
 def _pieces(turns: DataFrame) -> DataFrame:
     """The ordered messages of both sides of each piece, in one shuffle."""
 
-    def messages(is_side: Column) -> Column:
+    def messages(is_chosen: bool) -> Column:
+        is_side = ~F.col("is_chosen").eqNullSafe(not is_chosen)
         return F.sort_array(F.collect_set(F.when(is_side, F.col("numbered"))))["message"]
 
-    is_chosen = F.col("is_chosen")
     return turns.groupBy("pair", "piece").agg(
-        messages(is_chosen).alias("chosen"), messages(~is_chosen).alias("rejected")
+        messages(True).alias("chosen"), messages(False).alias("rejected")
     )
 
 

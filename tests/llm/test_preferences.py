@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabletwin.llm.preferences import ChatTemplate, format_preferences
+from tabletwin.llm.preferences import ChatTemplate, format_paired_turns, format_preferences
 from tabletwin.llm.tables import SCHEMAS
 from tabletwin.sources.tables import literal_table
 from tests.llm.made_up import CLASHING
@@ -79,6 +79,20 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert (row.chosen, row.rejected) == ("<s>a:good</s>|", "<s>a:</s>|")
 
 
+def test_a_turn_without_a_side_belongs_to_both(spark):
+    turns = [
+        (1, 0, "u", "why", None),
+        (1, 0, "u", "why", True),
+        (1, 1, "a", "good", True),
+        (1, 1, "a", "bad", False),
+        (1, 2, "u", "ok", None),
+    ]
+    paired = literal_table(spark, turns, f"{SCHEMAS['conversations']}, is_chosen boolean")
+    (row,) = format_paired_turns(paired, TEMPLATE).collect()
+    assert row.prompt == "<s>u:why</s>|"
+    assert (row.chosen, row.rejected) == ("<s>a:good</s>|<s>u:ok</s>|", "<s>a:bad</s>|<s>u:ok</s>|")
+
+
 def test_the_pieces_of_a_long_conversation_continue_each_other(spark, examples):
     pieces = format_preferences(*sides(spark, {1: PAIRS[1]}), TEMPLATE, turns_per_piece=2)
     rows = pieces.orderBy("piece").collect()
