@@ -6,7 +6,8 @@ therefore its rarest shingle (Chaudhuri et al., 2006; Xiao et al., 2008). Only t
 length and position bound the candidates, and the words themselves decide.
 
 The corpus is read once, with built-in Spark functions only. What is shuffled is a count per
-document and the few words around each shingle that the benchmark may share.
+document and the few words around each shingle that the benchmark may share. A window is matched
+once however many items hold it, and documents that hit the same windows share one list of items.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -43,8 +44,11 @@ def benchmark_overlap(
     other. Other columns are ignored. An empty benchmark hits nothing, and an empty corpus gives an
     empty result.
     """
-    counts, hits = _find_hits(docs, benchmark, window_words, words_per_hit)
-    return spread_join(counts, hits, ["row"], "left").select(
+    windows = _windows(benchmark, window_words)
+    counts, hits = _find_hits(docs, windows, window_words, words_per_hit)
+    hits = checkpoint(hits)
+    findings = spread_join(counts, hits, ["row"], "left")
+    return lookup(findings, _listed_items(hits, windows), ["item_sets"], "left").select(
         "row.doc_id",
         F.col("n_words").cast("bigint"),
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
@@ -61,21 +65,17 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `benchmark_overlap` does not call contaminated, with all their columns."""
     key = unused_name("_row", docs.columns)
-    # Without ids, a window is matched once however many items share it.
-    passages = benchmark.withColumn("item_id", F.lit(0))
-    _, hits = _find_hits(docs, passages, window_words, words_per_hit)
+    _, hits = _find_hits(docs, _windows(benchmark, window_words), window_words, words_per_hit)
     contaminated = hits.where("contaminated").select(F.col("row").alias(key))
     return lookup(docs.withColumn(key, row_key()), contaminated, [key], "left_anti").drop(key)
 
 
 def _find_hits(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, words_per_hit: int
+    docs: DataFrame, windows: DataFrame, window_words: int, words_per_hit: int
 ) -> tuple[DataFrame, DataFrame]:
     """The number of words of every row, and the findings for the rows that hold a window."""
-    if window_words < 1:
-        raise ValueError(f"window_words must be positive, not {window_words}")
-    windows, n_windows = counted_checkpoint(_windows(benchmark, window_words))
-    shingles = checkpoint(_window_shingles(windows))
+    distinct, n_distinct = counted_checkpoint(_distinct_windows(windows))
+    shingles = checkpoint(_window_shingles(distinct))
     scanned = checkpoint(_scan(docs, shingles, window_words))
     occurrences = scanned.where(F.col("context").isNotNull())
 
@@ -87,10 +87,10 @@ def _find_hits(
         .where(fits)
         .select("row", "n_words", start.alias("start"), "length", _joined(words).alias("window"))
     )
-    verified = lookup(candidates, windows, ["window"], n_facts=n_windows)
+    verified = lookup(candidates, distinct, ["window"], n_facts=n_distinct)
     hits = verified.groupBy("row", "n_words").agg(
         _n_covered(F.collect_set(F.struct("start", "length"))).alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set("item_set")).alias("item_sets"),
     )
     contaminated = F.col("n_hit").cast("bigint") * words_per_hit >= F.col("n_words")
     counts = scanned.where("is_first").select("row", "n_words")
@@ -98,15 +98,33 @@ def _find_hits(
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Every `window` of every `item_id`, once."""
+    if window_words < 1:
+        raise ValueError(f"window_words must be positive, not {window_words}")
     items = benchmark.select("item_id", plain_words().alias("words")).where(F.size("words") > 0)
     starts = items.withColumn("start", _positions(F.size("words") - window_words + 1))
     window = _joined(F.slice("words", F.col("start") + 1, window_words))
     return starts.select("item_id", window.alias("window")).distinct()
 
 
-def _window_shingles(windows: DataFrame) -> DataFrame:
+def _distinct_windows(windows: DataFrame) -> DataFrame:
+    """Each window once, with its `item_set`: a short name for the set of items that hold it."""
+    name = F.struct(F.min("item_id").alias("first"), F.bit_xor(F.xxhash64("item_id")).alias("hash"))
+    return windows.groupBy("window").agg(name.alias("item_set"))
+
+
+def _listed_items(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """The sorted `item_ids` of each combination of `item_sets`, however many rows have it."""
+    examples = _distinct_windows(windows).groupBy("item_set").agg(F.min("window").alias("window"))
+    members = lookup(windows, examples, ["window"]).drop("window")
+    parts = hits.select("item_sets").distinct().withColumn("item_set", F.explode("item_sets"))
+    items = lookup(parts, members, ["item_set"]).groupBy("item_sets")
+    return items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
+def _window_shingles(distinct: DataFrame) -> DataFrame:
     """Every shingle of every distinct window, with its offset. A short window is one shingle."""
-    split = windows.select("window").distinct().withColumn("words", F.split("window", " "))
+    split = distinct.select("window").withColumn("words", F.split("window", " "))
     length = F.size("words")
     sized = split.withColumns({"length": length, "width": F.least(length, F.lit(SHINGLE_WORDS))})
     placed = sized.withColumn("offset", _positions(length - F.col("width") + 1))

@@ -55,6 +55,13 @@ def test_frequent_shingles_and_a_benchmark_too_large_to_broadcast(spark, monkeyp
     assert_matches_brute_force(spark, numbered(texts), items, window_words=9)
 
 
+def test_a_template_that_many_items_and_documents_share(spark):
+    items = [(n, f"{PASSAGE} topic{n % 3} question{n}") for n in range(150)]
+    endings = ["", "topic0", "topic1 question1", f"topic2 {PASSAGE} topic0 question3"]
+    texts = [f"{prose(n, 20)} {PASSAGE} {endings[n % 4]}" for n in range(40)]
+    assert_matches_brute_force(spark, numbered(texts), [*items, (None, PASSAGE), (900, WINDOW)])
+
+
 @pytest.mark.parametrize("rows, items", [([], ITEMS), (ROWS[:3], [])], ids=["corpus", "benchmark"])
 def test_an_empty_side(spark, rows, items):
     assert_matches_brute_force(spark, rows, items)
