@@ -2,7 +2,8 @@
 
 The leaves are records, and each node above hashes, in order, its children in a fixed range of
 offsets. Two copies therefore have trees of the same shape even where one has lost records. An
-audit compares the roots and then opens only the branches that differ.
+audit compares the roots and then opens only the branches that differ. Saved trees stand in for the
+primary copy, so later audits read only the replica, or check the primary against its own past.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from tabletwin.llm.warc import read_record_digests
 from tabletwin.operators.joins import lookup
 from tabletwin.session import concurrently
-from tabletwin.sources.folders import checkpoint
+from tabletwin.sources.folders import checkpoint, is_complete
+from tabletwin.sources.tables import literal_table
 
 # The bytes that a node covers on each level above the records; the last is a whole archive.
 RANGE_BYTES = (2**16, 2**24, 2**32, 2**62)
@@ -40,10 +42,31 @@ class MerkleForest:
             levels.append(checkpoint(parents.toDF("archive", "offset", "node_hash")))
         return cls(tuple(levels), tuple(range_bytes))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        if not is_complete(spark, f"{folder}/ranges"):
+            raise FileNotFoundError(f"There are no completely saved trees at {folder}")
+        range_bytes = spark.read.parquet(f"{folder}/ranges").first().range_bytes
+        paths = (f"{folder}/level-{height}" for height in range(len(range_bytes) + 1))
+        return cls(tuple(map(spark.read.parquet, paths)), tuple(range_bytes))
+
+    def save(self, folder: str) -> None:
+        """Write the trees as Parquet. Trees that were saved there before are never replaced."""
+        for height, level in enumerate(self.levels):
+            level.write.parquet(f"{folder}/level-{height}")
+        # Written last, so it also tells complete trees from interrupted ones.
+        spark, ranges = self.roots.sparkSession, [(list(self.range_bytes),)]
+        literal_table(spark, ranges, "range_bytes array<bigint>").write.parquet(f"{folder}/ranges")
+
     @property
     def roots(self) -> DataFrame:
         return self.levels[-1].select("archive", "node_hash")
 
+    def audit(self, archive_folder: str) -> DataFrame:
+        """The findings of `audit_replica`, with these trees in place of the primary copy."""
+        records = read_record_digests(self.roots.sparkSession, archive_folder)
+        return _findings(self.differing_records(self.build(records, self.range_bytes)))
+
     def differing_records(self, replica: Self) -> DataFrame:
         """The records that only one copy has at their offset, marked by `is_primary`."""
         if replica.range_bytes != self.range_bytes:

@@ -4,6 +4,8 @@ import zlib
 from hashlib import sha256
 from itertools import accumulate
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tabletwin.llm.fixity import MerkleForest, audit_replica
@@ -153,3 +155,18 @@ def test_branches_that_match_are_never_opened(spark, tmp_path):
 def test_two_empty_folders_agree(spark, tmp_path):
     folders = store(tmp_path / "primary", {}), store(tmp_path / "replica", {})
     assert audit_replica(spark, *folders).collect() == []
+
+
+def test_saved_trees_find_later_damage_without_a_second_copy(spark, tmp_path):
+    archives, trees = store(tmp_path / "archives", {"a.warc": ARCHIVE}), f"{tmp_path}/trees"
+    with pytest.raises(FileNotFoundError):
+        MerkleForest.load(spark, trees)
+    forest = MerkleForest.build(read_record_digests(spark, archives), (2**14, 2**62))
+    forest.save(trees)
+    with pytest.raises(AnalysisException, match="already exists"):
+        forest.save(trees)
+
+    (tmp_path / "archives/a.warc").write_bytes(flipped(OFFSETS[70] + 500))
+    (found,) = MerkleForest.load(spark, trees).audit(archives).collect()
+    assert (found.finding, found.record_id) == ("altered", "<urn:test:70>")
+    assert found.primary_offset == found.replica_offset == OFFSETS[70]
