@@ -4,6 +4,9 @@ Cut the bits into m partitions and give them thresholds of -1 or more that add u
 Two fingerprints within distance d are then within the threshold in at least one partition (Qin et
 al., 2018). Any such thresholds find every link, so each fingerprint takes those under which it
 expects the least work.
+
+A vast group of near copies crowds every partition, and its candidates would grow with its square.
+There all 64 bits form one partition whose threshold both ends share, which takes linear work.
 """
 
 import math
@@ -21,6 +24,7 @@ from tabletwin.llm.components import LINK_SCHEMA, Forest
 from tabletwin.llm.fitting import sum_over_batches
 from tabletwin.operators.joins import lookup
 from tabletwin.operators.reshape import task_count
+from tabletwin.sources.folders import counted_checkpoint
 
 N_BITS = 64
 
@@ -36,16 +40,23 @@ _PROBES_PER_MEMBER = 16
 
 # A fingerprint becomes dozens of probes, so tasks sized by their input would be far too large.
 _PRINTS_PER_TASK = 200_000
+_MIDPOINTS_PER_TASK = 5_000_000
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, members_per_cell: int = 2048
+    fingerprints: DataFrame,
+    max_distance: int,
+    members_per_cell: int = 2048,
+    dense_from: int | None = None,
 ) -> DataFrame:
     """Links that connect distinct values of `fingerprint` just as all close pairs would.
 
     Buckets are hashed into cells of about `members_per_cell` indexed fingerprints, and a crowded
     cell is cut into tiles on both sides. A tile verifies all its candidates but returns only a
-    spanning forest, so a dense cluster is never written out pair by pair.
+    spanning forest, so a cluster is never written out pair by pair.
+
+    Whatever meets in a cell of `dense_from` members or more goes to `midpoint_links` instead, by
+    default from where that is cheaper. Neither setting changes which fingerprints are connected.
     """
     if not 0 <= max_distance < N_BITS:
         raise ValueError(f"max_distance must be from 0 to {N_BITS - 1}, not {max_distance}")
@@ -56,8 +67,38 @@ def hamming_links(
     entries = dealt.mapInArrow(
         index.entries, "bucket bigint, fingerprint bigint, is_probe boolean"
     ).withColumn("cell", F.pmod(F.xxhash64("bucket"), F.lit(n_cells)))
-    tiles = _tile(entries, 2 * members_per_cell).groupBy("cell", "tile")
-    return tiles.applyInArrow(lambda tile: _verify(tile, max_distance), LINK_SCHEMA)
+    grids, n_grids = counted_checkpoint(_crowded_cells(entries, 2 * members_per_cell))
+    sized = lookup(entries, grids, ["cell"], "left", n_facts=n_grids)
+
+    n_midpoints = sum(math.comb(N_BITS, n) for n in range(math.ceil(max_distance / 2) + 1))
+    is_dense = F.coalesce("n_members", F.lit(0)) >= float(dense_from or PROBE_COST * n_midpoints)
+    tiles = _tile(sized.where(~is_dense)).groupBy("cell", "tile")
+    links = tiles.applyInArrow(lambda tile: _verify(tile, max_distance), LINK_SCHEMA)
+    if not n_grids or grids.where(is_dense).isEmpty():
+        return links
+    return links.union(midpoint_links(sized.where(is_dense), max_distance))
+
+
+def midpoint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Like `hamming_links`, at a high but fixed price per fingerprint however close they all are.
+
+    Each is sent to every value within half the distance, rounded up, so any close pair meets
+    halfway. Both are then also close to the fingerprint nearest to that value, and only it is
+    compared with the others. No value gets more fingerprints than each one is sent to.
+    """
+    prints, n_prints = counted_checkpoint(fingerprints.select("fingerprint").distinct())
+    flips = _flips(N_BITS, math.ceil(max_distance / 2))
+    n_sent = n_prints * len(flips)
+    n_tasks = task_count(prints.sparkSession, n_sent, max_rows=_MIDPOINTS_PER_TASK)
+    return (
+        prints.repartition(n_tasks, "fingerprint")
+        .withColumn("flip", F.explode(F.lit(flips)))
+        .selectExpr("fingerprint", "fingerprint ^ flip AS midpoint")
+        .withColumn("cell", F.pmod(F.xxhash64("midpoint"), F.lit(n_sent // _BLOCK_SIZE + 1)))
+        .repartition(n_tasks, "cell")
+        .groupBy("cell")
+        .applyInArrow(lambda cell: _link_to_nearest(cell, max_distance), LINK_SCHEMA)
+    )
 
 
 @dataclass(frozen=True)
@@ -182,7 +223,8 @@ def _piece(values: np.ndarray, piece: int) -> np.ndarray:
 def _flips(width: int, threshold: int) -> np.ndarray:
     """All masks of `width` bits with at most `threshold` of them set."""
     bits = [1 << position for position in range(width)]
-    return np.array([sum(some) for n in range(threshold + 1) for some in combinations(bits, n)])
+    masks = [sum(some) for n in range(threshold + 1) for some in combinations(bits, n)]
+    return np.array(masks, np.uint64).view(np.int64)
 
 
 def _entry_batch(buckets: np.ndarray, prints: np.ndarray, is_probe: bool) -> pa.RecordBatch:
@@ -190,20 +232,25 @@ def _entry_batch(buckets: np.ndarray, prints: np.ndarray, is_probe: bool) -> pa.
     return pa.record_batch({"bucket": buckets, "fingerprint": prints, "is_probe": sides})
 
 
-def _tile(entries: DataFrame, members_per_tile: int) -> DataFrame:
-    """Cut crowded cells into a grid in which every probe meets every member in one tile."""
+def _crowded_cells(entries: DataFrame, members_per_tile: int) -> DataFrame:
+    """The cells that need several tiles, with their members and the size of their grid."""
     is_probe = F.col("is_probe")
     grids = entries.groupBy("cell").agg(
+        F.count_if(~is_probe).alias("n_members"),
         F.ceil(F.count_if(~is_probe) / members_per_tile).alias("height"),
         F.ceil(F.count_if(is_probe) / (members_per_tile * _PROBES_PER_MEMBER)).alias("width"),
     )
-    sized = lookup(entries, grids.where("height > 1 OR width > 1"), ["cell"], "left")
+    return grids.where("height > 1 OR width > 1")
+
+
+def _tile(sized: DataFrame) -> DataFrame:
+    """Cut crowded cells into a grid in which every probe meets every member in one tile."""
     height, width = (F.greatest(name, F.lit(1)) for name in ("height", "width"))
     row, column = (F.pmod(F.xxhash64("fingerprint"), size) for size in (height, width))
     down = F.sequence(column, column + (height - 1) * width, width)
     across = F.sequence(row * width, row * width + width - 1)
-    tiles = F.explode(F.when(is_probe, down).otherwise(across))
-    return sized.select(*entries.columns, tiles.alias("tile"))
+    tiles = F.explode(F.when(F.col("is_probe"), down).otherwise(across))
+    return sized.withColumn("tile", tiles).drop("n_members", "height", "width")
 
 
 def _verify(tile: pa.Table, max_distance: int) -> pa.Table:
@@ -221,8 +268,23 @@ def _verify(tile: pa.Table, max_distance: int) -> pa.Table:
         sizes = counts[block]
         shifts = np.repeat(firsts[block] - (sizes.cumsum() - sizes), sizes)
         left, right = probes[block].repeat(sizes), members[np.arange(len(shifts)) + shifts]
-        distances = np.bitwise_count((left ^ right).view(np.uint64))
         # Both ends find a link, so one direction is enough.
-        is_link = (left < right) & (distances <= max_distance)
+        is_link = (left < right) & (_distances(left, right) <= max_distance)
         forest.link(left[is_link], right[is_link])
     return forest.stars()
+
+
+def _link_to_nearest(cell: pa.Table, max_distance: int) -> pa.Table:
+    """Compare the fingerprints at each midpoint with the one that is nearest to it."""
+    prints, midpoints = cell["fingerprint"].to_numpy(), cell["midpoint"].to_numpy()
+    order = np.lexsort([prints, _distances(prints, midpoints), midpoints])
+    _, firsts, sizes = np.unique(midpoints[order], return_index=True, return_counts=True)
+    arrivals, nearest = prints[order], prints[order[firsts]].repeat(sizes)
+    is_link = (arrivals != nearest) & (_distances(arrivals, nearest) <= max_distance)
+    forest = Forest(prints)
+    forest.link(arrivals[is_link], nearest[is_link])
+    return forest.stars()
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64))

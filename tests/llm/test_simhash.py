@@ -9,7 +9,7 @@ from tabletwin.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tabletwin.sources.tables import literal_table
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, corpus, numbered, prose
-from tests.llm.support import in_any_order
+from tests.llm.support import in_any_order, plan_nodes
 
 NEAR_COPIES = [prose(1, 600) + f"ending {n}" for n in range(12)]
 ROWS = numbered([*NEAR_COPIES, prose(2), prose(2).upper(), *map(prose, range(3, 20))]) + ODD_ROWS
@@ -44,8 +44,13 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(corpus(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("max_distance, two_partitions_from", [(4, 2**31), (3, 0)])
-def test_no_link_is_lost_in_dense_clusters(spark, monkeypatch, max_distance, two_partitions_from):
+@pytest.mark.parametrize(
+    "max_distance, two_partitions_from, dense_from",
+    [(4, 2**31, None), (3, 0, None), (4, 2**31, 150)],
+)
+def test_no_link_is_lost_in_dense_clusters(
+    spark, monkeypatch, max_distance, two_partitions_from, dense_from
+):
     monkeypatch.setattr(hamming, "TWO_PARTITIONS_FROM", two_partitions_from)
     random = np.random.default_rng(1)
     centres = random.integers(0, 2, (60, 64))
@@ -53,12 +58,24 @@ def test_no_link_is_lost_in_dense_clusters(spark, monkeypatch, max_distance, two
     bits = centres[random.integers(-30, 60, 1500).clip(0)] ^ (random.random((1500, 64)) < 0.05)
     prints = np.unique(np.packbits(bits, axis=1).view(np.int64)).tolist()
     table = literal_table(spark, zip(prints), "fingerprint bigint")
-    links = hamming.hamming_links(table, max_distance, members_per_cell=48)
+    links = hamming.hamming_links(table, max_distance, members_per_cell=48, dense_from=dense_from)
+    assert bool(plan_nodes(links, "midpoint")) == bool(dense_from)
     roots = brute_force.hamming_groups(prints, max_distance)
     expected = {node: root for node, root in roots.items() if node != root}
     assert dict(connected_components(links).collect()) == expected
 
 
+@pytest.mark.parametrize("max_distance", [0, 1, 3, 4])
+def test_midpoints_connect_just_the_close_fingerprints(spark, max_distance):
+    random = np.random.default_rng(5)
+    bits = random.integers(0, 2, (40, 64)).repeat(5, axis=0) ^ (random.random((200, 64)) < 0.03)
+    prints = np.packbits(bits, axis=1).view(np.int64).ravel().tolist()
+    table = literal_table(spark, zip(prints), "fingerprint bigint")
+    roots = brute_force.hamming_groups(sorted(set(prints)), max_distance)
+    stars = connected_components(hamming.midpoint_links(table, max_distance))
+    assert dict(stars.collect()) == {node: root for node, root in roots.items() if node != root}
+
+
 def test_components_of_a_long_chain_and_a_star_span_many_groups(spark):
     chain = np.random.default_rng(2).permutation(120).tolist()
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
