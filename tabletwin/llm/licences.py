@@ -23,9 +23,6 @@ from tabletwin.llm.text import map_texts, split_plain_words
 # The parts of a notice may stand this many words from where its rarest word puts them.
 SLACK = 4
 
-# A notice must show this share of its template's words, weighted by their rarity.
-MIN_SCORE = 0.5
-
 _INDEXED_PER_PHRASE = 2
 _MATCH = "struct<label: string, start: bigint, end: bigint, score: double, template: int>"
 
@@ -77,6 +74,9 @@ class LicenceIndex:
     def scan(self, docs: DataFrame) -> DataFrame:
         """Each row's doc_id, n_words and `matches` of label, start, end, score and template number.
 
+        A template matches wherever all its key phrases stand. The score is the share of its words
+        that show, weighted by their rarity in the corpus, and never decides what is reported.
+
         Positions count plain words from 0, with end exclusive. Every place is reported, sorted by
         label and start, also where templates overlap. A null or empty text has no words and no
         matches. Null ids and repeated rows are answered like any other, other columns are ignored,
@@ -120,8 +120,6 @@ class LicenceIndex:
         weights = [self.idf[word] for word in wanted]
         shown = (weight for at, weight in enumerate(weights) if occurs(range(at, at + 1), SLACK))
         score = math.fsum(shown) / math.fsum(weights)
-        if score < MIN_SCORE:
-            return None
         return label, max(start, 0), min(start + len(wanted), len(words)), score, number
 
 

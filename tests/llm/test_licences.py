@@ -56,6 +56,16 @@ def test_key_phrases_are_mandatory_but_other_words_may_vary(spark):
     assert denied.matches == scattered.matches == []
 
 
+@pytest.mark.parametrize(
+    ("notice", "label"),
+    [("MIT License", "mit"), ("Apache License, Version 2.0", "apache-2.0"), ("CC0 1.0", "cc0-1.0")],
+)
+def test_a_short_notice_keeps_its_label_when_a_third_of_the_corpus_holds_it(spark, notice, label):
+    found = scan(spark, numbered([notice] * 30 + ["plain words"] * 60))
+    assert [[match.label for match in row.matches] for row in found] == [[label]] * 30 + [[]] * 60
+    assert all(0 < row.matches[0].score < 0.5 for row in found[:30])
+
+
 def test_the_index_holds_the_words_that_are_rare_in_the_corpus(spark):
     docs = corpus(spark, numbered(["all of it", "all rights", "all"]))
     index = LicenceIndex.fit(docs, [("reserved", "[all rights reserved]")])
