@@ -1,11 +1,18 @@
 """Writing web pages as WARC archives (ISO 28500), and listing the records that archives hold."""
 
 import gzip
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tabletwin.llm.gzip_members import unpacked_cuts
 from tabletwin.operators.joins import lookup, spread_join
 from tabletwin.sources.folders import checkpoint, locate
 
@@ -18,6 +25,29 @@ _GZIP_LEVEL = 1
 # A record that was cut apart meets its parts in blocks of 2**16 bytes.
 _BLOCK_BITS = 16
 
+# Hadoop's gzip codec and its checksums of local files both give up at the first damaged byte.
+_AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # The same setting, as the shaded Hadoop client that comes with Spark spells it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# Resuming after a break means going back, so a larger archive is copied to the task's own disk.
+_IN_MEMORY_BYTES = 2**26
+_BATCH_BYTES = 2**22
+_UNPACKED = pa.schema(
+    {
+        "archive": pa.string(),
+        "offset": pa.int64(),
+        "value": pa.binary(),
+        "length": pa.int64(),
+        "stored_sha256": pa.string(),
+    }
+)
+
 
 def response_records(pages: DataFrame, captured_at: str) -> DataFrame:
     """Each row's page_id and its `record`: an HTTP response with the page's `html`, for its `url`.
@@ -49,18 +79,21 @@ def write_archives(records: DataFrame, folder: str, compress: bool = True) -> No
     The archives are named 00000.warc.gz and so on. Each record is a gzip member of its own, which
     is what lets WARC readers seek to it. Null records are left out.
     """
-    line, line_end = F.col("record"), _RECORD_END
+    records = records.where(F.isnotnull("record"))
     if compress:
-        line, line_end = F.arrow_udf(_gzip_members, "binary")(line.cast("binary")), "\0"
-    lines = records.where(F.isnotnull("record")).select(line.cast("string"))
-    lines.write.text(folder, compression="none", lineSep=line_end)
+        write_members(records.select(gzip_member(F.col("record")).alias("member")), folder)
+    else:
+        _write_lines(records.select(F.col("record").cast("string")), folder, _RECORD_END, ".warc")
+
+
+def gzip_member(record: Column) -> Column:
+    """A record that is not null, compressed for `write_members`."""
+    return F.arrow_udf(_gzip_members, "binary")(record.cast("binary"))
 
-    spark, suffix = records.sparkSession, ".warc.gz" if compress else ".warc"
-    file_system, parts = locate(spark, f"{folder}/part-*")
-    for part in (status.getPath() for status in file_system.globStatus(parts)):
-        _, archive = locate(spark, f"{folder}/{part.getName().split('-')[1]}{suffix}")
-        if file_system.exists(archive) or not file_system.rename(part, archive):
-            raise OSError(f"Could not give {part} the name {archive}")
+
+def write_members(members: DataFrame, folder: str) -> None:
+    """`write_archives` for a column `member` of records that `gzip_member` compressed."""
+    _write_lines(members.select(F.col("member").cast("string")), folder, "\0", ".warc.gz")
 
 
 def read_record_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,24 +102,26 @@ def read_record_digests(spark: SparkSession, folder: str) -> DataFrame:
     `archive` is the path of a .warc or .warc.gz file within the folder, and offsets count its
     uncompressed bytes. Files are streamed, and an uncompressed one is read by many tasks. They are
     cut wherever a record begins rather than by the stated lengths, so every byte belongs to one
-    row and damage to a record does not hide the next. A broken gzip stream ends where it breaks,
-    an empty file has no records, and an id that cannot be read is null.
+    row and damage to a record does not hide the next. An empty file has no records, and an id
+    that cannot be read is null.
+
+    After a broken gzip member, reading resumes at the next one. The stored bytes up to there are a
+    row with their own length and digest, in place of the record in which the break showed and
+    under its id. Later offsets count on from that row.
 
     A record whose body quotes other records is put together again if its stated length ends on a
     cut. It is never held whole, so its `sha256` is that of its parts' digests in order.
     """
-    cuts = checkpoint(_read_cuts(spark, folder))
+    cuts, unpacked = (checkpoint(read(spark, folder)) for read in (_read_cuts, _read_packed_cuts))
     stride = F.col("n_bytes") + len(_BOUNDARY)
     archive, split_bytes = Window.partitionBy("archive"), F.col("split_bytes")
-    read_size = F.sum(split_bytes).over(archive) - len(_BOUNDARY)
     splits = (
-        cuts.groupBy("archive", "split", "plain_size")
+        cuts.groupBy("archive", "split")
         .agg(F.sum(stride).alias("split_bytes"))
         .select(
             "archive",
             "split",
             (F.sum(split_bytes).over(archive.orderBy("split")) - split_bytes).alias("before"),
-            F.coalesce("plain_size", read_size).alias("size"),
         )
     )
     in_order = Window.partitionBy("archive", "split").orderBy("order")
@@ -94,12 +129,23 @@ def read_record_digests(spark: SparkSession, folder: str) -> DataFrame:
     offset = F.greatest(F.col("end") - stride, F.lit(0))
     length = F.least("end", "size") - offset
     placed = lookup(cuts, splits, ["archive", "split"]).withColumn("end", end)
-    records = placed.withColumns({"offset": offset, "length": length})
-    if not cuts.where(F.col("stated_length") > stride).isEmpty():
+    plain = placed.withColumns({"offset": offset, "length": length})
+    records = unpacked.union(plain.select(unpacked.columns))
+    if not records.where("stated_length > length").isEmpty():
         records = _rejoined(records)
     return records.select("archive", "offset", "length", "record_id", "sha256")
 
 
+def _write_lines(lines: DataFrame, folder: str, line_end: str, suffix: str) -> None:
+    lines.write.text(folder, compression="none", lineSep=line_end)
+    spark = lines.sparkSession
+    file_system, parts = locate(spark, f"{folder}/part-*")
+    for part in (status.getPath() for status in file_system.globStatus(parts)):
+        _, archive = locate(spark, f"{folder}/{part.getName().split('-')[1]}{suffix}")
+        if file_system.exists(archive) or not file_system.rename(part, archive):
+            raise OSError(f"Could not give {part} the name {archive}")
+
+
 def _gzip_members(records: pa.Array) -> pa.Array:
     """Each record compressed, less the final zero byte, which Spark writes as the line end.
 
@@ -144,11 +190,73 @@ def _rejoined(parts: DataFrame) -> DataFrame:
     )
 
 
+def _read_stored(spark: SparkSession, folder: str, pattern: str, separator: str) -> DataFrame:
+    """The stored bytes between two separators as `value`, with their archive, split and size."""
+    reader = spark.read.options(recursiveFileLookup=True, **_AS_STORED)
+    up_to_folder = f"^[^/]*(//[^/]*)?(/[^/]+){{{locate(spark, folder)[1].depth()}}}/"
+    return reader.text(folder, lineSep=separator, pathGlobFilter=pattern).select(
+        F.regexp_replace("_metadata.file_path", up_to_folder, "").alias("archive"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("size"),
+        "value",
+    )
+
+
 def _read_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """The hashed cuts of all uncompressed archives, with their order within each split."""
+    cuts = _read_stored(spark, folder, "*.warc", _BOUNDARY)
+    n_bytes = F.octet_length("value").cast("bigint")
+    return _hashed(cuts.withColumns({"order": F.monotonically_increasing_id(), "n_bytes": n_bytes}))
+
+
+def _read_packed_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """The hashed cuts of all compressed archives, with their offsets and lengths."""
+    lines = _read_stored(spark, folder, "*.warc.gz", "\n")
+    stored = lines.select("archive", "size", F.col("value").cast("binary"))
+    cuts = stored.mapInArrow(_unpack, from_arrow_schema(_UNPACKED))
+    return _hashed(cuts.withColumn("value", F.col("value").cast("string"))).select(
+        "archive",
+        "offset",
+        "length",
+        F.when(F.isnull("stored_sha256"), F.col("stated_length")).alias("stated_length"),
+        "record_id",
+        F.coalesce("stored_sha256", "sha256").alias("sha256"),
+    )
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cuts of a task's archives, whose stored lines come in order as they are never split."""
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*rows)), schema=_UNPACKED)
+
+    for (archive, size), blocks in groupby(_stored_blocks(batches), itemgetter(0, 1)):
+        with SpooledTemporaryFile(_IN_MEMORY_BYTES) as stored:
+            for *_, block in blocks:
+                # Only the size tells whether the last line had an end.
+                stored.write(block[: size - stored.tell()])
+            rows, offset, n_held = [], 0, 0
+            for cut in unpacked_cuts(stored, _RECORD_START.encode(), _RECORD_END.encode()):
+                rows.append((archive, offset, *cut))
+                offset, n_held = offset + cut.length, n_held + len(cut.value)
+                if n_held >= _BATCH_BYTES:
+                    yield as_batch(rows)
+                    rows, n_held = [], 0
+            if rows:
+                yield as_batch(rows)
+
+
+def _stored_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    for batch in batches:
+        for archive in batch["archive"].unique():
+            lines = batch.filter(pc.equal(batch["archive"], archive))
+            block = b"\n".join([*lines["value"].to_numpy(zero_copy_only=False), b""])
+            yield archive.as_py(), lines["size"][0].as_py(), block
+
+
+def _hashed(cuts: DataFrame) -> DataFrame:
     """What lies between two record boundaries, hashed with the boundaries' halves put back."""
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-    cuts = reader.text(folder, lineSep=_BOUNDARY, pathGlobFilter="*.{warc,warc.gz}")
-    value, path = F.col("value"), F.col("_metadata.file_path")
+    value = F.col("value")
     start = F.when(value.startswith(_RECORD_START), "").otherwise(_RECORD_START)
     header = F.concat(start, F.substring_index(value, _RECORD_END, 1))
     body_length = F.regexp_extract(header, r"(?im)^Content-Length:[ \t]*(\d{1,18})\b", 1)
@@ -158,13 +266,8 @@ def _read_cuts(spark: SparkSession, folder: str) -> DataFrame:
     has_end = value.endswith(_RECORD_END) & ~n_lacking.eqNullSafe(len(_RECORD_END))
     record = F.concat(start, value, F.when(has_end, "").otherwise(_RECORD_END))
     record_id = F.regexp_extract(header, r"(?im)^WARC-Record-ID:[ \t]*(\S+)", 1)
-    up_to_folder = f"^[^/]*(//[^/]*)?(/[^/]+){{{locate(spark, folder)[1].depth()}}}/"
     return cuts.select(
-        F.regexp_replace(path, up_to_folder, "").alias("archive"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.when(path.endswith(".warc"), F.col("_metadata.file_size")).alias("plain_size"),
-        F.monotonically_increasing_id().alias("order"),
-        F.octet_length(value).cast("bigint").alias("n_bytes"),
+        *cuts.drop("value").columns,
         stated_length.alias("stated_length"),
         F.nullif(record_id, F.lit("")).alias("record_id"),
         F.sha2(record, 256).alias("sha256"),

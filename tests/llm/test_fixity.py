@@ -140,6 +140,56 @@ def test_each_kind_of_damage_is_located(spark, tmp_path):
     assert "<urn:test:199>" in unreadable and "<urn:test:0>" not in unreadable
 
 
+def inverted(content: bytes, position: int) -> bytes:
+    changed = bytearray(content)
+    changed[position] ^= 0xFF
+    return bytes(changed)
+
+
+def test_reading_resumes_after_a_broken_gzip_member(spark, tmp_path):
+    members = [gzip.compress(content, mtime=0) for content in RECORDS]
+    # These members are made up and corrupted on purpose.
+    broken = {
+        "magic.warc.gz": inverted(members[50], 0),
+        "data.warc.gz": inverted(members[50], -40),
+        "checksum.warc.gz": inverted(members[50], -6),
+        "short.warc.gz": members[50][:-200],
+        "false-starts.warc.gz": b"\x1f\x8b\x08\r\n" * 10_000,
+    }
+    archives = {name: b"".join([*members[:50], bad, *members[51:]]) for name, bad in broken.items()}
+    found = read_record_digests(spark, store(tmp_path / "copy", archives)).sort("offset").collect()
+    for name, bad in broken.items():
+        leaves = [*RECORDS[:50], bad, *RECORDS[51:]]
+        offsets = accumulate(map(len, leaves), initial=0)
+        expected = [(at, len(leaf), sha256(leaf).hexdigest()) for at, leaf in zip(offsets, leaves)]
+        assert [(*row[1:3], row.sha256) for row in found if row.archive == name] == expected
+
+
+def test_damage_is_found_behind_a_break_that_both_copies_share(spark, tmp_path):
+    # These members are made up and corrupted on purpose.
+    members = [gzip.compress(content, mtime=0) for content in RECORDS]
+    members[0] = inverted(members[0], 30)
+    primary = store(tmp_path / "primary", {"a.warc.gz": b"".join(members)})
+    members[150] = gzip.compress(inverted(RECORDS[150], 100))
+    replica = store(tmp_path / "replica", {"a.warc.gz": b"".join(members) + b"junk\n"})
+    altered, extra = audit_replica(spark, primary, replica).sort("finding").collect()
+    assert altered[1:4] == ("altered", "<urn:test:150>", 1)
+    assert (extra.finding, extra.record_id, extra.replica_length) == ("extra", None, 5)
+
+
+@pytest.mark.parametrize("compress", [True, False])
+def test_a_byte_that_rots_in_a_written_archive_hides_no_other_record(spark, tmp_path, compress):
+    texts = [content.removesuffix(b"\r\n\r\n").decode() for content in RECORDS]
+    folder = f"{tmp_path}/out"
+    write_archives(literal_table(spark, zip(texts), "record string").coalesce(1), folder, compress)
+    forest = MerkleForest.build(read_record_digests(spark, folder))
+    (archive,) = tmp_path.glob("out/00000.*")
+    # The made-up first record is corrupted on purpose.
+    archive.write_bytes(inverted(archive.read_bytes(), 300))
+    findings = forest.audit(folder).where("finding != 'moved'").collect()
+    assert [row[1:4] for row in findings] == [("altered", "<urn:test:0>", 1)]
+
+
 def test_branches_that_match_are_never_opened(spark, tmp_path):
     primary, replica = (
         MerkleForest.build(read_record_digests(spark, store(tmp_path / name, {"a.warc": content})))
