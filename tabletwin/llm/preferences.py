@@ -6,11 +6,12 @@ as the prompt. The rest of each is its completion, with a mask over what the mod
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletwin.llm.arrays import let, running_sums
 from tabletwin.operators.joins import lookup
+from tabletwin.sources.folders import checkpoint, counted_checkpoint
 
 TURNS_PER_PIECE = 512
 
@@ -86,41 +87,81 @@ def format_paired_turns(
     to one copy. A turn whose `is_chosen` is null belongs to both.
 
     The result has conv_id, piece, the texts `prompt`, `chosen` and `rejected`, a mask for each
-    completion (spans of code points, end exclusive), the number of turns in each text, and
-    `is_trainable`: both completions have something to learn. Turns are the same if role and text
-    are, and once the sides differ, later agreement is part of the completions.
+    completion (spans of code points, end exclusive), the number of turns in each text, `n_pieces`
+    and `is_trainable`: both completions have something to learn. Turns are the same if role and
+    text are, and once the sides differ, later agreement is part of the completions.
 
-    Turns are numbered from 0. So that no conversation is ever held whole, one with over
-    `turns_per_piece` comes as several rows, whose texts continue each other in order of `piece`.
+    Turn numbers only give the order. So that no conversation is ever held whole, one with over
+    `turns_per_piece` turns on a side comes as `n_pieces` rows, whose texts continue each other in
+    order of `piece`. They are one example, and `is_trainable` is that of the whole conversation.
 
     A repeated row counts once. Turns with a null number come first. Those with the same number are
-    ordered by role and text, and are first dealt into pieces by a hash if they overfill one. A null
+    ordered by role and text, and are first dealt out by a hash if they overfill a piece. A null
     role is "unknown" and a null text is empty. Rows with a null `conv_id` form one conversation.
     Equal sides, or a lacking one, give a row that is not trainable. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    turns = _with_pieces(_turns(paired), turns_per_piece)
-    differing = _pieces(turns.where("is_long")).where("chosen != rejected")
-    forks = differing.groupBy("pair").agg(F.min("piece").alias("fork"))
-
-    is_past_fork = F.col("piece") > F.col("fork")
-    n_shared = F.when(is_past_fork, 0).otherwise(_common_prefix(F.col("chosen"), F.col("rejected")))
-    pieces = lookup(_pieces(turns), forks, ["pair"], "left").withColumn("n_shared", n_shared)
-    parts = pieces.select(
+    turns = _turns(paired)
+    n_rows = F.greatest(F.count_if(_is_side(True)), F.count_if(_is_side(False)))
+    sizes = turns.groupBy("pair").agg(n_rows.alias("n_rows"))
+    long_pairs, n_long = counted_checkpoint(sizes.where(F.col("n_rows") > turns_per_piece))
+    if not n_long:
+        return _examples(_whole_parts(turns, template), template)
+    short = lookup(turns, long_pairs, ["pair"], "left_anti", n_long)
+    long = lookup(turns, long_pairs, ["pair"], "left_semi", n_long)
+    parts = _whole_parts(short, template).unionByName(_cut_parts(long, template, turns_per_piece))
+    return _examples(parts, template)
+
+
+def _examples(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    return parts.select(
         "pair.conv_id",
         "piece",
-        F.slice("chosen", 1, F.col("n_shared")).alias("prompt"),
-        *(F.slice(side, F.col("n_shared") + 1, F.size(side)).alias(side) for side in _SIDES),
-    )
-    examples = parts.select(
-        "conv_id",
-        "piece",
         *(template.render(F.col(part)).alias(part) for part in ("prompt", *_SIDES)),
         *(template.mask(F.col(side)).alias(f"{side}_mask") for side in _SIDES),
         *(F.size(part).alias(f"n_{part}_turns") for part in ("prompt", *_SIDES)),
+        "n_pieces",
+        "is_trainable",
+    )
+
+
+def _whole_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The prompt and completions of pairs that fit one piece."""
+    pieces = _pieces(turns.withColumn("piece", F.lit(0).cast("bigint")))
+    is_trainable = F.least(*(_has_answer(side, template) for side in _SIDES))
+    return _parts(pieces, is_past_fork=F.lit(False)).withColumns(
+        {"n_pieces": F.lit(1).cast("bigint"), "is_trainable": is_trainable}
+    )
+
+
+def _cut_parts(turns: DataFrame, template: ChatTemplate, turns_per_piece: int) -> DataFrame:
+    """The same for each piece of longer pairs, with what holds for the pair as a whole."""
+    pieces = checkpoint(_pieces(_with_pieces(turns, turns_per_piece)))
+    forks = pieces.where("chosen != rejected").groupBy("pair").agg(F.min("piece").alias("fork"))
+    parts = _parts(lookup(pieces, forks, ["pair"], "left"), F.col("piece") > F.col("fork"))
+    is_trainable = F.least(*(F.bool_or(_has_answer(side, template)) for side in _SIDES))
+    wholes = parts.groupBy("pair").agg(
+        F.count("*").alias("n_pieces"), is_trainable.alias("is_trainable")
+    )
+    return lookup(parts, wholes, ["pair"])
+
+
+def _parts(pieces: DataFrame, is_past_fork: Column) -> DataFrame:
+    n_shared = F.when(is_past_fork, 0).otherwise(_common_prefix(F.col("chosen"), F.col("rejected")))
+    return pieces.withColumn("n_shared", n_shared).select(
+        "pair",
+        "piece",
+        F.slice("chosen", 1, F.col("n_shared")).alias("prompt"),
+        *(F.slice(side, F.col("n_shared") + 1, F.size(side)).alias(side) for side in _SIDES),
     )
-    is_trainable = F.least(F.size("chosen_mask"), F.size("rejected_mask")) > 0
-    return examples.withColumn("is_trainable", is_trainable)
+
+
+def _has_answer(side: str, template: ChatTemplate) -> Column:
+    return F.array_contains(F.col(side)["role"], template.trained_role)
+
+
+def _is_side(is_chosen: bool) -> Column:
+    return ~F.col("is_chosen").eqNullSafe(not is_chosen)
 
 
 def _turns(paired: DataFrame) -> DataFrame:
@@ -132,33 +173,43 @@ def _turns(paired: DataFrame) -> DataFrame:
 
 
 def _with_pieces(turns: DataFrame, turns_per_piece: int) -> DataFrame:
-    """Add each turn's `piece`, and whether its pair `is_long` enough to have several.
+    """The distinct turns of each side, with the `piece` that their place in that side gives them.
 
-    If ties overfill a piece, each number in that pair gets as many pieces as its own turns need.
+    Places are counted within blocks, so that no task sorts a whole conversation.
     """
-    numbered = turns.withColumn("number", F.greatest(F.col("numbered.turn") + 1, F.lit(0)))
-    usual = F.expr(f"greatest(number - 1, 0) div {turns_per_piece}")
-    n_needed = F.ceil(F.count("*") / (2 * turns_per_piece)).alias("n_needed")
-    usual_pieces = numbered.groupBy("pair", usual.alias("piece")).agg(n_needed)
-    several = usual_pieces.where("piece > 0 OR n_needed > 1")
-    long_pairs = several.groupBy("pair").agg(F.max("n_needed").alias("most_needed"))
-    marked = lookup(numbered, long_pairs, ["pair"], "left")
-
-    is_overfull = F.col("most_needed") > 1
-    ties = marked.where(is_overfull).groupBy("pair", "number").agg(n_needed)
+    sides = F.array_compact(F.array(*(F.when(_is_side(side), side) for side in (True, False))))
+    distinct = checkpoint(turns.withColumn("is_chosen", F.explode(sides)).distinct())
+    blocked, keys = _with_blocks(distinct, turns_per_piece), ["pair", "is_chosen", "block"]
+    before = F.sum("count").over(Window.partitionBy(keys[:2]).orderBy("block")) - F.col("count")
+    blocks = blocked.groupBy(keys).count().select(*keys, before.alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy(keys).orderBy("numbered")) - 1
+    placed = lookup(blocked, blocks, keys).withColumn("place", place)
+    return placed.withColumn("piece", F.expr(f"place div {turns_per_piece}"))
+
+
+def _with_blocks(turns: DataFrame, block_size: int) -> DataFrame:
+    """Add each turn's `block`, which rises with its number.
+
+    If ties overfill a block, each number in that pair gets as many blocks as its own turns need.
+    """
+    numbered = turns.withColumn("number", F.struct("numbered.turn"))
+    usual = F.expr(f"number.turn div {block_size}")
+    n_needed = F.ceil(F.count("*") / (2 * block_size)).alias("n_needed")
+    overfull = numbered.groupBy("pair", usual).agg(n_needed).where("n_needed > 1")
+    crowded = lookup(numbered, overfull.select("pair"), ["pair"], "left_semi")
+    ties = crowded.groupBy("pair", "number").agg(n_needed)
+    start = F.when(F.isnull("n_needed"), usual).otherwise(F.col("number.turn"))
     share = F.pmod(F.xxhash64("numbered.message"), "n_needed")
-    piece = F.when(is_overfull, F.col("number") * F.col("most_needed") + share).otherwise(usual)
-    return lookup(marked, ties, ["pair", "number"], "left").withColumns(
-        {"piece": piece, "is_long": F.isnotnull("most_needed")}
-    )
+    block = F.struct(start.alias("start"), share.alias("share"))
+    return lookup(numbered, ties, ["pair", "number"], "left").withColumn("block", block)
 
 
 def _pieces(turns: DataFrame) -> DataFrame:
     """The ordered messages of both sides of each piece, in one shuffle."""
 
     def messages(is_chosen: bool) -> Column:
-        is_side = ~F.col("is_chosen").eqNullSafe(not is_chosen)
-        return F.sort_array(F.collect_set(F.when(is_side, F.col("numbered"))))["message"]
+        own = F.when(_is_side(is_chosen), F.col("numbered"))
+        return F.sort_array(F.collect_set(own))["message"]
 
     return turns.groupBy("pair", "piece").agg(
         messages(True).alias("chosen"), messages(False).alias("rejected")

@@ -102,6 +102,26 @@ def test_the_pieces_of_a_long_conversation_continue_each_other(spark, examples):
     assert plan_nodes(pieces, "Python|MapInArrow") == []
 
 
+def test_conversations_are_cut_by_their_count_of_turns_and_judged_whole(spark):
+    pairs = {
+        1: (["u q", "a hi", "u r", "a good"], ["u q", "a hi", "u r", "a bad"]),
+        2: (["u q", "a same"] * 3, ["u q", "a same"] * 3),
+        None: (["u q", "a good", *["u more"] * 7], ["u q", *["u more"] * 7, "a bad"]),
+    }
+    chosen, rejected = sides(spark, pairs)
+    chosen = chosen.union(chosen).withColumn("turn", F.col("turn") * 1000)
+    rejected = rejected.withColumn("turn", F.col("turn") * 700 - 1000)
+    rows = format_preferences(chosen, rejected, TEMPLATE, 4).orderBy("conv_id", "piece").collect()
+    assert [(row.conv_id, row.piece, row.is_trainable) for row in rows] == [
+        *((None, piece, True) for piece in range(3)),
+        (1, 0, True),
+        *((2, piece, False) for piece in range(2)),
+    ]
+    assert [row.n_pieces for row in rows] == [3, 3, 3, 1, 2, 2]
+    assert [row.n_prompt_turns for row in rows] == [1, 0, 0, 3, 4, 2]
+    assert [row.n_chosen_turns for row in rows] == [3, 4, 1, 1, 0, 0]
+
+
 def test_a_flood_of_turns_with_one_number_is_cut_into_bounded_pieces(spark):
     shared = [(None, 0, "u", f"line {number}") for number in range(600)]
     both = (table(spark, [*shared, (None, 1, "a", answer)]) for answer in ("good", "bad"))
