@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabletwin.functions.values import quoted
+from tabletwin.sources.csv_records import read_records
 from tabletwin.sources.folders import replaceable
 
 # Spellings of "no value" in fields that are not text, in lower case.
@@ -46,8 +47,10 @@ def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> Dat
 
 
 def read_texts(spark: SparkSession, path: str, has_line_breaks: bool) -> DataFrame:
-    """All fields as text. A file whose fields may hold line breaks is read by a single task."""
+    """All fields as text. Many tasks share a file; fields with line breaks cost some shuffles."""
     texts = spark.read.options(**_READING).csv(path, multiLine=has_line_breaks)
+    if has_line_breaks:
+        texts = _fields(read_records(spark, path), texts.columns)
     return texts.toDF(*(title.strip() for title in texts.columns))
 
 
@@ -91,6 +94,24 @@ def parsed(name: str, data_type: T.DataType, title: str) -> Column:
     return or_complain(F.coalesce(text.try_cast(data_type), whole), "whole number")
 
 
+def _fields(records: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """The fields of all records but the headers. A file with other titles stops the job."""
+    own = titles[: len(titles) - len(records.schema["folders"].dataType)]
+    schema = ", ".join(f"c{number} string" for number in range(len(own)))
+    options = {name: str(value) for name, value in _READING.items()}
+    fields = F.from_csv("record", schema, options)
+
+    def has_titles(header: Column) -> Column:
+        found = F.array(*(F.lower(header[f"c{number}"]) for number in range(len(own))))
+        return found == F.transform(F.lit(own), lambda title: F.lower(title))
+
+    complaint = F.raise_error(F.concat(F.lit("A CSV header has other titles: "), "record"))
+    checked = F.when(F.forall(F.array(fields), has_titles), False).otherwise(complaint)
+    rows = records.where(F.when(F.col("is_header"), checked).otherwise(True))
+    nested = rows.select(fields.alias("fields"), "folders")
+    return nested.select("fields.*", "folders.*").toDF(*titles)
+
+
 def _unless_missing(name: str) -> Column:
     text = F.btrim(name, F.lit(" \t\r"))
     return F.when(~F.lower(text).isin(*MISSING_MARKERS), text)

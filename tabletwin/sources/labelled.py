@@ -183,7 +183,7 @@ def _parse(
 
 
 def _read_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Many tasks share a file unless a field spans lines, which payment columns never do."""
+    """Each line is a record unless a field spans lines, which payment columns never do."""
     texts = csv_tables.read_texts(spark, path, has_line_breaks=False)
     names = [layout.payment_name(title).lower() for title in texts.columns]
     if len(layout.standard_columns(names)) == len(names):

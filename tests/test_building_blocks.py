@@ -25,7 +25,7 @@ from tabletwin.operators.split import held_out_counts
 from tabletwin.plans.distributions import AMOUNT_MODES
 from tabletwin.plans.inputs import AUTHORISATION_TYPES
 from tabletwin.sources.csv_lines import ingest
-from tabletwin.sources.csv_tables import may_have_line_breaks
+from tabletwin.sources.csv_tables import may_have_line_breaks, read_texts
 from tabletwin.sources.folders import locate
 from tabletwin.sources.labelled import Roles, load_table, write_titled_csv
 from tabletwin.sources.outputs import write_table
@@ -193,8 +193,8 @@ def test_fields_that_span_lines_are_noticed(spark, tmp_path, record, expected):
     assert may_have_line_breaks(spark, str(tmp_path / "in.csv")) == expected
 
 
-@pytest.mark.parametrize(("note", "is_shared"), [('a, "b"', True), ("two\nlines", False)])
-def test_many_tasks_share_a_csv_file_of_single_lines(spark, tmp_path, note, is_shared):
+@pytest.mark.parametrize("note", ['a, "b"', "two\nlines"])
+def test_many_tasks_share_a_csv_file(spark, tmp_path, note):
     rows = [(number, note, number % 2) for number in range(2_000)]
     with open(tmp_path / "in.csv", "w", newline="") as file:
         csv.writer(file).writerows([("number", "note", "flag"), *rows])
@@ -202,7 +202,40 @@ def test_many_tasks_share_a_csv_file_of_single_lines(spark, tmp_path, note, is_s
     session.conf.set("spark.sql.files.maxPartitionBytes", 8_000)
     loaded = load_table(session, file.name, roles=Roles("flag")).rows
     assert sorted(loaded.drop(ROW_ID).collect()) == rows
-    assert (len(loaded.inputFiles()) > 1) == is_shared
+    assert len(loaded.inputFiles()) > 1
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_csv_records_stay_whole_and_in_order_across_splits(spark, tmp_path, line_end):
+    long = "\n".join(["1,like a row,2"] * 200)
+    notes = {
+        '5" disk': '5" disk',
+        '"ends in ""\n"" and\r\n\ngoes\ron"': 'ends in "\n" and\r\n\ngoes\ron',
+        '"\n"': "\n",
+        '""': "",
+        "": None,
+        f'"{long}"': long,
+    }
+    pairs = [(left, right) for left in notes for right in notes]
+    records = ['\ufeff"left", right', "", *map(",".join, pairs)]
+    (tmp_path / "in put.csv").write_bytes(line_end.join(records).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    texts = read_texts(session, str(tmp_path / "in put.csv"), has_line_breaks=True)
+    rows = texts.select("left", "right", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in rows}) > 1
+    assert [row[:2] for row in rows] == [(notes[left], notes[right]) for left, right in pairs]
+
+
+def test_every_csv_file_with_line_breaks_needs_the_same_header(spark, tmp_path):
+    for day in (1, 2):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}/in.csv").write_text('a,b\n"x\ny",z\n')
+    texts = read_texts(spark, str(tmp_path), has_line_breaks=True)
+    assert texts.collect() == [("x\ny", "z", 1), ("x\ny", "z", 2)]
+    (tmp_path / "day=2/in.csv").write_text("b,a\n1,2\n")
+    with pytest.raises(Exception, match="other titles"):
+        read_texts(spark, str(tmp_path), has_line_breaks=True).collect()
 
 
 def test_only_the_staged_copy_of_an_input_goes_when_the_application_exits(spark, tmp_path):
@@ -247,6 +280,7 @@ def test_csv_input_may_have_quotes_and_any_missing_marker(spark, tmp_path):
         ("Time,Amount\n1,2\n", "needs a class"),
         (",".join(CSV_HEADER) + "\nsoon" + ",0" * 30, "Time is not a number: soon"),
         ("Time,Class\n1,0.5\n", "Class is not a whole number: 0.5"),
+        ('note,Class\n"two\nlines",0,surplus\n', "MALFORMED"),
     ],
 )
 def test_unreadable_csv_input_stops_the_job(spark, tmp_path, text, message):
