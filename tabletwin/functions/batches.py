@@ -1,6 +1,7 @@
 """Moving between Arrow batches and NumPy inside `mapInArrow` and `applyInArrow` tasks."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,24 @@ def chunks(batches: Iterable[pa.RecordBatch], n_rows: int = CHUNK_ROWS) -> Itera
         yield pa.Table.from_batches(held)
 
 
+def per_large_chunk(
+    reduce: Callable[[pa.Table], Iterable[pa.RecordBatch]],
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A `mapInArrow` task that reduces each large chunk and lets go of it before the next."""
+    return lambda batches: chain.from_iterable(map(reduce, chunks(batches, LARGE_CHUNK_ROWS)))
+
+
 def to_vector(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """One column as doubles, with NaN for every missing value."""
     values = np.asarray(table[name].to_numpy(zero_copy_only=False), dtype=np.float64)
     return np.where(np.isfinite(values), values, np.nan)
 
 
+def vectors_at(table: pa.Table, names: Sequence[str], rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Each column's `to_vector` at the given row positions, copied one column at a time."""
+    return (to_vector(table.select([name]).take(rows), name) for name in names)
+
+
 def to_matrix(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     """Rows by columns as doubles, with NaN for every missing value."""
     columns = np.array([to_vector(table, name) for name in names])

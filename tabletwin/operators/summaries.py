@@ -6,7 +6,7 @@ exact quantiles that crowd towards the tails, and Spark merges them. A task pass
 themselves where that is less than their summary, so there may be any number of groups.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletwin.functions.batches import LARGE_CHUNK_ROWS, chunks, keys_at, row_groups, to_matrix
+from tabletwin.functions.batches import keys_at, per_large_chunk, row_groups, to_matrix, vectors_at
 from tabletwin.functions.precision import precision_of
 from tabletwin.functions.randomness import normal_cdf
 from tabletwin.operators.reshape import schema_with
@@ -29,6 +29,9 @@ KNOT_SHARES = np.gradient(KNOT_LEVELS) / np.gradient(KNOT_LEVELS).sum()
 # Summaries are merged in two steps, so that no task reads those of every input partition.
 PARTITIONS_PER_LANE = 512
 
+# Summarising makes several copies of its rows, so it takes at most this many of a chunk at once.
+BLOCK_ROWS = 10_000
+
 _SCHEMA = (
     "n_rows bigint, n_values array<bigint>, points array<double>, precision array<bigint>, "
     "correlation array<double>, alike_share double"
@@ -66,6 +69,24 @@ class Summary:
             _correlation(centred @ centred.T, squares, squares.T),
         )
 
+    @classmethod
+    def of_many(cls, table: pa.Table, columns: Sequence[str], rows: np.ndarray) -> Self:
+        """Like `of` for a table's many `rows`: knots by column, and then correlations by block."""
+        marginals = map(_marginal, vectors_at(table, columns, rows))
+        n_values, knots, mean_levels = map(np.array, zip(*marginals))
+        precision = precision_of(knots.T)
+        products, squares = np.zeros((2, len(columns), len(columns)))
+        for block in np.split(rows, range(BLOCK_ROWS, len(rows), BLOCK_ROWS)):
+            stretch = table[block.min() : block.max() + 1]
+            matrix = to_matrix(stretch.take(block - block.min()), columns)
+            is_present = ~np.isnan(matrix.T)
+            centred = (mid_levels(matrix.T, knots) - mean_levels[:, None]) * is_present
+            products += centred @ centred.T
+            squares += np.square(centred) @ is_present.T
+            precision = precision_of(matrix, at_least=precision)
+        correlation = _correlation(products, squares, squares.T)
+        return cls(len(rows), n_values, knots, precision, correlation)
+
     @classmethod
     def merged(cls, parts: Sequence[Self]) -> Self:
         """Ranks vary together within the parts as they did there, and between the parts' means."""
@@ -128,11 +149,16 @@ def summarise(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataF
             return Summary.of(matrix).as_row()
         return 0, np.empty(0, int), matrix.ravel(), np.empty(0, int), np.empty(0), 0.0
 
-    def reduce_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in chunks(batches, LARGE_CHUNK_ROWS):
-            matrix, groups = to_matrix(table, columns), list(row_groups(table, by[:1]))
+    def reduce_chunk(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for groups in _in_blocks(row_groups(table, by[:1])):
+            if columns and len(groups[0]) > BLOCK_ROWS:
+                parts = [Summary.of_many(table, columns, groups[0]).as_row()]
+            else:
+                matrix = to_matrix(table.take(np.concatenate(groups)), columns)
+                ends = np.cumsum([len(group) for group in groups])
+                parts = list(map(as_part, np.split(np.ascontiguousarray(matrix), ends[:-1])))
             named = keys_at(table, keys, np.array([group[0] for group in groups]))
-            yield from _table(named, [as_part(matrix[group]) for group in groups]).to_batches()
+            yield from _table(named, parts).to_batches()
 
     def merge_parts(group: pa.Table) -> pa.Table:
         is_summary = group["n_rows"].to_numpy() > 0
@@ -142,7 +168,8 @@ def summarise(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataF
             parts.append(Summary.of(values.reshape(-1, len(columns))))
         return _table(keys_at(group, by, [0]), [Summary.merged(parts).as_row()])
 
-    lanes = rows.mapInArrow(reduce_chunks, schema_with(rows, keys, _SCHEMA)).groupBy(*keys)
+    reduced = rows.mapInArrow(per_large_chunk(reduce_chunk), schema_with(rows, keys, _SCHEMA))
+    lanes = reduced.groupBy(*keys)
     return merge_summaries(lanes.applyInArrow(merge_parts, schema_with(rows, by, _SCHEMA)))
 
 
@@ -186,6 +213,28 @@ def mid_levels(values: np.ndarray, knots: np.ndarray) -> np.ndarray:
     return np.nan_to_num(levels, copy=False)
 
 
+def _marginal(values: np.ndarray) -> tuple[int, np.ndarray, float]:
+    """One column's number of values, its knots, and the mean of its `mid_levels`."""
+    ordered, n_values = np.sort(values + 0.0), np.count_nonzero(~np.isnan(values))
+    knots = ordered[knot_ranks(n_values) - 1]
+    levels = mid_levels(ordered[None, :n_values], knots[None])
+    return n_values, knots, levels.sum() / max(n_values, 1)
+
+
+def _in_blocks(groups: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Gather groups of rows up to BLOCK_ROWS in all; a larger group comes alone."""
+    held: list[np.ndarray] = []
+    n_held = 0
+    for group in groups:
+        if held and n_held + len(group) > BLOCK_ROWS:
+            yield held
+            held, n_held = [], 0
+        held.append(group)
+        n_held += len(group)
+    if held:
+        yield held
+
+
 def _regrouped(summaries: DataFrame, merge: Callable[[list[Summary]], list[Summary]]) -> DataFrame:
     keys = summaries.drop(*_FIELDS).columns
 
