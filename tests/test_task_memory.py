@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabletwin.functions.batches import LARGE_CHUNK_ROWS
+from tabletwin.functions.batches import LARGE_CHUNK_ROWS, from_matrix
 from tabletwin.layout import FEATURES, LABEL
-from tabletwin.operators.summaries import summarise
+from tabletwin.operators.summaries import Summary, summarise
 from tabletwin.sources.tables import PAYMENT_SCHEMA, literal_table
 
 BATCH_ROWS = 10_000
@@ -51,3 +51,20 @@ def by_class(payments):
 
 def test_many_small_groups_are_passed_on_a_few_at_a_time(chunks_held):
     assert chunks_held(by_class, n_groups=2000) < 1.5
+
+
+def test_one_large_group_is_summarised_without_copying_it(chunks_held):
+    assert chunks_held(by_class, n_groups=1) < 1.5
+
+
+def test_a_summary_made_in_blocks_equals_one_made_at_once():
+    random, names = np.random.default_rng(1), list("abcdef")
+    matrix = random.normal(size=(50_000, len(names))).cumsum(axis=1)
+    matrix[:, 1], matrix[:, 2], matrix[:, 3] = matrix[:, 1].round(), 7.5, np.nan
+    matrix[::3, 4], matrix[-2, 1] = np.nan, 0.25
+    rows = np.arange(0, len(matrix), 2)
+    found = Summary.of_many(pa.table(from_matrix(matrix, names)), names, rows)
+    wanted = Summary.of(matrix[rows])
+    for field in ("n_rows", "n_values", "points", "precision"):
+        np.testing.assert_array_equal(getattr(found, field), getattr(wanted, field))
+    np.testing.assert_allclose(found.correlation, wanted.correlation, rtol=1e-12)
