@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.functions.batches import (
-    LARGE_CHUNK_ROWS,
     batches_of,
     chunks,
     keys_at,
+    per_large_chunk,
     row_groups,
     to_vector,
 )
@@ -105,24 +105,23 @@ class Buckets:
     def partial_counts(self, df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Like `count` but without a shuffle, so a bucket's count comes in several parts."""
 
-        def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in chunks(batches, LARGE_CHUNK_ROWS):
-                first_of_group = np.empty(table.num_rows, np.int64)
-                for rows in row_groups(table, keys):
-                    first_of_group[rows] = rows[0]
-                for column_no, name in enumerate(self.columns):
-                    slot = self.locate(column_no, to_vector(table, name)) - MISSING_BUCKET
-                    n_slots = len(self.edges[column_no]) + 2
-                    cells, n = np.unique(first_of_group * n_slots + slot, return_counts=True)
-                    yield from batches_of(
-                        **keys_at(table, keys, cells // n_slots),
-                        column_no=np.full(len(cells), column_no, np.int32),
-                        bucket=(cells % n_slots + MISSING_BUCKET).astype(np.int32),
-                        n=n,
-                    )
+        def count_chunk(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            first_of_group = np.empty(table.num_rows, np.int64)
+            for rows in row_groups(table, keys):
+                first_of_group[rows] = rows[0]
+            for column_no, name in enumerate(self.columns):
+                slot = self.locate(column_no, to_vector(table, name)) - MISSING_BUCKET
+                n_slots = len(self.edges[column_no]) + 2
+                cells, n = np.unique(first_of_group * n_slots + slot, return_counts=True)
+                yield from batches_of(
+                    **keys_at(table, keys, cells // n_slots),
+                    column_no=np.full(len(cells), column_no, np.int32),
+                    bucket=(cells % n_slots + MISSING_BUCKET).astype(np.int32),
+                    n=n,
+                )
 
         schema = schema_with(df, keys, "column_no int, bucket int, n bigint")
-        return df.select(*keys, *self.columns).mapInArrow(count_chunks, schema)
+        return df.select(*keys, *self.columns).mapInArrow(per_large_chunk(count_chunk), schema)
 
     def values(
         self,

@@ -8,6 +8,7 @@ import pytest
 
 from tabletwin.functions.batches import LARGE_CHUNK_ROWS, from_matrix
 from tabletwin.layout import FEATURES, LABEL
+from tabletwin.operators.buckets import Buckets
 from tabletwin.operators.summaries import Summary, summarise
 from tabletwin.sources.tables import PAYMENT_SCHEMA, literal_table
 
@@ -68,3 +69,8 @@ def test_a_summary_made_in_blocks_equals_one_made_at_once():
     for field in ("n_rows", "n_values", "points", "precision"):
         np.testing.assert_array_equal(getattr(found, field), getattr(wanted, field))
     np.testing.assert_allclose(found.correlation, wanted.correlation, rtol=1e-12)
+
+
+def test_bucket_counts_let_go_of_a_chunk_before_the_next(chunks_held):
+    buckets = Buckets.at(FEATURES, [[0.5]] * len(FEATURES))
+    assert chunks_held(buckets.partial_counts, n_groups=1, n_chunks=2) < 1.5
