@@ -8,6 +8,7 @@ import pytest
 
 from tabletwin.functions.batches import LARGE_CHUNK_ROWS, from_matrix
 from tabletwin.layout import FEATURES, LABEL
+from tabletwin.models.modes import fit_modes
 from tabletwin.operators.buckets import Buckets
 from tabletwin.operators.summaries import Summary, summarise
 from tabletwin.sources.tables import PAYMENT_SCHEMA, literal_table
@@ -74,3 +75,7 @@ def test_a_summary_made_in_blocks_equals_one_made_at_once():
 def test_bucket_counts_let_go_of_a_chunk_before_the_next(chunks_held):
     buckets = Buckets.at(FEATURES, [[0.5]] * len(FEATURES))
     assert chunks_held(buckets.partial_counts, n_groups=1, n_chunks=2) < 1.5
+
+
+def test_modes_are_sliced_one_column_at_a_time(chunks_held):
+    assert chunks_held(lambda payments: fit_modes(payments, FEATURES), n_groups=1) < 1.5
