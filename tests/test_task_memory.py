@@ -79,3 +79,7 @@ def test_bucket_counts_let_go_of_a_chunk_before_the_next(chunks_held):
 
 def test_modes_are_sliced_one_column_at_a_time(chunks_held):
     assert chunks_held(lambda payments: fit_modes(payments, FEATURES), n_groups=1) < 1.5
+
+
+def test_groups_of_frequent_amounts_need_no_copy_of_the_chunk(chunks_held):
+    assert chunks_held(by_class, n_groups=100) < 1.5
