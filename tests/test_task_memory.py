@@ -83,3 +83,7 @@ def test_modes_are_sliced_one_column_at_a_time(chunks_held):
 
 def test_groups_of_frequent_amounts_need_no_copy_of_the_chunk(chunks_held):
     assert chunks_held(by_class, n_groups=100) < 1.5
+
+
+def test_bands_of_amounts_need_no_copy_of_the_chunk(chunks_held):
+    assert chunks_held(by_class, n_groups=12) < 1.5
