@@ -18,6 +18,9 @@ MIN_SALTED_ROWS = 1_000
 
 _FIELD_BYTES = 8
 
+# The 64-bit words of a Bloom filter; it lets about 3% of other keys pass per million that it holds.
+_FILTER_WORDS = 500_000
+
 
 def lookup(
     rows: DataFrame,
@@ -39,6 +42,22 @@ def lookup(
     return spread_join(rows, facts, on, how)
 
 
+def sparse_lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], n_facts: int) -> DataFrame:
+    """An inner `lookup` of stored facts that most rows have none of.
+
+    If the facts are too many to broadcast, a Bloom filter of their keys is broadcast instead, and
+    only the rows that pass it are shuffled.
+    """
+    if _fits_broadcast(facts, n_facts):
+        return rows.join(F.broadcast(facts), list(on))
+    key = F.xxhash64(*(F.col(quoted(name)).cast(rows.schema[name].dataType) for name in on))
+    word_no = F.pmod(F.shiftright(key, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
+    words = facts.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bit).alias("_word"))
+    passes = (word_no == F.col("_word_no")) & (bit.bitwiseAND(F.col("_word")) != 0)
+    return spread_join(rows.join(F.broadcast(words), passes, "left_semi"), facts, on)
+
+
 def spread_join(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

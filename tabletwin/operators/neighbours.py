@@ -1,7 +1,8 @@
 """Nearest records between two tables, without comparing every row with every other.
 
 Each distinct target row is stored in one cell of a `Space`, and each query row visits a few cells.
-Spark brings a cell's targets and visitors together, and keeps each query's best answer.
+Spark brings a cell's targets and visitors together, and keeps each query's best answer. Cells
+of one region share a task, so a query is shuffled once per region and not once per cell.
 """
 
 import math
@@ -13,11 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabletwin.functions.batches import batches_of, chunks, pack_rows, to_matrix, unpack_rows
+from tabletwin.functions.batches import (
+    batches_of,
+    chunks,
+    keys_at,
+    pack_rows,
+    to_matrix,
+    unpack_rows,
+)
 from tabletwin.functions.space import ADAPTIVE_DEPTH, Space
 from tabletwin.functions.values import all_finite
 from tabletwin.layout import SEED
-from tabletwin.operators.joins import lookup
+from tabletwin.operators.joins import lookup, sparse_lookup
 from tabletwin.operators.reshape import schema_with, task_count
 from tabletwin.sources.folders import checkpoint, counted_checkpoint
 from tabletwin.sources.tables import literal_table
@@ -93,7 +101,7 @@ class NeighbourSearch:
             done.append(found.where(~is_open))
             earlier = [found.where(is_open).withColumn("early_distance", F.col("distance"))]
             radii = earlier[0].select("id", F.least("distance", F.lit(radius)).alias("radius"))
-            points = lookup(routes.select("id", "point", "visited"), radii, ["id"], n_facts=n_open)
+            points = sparse_lookup(routes.select("id", "point", "visited"), radii, ["id"], n_open)
             n_cells *= WIDENING
 
     def _fit_space(self, targets: DataFrame, moments: Mapping[str, Row]) -> Space:
@@ -126,7 +134,9 @@ class NeighbourSearch:
         """The closest target in each cell of the routes; an empty cell is infinitely far."""
         space, width = self._space, len(self._columns)
 
-        def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        def compare(tile: pa.Table) -> pa.Table:
+            visitors = tile.filter(tile["is_early"].is_valid())
+            residents = tile.filter(tile["is_early"].is_null())
             distance = np.full(visitors.num_rows, np.inf)
             target_id, targets = pa.nulls(len(distance), pa.int64()), residents.sort_by("id")
             if targets.num_rows:
@@ -151,11 +161,9 @@ class NeighbourSearch:
         if not is_first:
             stored = lookup(stored, visits.select("cell").distinct(), ["cell"])
         n_tasks = task_count(self._spark, self._n_targets + n_visits, CELL_ROWS)
-        visitors, residents = (
-            side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in _tiled(visits, stored)
-        )
+        tiles = _by_region(*_tiled(visits, stored), n_tasks).groupBy("region", *_TILE)
         schema = f"{_NEAREST_SCHEMA}, early_distance double, unvisited double"
-        return visitors.cogroup(residents).applyInArrow(compare, schema)
+        return tiles.applyInArrow(compare, schema)
 
     def _routes(self, queries: DataFrame, n_cells: int) -> DataFrame:
         """Each query's new `cells` among its nearest, and how near an `unvisited` one may be.
@@ -215,6 +223,36 @@ def _tiled(visits: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     return spread(visits, "query_tile", "target_tile"), spread(stored, "target_tile", "query_tile")
 
 
+def _by_region(visits: DataFrame, stored: DataFrame, n_tasks: int) -> DataFrame:
+    """Both tiled sides in one partition per `region`; a stored row has a null `is_early`.
+
+    A region holds the cells on the same sides of the first cuts, so a query's cells often share
+    one. The further tiles of a crowded cell are scattered over all regions.
+    """
+    n_regions = 1 << (n_tasks - 1).bit_length()
+    scatter = F.expr("if(query_tile + target_tile > 0, hash(cell, query_tile, target_tile), 0)")
+    region = F.pmod(F.col("cell") + scatter, F.lit(n_regions)).cast("int").alias("region")
+    tile = F.struct(*_TILE, "is_early")
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = np.array([batch[name].to_numpy() for name in ("region", "id")])
+            order = np.lexsort(keys)
+            starts = np.flatnonzero(np.append(True, np.diff(keys[:, order]).any(axis=0)))
+            offsets = np.append(starts, len(order)).astype(np.int32)
+            yield from batches_of(
+                **keys_at(batch, ["region", "id", "point", "unvisited"], order[starts]),
+                tiles=pa.ListArray.from_arrays(offsets, batch["tiles"].flatten().take(order)),
+            )
+
+    placed = region, "id", "point", "unvisited", F.array(tile).alias("tiles")
+    visitors = visits.select(*placed)
+    residents = stored.withColumns({"unvisited": F.lit(None), "is_early": F.lit(None)})
+    schema = ", ".join(f"{name} {kind}" for name, kind in visitors.dtypes)
+    both = visitors.mapInArrow(bundle, schema).union(residents.select(*placed))
+    return both.repartitionById(n_regions, "region").select("*", F.inline("tiles")).drop("tiles")
+
+
 def _best_per_query(found: DataFrame) -> DataFrame:
     closest_first = F.when(F.isnotnull("target_id"), F.struct("distance", "target_id"))
     return found.groupBy("id").agg(

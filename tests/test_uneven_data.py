@@ -196,6 +196,37 @@ def test_crowded_cells_are_tiled_without_losing_a_neighbour(spark, monkeypatch):
     assert (found <= neighbours.SLACK * nearest).mean() >= 0.9
 
 
+def test_a_query_is_shuffled_once_for_all_its_cells_in_a_region(spark, monkeypatch):
+    tiled = "x'00' AS point", "0L AS query_tile", "0L AS target_tile"
+    stored = spark.range(8, numPartitions=1).selectExpr("id", "id AS cell", *tiled)
+    query = {"id": F.lit(9).cast("bigint"), "unvisited": F.lit(1.0), "is_early": F.lit(True)}
+    shuffled, repartition = [], type(stored).repartitionById
+
+    def counting(df, *arguments):
+        shuffled.append(df.where("id = 9").count())
+        return repartition(df, *arguments)
+
+    monkeypatch.setattr(type(stored), "repartitionById", counting)
+    met = neighbours._by_region(stored.withColumns(query), stored, n_tasks=2)
+    assert shuffled == [2]
+    assert sorted(row.cell for row in met.where("is_early").collect()) == list(range(8))
+
+
+def test_few_rows_without_a_fact_reach_the_shuffle_of_a_sparse_lookup(spark, monkeypatch):
+    rows, facts = spark.range(-5000, 5000), spark.range(-50, 50).selectExpr("int(id * 7) AS id")
+    shuffled, spread_join = [], joins.spread_join
+
+    def counting(df, *arguments):
+        shuffled.append(df.count())
+        return spread_join(df, *arguments)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "spread_join", counting)
+    found = joins.sparse_lookup(rows, facts, ["id"], n_facts=100)
+    assert sorted(row.id for row in found.collect()) == list(range(-350, 350, 7))
+    assert shuffled[0] < 110
+
+
 def test_random_results_do_not_depend_on_how_rows_are_stored(spark, awkward):
     real = read_table(spark, awkward.path, "real_txns")
     shuffled = real.repartition(5).sortWithinPartitions("v1")
