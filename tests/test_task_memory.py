@@ -105,3 +105,8 @@ def test_summaries_merged_within_a_task_cover_all_its_chunks(spark, monkeypatch)
     assert common.knots[0, [0, -1]].tolist() == [0, 199_999]
     np.testing.assert_allclose(common.knots[0] / 200_000, summaries.KNOT_LEVELS, atol=0.01)
     assert common.correlation[0, 1] == pytest.approx(-1, abs=0.01)
+
+
+@pytest.mark.parametrize("n_amounts", [100, 2000])
+def test_summaries_per_amount_need_only_a_small_part_of_a_partition(chunks_held, n_amounts):
+    assert chunks_held(by_class, n_groups=n_amounts) < 0.7
