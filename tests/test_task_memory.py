@@ -110,3 +110,7 @@ def test_summaries_merged_within_a_task_cover_all_its_chunks(spark, monkeypatch)
 @pytest.mark.parametrize("n_amounts", [100, 2000])
 def test_summaries_per_amount_need_only_a_small_part_of_a_partition(chunks_held, n_amounts):
     assert chunks_held(by_class, n_groups=n_amounts) < 0.7
+
+
+def test_summaries_per_band_need_only_a_small_part_of_a_partition(chunks_held):
+    assert chunks_held(by_class, n_groups=12) < 0.7
