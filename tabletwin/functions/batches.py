@@ -5,6 +5,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_ROWS = 60_000
 
@@ -50,6 +51,12 @@ def to_matrix(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndar
     return columns.reshape(len(names), table.num_rows).T
 
 
+def array_columns(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Columns by rows from an array per row, which Spark sends faster than a field per column."""
+    values = pc.list_flatten(arrays).to_numpy(zero_copy_only=False)
+    return values.reshape(-1, width).T.copy()
+
+
 def from_matrix(matrix: np.ndarray, names: Sequence[str]) -> dict[str, pa.Array]:
     """The columns of a matrix by name, with null for NaN."""
     return {name: pa.array(values, from_pandas=True) for name, values in zip(names, matrix.T)}

@@ -1,7 +1,10 @@
-"""The fraud classifier: gradient-boosted trees from Spark ML, weighted against class imbalance."""
+"""The fraud classifier: gradient-boosted trees, weighted against class imbalance."""
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -9,41 +12,39 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletwin.layout import FRAUD, LABEL, SEED, features_in
+from tabletwin.functions.batches import array_columns, batches_of, chunks
+from tabletwin.functions.values import number_array
+from tabletwin.layout import FRAUD, LABEL, features_in
+from tabletwin.models.boosting import BoostedTrees, Boosting
 from tabletwin.operators.balance import binary_labelled, class_counts
 from tabletwin.operators.metrics import is_flagged
 from tabletwin.operators.reshape import melt, task_count
-from tabletwin.session import concurrently
 from tabletwin.sources.folders import checkpoint, is_complete, replaceable, shared_folder
 from tabletwin.sources.tables import literal_table
 
 # Boosting runs hundreds of short jobs, which tiny tasks would only slow down.
 MIN_TRAINING_TASK_ROWS = 25_000
 
+# Spark ML's jobs start sooner, but beyond so many rows its passes cost more than those over blocks.
+MAX_SPARK_ML_ROWS = 100_000
+
 # The value that fills gaps lies within half a percentile of the median.
 MEDIAN_ACCURACY = 200
 
 _SIZES_SCHEMA = "n_train bigint, n_train_fraud bigint"
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Training settings. The loss is always the log loss."""
-
-    n_trees: int = 100
-    max_depth: int = 6
-    learning_rate: float = 0.1
-    seed: int = SEED
-    weigh_classes: bool = True
-
-
 @dataclass(frozen=True)
 class FraudClassifier:
-    """Fitted Spark ML stages over the features, and how many rows and frauds they learned from."""
+    """Fitted Spark ML stages over the features, and how many rows and frauds they learned from.
+
+    For a large training table the stages only fill gaps, and the `trees` follow them.
+    """
 
     stages: PipelineModel
     n_train: int
     n_train_fraud: int
+    trees: BoostedTrees | None = None
 
     @classmethod
     def fit(cls, payments: DataFrame, settings: Boosting = Boosting()) -> "FraudClassifier":
@@ -53,14 +54,19 @@ class FraudClassifier:
         """
         spark = payments.sparkSession
         rows = binary_labelled(payments).select(*features_in(payments.columns), LABEL)
-        (n_rows, n_legit, n_fraud), inputs = concurrently(
-            spark, rows.agg(*class_counts()).first, lambda: input_stages(rows)
-        )
+        n_rows, n_legit, n_fraud = rows.agg(*class_counts()).first()
         if not (n_legit and n_fraud):
             statement = f"SELECT *, {int(n_fraud > 0)}d AS fraud_prob FROM __THIS__"
             return cls(PipelineModel([SQLTransformer(statement=statement)]), n_rows, n_fraud)
 
         fraud_weight = n_legit / n_fraud if settings.weigh_classes else 1.0
+        if n_rows > MAX_SPARK_ML_ROWS:
+            filler, assembler = input_stages(rows, sliced_medians).stages
+            filled = filler.transform(rows).select(*assembler.getInputCols(), LABEL)
+            trees = BoostedTrees.fit(filled, (n_legit, n_fraud), (1.0, fraud_weight), settings)
+            return cls(PipelineModel([filler]), n_rows, n_fraud, trees)
+
+        inputs = input_stages(rows)
         weight = F.when(F.col(LABEL) == FRAUD, fraud_weight).otherwise(1.0)
         spread = spread_for_training(rows, n_rows)
         boosting = GBTClassifier(
@@ -86,12 +92,16 @@ class FraudClassifier:
         if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"There is no completely saved classifier at {path}")
         sizes = spark.read.schema(_SIZES_SCHEMA).parquet(f"{path}/training_set").first()
-        return cls(PipelineModel.load(path), *sizes)
+        has_trees = is_complete(spark, f"{path}/trees")
+        trees = BoostedTrees.load(spark, f"{path}/trees") if has_trees else None
+        return cls(PipelineModel.load(path), *sizes, trees)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to a folder, replacing an earlier one."""
-        replaceable(spark, path, ["metadata", "stages", "training_set"])
+        replaceable(spark, path, ["metadata", "stages", "trees", "training_set"])
         self.stages.write().overwrite().save(path)
+        if self.trees:
+            self.trees.save(spark, f"{path}/trees")
         # Written last, so it also tells a complete model from an interrupted one.
         sizes = literal_table(spark, [(self.n_train, self.n_train_fraud)], _SIZES_SCHEMA)
         sizes.write.parquet(f"{path}/training_set")
@@ -99,17 +109,43 @@ class FraudClassifier:
     def score(self, payments: DataFrame) -> DataFrame:
         """Add `fraud_prob` and the `predicted` class to a table or a stream."""
         scored = self.stages.transform(payments)
-        if "probability" in scored.columns:
+        if self.trees:
+            scored = scored.withColumn("fraud_prob", self.trees.probability())
+        elif "probability" in scored.columns:
             scored = scored.withColumn("fraud_prob", vector_to_array(F.col("probability"))[FRAUD])
         predicted = is_flagged().cast("int").alias("predicted")
         return scored.select(*payments.columns, "fraud_prob", predicted)
 
 
-def input_stages(rows: DataFrame) -> PipelineModel:
+def sketched_medians(rows: DataFrame, features: Sequence[str]) -> dict[int, float]:
+    """The median of each feature's finite values, by its position."""
+    cells = melt(rows, features).groupBy("column_no")
+    return dict(cells.agg(F.percentile_approx("value", 0.5, MEDIAN_ACCURACY)).collect())
+
+
+def sliced_medians(rows: DataFrame, features: Sequence[str]) -> dict[int, float]:
+    """Like `sketched_medians` for many rows: each slice of a sorted chunk counts as its middle."""
+
+    def slice_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in chunks(batches):
+            for column_no, values in enumerate(array_columns(table["values"], len(features))):
+                ordered = np.sort(values[np.isfinite(values)])
+                ends = np.unique(np.linspace(0, len(ordered), MEDIAN_ACCURACY + 1, dtype=int))
+                yield from batches_of(
+                    column_no=np.full(len(ends) - 1, column_no),
+                    value=ordered[(ends[:-1] + ends[1:]) // 2],
+                    n=np.diff(ends),
+                )
+
+    arrays = rows.select(number_array(features).alias("values"))
+    slices = arrays.mapInArrow(slice_chunks, "column_no bigint, value double, n bigint")
+    return dict(slices.groupBy("column_no").agg(F.percentile("value", 0.5, F.col("n"))).collect())
+
+
+def input_stages(rows: DataFrame, find_medians: Callable = sketched_medians) -> PipelineModel:
     """The stages that fill missing features with these rows' medians and assemble `features`."""
     features = features_in(rows.columns)
-    cells = melt(rows, features).groupBy("column_no")
-    medians = dict(cells.agg(F.percentile_approx("value", 0.5, MEDIAN_ACCURACY)).collect())
+    medians = find_medians(rows, features)
     filled = ", ".join(
         f"if(abs({name}) < double('Infinity'), {name}, {medians.get(position) or 0.0!r}d)"
         f" AS filled_{name}"
