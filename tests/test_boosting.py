@@ -8,9 +8,11 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from tabletwin.layout import LABEL, ROW_ID
+from tabletwin.experiments.utility import compare_runs
+from tabletwin.layout import LABEL, ROW_ID, RUN_ID
 from tabletwin.models import boosting, classifier
 from tabletwin.models.classifier import Boosting, FraudClassifier
+from tabletwin.operators.pair import TablePair
 
 SHALLOW = Boosting(n_trees=4, max_depth=3)
 
@@ -62,3 +64,11 @@ def test_trees_grown_on_blocks_are_saved_and_replaced(spark, payments, monkeypat
         model.save(spark, path)
     found = probabilities(FraudClassifier.load(spark, path), payments)
     np.testing.assert_array_equal(found, probabilities(model, payments))
+
+
+def test_large_and_small_runs_are_scored_together(payments, monkeypatch):
+    runs = payments.withColumn(RUN_ID, (F.col(ROW_ID) % 4 == 0).cast("bigint"))
+    pair, settings = TablePair(payments, runs), Boosting(n_trees=1, max_depth=2)
+    wanted = sorted(compare_runs(pair, settings).collect())
+    monkeypatch.setattr(classifier, "MAX_SPARK_ML_ROWS", 2000)
+    assert sorted(compare_runs(pair, settings).collect()) == wanted
