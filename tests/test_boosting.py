@@ -72,3 +72,13 @@ def test_large_and_small_runs_are_scored_together(payments, monkeypatch):
     wanted = sorted(compare_runs(pair, settings).collect())
     monkeypatch.setattr(classifier, "MAX_SPARK_ML_ROWS", 2000)
     assert sorted(compare_runs(pair, settings).collect()) == wanted
+
+
+def test_medians_of_slices_ignore_gaps_and_weigh_uneven_chunks(spark):
+    rows = spark.range(130_000, numPartitions=2).selectExpr(
+        "double(id) AS rising",
+        "if(id IN (1, 2, 129999), id, double('Infinity')) AS sparse",
+        "double(NULL) AS empty",
+    )
+    medians = classifier.sliced_medians(rows, rows.columns)
+    assert medians == {0: pytest.approx(65_000, abs=650), 1: 2}
