@@ -1,7 +1,10 @@
 """The adversarial generator: its encoding, its gradients, and what training achieves."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from tabletwin.jobs.retrain import retrain
 from tabletwin.layout import FEATURES, LABEL
@@ -119,3 +122,19 @@ def test_unlabelled_rows_alone_cannot_be_learned_from(spark, awkward):
     unlabelled = read_table(spark, awkward.path, "real_txns").where(f"{LABEL} IS NULL")
     with pytest.raises(ValueError, match="no labelled rows"):
         AdversarialGenerator.fit(unlabelled)
+
+
+@pytest.mark.parametrize("combine", [np.add, np.maximum])
+def test_short_runs_of_slots_are_not_reduced_row_by_row(combine):
+    shared = {LABEL: 0, "n_rows": 9, "n_values": 9, "lowest": 0.0, "highest": 1.0, "precision": 3}
+    encoding = ModeEncoding(
+        [
+            Row(column_name=f"v{number}", column_no=number, modes=[[0.1, 0, 1]] * n_modes, **shared)
+            for number, n_modes in enumerate([0, 10, *[1, 2, 3, 7] * 5])
+        ]
+    )
+    slots = np.random.default_rng(0).random((256, len(encoding.feature_of)), np.float32)
+    wanted = combine.reduceat(slots, encoding.first_slots, axis=1)[:, encoding.feature_of]
+    watched = Mock(wraps=combine)
+    np.testing.assert_array_equal(encoding.per_feature(watched, slots), wanted)
+    assert sum(call.args[0].size for call in watched.reduceat.call_args_list) < slots.size / 5
