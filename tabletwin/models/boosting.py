@@ -7,7 +7,7 @@ the rows of the smaller child of each split, and its sibling is what remains of
 
 import gc
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import add
@@ -197,14 +197,34 @@ def _advanced(trees: Sequence[Tree], block: Block) -> Block:
 
 
 def _margins(trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
-    margins, values = np.zeros((2, codes.shape[1]))
+    used = {feature for tree in trees for _, feature, _ in tree.values()} - {_LEAF}
+    bins = {feature: _bins(codes, feature) for feature in used}
+    margins = np.zeros(codes.shape[1])
     for tree in trees:
-        for node, is_member in _leaves(tree, codes):
-            values[is_member.nonzero()] = tree[node][0]
-        margins += values
+        values, leaf_no = _reached(tree, bins)
+        margins += np.take(values, leaf_no)
     return margins
 
 
+def _bins(codes: np.ndarray, feature: int) -> np.ndarray:
+    return (codes[feature // 2] >> _BIN_BITS * (feature % 2)).astype(np.uint8) & (N_BINS - 1)
+
+
+def _reached(
+    tree: Tree, bins: Mapping[int, np.ndarray], node: int = 1, first: int = 0
+) -> tuple[list[float], np.ndarray]:
+    """The values of the leaves below a node, and each row's leaf, numbered from `first`.
+
+    Choosing between the children's small numbers spares a search for the rows of every leaf.
+    """
+    value, feature, last_bin = tree[node]
+    if feature == _LEAF:
+        return [value], np.array(first, np.min_scalar_type(len(tree)))
+    values, left = _reached(tree, bins, 2 * node, first)
+    others, right = _reached(tree, bins, 2 * node + 1, first + len(values))
+    return values + others, left + (bins[feature] > last_bin).view(np.uint8) * (right - left)
+
+
 def _leaves(tree: Tree, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf that any of the rows reach, and which rows do."""
     waiting = [(1, np.ones(codes.shape[1], bool))]
@@ -240,13 +260,13 @@ def _histograms(tree: Tree, nodes: Sequence[int], blocks: Iterator[Block]) -> It
 
 
 def _histogram(label: int, codes: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    residuals = 2 * (2 * label - 1 - np.tanh(margins))
-    joint = np.empty((2, len(codes), N_BINS**2))
-    for pair, line in enumerate(codes):
-        cells = line.astype(np.intp)
-        joint[0, pair] = np.bincount(cells, minlength=N_BINS**2)
-        joint[1, pair] = np.bincount(cells, residuals, N_BINS**2)
-    joint = joint.reshape(2, -1, N_BINS, N_BINS)
+    # As the two parts of a complex number, a row's count and residual are added in one visit.
+    terms = np.ones(len(margins), complex)
+    terms.imag = 2 * (2 * label - 1 - np.tanh(margins))
+    sums = np.zeros((len(codes), N_BINS**2), complex)
+    for cells, line in zip(sums, codes):
+        np.add.at(cells, line.astype(np.intp), terms)
+    joint = np.reshape([sums.real, sums.imag], (2, -1, N_BINS, N_BINS))
     return np.stack([joint.sum(axis=2), joint.sum(axis=3)], axis=2).reshape(2, -1, N_BINS)
 
 

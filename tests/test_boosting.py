@@ -82,3 +82,23 @@ def test_medians_of_slices_ignore_gaps_and_weigh_uneven_chunks(spark):
     )
     medians = classifier.sliced_medians(rows, rows.columns)
     assert medians == {0: pytest.approx(65_000, abs=650), 1: 2}
+
+
+def test_trees_are_applied_without_searching_the_rows_of_each_leaf(monkeypatch):
+    random = np.random.default_rng(0)
+    bins = random.integers(boosting.N_BINS, size=(4, 300), dtype=np.uint16)
+
+    def full_tree(n_leaves):
+        features = [*random.integers(len(bins), size=n_leaves).tolist(), *[-1] * n_leaves]
+        nodes = range(1, 2 * n_leaves)
+        return {node: (random.normal(), features[node], int(random.integers(31))) for node in nodes}
+
+    def walk(tree, row, node=1):
+        value, feature, last_bin = tree[node]
+        return value if feature < 0 else walk(tree, row, 2 * node + int(row[feature] > last_bin))
+
+    trees = [full_tree(n_leaves) for n_leaves in (1, 2, 5, 64, 512)]
+    monkeypatch.setattr(boosting, "_leaves", lambda *_: pytest.fail("searched leaf by leaf"))
+    found = boosting._margins(trees, bins[::2] + boosting.N_BINS * bins[1::2])
+    wanted = [sum(walk(tree, row) for tree in trees) for row in bins.T]
+    np.testing.assert_allclose(found, wanted, rtol=0, atol=1e-12)
