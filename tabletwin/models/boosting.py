@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.functions.batches import array_columns, batches_of, chunks, to_matrix
+from tabletwin.functions.values import number_array
 from tabletwin.layout import LABEL, SEED
 from tabletwin.operators.joins import lookup
 from tabletwin.operators.ranks import with_running_total
@@ -46,7 +47,8 @@ _TREES_PER_LINEAGE = 20
 _LEAF = -1
 _SAVED_SCHEMA = (
     "features array<string>, edges array<array<double>>, "
-    "trees array<array<struct<node bigint, value double, feature int, last_bin int>>>"
+    "trees array<array<struct<node bigint, value double, feature int, last_bin int>>>, "
+    "fills array<double>"
 )
 
 # Per node: its value, and the feature and last bin that send a row from node n to 2n, not 2n + 1.
@@ -69,21 +71,30 @@ class Boosting:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees over the bins between each feature's `edges`; their values add up to a margin."""
+    """Trees over the bins between each feature's `edges`; their values add up to a margin.
+
+    A feature's value in `fills` stands in for its missing ones.
+    """
 
     features: Sequence[str]
     edges: Sequence[Sequence[float]]
     trees: Sequence[Tree]
+    fills: Sequence[float]
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, sizes: Sequence[int], weights: Sequence[float], settings: Boosting
+        cls,
+        rows: DataFrame,
+        sizes: Sequence[int],
+        weights: Sequence[float],
+        settings: Boosting,
+        fills: Sequence[float],
     ) -> Self:
-        """Learn the label from finite features, given the size and weight of classes 0 and 1."""
+        """Learn the label from the other columns, given the size and weight of classes 0 and 1."""
         features = rows.drop(LABEL).columns
-        edges = _bin_edges(rows, features, sizes, weights, settings.seed)
-        arrays = rows.select(LABEL, F.array(*features).alias("values"))
-        packed = arrays.mapInArrow(partial(_pack, edges), "label int, codes binary")
+        edges = _bin_edges(rows, fills, sizes, weights, settings.seed)
+        arrays = rows.select(LABEL, number_array(features).alias("values"))
+        packed = arrays.mapInArrow(partial(_pack, edges, fills), "label int, codes binary")
         n_tasks = task_count(rows.sparkSession, sum(sizes), MIN_TASK_ROWS, MAX_TASK_ROWS)
         blocks = untrained = _dealt(packed, n_tasks).rdd.map(partial(_unpack, len(features)))
         earlier, trees = blocks, []
@@ -102,34 +113,35 @@ class BoostedTrees:
         finally:
             earlier.unpersist()
             blocks.unpersist()
-        return cls(features, edges, trees)
+        return cls(features, edges, trees, fills)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         saved = spark.read.schema(_SAVED_SCHEMA).parquet(path).first()
         trees = [{row.node: row[1:] for row in tree} for tree in saved.trees]
-        return cls(saved.features, saved.edges, trees)
+        # Trees that were saved without fills read columns that have no gaps.
+        return cls(saved.features, saved.edges, trees, saved.fills or [0.0] * len(saved.features))
 
     def save(self, spark: SparkSession, path: str) -> None:
         trees = [[(node, *content) for node, content in tree.items()] for tree in self.trees]
-        saved = literal_table(spark, [(self.features, self.edges, trees)], _SAVED_SCHEMA)
-        saved.write.parquet(path)
+        saved = self.features, self.edges, trees, self.fills
+        literal_table(spark, [saved], _SAVED_SCHEMA).write.parquet(path)
 
     def probability(self) -> Column:
         """The probability of class 1, from the feature columns of a table or a stream."""
-        edges, trees = self.edges, self.trees
+        edges, trees, fills = self.edges, self.trees, self.fills
 
         @F.arrow_udf("double")
         def predict(arrays: pa.Array) -> pa.Array:
-            margins = _margins(trees, _codes(arrays, edges))
+            margins = _margins(trees, _codes(arrays, edges, fills))
             return pa.array((1 + np.tanh(margins)) / 2)
 
-        return predict(F.array(*self.features))
+        return predict(number_array(self.features))
 
 
 def _bin_edges(
     rows: DataFrame,
-    features: Sequence[str],
+    fills: Sequence[float],
     sizes: Sequence[int],
     weights: Sequence[float],
     seed: int,
@@ -137,7 +149,12 @@ def _bin_edges(
     shares = np.minimum(EDGE_ROWS_PER_CLASS / np.array(sizes), 1.0)
     sample = rows.sampleBy(LABEL, dict(enumerate(shares.tolist())), seed).toArrow()
     row_weights = (weights / shares)[sample[LABEL].to_numpy().astype(int)]
-    return [_even_edges(values, row_weights) for values in to_matrix(sample, features).T]
+    columns = map(_filled, to_matrix(sample, rows.drop(LABEL).columns).T, fills)
+    return [_even_edges(values, row_weights) for values in columns]
+
+
+def _filled(values: np.ndarray, fill: float) -> np.ndarray:
+    return np.where(np.isfinite(values), values, fill)
 
 
 def _even_edges(values: np.ndarray, weights: np.ndarray) -> list[float]:
@@ -152,22 +169,23 @@ def _even_edges(values: np.ndarray, weights: np.ndarray) -> list[float]:
     return midpoints[rising[rising < len(midpoints)]].tolist()
 
 
-def _codes(arrays: pa.Array, edges: Sequence[Sequence[float]]) -> np.ndarray:
+def _codes(
+    arrays: pa.Array, edges: Sequence[Sequence[float]], fills: Sequence[float]
+) -> np.ndarray:
     """The bins of each pair of features as one number, so that one count serves both."""
     codes = np.zeros((math.ceil(len(edges) / 2), len(arrays)), np.uint16)
-    for feature, values in enumerate(array_columns(arrays, len(edges))):
-        bins = np.zeros(len(values), np.uint16)
-        for edge in edges[feature]:
-            bins += values > edge
+    for feature, values in enumerate(map(_filled, array_columns(arrays, len(edges)), fills)):
+        is_above = np.less.outer(edges[feature], values).view(np.uint8)
+        bins = is_above.sum(axis=0, dtype=np.uint8).astype(np.uint16)
         codes[feature // 2] |= bins << (_BIN_BITS * (feature % 2))
     return codes
 
 
 def _pack(
-    edges: Sequence[Sequence[float]], batches: Iterator[pa.RecordBatch]
+    edges: Sequence[Sequence[float]], fills: Sequence[float], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def binned(batch: pa.RecordBatch) -> pa.RecordBatch:
-        codes = _codes(batch["values"], edges)
+        codes = _codes(batch["values"], edges, fills)
         return pa.record_batch([batch[LABEL], *codes], [LABEL, *map(str, range(len(codes)))])
 
     for table in chunks(map(binned, batches), BLOCK_ROWS):

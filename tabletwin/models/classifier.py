@@ -1,6 +1,6 @@
 """The fraud classifier: gradient-boosted trees, weighted against class imbalance."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +38,7 @@ _SIZES_SCHEMA = "n_train bigint, n_train_fraud bigint"
 class FraudClassifier:
     """Fitted Spark ML stages over the features, and how many rows and frauds they learned from.
 
-    For a large training table the stages only fill gaps, and the `trees` follow them.
+    For a large training table the `trees` take the place of all stages.
     """
 
     stages: PipelineModel
@@ -52,8 +52,8 @@ class FraudClassifier:
 
         A missing feature is replaced by its median over the training rows, now and when scoring.
         """
-        spark = payments.sparkSession
-        rows = binary_labelled(payments).select(*features_in(payments.columns), LABEL)
+        spark, features = payments.sparkSession, features_in(payments.columns)
+        rows = binary_labelled(payments).select(*features, LABEL)
         n_rows, n_legit, n_fraud = rows.agg(*class_counts()).first()
         if not (n_legit and n_fraud):
             statement = f"SELECT *, {int(n_fraud > 0)}d AS fraud_prob FROM __THIS__"
@@ -61,10 +61,10 @@ class FraudClassifier:
 
         fraud_weight = n_legit / n_fraud if settings.weigh_classes else 1.0
         if n_rows > MAX_SPARK_ML_ROWS:
-            filler, assembler = input_stages(rows, sliced_medians).stages
-            filled = filler.transform(rows).select(*assembler.getInputCols(), LABEL)
-            trees = BoostedTrees.fit(filled, (n_legit, n_fraud), (1.0, fraud_weight), settings)
-            return cls(PipelineModel([filler]), n_rows, n_fraud, trees)
+            medians = sliced_medians(rows, features)
+            fills = [medians.get(position) or 0.0 for position in range(len(features))]
+            trees = BoostedTrees.fit(rows, (n_legit, n_fraud), (1.0, fraud_weight), settings, fills)
+            return cls(PipelineModel([]), n_rows, n_fraud, trees)
 
         inputs = input_stages(rows)
         weight = F.when(F.col(LABEL) == FRAUD, fraud_weight).otherwise(1.0)
@@ -142,10 +142,10 @@ def sliced_medians(rows: DataFrame, features: Sequence[str]) -> dict[int, float]
     return dict(slices.groupBy("column_no").agg(F.percentile("value", 0.5, F.col("n"))).collect())
 
 
-def input_stages(rows: DataFrame, find_medians: Callable = sketched_medians) -> PipelineModel:
+def input_stages(rows: DataFrame) -> PipelineModel:
     """The stages that fill missing features with these rows' medians and assemble `features`."""
     features = features_in(rows.columns)
-    medians = find_medians(rows, features)
+    medians = sketched_medians(rows, features)
     filled = ", ".join(
         f"if(abs({name}) < double('Infinity'), {name}, {medians.get(position) or 0.0!r}d)"
         f" AS filled_{name}"

@@ -102,3 +102,15 @@ def test_trees_are_applied_without_searching_the_rows_of_each_leaf(monkeypatch):
     found = boosting._margins(trees, bins[::2] + boosting.N_BINS * bins[1::2])
     wanted = [sum(walk(tree, row) for tree in trees) for row in bins.T]
     np.testing.assert_allclose(found, wanted, rtol=0, atol=1e-12)
+
+
+def test_gaps_of_a_large_table_are_filled_while_binning(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(classifier, "MAX_SPARK_ML_ROWS", 0)
+    monkeypatch.setattr(classifier, "input_stages", lambda *_: pytest.fail("filled row by row"))
+    rows = spark.range(700).selectExpr("double(id % 7) AS v1", f"int(id % 7 = 3) AS {LABEL}")
+    FraudClassifier.fit(rows, Boosting(n_trees=1, max_depth=2)).save(spark, f"{tmp_path}/model")
+    values = {ROW_ID: range(6), "v1": [0.0, 3.0, None, np.nan, np.inf, -np.inf]}
+    model = FraudClassifier.load(spark, f"{tmp_path}/model")
+    of_zero, of_median, *of_gaps = probabilities(model, spark.createDataFrame(pa.table(values)))
+    assert of_zero < 0.5 < of_median
+    assert of_gaps == [of_median] * 4
