@@ -15,6 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,21 +77,35 @@ class Summary:
 
     @classmethod
     def of_many(cls, table: pa.Table, columns: Sequence[str], rows: np.ndarray) -> Self:
-        """Like `of` for a table's many `rows`: knots by column, and then correlations by block."""
-        marginals = map(_marginal, vectors_at(table, columns, rows))
-        n_values, knots, mean_levels = map(np.array, zip(*marginals))
-        precision = precision_of(knots.T)
-        products, squares = np.zeros((2, len(columns), len(columns)))
-        for block in np.split(rows, range(BLOCK_ROWS, len(rows), BLOCK_ROWS)):
-            stretch = table[block.min() : block.max() + 1]
-            matrix = to_matrix(stretch.take(block - block.min()), columns)
+        """Like `of` for a table's many `rows`, without copying them all."""
+
+        def block_at(own: np.ndarray) -> np.ndarray:
+            return to_matrix(table[own.min() : own.max() + 1].take(own - own.min()), columns)
+
+        blocks = map(block_at, np.split(rows, range(BLOCK_ROWS, len(rows), BLOCK_ROWS)))
+        return cls._of_blocks(vectors_at(table, columns, rows), blocks)
+
+    @classmethod
+    def of_pieces(cls, pieces: Sequence[np.ndarray]) -> Self:
+        """Like `of` for the rows of many short matrices, without copying them all."""
+        vectors = map(np.concatenate, zip(*(piece.T for piece in pieces)))
+        return cls._of_blocks(vectors, map(np.concatenate, _in_blocks(pieces)))
+
+    @classmethod
+    def _of_blocks(cls, vectors: Iterable[np.ndarray], blocks: Iterable[np.ndarray]) -> Self:
+        """Knots from one column after another, and then correlations from blocks of their rows."""
+        n_values, knots, mean_levels = map(np.array, zip(*map(_marginal, vectors)))
+        n_rows, precision = 0, precision_of(knots.T)
+        products, squares = np.zeros((2, len(knots), len(knots)))
+        for matrix in blocks:
+            n_rows += len(matrix)
             is_present = ~np.isnan(matrix.T)
             centred = (mid_levels(matrix.T, knots) - mean_levels[:, None]) * is_present
             products += centred @ centred.T
             squares += np.square(centred) @ is_present.T
             precision = precision_of(matrix, at_least=precision)
         correlation = _correlation(products, squares, squares.T)
-        return cls(len(rows), n_values, knots, precision, correlation)
+        return cls(n_rows, n_values, knots, precision, correlation)
 
     @classmethod
     def merged(cls, parts: Sequence[Self]) -> Self:
@@ -189,8 +204,7 @@ def summarise(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataF
         is_summary = group["n_rows"].to_numpy() > 0
         parts = [Summary.read(group, row) for row in np.flatnonzero(is_summary)]
         if not is_summary.all():
-            values = group["points"].filter(~is_summary).combine_chunks().flatten().to_numpy()
-            parts.append(Summary.of(values.reshape(-1, len(columns))))
+            parts.append(_of_passed_rows(group["points"], ~is_summary, len(columns)))
         return _table(keys_at(group, by, [0]), [Summary.merged(parts).as_row()])
 
     reduced = rows.mapInArrow(reduce_partition, schema_with(rows, keys, _SCHEMA))
@@ -246,6 +260,15 @@ def _marginal(values: np.ndarray) -> tuple[int, np.ndarray, float]:
     return n_values, knots, levels.sum() / max(n_values, 1)
 
 
+def _of_passed_rows(points: pa.ChunkedArray, is_passed: np.ndarray, width: int) -> Summary:
+    """The summary of the rows that tasks passed on; few in each chunk may be many in all."""
+    if pc.list_value_length(points).to_numpy()[is_passed].sum() <= BLOCK_ROWS * width:
+        values = points.filter(is_passed).combine_chunks().flatten().to_numpy()
+        return Summary.of(values.reshape(-1, width))
+    pieces = (points[row].values.to_numpy() for row in np.flatnonzero(is_passed))
+    return Summary.of_pieces([piece.reshape(-1, width) for piece in pieces])
+
+
 def _in_blocks(groups: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
     """Gather groups of rows up to BLOCK_ROWS in all; a larger group comes alone."""
     held: list[np.ndarray] = []

@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from tabletwin.functions.batches import LARGE_CHUNK_ROWS, from_matrix
 from tabletwin.layout import FEATURES, LABEL
@@ -114,3 +115,32 @@ def test_summaries_per_amount_need_only_a_small_part_of_a_partition(chunks_held,
 
 def test_summaries_per_band_need_only_a_small_part_of_a_partition(chunks_held):
     assert chunks_held(by_class, n_groups=12) < 0.7
+
+
+def with_peak_bytes(function, argument):
+    tracemalloc.start()
+    try:
+        return function(argument), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_rows_passed_on_by_many_chunks_are_summarised_without_a_copy(spark, monkeypatch):
+    tasks, apply_in_arrow = [], GroupedData.applyInArrow
+
+    def recording(groups, task, schema):
+        tasks.append(task)
+        return apply_in_arrow(groups, task, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recording)
+    by_class(literal_table(spark, [], PAYMENT_SCHEMA))
+    matrix = np.random.default_rng(0).normal(size=(150_000, len(FEATURES))).cumsum(axis=1)
+    matrix[:, 0], matrix[::3, 1], matrix[:, 2] = matrix[:, 0].round(1), np.nan, np.nan
+    pieces = list(matrix.reshape(500, -1))
+    group = pa.table({LABEL: [0] * len(pieces), "n_rows": [0] * len(pieces), "points": pieces})
+    merged, peak = with_peak_bytes(tasks[0], group)
+    assert peak < matrix.nbytes / 2
+    found, wanted = Summary.read(merged, 0), Summary.of(matrix)
+    for field in ("n_rows", "n_values", "points", "precision"):
+        np.testing.assert_array_equal(getattr(found, field), getattr(wanted, field))
+    np.testing.assert_allclose(found.correlation, wanted.correlation, rtol=1e-12)
