@@ -113,12 +113,11 @@ class Summary:
         if len(parts) == 1:
             return parts[0]
         counts = np.array([part.n_values for part in parts]).T
-        own_knots = np.hstack([part.knots for part in parts])
-        knots = np.array(list(map(_merged_knots, counts, own_knots)))
+        own_knots = map(np.concatenate, zip(*(part.knots for part in parts)))
+        knots, means, variances = map(np.array, zip(*map(_merged_marginal, counts, own_knots)))
 
-        levels = mid_levels(own_knots, knots).reshape(*counts.shape, -1)
-        shares, means = counts / counts.sum(axis=1, keepdims=True).clip(1), levels @ KNOT_SHARES
-        spreads = np.sqrt(shares * (np.square(levels - means[..., None]) @ KNOT_SHARES))
+        shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
+        spreads = np.sqrt(shares * variances)
         offsets = np.sqrt(shares) * (means - (shares * means).sum(axis=1, keepdims=True))
         within = np.nan_to_num([part.correlation for part in parts])
         covariance = np.einsum("ap,bp,pab->ab", spreads, spreads, within) + offsets @ offsets.T
@@ -304,6 +303,14 @@ def _correlation(products: np.ndarray, squares_a: np.ndarray, squares_b: np.ndar
     return products / np.sqrt(np.where(varies, squares_a * squares_b, np.nan))
 
 
+def _merged_marginal(n_values: np.ndarray, own_knots: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One column's merged knots, and the mean and variance of each part's levels among them."""
+    knots = _merged_knots(n_values, own_knots)
+    levels = mid_levels(own_knots[None], knots[None]).reshape(len(n_values), -1)
+    means = levels @ KNOT_SHARES
+    return knots, means, np.square(levels - means[:, None]) @ KNOT_SHARES
+
+
 def _merged_knots(n_values: np.ndarray, knots: np.ndarray) -> np.ndarray:
     """Merge several parts' knots; each stands for the values halfway to its neighbours."""
     ranks = np.column_stack([np.zeros_like(n_values), knot_ranks(n_values), n_values + 1])

@@ -144,3 +144,12 @@ def test_rows_passed_on_by_many_chunks_are_summarised_without_a_copy(spark, monk
     for field in ("n_rows", "n_values", "points", "precision"):
         np.testing.assert_array_equal(getattr(found, field), getattr(wanted, field))
     np.testing.assert_allclose(found.correlation, wanted.correlation, rtol=1e-12)
+
+
+def test_summaries_of_many_partitions_are_merged_without_copying_all_knots():
+    rows = np.random.default_rng(0).random((400, 330, len(FEATURES)))
+    parts = list(map(Summary.of, rows))
+    merged, peak = with_peak_bytes(Summary.merged, parts)
+    assert peak < sum(part.knots.nbytes for part in parts) / 2
+    assert merged.n_rows == 400 * 330
+    np.testing.assert_allclose(merged.knots[0], summaries.KNOT_LEVELS, atol=0.01)
