@@ -1,5 +1,6 @@
 """The adversarial generator: its encoding, its gradients, and what training achieves."""
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -138,3 +139,22 @@ def test_short_runs_of_slots_are_not_reduced_row_by_row(combine):
     watched = Mock(wraps=combine)
     np.testing.assert_array_equal(encoding.per_feature(watched, slots), wanted)
     assert sum(call.args[0].size for call in watched.reduceat.call_args_list) < slots.size / 5
+
+
+def test_a_long_batch_is_encoded_in_little_memory_and_like_its_parts():
+    shared = {LABEL: 0, "n_rows": 9, "n_values": 8, "lowest": 0.0, "highest": 1.0, "precision": 3}
+    modes = [[0.5, 0.2, 0.3], [0.5, 0.8, 0.3]]
+    encoding = ModeEncoding(
+        [Row(column_name=f"v{no}", column_no=no, modes=modes, **shared) for no in range(10)]
+    )
+    labels, values = np.zeros(10_000, int), np.random.default_rng(0).random((10_000, 10))
+    values[::9] = np.nan
+    tracemalloc.start()
+    try:
+        encoded = encoding.encode(labels, values, np.random.default_rng(1))
+        assert tracemalloc.get_traced_memory()[1] < 3 * encoded.nbytes
+    finally:
+        tracemalloc.stop()
+    random = np.random.default_rng(1)
+    parts = [encoding.encode(labels[:100], part, random) for part in np.split(values, 100)]
+    np.testing.assert_array_equal(encoded, np.vstack(parts))
