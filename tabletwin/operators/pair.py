@@ -1,13 +1,14 @@
 """A real and a synthetic table that are compared with each other."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletwin.layout import REAL, RUN_ID, SYNTHETIC
 from tabletwin.operators.joins import lookup
+from tabletwin.sources.folders import counted_checkpoint
 
 CellCounter = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -18,11 +19,14 @@ class TablePair:
 
     A key that both tables have, such as the class, compares like with like. A key that only the
     synthetic table has, such as the run, compares each of its groups with the whole real table.
+    `with_group_sizes` lists such groups once, for all the steps that need them.
     """
 
     real: DataFrame
     synthetic: DataFrame
     keys: tuple[str, ...] = ()
+    group_sizes: DataFrame | None = None
+    n_groups: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -45,7 +49,17 @@ class TablePair:
     def with_columns(self, columns: dict[str, Column]) -> "TablePair":
         """Add or replace the same columns on both sides."""
         real, synthetic = (df.withColumns(columns) for df in (self.real, self.synthetic))
-        return TablePair(real, synthetic, self.keys)
+        if any(key in columns for key in self.keys):
+            return TablePair(real, synthetic, self.keys)
+        return replace(self, real=real, synthetic=synthetic)
+
+    def with_group_sizes(self) -> "TablePair":
+        """Where groups share the real table, store their keys and `n_rows` as `group_sizes`."""
+        if self.group_sizes is not None or self.real_keys == self.keys:
+            return self
+        sizes = self.synthetic.groupBy(*self.keys).agg(F.count("*").alias("n_rows"))
+        sizes, n_groups = counted_checkpoint(sizes)
+        return replace(self, group_sizes=sizes, n_groups=n_groups)
 
     def stacked(self, columns: Sequence[str]) -> DataFrame:
         """The rows of both tables: `side`, the keys that both have, the columns, and `is_real`."""
@@ -75,8 +89,10 @@ class TablePair:
             real = count(self.real, self.real_keys)
             real = real.groupBy(real.drop("n").columns).agg(F.sum("n").alias("n"))
             column_no = F.explode(F.sequence(F.lit(0), F.lit(n_tables - 1)))
-            groups = self.synthetic.select(*self.keys).distinct().withColumn("column_no", column_no)
-            real = lookup(real, groups, ["column_no"]).withColumn("is_real", F.lit(True))
+            sized = self.with_group_sizes()
+            groups = sized.group_sizes.select(*self.keys, column_no.alias("column_no"))
+            real = lookup(real, groups, ["column_no"], n_facts=sized.n_groups * n_tables)
+            real = real.withColumn("is_real", F.lit(True))
             synthetic = count(self.synthetic, self.keys).withColumn("is_real", F.lit(False))
             counts = real.unionByName(synthetic)
         return counts.groupBy(counts.drop("is_real", "n").columns).agg(

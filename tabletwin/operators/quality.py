@@ -47,7 +47,7 @@ def score_details(pair: TablePair, types: Mapping[str, str]) -> DataFrame:
     own score has a null `column_b`. An undefined score is null or, within groups, absent.
     """
     numeric, categorical = numeric_columns(types), categorical_columns(types)
-    pair = times_as_numbers(pair, types)
+    pair = times_as_numbers(pair, types).with_group_sizes()
 
     def details(aspect: str, metric: str, scores: DataFrame) -> DataFrame:
         if aspect == SHAPE:

@@ -80,11 +80,11 @@ def quality_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs ranked by quality, next to their training settings."""
     pair = payments(spark, data_dir).by(RUN_ID)
     settings = read_table(spark, data_dir, "synth_runs").select(RUN_ID, "epochs", "batch_size")
-    sizes = pair.synthetic.groupBy(RUN_ID).agg(F.count("*").alias("n_rows"))
+    pair = pair.with_group_sizes()
     # Ranks one row per run, so the window needs no partitioning.
     best_first = Window.orderBy(F.desc_nulls_last("overall_score"), RUN_ID)
     return (
-        settings.join(sizes, RUN_ID, "full")
+        settings.join(pair.group_sizes, RUN_ID, "full")
         .fillna(0, "n_rows")
         .join(quality.quality_scores(pair), RUN_ID, "left")
         .withColumn("tier", quality_tier(F.col("overall_score")))
