@@ -22,24 +22,51 @@ CONTINGENCY_BINS = 10
 _COUNTS = ["n_real", "n_synthetic", "n_categories"]
 
 
-def category_scores(pair: TablePair, columns: Sequence[str]) -> DataFrame:
-    """Per group and `column_name`: values on each side, categories in all, and the `score`."""
-    scores = _similarity(_category_counts(pair, columns), pair.keys, columns)
+def shared_counts(
+    pair: TablePair, numeric: Sequence[str], categorical: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """The `joint` counts that both scores below can start from, and the rows that are compared.
+
+    There must be at least one column of each kind.
+    """
+    pair = pair.with_group_sizes()
+    joint = _joint_counts(pair, numeric, categorical)
+    totals = joint.where(F.col("column_no") == 0).agg(F.sum("n_real"), F.sum("n_synthetic"))
+    n_real, n_synthetic = (total or 0 for total in totals.first())
+    # Groups that share the real table each have a copy of its counts.
+    return joint, n_real // (pair.n_groups or 1) + n_synthetic
+
+
+def category_scores(
+    pair: TablePair, columns: Sequence[str], joint: DataFrame | None = None
+) -> DataFrame:
+    """Per group and `column_name`: values on each side, categories in all, and the `score`.
+
+    With `joint` from `shared_counts` of the same categorical columns, no table is read.
+    """
+    scores = _similarity(_category_counts(pair, columns, joint), pair.keys, columns)
     return scores.select(*pair.keys, "column_name", *_COUNTS, "score")
 
 
 def contingency_scores(
-    pair: TablePair, numeric: Sequence[str], categorical: Sequence[str]
+    pair: TablePair,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    joint: DataFrame | None = None,
 ) -> DataFrame:
     """The `score` of the joint frequencies of every column pair with a categorical member.
 
     Numeric columns are cut into equal bins over the real range, with one more bin on either
-    side, so synthetic values that real data never takes lower the score.
+    side, so synthetic values that real data never takes lower the score. With `joint` from
+    `shared_counts` of the same columns, no table is read.
     """
+    if joint is None:
+        joint = _joint_counts(pair, numeric, categorical)
+    complete = joint.where(F.isnotnull("value_a") & F.isnotnull("value_b"))
     firsts, seconds = zip(*product([*numeric, *categorical], categorical))
     table_no, width = F.col("column_no"), len(categorical)
     return (
-        _similarity(_joint_counts(pair, numeric, categorical), pair.keys, firsts)
+        _similarity(complete, pair.keys, firsts)
         .where(F.floor(table_no / width) < len(numeric) + table_no % width)
         .select(
             *pair.keys,
@@ -79,22 +106,32 @@ def _category_array(columns: Sequence[str], data_type: str) -> Column:
     return F.expr(f"array({', '.join(f'{data_type}({quoted(name)})' for name in columns)})")
 
 
-def _category_counts(pair: TablePair, columns: Sequence[str]) -> DataFrame:
-    """Both sides' rows per column and `category`."""
+def _category_counts(
+    pair: TablePair, columns: Sequence[str], joint: DataFrame | None = None
+) -> DataFrame:
+    """Both sides' rows per column and `category`, stored."""
+    if joint is not None:
+        sums = [F.sum(name).alias(name) for name in ("n_real", "n_synthetic")]
+        return checkpoint(
+            joint.where((F.col("column_no") < len(columns)) & F.isnotnull("value_b"))
+            .groupBy(*pair.keys, "column_no", F.col("value_b").alias("category"))
+            .agg(*sums)
+        )
     categories = _category_array(columns, _common_type(pair.real, columns))
 
     def count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         cells = df.select(*keys, F.posexplode(categories).alias("column_no", "category"))
         return cells.where(F.isnotnull("category")).withColumn("n", F.lit(1))
 
-    return pair.cell_counts(count, columns, len(columns))
+    return checkpoint(pair.cell_counts(count, columns, len(columns)))
 
 
 def _joint_counts(pair: TablePair, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
-    """Both sides' rows per column pair and pair of values.
+    """Both sides' rows per column pair and pair of values, stored.
 
     With the first column at position a of all, and the second at position b of the categorical
-    ones, the pair's number is a * len(categorical) + b.
+    ones, the pair's number is a * len(categorical) + b. The pairs with a = 0 also count missing
+    values, as null, so each of them holds every row once.
     """
     data_type = _common_type(pair.real, categorical)
     ranges = collect_moments(pair.real, numeric) if numeric else {}
@@ -102,7 +139,8 @@ def _joint_counts(pair: TablePair, numeric: Sequence[str], categorical: Sequence
     def with_second(firsts: DataFrame, keys: Sequence[str]) -> DataFrame:
         return (
             firsts.select("*", F.posexplode("categories").alias("b", "value_b"))
-            .where(f"a < {len(numeric)} + b AND value_a IS NOT NULL AND value_b IS NOT NULL")
+            .where(f"a < {len(numeric)} + b")
+            .where("a = 0 OR (value_a IS NOT NULL AND value_b IS NOT NULL)")
             .withColumn("column_no", F.col("a") * len(categorical) + F.col("b"))
             .select(*keys, "column_no", "value_a", "value_b", F.lit(1).alias("n"))
         )
@@ -119,7 +157,7 @@ def _joint_counts(pair: TablePair, numeric: Sequence[str], categorical: Sequence
         return with_second(bins, keys).unionByName(with_second(others, keys))
 
     columns = [*numeric, *categorical]
-    return pair.cell_counts(count, columns, len(columns) * len(categorical))
+    return checkpoint(pair.cell_counts(count, columns, len(columns) * len(categorical)))
 
 
 def _bin(columns: Sequence[str], real_ranges: Mapping[str, Row]) -> Column:
@@ -138,9 +176,7 @@ def _bin(columns: Sequence[str], real_ranges: Mapping[str, Row]) -> Column:
 
 
 def _with_totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each cell's counts next to the `real_total` and `synthetic_total` of its table."""
-    # Read twice below, which would otherwise scan both tables twice.
-    cells = checkpoint(cells)
+    """Each stored cell's counts next to the `real_total` and `synthetic_total` of its table."""
     totals = cells.groupBy(*keys, "column_no").agg(
         F.sum("n_real").alias("real_total"), F.sum("n_synthetic").alias("synthetic_total")
     )

@@ -10,7 +10,7 @@ from tabletwin.functions.ratings import quality_tier
 from tabletwin.functions.values import as_number
 from tabletwin.layout import LABEL, features_in
 from tabletwin.operators.correlation import correlation_scores
-from tabletwin.operators.frequencies import category_scores, contingency_scores
+from tabletwin.operators.frequencies import category_scores, contingency_scores, shared_counts
 from tabletwin.operators.pair import TablePair
 from tabletwin.operators.profile import (
     CATEGORICAL,
@@ -48,6 +48,9 @@ def score_details(pair: TablePair, types: Mapping[str, str]) -> DataFrame:
     """
     numeric, categorical = numeric_columns(types), categorical_columns(types)
     pair = times_as_numbers(pair, types).with_group_sizes()
+    joint = n_rows = None
+    if numeric and categorical:
+        joint, n_rows = shared_counts(pair, numeric, categorical)
 
     def details(aspect: str, metric: str, scores: DataFrame) -> DataFrame:
         if aspect == SHAPE:
@@ -58,14 +61,20 @@ def score_details(pair: TablePair, types: Mapping[str, str]) -> DataFrame:
 
     parts = []
     if numeric:
-        parts.append(lambda: details(SHAPE, "kolmogorov_smirnov", ks_scores(pair, numeric)))
+        parts.append(
+            lambda: details(SHAPE, "kolmogorov_smirnov", ks_scores(pair, numeric, n_rows=n_rows))
+        )
     if categorical:
-        parts.append(lambda: details(SHAPE, "total_variation", category_scores(pair, categorical)))
+        parts.append(
+            lambda: details(SHAPE, "total_variation", category_scores(pair, categorical, joint))
+        )
     if len(numeric) > 1:
         parts.append(lambda: details(TREND, "correlation", correlation_scores(pair, numeric)))
     if categorical and len(numeric) + len(categorical) > 1:
         parts.append(
-            lambda: details(TREND, "contingency", contingency_scores(pair, numeric, categorical))
+            lambda: details(
+                TREND, "contingency", contingency_scores(pair, numeric, categorical, joint)
+            )
         )
     if not parts:
         raise ValueError("There is no numeric or categorical column to compare.")

@@ -14,7 +14,9 @@ from tabletwin.operators.reshape import for_every_column
 from tabletwin.sources.folders import checkpoint
 
 
-def ks_scores(pair: TablePair, columns: Sequence[str], tolerance: float = 0.0) -> DataFrame:
+def ks_scores(
+    pair: TablePair, columns: Sequence[str], tolerance: float = 0.0, n_rows: int | None = None
+) -> DataFrame:
     """Per group and `column_name`: `n_real`, `n_synthetic` and `score`, null if a side is empty.
 
     Counting both sides per bucket gives the exact gap between their distribution functions at
@@ -22,9 +24,10 @@ def ks_scores(pair: TablePair, columns: Sequence[str], tolerance: float = 0.0) -
     beats the widest gap at an edge are sorted, which is usually a small share of the values.
 
     The score is exact by default. With a `tolerance` it may be that much too high, and buckets
-    that could not change it by more are left unsorted.
+    that could not change it by more are left unsorted. A caller that knows the `n_rows` of both
+    tables together saves the pass that counts them.
     """
-    buckets = Buckets.fine(pair.stacked(columns), columns)
+    buckets = Buckets.fine(pair.stacked(columns), columns, n_rows)
     counts = pair.cell_counts(buckets.partial_counts, columns, len(columns))
     bounds = checkpoint(_bucket_bounds(counts, pair.keys, tolerance))
     comparison = [*pair.keys, "column_no", "n_real", "n_synthetic"]

@@ -1,13 +1,16 @@
 """How often reports read their tables, and that sharing a pass loses no odd row."""
 
+from math import inf, nan
+
 import pytest
 
 from tabletwin.layout import LABEL, RUN_ID
 from tabletwin.operators import joins
-from tabletwin.operators.frequencies import category_scores
+from tabletwin.operators.frequencies import category_scores, contingency_scores, shared_counts
 from tabletwin.operators.pair import TablePair
-from tabletwin.plans import fidelity
+from tabletwin.plans import fidelity, score_log
 from tabletwin.sources.tables import literal_table
+from tests.support import assert_same_rows
 
 N_ROWS = 600
 
@@ -69,3 +72,42 @@ def test_every_run_meets_the_real_table_once(spark, rows, expected, max_broadcas
     synthetic = literal_table(spark, rows, f"{RUN_ID} bigint, {LABEL} int")
     scores = category_scores(TablePair(real, synthetic).by(RUN_ID), [LABEL]).collect()
     assert {row.run_id: (row.n_real, row.n_synthetic, row.score) for row in scores} == expected
+
+
+def test_the_assessment_counts_rows_and_classes_with_the_pairs(
+    spark, sample, real, synthetic, monkeypatch
+):
+    monkeypatch.setattr(score_log, "payments", lambda *_: TablePair(real.rows, synthetic.rows))
+    assessed = score_log.final_assessment_by_run(spark, sample.path).collect()
+    assert {row.run_id for row in assessed if row.quality_score} == {1, 2, 3}
+    assert real.n_passes <= 6 and synthetic.n_passes <= 6
+
+
+@pytest.mark.parametrize("key, n_compared", [(None, 12), (RUN_ID, 11), ("bank", 10)])
+def test_shared_counts_keep_rows_with_missing_values(spark, key, n_compared):
+    rows = [
+        (1, 7, 0.5, 0, "a"),
+        (1, 7, 0.5, 0, "a"),
+        (1, 7, None, 1, "b"),
+        (1, 8, nan, 1, None),
+        (2, 8, inf, None, ""),
+        (None, None, 2.0, 0, "a"),
+    ]
+    schema = f"{RUN_ID} bigint, bank int, amount double, {LABEL} int, shop string"
+    synthetic, categorical = literal_table(spark, rows, schema), [LABEL, "shop"]
+    pair = TablePair(synthetic.drop(RUN_ID), synthetic)
+    pair = pair.by(key) if key else pair
+    joint, n_rows = shared_counts(pair, ["amount"], categorical)
+    assert n_rows == n_compared
+    shared, direct = category_scores(pair, categorical, joint), category_scores(pair, categorical)
+    assert_same_rows(shared.toArrow(), direct.toArrow())
+
+
+@pytest.mark.parametrize(
+    "rows, score", [([(1.0, 0), (None, 1), (nan, 1), (2.0, None)], 0.5), ([], None)]
+)
+def test_joint_frequencies_are_compared_without_missing_values(spark, rows, score):
+    sides = [(1.0, 0), (2.0, 1), (None, None)], rows
+    pair = TablePair(*(literal_table(spark, side, f"amount double, {LABEL} int") for side in sides))
+    joint, _ = shared_counts(pair, ["amount"], [LABEL])
+    assert contingency_scores(pair, ["amount"], [LABEL], joint).first().score == score
