@@ -55,11 +55,20 @@ class NeighbourSearch:
 
     Columns are divided by the `std` in `moments`; a column that does not vary there is ignored.
     Tables are given with a unique integer `id` and the columns, and incomplete rows take no part.
+    A caller that knows how many targets are complete, `n_targets`, saves the pass that counts them.
     """
 
-    def __init__(self, targets: DataFrame, columns: Sequence[str], moments: Mapping[str, Row]):
+    def __init__(
+        self,
+        targets: DataFrame,
+        columns: Sequence[str],
+        moments: Mapping[str, Row],
+        n_targets: int | None = None,
+    ):
         self._spark, self._columns = targets.sparkSession, list(columns)
-        self._n_targets = targets.where(all_finite(columns)).count()
+        if n_targets is None:
+            n_targets = targets.where(all_finite(columns)).count()
+        self._n_targets = n_targets
         if self._n_targets:
             self._space = self._fit_space(targets, moments)
             # Copies of a row are stored once, so however many there are, they crowd no cell.
@@ -91,9 +100,9 @@ class NeighbourSearch:
         is_open &= F.col("unvisited") < math.inf
         start = {"radius": F.lit(radius), "visited": F.array().cast("array<bigint>")}
         points = self._points(queries).withColumns(start)
-        n_cells, n_open, done, earlier = FIRST_VISITS, queries.count(), [], []
+        n_cells, done, earlier = FIRST_VISITS, [], []
+        routes, n_open = counted_checkpoint(self._routes(points, n_cells))
         while True:
-            routes = checkpoint(self._routes(points, n_cells))
             answers = self._search(routes, n_open * n_cells, is_first=not done)
             found = checkpoint(_best_per_query(reduce(DataFrame.unionByName, earlier, answers)))
             if not (n_open := found.where(is_open).count()):
@@ -103,6 +112,7 @@ class NeighbourSearch:
             radii = earlier[0].select("id", F.least("distance", F.lit(radius)).alias("radius"))
             points = sparse_lookup(routes.select("id", "point", "visited"), radii, ["id"], n_open)
             n_cells *= WIDENING
+            routes = checkpoint(self._routes(points, n_cells))
 
     def _fit_space(self, targets: DataFrame, moments: Mapping[str, Row]) -> Space:
         """Cells of about CELL_ROWS targets, placed by a sample of bounded size."""

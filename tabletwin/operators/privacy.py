@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabletwin.functions.values import all_finite, quoted
+from tabletwin.functions.values import all_finite, quoted, unused_name
 from tabletwin.layout import FRAUD, LABEL, LEGITIMATE, ROW_ID, features_in
 from tabletwin.operators.joins import lookup
 from tabletwin.operators.moments import collect_moments
@@ -69,13 +69,13 @@ def nearest_real(pair: TablePair) -> DataFrame:
 def with_release_verdict(pair: TablePair) -> DataFrame:
     """The synthetic rows with a `verdict`: the first reason to hold a row back, or RELEASED."""
     columns = features_in(pair.real.columns)
-    moments = collect_moments(pair.real, columns)
+    moments, n_complete = _counted_moments(pair.real, columns)
     flaw = (
         F.when(F.isnull(LABEL) | ~F.col(LABEL).isin(LEGITIMATE, FRAUD), "bad_label")
         .when(~all_finite(columns), "incomplete")
         .when(_is_outside(moments), "out_of_range")
     )
-    search = NeighbourSearch(_with_id(pair.real), columns, moments)
+    search = NeighbourSearch(_with_id(pair.real), columns, moments, n_complete)
     close = search.within(_with_id(pair.synthetic.where(flaw.isNull())), TOO_CLOSE)
     close = close.select(F.col("id").alias(ROW_ID), F.lit("too_close").alias("verdict"))
     return lookup(pair.synthetic, close, [ROW_ID], "left").withColumn(
@@ -83,6 +83,14 @@ def with_release_verdict(pair: TablePair) -> DataFrame:
     )
 
 
+def _counted_moments(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, Row], int]:
+    """`collect_moments` and, from the same pass, the number of rows that miss no value."""
+    mark = unused_name("complete", df.columns)
+    moments = collect_moments(df.withColumn(mark, F.when(all_finite(columns), 1)), [*columns, mark])
+    n_complete = moments.pop(mark).n_values if mark in moments else 0
+    return moments, n_complete
+
+
 def _fingerprints(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The kept columns, the _FINGERPRINT of the others, and whether any of them `has_values`."""
     # x - x + x is NaN for an infinity and 0.0 for -0.0, so equal rows have equal bits.
